@@ -142,10 +142,11 @@ def infer_schemas(archive: DataFrame) -> DataFrame:
     return (
         cells(is_header, "column_name")
         .join(types, place, "left")
+        .fillna(TYPES.index("string"), "type")
         .select(
             "file_id",
             (F.col("at") + 1).alias("position"),
             "column_name",
-            F.coalesce(F.lit(list(TYPES))[F.col("type")], F.lit("string")).alias("data_type"),
+            F.lit(list(TYPES))[F.col("type")].alias("data_type"),
         )
     )
