@@ -18,6 +18,11 @@ def stddev(value: Column | str) -> Column:
     return F.when(varies(value), F.stddev_samp(value)).when(F.count(value) > 1, 0.0)
 
 
+def stddev_from_scatter(scatter: Column, n: Column, not_constant: Column) -> Column:
+    """``stddev`` of ``n`` values whose squared deviations from their mean sum to ``scatter``."""
+    return F.when(not_constant, F.sqrt(scatter / (n - 1))).when(n > 1, 0.0)
+
+
 def covariance(left: Column, right: Column) -> Column:
     """Sample covariance over the rows that have both values; null below two such rows."""
     left, right = F.when(right.isNotNull(), left), F.when(left.isNotNull(), right)
@@ -25,12 +30,6 @@ def covariance(left: Column, right: Column) -> Column:
     return F.when(both_vary, F.covar_samp(left, right)).when(F.count(left) > 1, 0.0)
 
 
-def correlation(left: Column | str, right: Column | str) -> Column:
-    """Pearson correlation of two columns without nulls; null if either is constant."""
-    spread = F.stddev_pop(left) * F.stddev_pop(right)
-    return F.when(varies(left) & varies(right), F.try_divide(F.covar_pop(left, right), spread))
-
-
 def root_mean_square(value: Column) -> Column:
     return F.sqrt(F.avg(value * value))
 

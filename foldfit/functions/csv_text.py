@@ -4,6 +4,9 @@ Spark's CSV reader cannot say why a line is bad, and takes ``1d`` or ``0x1p3`` f
 expressions keep every field and accept decimal numbers only.
 """
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,9 +17,8 @@ _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _BETWEEN_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD_AND_COMMA = rf'( *+"{_BETWEEN_QUOTES}" *+|[^,]*+),'
 _QUOTED_FIELD = rf'\A( *+)"({_BETWEEN_QUOTES})"( *+)\z'
-# Past the first field there is no control character and no letter but the exponent's. On such a
-# line a cast succeeds for decimal numbers only, and no field needs a pattern of its own.
-_NO_LETTERS = r"\A[^,]*+(?:[ -9]++|[eE])*+\z"
+# What JSON would skip or take for the end of a list, and the quotes that may hide a comma.
+_NOT_JSON_SAFE = '\t\r]"'
 
 
 def _unquoted(field: Column) -> Column:
@@ -31,12 +33,26 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
 
-def trailing_numbers(line: Column, fields: Column) -> Column:
-    """The fields after the first as doubles; null where a field is not a decimal number."""
-    rest = F.slice(fields, 2, F.size(fields))
-    decimals = F.transform(rest, lambda field: F.when(field.rlike(rf"\A *+{_DECIMAL} *+\z"), field))
-    castable = F.when(line.rlike(_NO_LETTERS), rest).otherwise(decimals)
-    return castable.try_cast("array<double>")
+def first_field(line: Column) -> Column:
+    unquoted = F.substring_index(line, ",", 1)
+    return F.when(line.contains('"'), F.get(split_fields(line), 0)).otherwise(unquoted)
+
+
+def trailing_numbers(line: Column) -> Column:
+    """The fields after the first as doubles; null or not finite where one is no decimal number.
+
+    On nearly every line those fields are also a JSON list. Spark reads that twice as fast as it
+    splits and casts, so only the other lines are taken apart field by field.
+    """
+    json_safe = reduce(operator.and_, (~line.contains(mark) for mark in _NOT_JSON_SAFE))
+    comma = F.instr(line, ",")
+    as_list = F.concat(F.lit("["), F.substr(line, comma + 1), F.lit("]"))
+    at_once = F.when(json_safe & (comma > 0), F.from_json(as_list, "array<double>"))
+    one_by_one = F.transform(
+        F.filter(split_fields(line), lambda _, at: at > 0),
+        lambda field: F.when(field.rlike(rf"\A *+{_DECIMAL} *+\z"), field.cast("double")),
+    )
+    return F.coalesce(at_once, one_by_one)
 
 
 def narrowest_type(field: Column) -> Column:

@@ -40,6 +40,12 @@ def all_finite(names: Sequence[str]) -> Column:
     return F.expr(" * ".join(["0D", *map(quoted, names)]) + " = 0")
 
 
+def finite_counts(names: Sequence[str]) -> Column:
+    """An aggregate: the array of how many finite values each named column has."""
+    counts = (f"count(if({quoted(name)} * 0D = 0, 1, null))" for name in names)
+    return F.expr("array(" + ", ".join(counts) + ")")
+
+
 def vector(names: Sequence[str]) -> Column:
     """The named columns as one array of doubles."""
     return F.expr("array(" + ", ".join(f"double({quoted(name)})" for name in names) + ")")

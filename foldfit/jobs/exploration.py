@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldfit.columns import NUMERIC_COLUMNS, SHARES, URL
-from foldfit.operators.covariance import covariance_matrix, weakest_covariance
+from foldfit.operators.covariance import covariance_matrix, covariances_with, weakest_covariance
 from foldfit.operators.csv_lines import has_all_fields, parse_lines, typed
-from foldfit.operators.profile import describe
+from foldfit.operators.describe import describe
 from foldfit.sources.csv_files import read_lines, reading_order
 from foldfit.sources.folders import refuse_existing, scratch_folder, write_table
 from foldfit.sources.results import write_report
@@ -16,7 +16,7 @@ COVARIANCES = "covariances"
 FIRST_ROWS = 5
 
 
-def explore(spark: SparkSession, input_folder: str, output_folder: str) -> dict:
+def explore_files(spark: SparkSession, input_folder: str, output_folder: str) -> dict:
     """Write the tables ``statistics`` and ``covariances`` to a new folder; return the report.
 
     The report has the numbers of rows and columns, the first rows, and the column with the smallest
@@ -30,11 +30,7 @@ def explore(spark: SparkSession, input_folder: str, output_folder: str) -> dict:
         parsed = write_table(rows, f"{scratch}/parsed")
         table = typed(parsed, SHARES)
         matrix = covariance_matrix(table, NUMERIC_COLUMNS)
-        with_shares = (
-            write_table(matrix, f"{output_folder}/{COVARIANCES}")
-            .where(F.col("column_b") == SHARES)
-            .select(F.col("column_a").alias("column_name"), "covariance")
-        )
+        with_shares = covariances_with(write_table(matrix, f"{output_folder}/{COVARIANCES}"), SHARES)
         statistics = describe(table, NUMERIC_COLUMNS).join(
             with_shares.withColumnRenamed("covariance", "cov_shares"), "column_name"
         )

@@ -5,15 +5,22 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from foldfit.columns import LABEL, UNUSED_MEASURES, URL
-from foldfit.operators.csv_lines import LineTally, is_loaded, parse_lines, typed
-from foldfit.operators.prepare import check_features, other_columns
+from foldfit.functions.numeric import all_finite
+from foldfit.operators.csv_lines import is_loaded, observe_lines, parse_lines, typed
+from foldfit.operators.prepare import (
+    Examples,
+    check_features,
+    other_columns,
+    require_columns,
+    trim_names,
+)
 from foldfit.operators.summaries import fetch_folds
 from foldfit.plans.recipes import VARIANTS, FittedModel, Recipe, recipe_of
-from foldfit.plans.splits import SEEDS, holdouts
+from foldfit.plans.splits import SEEDS, Splits, holdouts
 from foldfit.solvers.moments import Moments
 from foldfit.sources import results
 from foldfit.sources.csv_files import read_lines
@@ -27,7 +34,7 @@ class Scan:
 
     features: tuple[str, ...]
     schema: dict[str, str]
-    lines: dict[str, int]
+    counts: dict[str, int]
     folds: dict[int, tuple[Moments, Moments]]
     seconds: float
 
@@ -47,23 +54,45 @@ class Holdout:
         return tuple(getattr(self, name) for name in results.RESULT_COLUMNS)
 
 
-def scan_input(
-    spark: SparkSession, folder: str, seeds: Iterable[int], drop: Sequence[str] = UNUSED_MEASURES
-) -> Scan:
-    """Read the good lines once and summarize both folds of every seed. Fails on an empty fold."""
-    splits, tally = holdouts(seeds), LineTally()
-    table = typed(tally.watch(parse_lines(read_lines(spark, folder))).where(is_loaded()), LABEL)
-    features = other_columns(table, [URL, LABEL, *drop])
-    check_features(table, features)
-    columns = [*features, LABEL]
+def _features(table: DataFrame, label: str, key: str, drop: Sequence[str]) -> tuple[str, ...]:
+    features = other_columns(table, [label, key, *drop])
+    check_features(table, features, label)
+    return features
 
+
+def _scan(examples: Examples, splits: Splits, counts: Observation) -> Scan:
+    """Summarize both folds of every seed in one pass. Fails on an empty fold."""
     started = time.monotonic()
-    folds = dict(zip(splits.ids, fetch_folds(table, columns, splits)))
+    folds = dict(zip(splits.ids, fetch_folds(examples.rows, examples.columns, splits)))
     seconds = time.monotonic() - started
     for seed, (train, test) in folds.items():
         if not (train.n and test.n):
             raise ValueError(f"seed {seed} has an empty fold: {train.n} train, {test.n} test")
-    return Scan(features, dict(table.select(columns).dtypes), tally.counts, folds, seconds)
+    types = dict(examples.rows.dtypes)
+    schema = {name: types[name] for name in examples.columns}
+    return Scan(examples.features, schema, counts.get, folds, seconds)
+
+
+def scan_input(
+    spark: SparkSession, folder: str, seeds: Iterable[int], drop: Sequence[str] = UNUSED_MEASURES
+) -> Scan:
+    """Scan the good lines of a folder of labelled article files."""
+    lines, counts = observe_lines(parse_lines(read_lines(spark, folder)))
+    table = typed(lines.where(is_loaded()), LABEL)
+    return _scan(Examples(table, _features(table, LABEL, URL, drop)), holdouts(seeds), counts)
+
+
+def scan_table(
+    table: DataFrame, label: str, key: str, seeds: Iterable[int], drop: Sequence[str]
+) -> Scan:
+    """Scan the rows of any table whose features and label are finite."""
+    table, label, key = trim_names(table), label.strip(), key.strip()
+    require_columns(table, [key])
+    features = _features(table, label, key, drop)
+    usable, counts = all_finite([*features, label]), Observation()
+    used = F.count_if(usable)
+    rows = table.observe(counts, used.alias("rows_used"), (F.count("*") - used).alias("rows_skipped"))
+    return _scan(Examples(rows.where(usable), features, label), holdouts(seeds, key), counts)
 
 
 def evaluate(scan: Scan, recipe: Recipe) -> list[Holdout]:
@@ -84,7 +113,7 @@ def _save(spark: SparkSession, scan: Scan, recipe: Recipe, output: str) -> dict:
     results.write_results(table, f"{output}/{results.RESULTS}")
     results.write_summary(table, f"{output}/{results.SUMMARY}")
     models = {f"seed {outcome.seed}": outcome.model.by_term() for outcome in outcomes}
-    return results.write_report(spark, output, {"schema": scan.schema, **scan.lines, **models})
+    return results.write_report(spark, output, {"schema": scan.schema, **scan.counts, **models})
 
 
 def run_holdout(
@@ -105,6 +134,25 @@ def run_holdout(
     return _save(spark, scan_input(spark, input_folder, seeds, drop), recipe, output_folder)
 
 
+def run_table_holdout(
+    table: DataFrame,
+    output_folder: str,
+    label: str = LABEL,
+    key: str = URL,
+    variant: str = "plain",
+    seeds: Iterable[int] = SEEDS,
+    drop: Sequence[str] = UNUSED_MEASURES,
+) -> dict:
+    """``run_holdout`` for any table. Rows that agree in ``key`` share a fold.
+
+    Every column but the label, the key and the dropped ones is a feature. Padding in names does not
+    matter, and a name in ``drop`` that the table lacks is ignored.
+    """
+    spark, recipe = table.sparkSession, recipe_of(variant)
+    refuse_existing(spark, output_folder)
+    return _save(spark, scan_table(table, label, key, seeds, drop), recipe, output_folder)
+
+
 def run_variants(
     spark: SparkSession,
     input_folder: str,

@@ -1,4 +1,9 @@
-"""A table of each article's current share count, kept up to date from a feed of readings."""
+"""A table of each article's current share count, kept up to date from a feed of readings.
+
+A batch of readings touches few of all articles, so a merge does not rewrite the table. It stores
+the batch's winning readings beside the last full snapshot, and readers see both as one table. Every
+so many merges they are folded into a new snapshot.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,56 +12,79 @@ from foldfit.columns import LABEL, SHARES
 from foldfit.operators.latest import latest_readings, reading
 from foldfit.sources.versions import VersionedTable
 
-_SCHEMA = (
-    "article_id bigint, shares bigint, read_at timestamp, nl_shares double, origin string, "
-    "reading_id bigint"
-)
+MERGES_PER_SNAPSHOT = 16
+
+_READING = "article_id bigint, shares bigint, read_at timestamp, reading_id bigint"
+
 
+def _snapshots(spark: SparkSession, folder: str) -> VersionedTable:
+    """A snapshot has the version number of the last merge that it includes."""
+    return VersionedTable(spark, f"{folder}/snapshots", f"{_READING}, origin string")
 
-def _table(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, folder, _SCHEMA)
+
+def _merges(spark: SparkSession, folder: str) -> VersionedTable:
+    return VersionedTable(spark, f"{folder}/merges", _READING)
 
 
 def start_labels(articles: DataFrame, folder: str) -> None:
-    """Store each article's own shares as the first version. Does nothing if there is one."""
+    """Store each article's own shares as the first snapshot. Does nothing if there is one."""
     own = articles.groupBy("article_id").agg(F.max(SHARES).cast("bigint").alias(SHARES))
     labels = own.withColumns(
         {
             "read_at": F.lit(None).cast("timestamp"),
-            LABEL: F.log(SHARES),
-            "origin": F.lit("kept"),
             "reading_id": F.lit(None).cast("bigint"),
+            "origin": F.lit("kept"),
         }
     )
-    _table(articles.sparkSession, folder).commit(labels, version=0)
+    _snapshots(articles.sparkSession, folder).commit(labels, version=0)
 
 
-def merge_readings(readings: DataFrame, folder: str) -> None:
-    """Store a new version in which each article has the later of its stored and its new reading.
+def merge_readings(
+    readings: DataFrame, folder: str, merges_per_snapshot: int = MERGES_PER_SNAPSHOT
+) -> None:
+    """Give each article the later of its stored and its new reading, or insert it.
 
     The table remembers which reading it holds, so batches may be merged in any order and any number
-    of times. Both sides of the join have one row per article.
+    of times. A merge that is stopped leaves the table as it was.
     """
-    table = _table(readings.sparkSession, folder)
-    if table.last_version() < 0:
+    spark = readings.sparkSession
+    snapshot, merges = _snapshots(spark, folder).last_version(), _merges(spark, folder)
+    if snapshot < 0:
         raise FileNotFoundError(f"{folder} holds no label table to merge into")
-    stored = table.read().select("article_id", "origin", reading().alias("stored"))
-    new = latest_readings(readings).select("article_id", reading().alias("new"))
+    version = max(snapshot, merges.last_version()) + 1
+    merges.commit(latest_readings(readings), version)
+    if version - snapshot >= merges_per_snapshot:
+        compact_labels(spark, folder)
+
+
+def compact_labels(spark: SparkSession, folder: str) -> None:
+    """Fold all merges so far into a new snapshot, which can be read without a join."""
+    version = _merges(spark, folder).last_version()
+    _snapshots(spark, folder).commit(_current(spark, folder), version)
+
+
+def read_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The table after the last complete merge. ``origin`` is 'kept', 'updated' or 'inserted'."""
+    label = F.log(SHARES).alias(LABEL)
+    return _current(spark, folder).select("article_id", SHARES, "read_at", label, "origin")
+
+
+def _current(spark: SparkSession, folder: str) -> DataFrame:
+    """The last snapshot with the later merges applied. Both sides have one row per article."""
+    snapshots, merges = _snapshots(spark, folder), _merges(spark, folder)
+    version = snapshots.last_version()
+    if merges.last_version() <= version:
+        return snapshots.read(version)
+
+    stored = snapshots.read(version).select("article_id", "origin", reading().alias("stored"))
+    new = latest_readings(merges.read_all(after=version))
+    joined = stored.join(new.select("article_id", reading().alias("new")), "article_id", "full")
     winner, origin = F.greatest("stored", "new"), F.col("origin")
-    merged = stored.join(new, "article_id", "full").select(
+    return joined.select(
         "article_id",
-        winner[SHARES].alias(SHARES),
-        winner["read_at"].alias("read_at"),
-        F.log(winner[SHARES]).alias(LABEL),
+        *(winner[name].alias(name) for name in (SHARES, "read_at", "reading_id")),
         F.when(origin.isNull(), "inserted")
         .when((origin == "kept") & F.col("new").isNotNull(), "updated")
         .otherwise(origin)
         .alias("origin"),
-        winner["reading_id"].alias("reading_id"),
     )
-    table.commit(merged)
-
-
-def read_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """The last complete version. ``origin`` is 'kept', 'updated' or 'inserted'."""
-    return _table(spark, folder).read().drop("reading_id")

@@ -1,4 +1,4 @@
-"""Covariances and correlations. Each pair of columns uses the rows in which both are finite."""
+"""Sample covariances. Each pair of columns uses the rows in which both are finite."""
 
 import operator
 from collections.abc import Sequence
@@ -8,12 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldfit.functions.aggregates import correlation, covariance
-from foldfit.functions.numeric import finite_or_null, is_finite, quoted, vector
 from foldfit.operators.blocks import map_blocks
-from foldfit.operators.lookup import BROADCAST_BYTES, lookup
-from foldfit.operators.profile import for_every_column, name_at, present_values
-from foldfit.operators.ranks import count_values, mean_rank, with_ranks
+from foldfit.operators.cells import name_at
 from foldfit.solvers.moments import PairMoments
 
 
@@ -71,14 +67,10 @@ def covariance_matrix(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def target_covariances(table: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
-    """One column of ``covariance_matrix``, as ``column_name`` and ``covariance``."""
-    return (
-        present_values(table, columns, finite_or_null(target).alias("target"))
-        .groupBy("position")
-        .agg(covariance(F.col("value"), F.col("target")).alias("covariance"))
-        .select(name_at(columns).alias("column_name"), "covariance")
-    )
+def covariances_with(matrix: DataFrame, target: str) -> DataFrame:
+    """One column of a ``covariance_matrix``, as ``column_name`` and ``covariance``."""
+    column = matrix.where(F.col("column_b") == target)
+    return column.select(F.col("column_a").alias("column_name"), "covariance")
 
 
 def weakest_covariance(covariances: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -89,54 +81,3 @@ def weakest_covariance(covariances: DataFrame, columns: Sequence[str]) -> DataFr
         .orderBy("abs_covariance", F.array_position(F.lit(list(columns)), F.col("column_name")))
         .limit(1)
     )
-
-
-def label_correlations(
-    table: DataFrame, columns: Sequence[str], label: str, broadcast_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
-    """Per column: ``n``, and its ``pearson`` and exact ``spearman`` correlation with the label.
-
-    Only distinct values are ranked, and rows look their ranks up. A column's gaps shift the ranks
-    of the label, so each label value has a rank per column.
-    """
-    rows = table.select(finite_or_null(label).alias("label"), vector(columns).alias("values"))
-    rows = rows.where(F.col("label").isNotNull())
-
-    def cells(frame, *keep):
-        exploded = frame.select(*keep, F.posexplode("values").alias("position", "value"))
-        return exploded.where(is_finite("value"))
-
-    filled = ", ".join(f"count_if(abs({quoted(name)}) < double('inf'))" for name in columns)
-    label_counts = (
-        table.groupBy(finite_or_null(label).alias("value"))
-        .agg(F.expr(f"array({filled})").alias("filled"))
-        .select("value", F.posexplode("filled").alias("position", "n"))
-        .where(F.col("value").isNotNull() & (F.col("n") > 0))
-    )
-    value_counts = count_values(cells(rows), "position", "value")
-    counts = value_counts.withColumn("of_label", F.lit(False)).unionByName(
-        label_counts.withColumn("of_label", F.lit(True))
-    )
-    ranks = with_ranks(counts, ["of_label", "position"], ["value"]).withColumn("rank", mean_rank())
-    value_ranks = ranks.where(~F.col("of_label"))
-    positions = F.sequence(F.lit(0), F.lit(len(columns) - 1))
-    # Each list has at most one entry per column.
-    label_ranks = (
-        ranks.where("of_label")
-        .groupBy(F.col("value").alias("label"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("position", "rank"))).alias("ranks"))
-        .select("label", F.transform(positions, lambda at: F.col("ranks")[at]).alias("label_ranks"))
-    )
-
-    labelled = lookup(rows, label_ranks, ["label"], 8 * len(columns) + 64, None, broadcast_bytes)
-    pairs = cells(labelled, "label", "label_ranks").select(
-        "position", "value", "label", F.col("label_ranks")[F.col("position")].alias("label_rank")
-    )
-    keys = ["position", "value"]
-    ranked = lookup(pairs, value_ranks.select(*keys, "rank"), keys, 64, value_ranks, broadcast_bytes)
-    correlations = ranked.groupBy("position").agg(
-        F.count("*").alias("n"),
-        correlation("value", "label").alias("pearson"),
-        correlation("rank", "label_rank").alias("spearman"),
-    )
-    return for_every_column(correlations, columns)

@@ -10,7 +10,13 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from foldfit.columns import LABEL, MEASURES, SHARES, URL
-from foldfit.functions.csv_text import TYPES, narrowest_type, split_fields, trailing_numbers
+from foldfit.functions.csv_text import (
+    TYPES,
+    first_field,
+    narrowest_type,
+    split_fields,
+    trailing_numbers,
+)
 from foldfit.functions.numeric import is_finite
 
 N_FIELDS = len(MEASURES) + 2
@@ -31,24 +37,21 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     The numbers of a loaded line are all finite. On other lines they may be null or infinite.
     """
-    line, fields, numbers, url = map(F.col, ("line", "fields", "numbers", URL))
+    line, numbers, url = map(F.col, ("line", "numbers", URL))
     status = (
         F.when(F.trim(line) == "", BLANK)
         .when(url == URL, HEADER)
-        .when(F.size(fields) != N_FIELDS, FIELD_COUNT)
+        .when(1 + F.size(numbers) != N_FIELDS, FIELD_COUNT)
         .when(url == "", NO_URL)
         .when(F.forall(numbers, is_finite), LOADED)
-        .when(F.exists(fields, lambda field: F.trim(field) == ""), MISSING_VALUE)
+        .when(F.exists(split_fields(line), lambda field: F.trim(field) == ""), MISSING_VALUE)
         .otherwise(BAD_NUMBER)
     )
-    parsed = F.struct(status.alias("status"), url, numbers)
+    fields = lines.withColumns({URL: F.trim(first_field(line)), "numbers": trailing_numbers(line)})
     # Spark would push a later filter on the status down and parse the line again for each mention
     # of a field. It pushes nothing through a generator, so each line is parsed once.
-    return (
-        lines.withColumn("fields", split_fields(line))
-        .withColumns({URL: F.trim(F.get(fields, 0)), "numbers": trailing_numbers(line, fields)})
-        .select(*lines.columns, F.inline(F.array(parsed)))
-    )
+    parsed = F.struct(status.alias("status"), url, numbers)
+    return fields.select(*lines.columns, F.inline(F.array(parsed)))
 
 
 def with_log_target(parsed: DataFrame) -> DataFrame:
@@ -72,23 +75,16 @@ def has_all_fields() -> Column:
     return ~F.col("status").isin(BLANK, HEADER, FIELD_COUNT)
 
 
-class LineTally:
-    """Counts parsed lines on their way into a job's first action, without a scan of its own."""
-
-    def __init__(self) -> None:
-        self._observation = Observation()
-
-    def watch(self, parsed: DataFrame) -> DataFrame:
-        return parsed.observe(
-            self._observation,
-            F.count_if(is_loaded()).alias("lines_used"),
-            F.count_if(~F.col("status").isin(LOADED, HEADER)).alias("lines_skipped"),
-            F.count_if(F.col("status") == HEADER).alias("header_lines"),
-        )
-
-    @property
-    def counts(self) -> dict[str, int]:
-        return self._observation.get
+def observe_lines(parsed: DataFrame) -> tuple[DataFrame, Observation]:
+    """Count parsed lines on their way into a job's first action, without a scan of their own."""
+    counts = Observation()
+    observed = parsed.observe(
+        counts,
+        F.count_if(is_loaded()).alias("lines_used"),
+        F.count_if(~F.col("status").isin(LOADED, HEADER)).alias("lines_skipped"),
+        F.count_if(F.col("status") == HEADER).alias("header_lines"),
+    )
+    return observed, counts
 
 
 def typed(parsed: DataFrame, target: str, *keep: str) -> DataFrame:
@@ -133,7 +129,7 @@ def infer_schemas(archive: DataFrame) -> DataFrame:
         )
 
     is_header = F.col("line_no") == 1
-    repeats_header = F.substring_index("line", ",", 1).isin(URL, f'"{URL}"')
+    repeats_header = first_field(F.col("line")) == URL
     types = (
         cells(~is_header & ~repeats_header, "field")
         .groupBy(*place)

@@ -16,15 +16,13 @@ def lookup(
     table: DataFrame,
     keys: Sequence[str],
     entry_bytes: int,
-    key_counts: DataFrame | None = None,
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Left-join a table that has one entry, of at most ``entry_bytes``, per key.
 
     The table is stored and counted. If it fits into ``broadcast_bytes`` it is broadcast and the
     rows stay where they are. Otherwise only the entries of the most frequent keys are, and the
-    remaining rows, whose keys are all rare, are shuffled. ``key_counts`` saves a pass when the
-    number ``n`` of rows per key is already known.
+    remaining rows, whose keys are all rare, are shuffled.
     """
     keys = list(keys)
     capacity = max(broadcast_bytes // entry_bytes, 1)
@@ -32,9 +30,7 @@ def lookup(
     if table.count() <= capacity:
         return rows.join(F.broadcast(table), keys, "left")
 
-    if key_counts is None:
-        key_counts = count_values(rows, *keys)
-    repeated = materialize(key_counts.where(F.col("n") > 1).select(*keys, "n"))
+    repeated = materialize(count_values(rows, *keys).where(F.col("n") > 1))
     total = repeated.agg(F.sum("n")).first()[0] or 0
     # Fewer than ``capacity`` keys can each hold more than 1 / capacity of the total.
     frequent = F.broadcast(repeated.where(F.col("n") > total // capacity).select(*keys))

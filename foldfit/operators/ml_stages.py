@@ -6,7 +6,9 @@ solution its iterations reach. The other operators are the faster and the reprod
 
 import time
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler
@@ -50,23 +52,30 @@ def build_pipeline(
 
 
 def random_split_errors(
-    examples: Examples, recipe: Recipe = PLAIN, seeds: Iterable[int] = SEEDS
+    examples: Examples, recipe: Recipe = PLAIN, seeds: Iterable[int] = SEEDS, parallelism: int = 5
 ) -> DataFrame:
     """The result table of a repeated holdout whose folds ``randomSplit`` draws.
 
-    The vectors are assembled and stored once, so every pass over a fold sees the same rows.
+    The vectors are assembled and stored once, so a fold has the same rows whenever it is computed.
+    ``parallelism`` seeds run at a time, each with its training fold cached for the stages' passes.
     """
     spark = examples.rows.sparkSession
     assembler, *learners = build_pipeline(examples.features, examples.label, recipe).getStages()
     assembled = assembler.transform(examples.rows)
-    vectors = materialize(assembled.select(assembler.getOutputCol(), quoted(examples.label)))
+    vectors = materialize(assembled.select(quoted(examples.label), assembler.getOutputCol()))
+    evaluator = RegressionEvaluator(labelCol=examples.label)
 
+    @inheritable_thread_target(spark)
     def holdout(seed):
         started = time.monotonic()
-        folds = vectors.randomSplit([float(TRAIN_PERCENT), 100.0 - TRAIN_PERCENT], seed)
-        model = Pipeline(stages=learners).fit(folds[0])
-        evaluator = RegressionEvaluator(labelCol=examples.label)
-        errors = [evaluator.evaluate(model.transform(fold)) for fold in folds]
-        return (*errors, int(1000 * (time.monotonic() - started)), seed)
+        train, test = vectors.randomSplit([float(TRAIN_PERCENT), 100.0 - TRAIN_PERCENT], seed)
+        try:
+            model = Pipeline(stages=learners).copy().fit(train.persist())
+            train_rmse = model.stages[-1].summary.rootMeanSquaredError
+        finally:
+            train.unpersist()
+        test_rmse = evaluator.copy().evaluate(model.transform(test))
+        return train_rmse, test_rmse, int(1000 * (time.monotonic() - started)), seed
 
-    return small_table(spark, map(holdout, seeds), RESULT_SCHEMA)
+    with ThreadPoolExecutor(parallelism) as threads:
+        return small_table(spark, threads.map(holdout, seeds), RESULT_SCHEMA)

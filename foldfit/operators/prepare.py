@@ -43,10 +43,15 @@ def numeric_columns(table: DataFrame) -> tuple[str, ...]:
     return tuple(field.name for field in table.schema if isinstance(field.dataType, NumericType))
 
 
-def require_numeric(table: DataFrame, columns: Sequence[str]) -> None:
-    present, numeric = set(table.columns), set(numeric_columns(table))
+def require_columns(table: DataFrame, columns: Sequence[str]) -> None:
+    present = set(table.columns)
     if missing := [name for name in columns if name not in present]:
         raise ValueError(f"the input lacks these columns: {', '.join(missing)}")
+
+
+def require_numeric(table: DataFrame, columns: Sequence[str]) -> None:
+    require_columns(table, columns)
+    numeric = set(numeric_columns(table))
     if others := [name for name in columns if name not in numeric]:
         raise ValueError(f"these columns are not numeric: {', '.join(others)}")
 
@@ -58,7 +63,7 @@ def check_features(table: DataFrame, features: Sequence[str], target: str = SHAR
     answers = {SHARES, LABEL, target.strip().lower()}
     if leaks := [name for name in features if name.strip().lower() in answers]:
         raise ValueError(f"these features would leak the label: {', '.join(leaks)}")
-    require_numeric(table, features)
+    require_numeric(table, [*features, target])
 
 
 def is_usable(features: Sequence[str] = FEATURES, target: str = SHARES) -> Column:

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldfit.functions.aggregates import covariance, stddev, varies
-from foldfit.functions.numeric import finite_or_null, is_finite, quoted, vector
-from foldfit.operators.ranks import count_values, quantile, with_ranks
+from foldfit.functions.numeric import finite_or_null
+from foldfit.operators.cells import for_every_column, melt, name_at, present_values
+from foldfit.operators.describe import QUARTILES
 
-QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 PROFILE_LEVELS = {"p01": 0.01, **QUARTILES, "p99": 0.99}
 
 # Sketch sizes: ranks are off by less than 0.04% and distinct counts by less than 2%, 99 times in 100.
@@ -18,35 +18,6 @@ _QUANTILE_SKETCH_K = 8192
 _DISTINCT_SKETCH_BITS = 14
 
 
-def melt(table: DataFrame, columns: Sequence[str], *keep: Column | str) -> DataFrame:
-    """One row per row and column: what is kept, the column's ``position``, and its ``value``."""
-    return table.select(*keep, F.posexplode(vector(columns)).alias("position", "value"))
-
-
-def present_values(table: DataFrame, columns: Sequence[str], *keep: Column | str) -> DataFrame:
-    """``melt`` without the missing values."""
-    return melt(table, columns, *keep).where(is_finite("value"))
-
-
-def name_at(columns: Sequence[str], position: str = "position") -> Column:
-    """The name of the column at a position."""
-    return F.lit(list(columns))[F.col(position)]
-
-
-def for_every_column(
-    statistics: DataFrame, columns: Sequence[str], counts: Sequence[str] = ("n",)
-) -> DataFrame:
-    """Replace ``position`` by ``column_name``. A column without a row gets one with zero counts."""
-    positions = statistics.sparkSession.range(len(columns), numPartitions=1)
-    return (
-        positions.select(F.col("id").cast("int").alias("position"))
-        .join(statistics, "position", "left")
-        .select(name_at(columns).alias("column_name"), "*")
-        .drop("position")
-        .fillna(0, list(counts))
-    )
-
-
 def shape(table: DataFrame, key: str, usable: Column) -> DataFrame:
     """One row: ``n_rows``, ``n_columns``, ``n_keys`` (distinct) and ``n_usable``."""
     return table.select(key, usable.alias("usable")).agg(
@@ -57,40 +28,6 @@ def shape(table: DataFrame, key: str, usable: Column) -> DataFrame:
     )
 
 
-def _describe_groups(values: DataFrame, by: str, with_log: bool = False) -> DataFrame:
-    """Count, mean, deviation, extremes and exact quartiles of ``value``, all from its counts."""
-    value, n, total = F.col("value").cast("double"), F.col("n"), F.col("total")
-    forms = {"": value, "log_": F.log(value)} if with_log else {"": value}
-    sums = {f"{prefix}sum": form * n for prefix, form in forms.items()}
-    ranked = with_ranks(count_values(values, by, "value"), [by], ["value"], sums)
-
-    def mean_and_stddev(prefix):
-        mean = F.col(f"{prefix}sum") / total
-        spread = F.sqrt(F.sum(n * (forms[prefix] - mean) ** 2) / (F.sum(n) - 1))
-        exact = F.when(varies("value"), spread).when(F.sum(n) > 1, 0.0)
-        return F.max(mean).alias(f"{prefix}mean"), exact.alias(f"{prefix}stddev")
-
-    return ranked.groupBy(by).agg(
-        F.sum(n).alias("n"),
-        *mean_and_stddev(""),
-        F.min("value").alias("min_value"),
-        *(quantile(value, level).alias(name) for name, level in QUARTILES.items()),
-        F.max("value").alias("max_value"),
-        *(mean_and_stddev("log_") if with_log else ()),
-    )
-
-
-def describe(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column: count, mean, sample deviation, extremes and exact quartiles, in one scan."""
-    return for_every_column(_describe_groups(present_values(table, columns), "position"), columns)
-
-
-def describe_target(table: DataFrame, target: str, by: str) -> DataFrame:
-    """Per group, the statistics of the target's positive values and of their logarithm."""
-    values = table.select(by, F.col(quoted(target)).alias("value"))
-    return _describe_groups(values.where((F.col("value") > 0) & is_finite("value")), by, True)
-
-
 def running_statistics(table: DataFrame, columns: Sequence[str], target: str, by: str) -> DataFrame:
     """Per group and column, the statistics that need constant state, so ``table`` may be a stream.
 

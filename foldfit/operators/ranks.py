@@ -5,18 +5,33 @@ values are counted first, and the distinct ones are cut into ordered slices that
 number. Only the slices' totals meet in one place.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from foldfit.sources.folders import materialize
 
+# One task sorts this many rows in about a second.
+WINDOW_ROWS = 2**20
+
 
 def count_values(rows: DataFrame, *columns: str) -> DataFrame:
+    """Each distinct combination of the columns, with the number ``n`` of rows that have it."""
     return rows.groupBy(*columns).agg(F.count("*").alias("n"))
 
 
+def _running_count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The running sum of ``n`` within a task. A window would shuffle and sort the rows again."""
+    so_far = 0
+    for batch in batches:
+        yield batch.append_column("so_far", pc.cumulative_sum(batch["n"], start=so_far))
+        so_far += pc.sum(batch["n"], min_count=0).as_py()
+
+
 def with_ranks(
     counts: DataFrame,
     by: Sequence[str],
@@ -31,8 +46,12 @@ def with_ranks(
     sums = {"total": F.col("n"), **(sums or {})}
     # Range borders come from a sample. Storing the slices fixes them for both readers below.
     sliced = materialize(
-        counts.repartitionByRange(*by, *order).withColumn("slice", F.spark_partition_id())
+        counts.repartitionByRange(*by, *order)
+        .sortWithinPartitions(*by, *order)
+        .mapInArrow(_running_count, StructType(list(counts.schema)).add("so_far", "long"))
+        .withColumn("slice", F.spark_partition_id())
     )
+    within_slice = F.col("so_far") - F.col("n")
     # As fields of a struct, null group keys equal each other.
     piece = F.struct(*by, "slice").alias("piece")
 
@@ -40,31 +59,55 @@ def with_ranks(
     all_slices = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = (
         sliced.groupBy(*by, "slice")
-        .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+        .agg(
+            F.min(within_slice).alias("start"),
+            *(F.sum(value).alias(name) for name, value in sums.items()),
+        )
         .select(
             piece,
-            (F.sum("total").over(slices) - F.col("total")).alias("offset"),
+            (F.sum("total").over(slices) - F.col("total") - F.col("start")).alias("offset"),
             *(F.sum(name).over(all_slices).alias(name) for name in sums),
         )
     )
-    so_far = Window.partitionBy("piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         sliced.select("*", piece)
-        .join(offsets, "piece")
-        .withColumn("before", F.col("offset") + F.sum("n").over(so_far) - F.col("n"))
-        .drop("piece", "slice", "offset")
+        .join(offsets, "piece", "left")
+        .withColumn("before", F.col("offset") + within_slice)
+        .drop("piece", "slice", "so_far", "offset")
     )
 
 
-def mean_rank() -> Column:
-    """Rank from 1 in the result of ``with_ranks``; tied rows share the mean of their ranks."""
-    return F.col("before") + (F.col("n") + 1) / 2
+def with_window_ranks(counts: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``before`` and ``total`` for groups that are known to have at most ``WINDOW_ROWS`` rows."""
+    group = Window.partitionBy(*by)
+    so_far = F.sum("n").over(group.orderBy(*order))
+    return counts.withColumns({"before": so_far - F.col("n"), "total": F.sum("n").over(group)})
+
+
+def centered_rank() -> Column:
+    """In the result of ``with_ranks``, the rank minus the group's mean rank.
+
+    Tied rows share the mean of their ranks.
+    """
+    return F.col("before") + (F.col("n") - F.col("total")) / 2
+
+
+def _rank_of(level: float) -> Column:
+    return level * (F.col("total") - 1)
+
+
+def holds_quantile(level: float) -> Column:
+    """True for the one or two ranked rows that a quantile is interpolated from."""
+    before, rank = F.col("before"), _rank_of(level)
+    return (before <= F.ceil(rank)) & (before + F.col("n") > F.floor(rank))
 
 
 def quantile(value: Column, level: float) -> Column:
-    """An aggregate over the result of ``with_ranks``: the value at rank ``level * (total - 1)``,
-    counted from 0 and interpolated linearly."""
-    rank = level * (F.col("total") - 1)
+    """An aggregate over ranked rows: the value at rank ``level * (total - 1)``.
+
+    Ranks count from 0, and values between two ranks are interpolated linearly.
+    """
+    rank = _rank_of(level)
     lower = F.max(F.when(F.col("before") <= F.floor(rank), value))
     upper = F.max(F.when(F.col("before") <= F.ceil(rank), value))
     return lower + F.max(rank - F.floor(rank)) * (upper - lower)

@@ -60,21 +60,14 @@ def fold_moments(
 
 
 def merge_moments(summaries: DataFrame) -> DataFrame:
-    """Add up the moments of the rows that agree in all other columns."""
+    """Add up the moments of the rows that agree in all other columns. Each key has few rows."""
     keys = _key_columns(summaries)
-    ordered = summaries.select(*keys, *(name for name in summaries.columns if name not in keys))
-    count = len(keys)
+    return _merge_within_tasks(summaries.repartition(*keys) if keys else summaries.repartition(1))
 
-    def merge(records):
-        for key, group in groupby(records, lambda record: record[:count]):
-            totals = next(group)[count:]
-            for record in group:
-                totals = [total + part for total, part in zip(totals, record[count:])]
-            yield (*key, *totals)
 
-    if keys:
-        return _map_records(ordered.repartition(*keys).sortWithinPartitions(*keys), merge)
-    return _map_records(ordered.repartition(1), merge)
+def roll_up(summaries: DataFrame, by: str) -> DataFrame:
+    """Add up the moments over all values of ``by``, of which there may be any number."""
+    return merge_moments(_merge_within_tasks(summaries.drop(by)))
 
 
 def with_earlier(periods: DataFrame, order: str) -> DataFrame:
@@ -189,6 +182,21 @@ def _summarize(
     return merge_moments(merge_moments(parts.withColumn("lane", lane)).drop("lane"))
 
 
+def _merge_within_tasks(summaries: DataFrame) -> DataFrame:
+    keys = _key_columns(summaries)
+    ordered = summaries.select(*keys, *(name for name in summaries.columns if name not in keys))
+    count = len(keys)
+
+    def merge(records):
+        for key, group in groupby(records, lambda record: record[:count]):
+            totals = next(group)[count:]
+            for record in group:
+                totals = [total + part for total, part in zip(totals, record[count:])]
+            yield (*key, *totals)
+
+    return _map_records(ordered.sortWithinPartitions(*keys) if keys else ordered, merge)
+
+
 def _runs(batches: Iterable[pa.RecordBatch], by: str) -> Iterator[tuple[object, pa.RecordBatch]]:
     """Cut batches into stretches with the same value of ``by``."""
     for batch in batches:

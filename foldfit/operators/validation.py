@@ -8,13 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldfit.operators.prepare import Examples
-from foldfit.operators.summaries import (
-    fold_moments,
-    merge_moments,
-    moments,
-    solve_each,
-    with_earlier,
-)
+from foldfit.operators.summaries import fold_moments, moments, roll_up, solve_each, with_earlier
 from foldfit.plans.splits import Splits
 from foldfit.solvers.linear import LinearModel, holdout_errors, least_squares
 
@@ -81,7 +75,7 @@ def group_models(
 
     # One model per split.
     overall_models = solve_each(
-        merge_moments(groups.drop(by)), fit_all, "coefficients array<double>, intercept double"
+        roll_up(groups, by), fit_all, "coefficients array<double>, intercept double"
     )
     return solve_each(
         groups.join(F.broadcast(overall_models), splits.name),

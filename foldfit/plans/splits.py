@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldfit.columns import URL
+from foldfit.functions.numeric import quoted
 
 SEEDS = tuple(range(10))
 TRAIN_PERCENT = 70
@@ -40,7 +41,7 @@ def _splits(name: str, ids: Iterable[int], trains: Callable[[Column], Column]) -
 
 def key_hash(key: str, seed: Column | int) -> Column:
     """The first 32 bits of the MD5 of ``<key>:<seed>``, which any SQL engine can reproduce."""
-    digest = F.md5(F.concat_ws(":", key, F.lit(seed)))
+    digest = F.md5(F.concat_ws(":", quoted(key), F.lit(seed)))
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
 
 

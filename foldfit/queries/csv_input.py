@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldfit.columns import LABEL, MEASURES, NUMERIC_COLUMNS, URL
-from foldfit.jobs.exploration import explore, read_statistics
+from foldfit.jobs.exploration import explore_files, read_statistics
 from foldfit.jobs.export import export_log_labels, read_export
 from foldfit.operators.csv_lines import check_headers, infer_schemas
 from foldfit.queries import sql_parts as sql
@@ -95,7 +95,7 @@ def exploration_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Explore the raw files, and return each column's statistics and covariance with shares."""
     output = work_folder(spark, "exploration")
     with csv_folder(spark, sf_dir, "raw_csv_lines") as files:
-        explore(spark, files, output)
+        explore_files(spark, files, output)
     return read_statistics(spark, output)
 
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from foldfit.columns import LABEL, MEASURES, NUMERIC_COLUMNS, SHARES
 from foldfit.jobs.exploration import FIRST_ROWS
-from foldfit.operators import covariance, profile
+from foldfit.operators import correlation, covariance, profile
+from foldfit.operators.describe import describe, describe_target
 from foldfit.operators.prepare import is_usable
 from foldfit.queries import sql_parts as sql
 from foldfit.queries.inputs import articles, with_host
@@ -35,7 +36,7 @@ FIRST_ARTICLES_SQL = f"SELECT * FROM articles ORDER BY loaded_at, article_id LIM
 
 def describe_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of every numeric column."""
-    return profile.describe(spread(articles(spark, sf_dir)), NUMERIC_COLUMNS)
+    return describe(articles(spark, sf_dir), NUMERIC_COLUMNS)
 
 
 COLUMN_DESCRIPTION_SQL = f"""
@@ -78,8 +79,8 @@ COVARIANCE_MATRIX_SQL = f"""
 
 def min_abs_covariance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The column with the smallest absolute covariance with shares."""
-    table = spread(articles(spark, sf_dir))
-    with_shares = covariance.target_covariances(table, NUMERIC_COLUMNS, SHARES)
+    matrix = covariance.covariance_matrix(articles(spark, sf_dir), NUMERIC_COLUMNS)
+    with_shares = covariance.covariances_with(matrix, SHARES)
     return covariance.weakest_covariance(with_shares, NUMERIC_COLUMNS)
 
 
@@ -93,8 +94,8 @@ WEAKEST_COVARIANCE_SQL = f"""
 
 def label_correlations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each measure's linear and rank correlation with log shares, neither of which has a unit."""
-    shared = spread(articles(spark, sf_dir)).where(F.col(SHARES) > 0)
-    return covariance.label_correlations(shared.withColumn(LABEL, F.log(SHARES)), MEASURES, LABEL)
+    shared = articles(spark, sf_dir).where(F.col(SHARES) > 0)
+    return correlation.label_correlations(shared.withColumn(LABEL, F.log(SHARES)), MEASURES, LABEL)
 
 
 LABEL_CORRELATIONS_SQL = f"""
@@ -115,7 +116,7 @@ LABEL_CORRELATIONS_SQL = f"""
 
 def site_share_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Statistics of shares and log shares per site, which show how skewed the target is."""
-    return with_host(profile.describe_target(articles(spark, sf_dir), SHARES, "site_id"), sf_dir)
+    return with_host(describe_target(articles(spark, sf_dir), SHARES, "site_id"), sf_dir)
 
 
 SITE_SHARE_PROFILE_SQL = f"""

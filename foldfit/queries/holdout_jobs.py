@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from foldfit.jobs.configured import run_configured
-from foldfit.jobs.holdout import compare_saved, run_holdout, run_variants
+from foldfit.jobs.export import LABELLED, export_log_labels
+from foldfit.jobs.holdout import compare_saved, run_holdout, run_table_holdout, run_variants
 from foldfit.jobs.resume import finished_seeds, resume_holdout
 from foldfit.plans.recipes import PCA, PLAIN, SCALED
 from foldfit.queries.inputs import articles, csv_folder
+from foldfit.sources.csv_files import read_csv
 from foldfit.sources.folders import work_folder
 from foldfit.sources.results import read_results, read_summary
 from foldfit.sources.tables import read_table, spread
@@ -39,6 +41,15 @@ def holdout_job_pca(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_results(spark, _run(spark, sf_dir, "pca"))
 
 
+def holdout_job_from_raw_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The whole chain: label the raw files, load them by header and inferred types, and test."""
+    export, output = work_folder(spark, "export"), work_folder(spark, "holdout-table")
+    with csv_folder(spark, sf_dir, "raw_csv_lines") as files:
+        export_log_labels(spark, files, export)
+    run_table_holdout(read_csv(spark, f"{export}/{LABELLED}").drop("file_id"), output)
+    return read_results(spark, output)
+
+
 def holdout_job_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The saved count, mean, deviation and extremes of the ten test errors."""
     return read_summary(spark, _run(spark, sf_dir, "plain"))

@@ -1,9 +1,12 @@
 """The streaming jobs, backfilled from stored feeds.
 
-A feed is delivered to the job's inbox in batches. After each, the job starts from its checkpoint,
-catches up and stops, as it does when a scheduler runs it.
+After each delivery to its inbox a job starts from its checkpoint, catches up and stops, as it does
+when a scheduler runs it.
 """
 
+from contextlib import AbstractContextManager
+from itertools import zip_longest
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,17 +16,26 @@ from foldfit.queries import sql_parts as sql
 from foldfit.queries.inputs import articles
 from foldfit.sources.csv_files import unpack_lines, unpacked_file_id
 from foldfit.sources.folders import scratch_folder, work_folder
-from foldfit.sources.replay import arrival_batches, deliver
-from foldfit.sources.tables import read_table
+from foldfit.sources.replay import Replay, arrival_batches, replay
+from foldfit.sources.tables import read_table, table_path
 from foldfit.streaming import holdouts, ingest, monitor, scores, statistics
-from foldfit.streaming.runner import StreamOptions
+from foldfit.streaming.runner import FILES_PER_BATCH, StreamOptions
 
 _BATCHES = 3
 
 
-def _options(spark: SparkSession) -> StreamOptions:
-    """One state store per core."""
-    return StreamOptions(state_partitions=spark.sparkContext.defaultParallelism)
+def _replay(
+    spark: SparkSession, sf_dir: str, table: str, arrival: str
+) -> AbstractContextManager[Replay]:
+    return replay(spark, table_path(sf_dir, table), arrival, _BATCHES)
+
+
+def _options(spark: SparkSession, feed: Replay) -> StreamOptions:
+    """Take the feed in its batches, with one state store per core."""
+    return StreamOptions(
+        files_per_batch=min(feed.files_per_batch or FILES_PER_BATCH, FILES_PER_BATCH),
+        state_partitions=spark.sparkContext.defaultParallelism,
+    )
 
 
 def stream_csv_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -58,22 +70,24 @@ INGESTED_FILES_SQL = f"""
 
 def stream_score_incoming(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each delivered article version, scored once by a saved model on principal components."""
-    feed, output = read_table(spark, sf_dir, "incoming_articles"), work_folder(spark, "scoring")
+    output = work_folder(spark, "scoring")
     model = f"{output}/model.json"
     train(articles(spark, sf_dir), model, "pca")
-    with scratch_folder(spark) as inbox:
-        for _ in deliver(feed, "arrived_at", inbox, _BATCHES):
-            scores.start_scoring(spark, inbox, model, output, _options(spark)).awaitTermination()
+    with _replay(spark, sf_dir, "incoming_articles", "arrived_at") as feed:
+        for _ in feed.deliveries:
+            job = scores.start_scoring(spark, feed.inbox, model, output, _options(spark, feed))
+            job.awaitTermination()
     return scores.read_scores(spark, output)
 
 
 def stream_monthly_describe(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Column statistics per month of publication, updated as articles arrive, however late."""
-    output, options = work_folder(spark, "monthly-statistics"), _options(spark)
-    with scratch_folder(spark) as inbox:
-        for _ in deliver(articles(spark, sf_dir), "loaded_at", inbox, _BATCHES):
-            statistics.start_monthly_statistics(spark, inbox, output, options).awaitTermination()
-    return statistics.read_monthly_statistics(spark, output)
+    output = work_folder(spark, "monthly-statistics")
+    with _replay(spark, sf_dir, "articles", "loaded_at") as feed:
+        for _ in feed.deliveries:
+            job = statistics.start_statistics(spark, feed.inbox, output, _options(spark, feed))
+            job.awaitTermination()
+    return statistics.read_statistics(spark, output)
 
 
 MONTHLY_STATISTICS_SQL = f"""
@@ -88,22 +102,24 @@ MONTHLY_STATISTICS_SQL = f"""
 def stream_holdout_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten holdouts' sizes and errors, updated as labelled articles arrive."""
     output = work_folder(spark, "running-holdouts")
-    with scratch_folder(spark) as inbox:
-        for _ in deliver(articles(spark, sf_dir), "loaded_at", inbox, _BATCHES):
-            holdouts.start_holdouts(spark, inbox, output, _options(spark)).awaitTermination()
+    with _replay(spark, sf_dir, "articles", "loaded_at") as feed:
+        for _ in feed.deliveries:
+            job = holdouts.start_holdouts(spark, feed.inbox, output, _options(spark, feed))
+            job.awaitTermination()
     return holdouts.read_holdouts(spark, output).drop("intercept", "coefficients")
 
 
 def stream_error_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The live error by day of publication, as article versions and share counts arrive."""
-    output, options = work_folder(spark, "monitor"), _options(spark)
+    output = work_folder(spark, "monitor")
     model = f"{output}/model.json"
     train(articles(spark, sf_dir), model)
-    with scratch_folder(spark) as versions, scratch_folder(spark) as counts:
-        feeds = [
-            deliver(read_table(spark, sf_dir, table), "arrived_at", inbox, _BATCHES)
-            for table, inbox in (("incoming_articles", versions), ("share_readings", counts))
-        ]
-        for _ in zip(*feeds):
-            monitor.start_monitor(spark, versions, counts, model, output, options).awaitTermination()
+    with (
+        _replay(spark, sf_dir, "incoming_articles", "arrived_at") as versions,
+        _replay(spark, sf_dir, "share_readings", "arrived_at") as counts,
+    ):
+        options = _options(spark, versions)
+        for _ in zip_longest(versions.deliveries, counts.deliveries):
+            job = monitor.start_monitor(spark, versions.inbox, counts.inbox, model, output, options)
+            job.awaitTermination()
     return monitor.read_daily_errors(spark, output)

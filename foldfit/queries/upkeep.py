@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from foldfit.columns import FEATURES
 from foldfit.functions.dates import utc_month
 from foldfit.jobs.forecast import score_latest_versions, train
-from foldfit.jobs.labels import merge_readings, read_labels, start_labels
+from foldfit.jobs.labels import compact_labels, merge_readings, read_labels, start_labels
 from foldfit.jobs.monthly_models import apply_loads, read_models
 from foldfit.operators.profile import drift
 from foldfit.operators.relabel import coefficient_shift
@@ -53,6 +53,7 @@ def merge_share_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
     start_labels(articles(spark, sf_dir), folder)
     for batch in arrival_batches(read_table(spark, sf_dir, "share_readings"), "arrived_at", 3):
         merge_readings(batch, folder)
+    compact_labels(spark, folder)
     return read_labels(spark, folder)
 
 

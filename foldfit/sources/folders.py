@@ -42,6 +42,12 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new file. Fails if it exists."""
     file_system, location = _locate(spark, path)
@@ -69,9 +75,7 @@ def publish(rows: DataFrame, folder: str, write: Callable[[DataFrame, str], None
     parent, _, name = folder.rpartition("/")
     draft = f"{parent}/_{name}-{uuid.uuid4().hex}"
     write(rows, draft)
-    file_system, location = _locate(spark, folder)
-    if not file_system.rename(_locate(spark, draft)[1], location):
-        raise OSError(f"could not rename {draft} to {folder}")
+    rename(spark, draft, folder)
 
 
 def _shared_folder(spark: SparkSession) -> str:

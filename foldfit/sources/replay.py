@@ -1,10 +1,31 @@
-"""Replay a stored feed in its order of arrival, to backfill a job that takes it in batches."""
+"""Replay a stored feed, to backfill a job that takes its input in batches."""
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldfit.sources import folders
+
+
+@dataclass(frozen=True)
+class Replay:
+    """Each step of ``deliveries`` leaves more of the feed in ``inbox``, the last one all of it."""
+
+    inbox: str
+    deliveries: Iterable[None]
+    files_per_batch: int | None = None
+
+
+def _borders(feed: DataFrame, arrival: str, count: int) -> list[Column]:
+    """The last ``arrival`` of each batch but the final one."""
+    levels = [number / count for number in range(count)]
+    found = feed.agg(F.percentile_approx(F.col(arrival).cast("bigint"), levels, 100)).first()[0]
+    return [F.lit(at).cast(feed.schema[arrival].dataType) for at in (found or [0] * count)[1:]]
+
 
 def arrival_batches(feed: DataFrame, arrival: str, count: int) -> list[DataFrame]:
     """Cut the whole feed into consecutive batches of about equal size.
@@ -12,16 +33,39 @@ def arrival_batches(feed: DataFrame, arrival: str, count: int) -> list[DataFrame
     ``arrival`` is a timestamp or integer column without nulls. Each batch is a range of it, so a
     feed stored in roughly that order is read about once in all.
     """
-    levels = [number / count for number in range(count)]
-    found = feed.agg(F.percentile_approx(F.col(arrival).cast("bigint"), levels, 100)).first()[0]
-    borders = [F.lit(at).cast(feed.schema[arrival].dataType) for at in (found or [0] * count)[1:]]
+    borders = _borders(feed, arrival, count)
     starts = [F.lit(True), *(F.col(arrival) > border for border in borders)]
     ends = [*(F.col(arrival) <= border for border in borders), F.lit(True)]
     return [feed.where(start & end) for start, end in zip(starts, ends)]
 
 
 def deliver(feed: DataFrame, arrival: str, inbox: str, count: int) -> Iterator[None]:
-    """Append the feed's batches to a folder as Parquet files, pausing after each."""
-    for batch in arrival_batches(feed, arrival, count):
-        batch.write.mode("append").parquet(inbox)
-        yield
+    """Put the feed's ``arrival_batches`` into an empty folder as Parquet, pausing after each."""
+    spark = feed.sparkSession
+    passed = ((F.col(arrival) > border).cast("int") for border in _borders(feed, arrival, count))
+    folders.make_folder(spark, inbox)
+    with folders.scratch_folder(spark) as waiting:
+        numbered = feed.withColumn("batch", sum(passed, F.lit(0)))
+        numbered.write.mode("append").partitionBy("batch").parquet(waiting)
+        for number in range(count):
+            if folders.exists(spark, f"{waiting}/batch={number}"):
+                folders.rename(spark, f"{waiting}/batch={number}", f"{inbox}/{number}")
+            yield
+
+
+@contextmanager
+def replay(spark: SparkSession, table: str, arrival: str, count: int) -> Iterator[Replay]:
+    """Offer a Parquet table to a streaming job in about ``count`` batches.
+
+    A folder with enough files is its own inbox, so a large table is never copied. A stream cannot
+    take part of a file, so any other table is delivered to a new inbox in its order of arrival.
+    """
+    feed = spark.read.parquet(table)
+    files = feed.inputFiles()
+    # In a partitioned table some columns are only in the names of the folders.
+    if len(files) >= count and "=" not in files[0].rsplit("/", 2)[1]:
+        yield Replay(table, [None], math.ceil(len(files) / count))
+        return
+    with folders.scratch_folder(spark) as inbox:
+        with closing(deliver(feed, arrival, inbox, count)) as deliveries:
+            yield Replay(inbox, deliveries)

@@ -7,21 +7,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+_LEAST_TASK_BYTES = 512 * 1024
+
+
+def table_path(folder: str, name: str) -> str:
+    """Where a folder of tables keeps one of them, be that as a file or as a folder of files."""
+    return f"{folder}/{name}.parquet"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table stored as ``<folder>/<name>.parquet``, be that a file or a folder."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    return spark.read.parquet(table_path(folder, name))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner assumes, from the sizes of the files. Nothing is read."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small scan out to all cores ahead of heavy work per row; leave a large one alone.
+    """Deal a small scan out to the cores ahead of heavy work per row; leave a large one alone.
 
     A Parquet row group is read by one task, so a table of a few small files would otherwise keep
-    most cores idle. A table with a file or two splits per core is never shuffled.
+    most cores idle.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.select().rdd.getNumPartitions() < 2 * cores and len(scan.inputFiles()) < cores:
-        return scan.repartition(cores)
+    size = estimated_bytes(scan)
+    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
+    # The shuffle pays only if it multiplies the number of busy cores.
+    if 4 * size <= tasks * _ROW_GROUP_BYTES and 0 < 4 * len(scan.inputFiles()) <= tasks:
+        return scan.repartition(tasks)
     return scan
 
 

@@ -3,10 +3,12 @@
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
 from foldfit.sources import folders
+from foldfit.sources.tables import small_table
 
 _MARKER = "_COMMITTED"
 
@@ -32,7 +34,7 @@ class VersionedTable:
 
     def _read(self, paths: list[str]) -> DataFrame:
         if not paths:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return small_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def last_version(self) -> int:
@@ -46,9 +48,10 @@ class VersionedTable:
                 return self._read([path])
         return self._read([])
 
-    def read_all(self) -> DataFrame:
-        """The rows of all versions, for tables in which each version holds only additions."""
-        return self._read([path for _, path in self._newest_first()])
+    def read_all(self, after: int = -1) -> DataFrame:
+        """The rows of all versions after one, for tables whose versions hold only additions."""
+        later = takewhile(lambda version: version[0] > after, self._newest_first())
+        return self._read([path for _, path in later])
 
     def commit(self, rows: DataFrame, version: int | None = None) -> None:
         """Store the rows as a version, by default the next. A version already passed is skipped."""

@@ -13,6 +13,8 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from foldfit.sources.csv_files import as_lines
 
+FILES_PER_BATCH = 10_000
+
 # For state that grows with the feed: keep it on disk, and upload only its changes.
 _LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -34,7 +36,7 @@ class StreamOptions:
     """
 
     interval: str | None = None
-    files_per_batch: int = 10_000
+    files_per_batch: int = FILES_PER_BATCH
     state_partitions: int | None = None
 
 

@@ -1,5 +1,9 @@
 """Score each arriving article version once with a saved model."""
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,6 +15,17 @@ from foldfit.streaming.runner import StreamOptions, start, watch_rows
 _SCHEMA = "delivery_id bigint, article_id bigint, prediction double"
 
 
+def _without_nearby_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep each delivery once per Arrow batch.
+
+    In a stream ``dropDuplicates`` shuffles every copy, so a delivery that a broken sender repeats
+    without end would flood the one task that holds its state.
+    """
+    for batch in batches:
+        ids = batch["delivery_id"].to_numpy()
+        yield batch.take(np.unique(ids, return_index=True)[1])
+
+
 def start_scoring(
     spark: SparkSession,
     inbox: str,
@@ -27,6 +42,7 @@ def start_scoring(
     scores = (
         with_prediction(deliveries, load_model(spark, model_file))
         .select("delivery_id", "article_id", "prediction")
+        .mapInArrow(_without_nearby_copies, _SCHEMA)
         .dropDuplicates(["delivery_id"])
     )
     writer = scores.writeStream.format("parquet").option("path", f"{output_folder}/scores")

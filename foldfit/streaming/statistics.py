@@ -19,7 +19,7 @@ def _table(spark: SparkSession, output_folder: str) -> VersionedTable:
     return VersionedTable(spark, f"{output_folder}/statistics", _SCHEMA)
 
 
-def start_monthly_statistics(
+def start_statistics(
     spark: SparkSession, inbox: str, output_folder: str, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
     """Store the statistics of all months after each batch.
@@ -39,5 +39,5 @@ def start_monthly_statistics(
     return start(spark, writer, output_folder, options)
 
 
-def read_monthly_statistics(spark: SparkSession, output_folder: str) -> DataFrame:
+def read_statistics(spark: SparkSession, output_folder: str) -> DataFrame:
     return _table(spark, output_folder).read()

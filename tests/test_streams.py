@@ -76,9 +76,9 @@ def test_a_replayed_batch_is_not_added_to_the_holdouts_twice(spark, odd, tmp_pat
 def test_a_replayed_batch_is_not_added_to_the_statistics_twice(spark, odd, tmp_path):
     inbox, output = f"{tmp_path}/in", tmp_path / "out"
     for _ in deliver(odd.frame("articles"), "article_id", inbox, 2):
-        statistics.start_monthly_statistics(spark, inbox, str(output), OPTIONS).awaitTermination()
+        statistics.start_statistics(spark, inbox, str(output), OPTIONS).awaitTermination()
         _forget_last_commit(output)
-    stored = statistics.read_monthly_statistics(spark, str(output))
+    stored = statistics.read_statistics(spark, str(output))
     odd.check_sql(lambda *_: stored, streams.MONTHLY_STATISTICS_SQL)
 
 
