@@ -45,9 +45,9 @@ def trailing_numbers(line: Column) -> Column:
     splits and casts, so only the other lines are taken apart field by field.
     """
     json_safe = reduce(operator.and_, (~line.contains(mark) for mark in _NOT_JSON_SAFE))
-    comma = F.instr(line, ",")
-    as_list = F.concat(F.lit("["), F.substr(line, comma + 1), F.lit("]"))
-    at_once = F.when(json_safe & (comma > 0), F.from_json(as_list, "array<double>"))
+    rest = F.substr(line, F.instr(line, ",") + 1)
+    as_list = F.from_json(F.concat(F.lit("["), rest, F.lit("]")), "array<double>")
+    at_once = F.when(json_safe & rest.contains(","), as_list)
     one_by_one = F.transform(
         F.filter(split_fields(line), lambda _, at: at > 0),
         lambda field: F.when(field.rlike(rf"\A *+{_DECIMAL} *+\z"), field.cast("double")),

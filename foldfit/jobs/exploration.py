@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldfit.columns import NUMERIC_COLUMNS, SHARES, URL
+from foldfit.functions.numeric import is_finite
 from foldfit.operators.covariance import covariance_matrix, covariances_with, weakest_covariance
 from foldfit.operators.csv_lines import has_all_fields, parse_lines, typed
 from foldfit.operators.describe import describe
@@ -36,16 +37,21 @@ def explore_files(spark: SparkSession, input_folder: str, output_folder: str) ->
         )
         write_table(statistics, f"{output_folder}/{STATISTICS}")
 
-        first_rows = typed(parsed.orderBy("order").limit(FIRST_ROWS), SHARES).collect()
         weakest = weakest_covariance(with_shares, NUMERIC_COLUMNS).first()
         report = {
             "rows": table.count(),
             "columns": len(table.columns),
-            "first_rows": [row.asDict() for row in first_rows],
+            "first_rows": _first_rows(parsed),
             "weakest_covariance_with_shares": weakest and weakest.asDict(),
         }
     return write_report(spark, output_folder, report)
 
 
+def _first_rows(parsed: DataFrame) -> list[dict]:
+    finite = F.transform("numbers", lambda number: F.when(is_finite(number), number))
+    first = parsed.orderBy("order").limit(FIRST_ROWS).withColumn("numbers", finite)
+    return [row.asDict() for row in typed(first, SHARES).collect()]
+
+
 def read_statistics(spark: SparkSession, output_folder: str) -> DataFrame:
     return spark.read.parquet(f"{output_folder}/{STATISTICS}")

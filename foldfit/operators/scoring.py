@@ -43,7 +43,8 @@ def predict_splits(
 ) -> DataFrame:
     """One row per test row and split: the kept columns, the split, ``is_train`` and ``label``.
 
-    Each entry of ``models`` holds a model per split and adds a column of its predictions.
+    Each entry of ``models`` holds a model per split and adds a column of its predictions, which are
+    null in a split without training rows.
     """
     ids = np.array(splits.ids, dtype=np.int32)
 
@@ -52,12 +53,13 @@ def predict_splits(
             roles = read_roles(batch["trains"])
             wanted = roles != UNUSED if with_training else roles == TEST
             row, split = np.nonzero(wanted)
+            predictions = (predict_each(each, block[:, :-1])[wanted] for each in models.values())
             yield (
                 *(batch[name].take(row) for name in keep),
                 ids[split],
                 roles[wanted] == TRAIN,
                 block[row, -1],
-                *(predict_each(per_split, block[:, :-1])[wanted] for per_split in models.values()),
+                *(pa.array(values, from_pandas=True) for values in predictions),
             )
 
     types = dict(examples.rows.dtypes)

@@ -50,6 +50,8 @@ def deliver(feed: DataFrame, arrival: str, inbox: str, count: int) -> Iterator[N
         for number in range(count):
             if folders.exists(spark, f"{waiting}/batch={number}"):
                 folders.rename(spark, f"{waiting}/batch={number}", f"{inbox}/{number}")
+            else:
+                feed.limit(0).write.parquet(f"{inbox}/{number}")
             yield
 
 

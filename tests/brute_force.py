@@ -44,15 +44,25 @@ def usable(articles, features=FEATURES, target="shares"):
     return Sample(rows, rows[list(features)].to_numpy(float), np.log(rows[target].to_numpy(float)))
 
 
-def labelled_lines(lines):
-    good = []
-    for line in lines:
+def decimal(field):
+    return float(field) if _DECIMAL.fullmatch(field.strip(" ")) else None
+
+
+def explored_lines(lines, target="shares"):
+    """By place, the data lines that have all their fields; NaN for what is no finite number."""
+    whole = {}
+    for at, line in enumerate(lines):
         url, *fields = [field.strip(" ") for field in next(csv.reader([line])) or [""]]
-        if url and len(fields) == 60 and all(map(_DECIMAL.fullmatch, fields)):
-            numbers = list(map(float, fields))
-            if all(map(math.isfinite, numbers)):
-                good.append([url, *numbers])
-    rows = pd.DataFrame(good, columns=["url", *MEASURES, "label"])
+        if url != "url" and len(fields) == 60:
+            whole[at] = [url, *map(decimal, fields)]
+    types = dict.fromkeys([*MEASURES, target], float)
+    rows = pd.DataFrame(whole.values(), list(whole), ["url", *types]).astype(types)
+    return rows.replace([math.inf, -math.inf], math.nan)
+
+
+def labelled_lines(lines):
+    rows = explored_lines(lines, "label").dropna()
+    rows = rows[rows.url != ""]
     return Sample(rows, rows[list(FEATURES)].to_numpy(), rows.label.to_numpy())
 
 

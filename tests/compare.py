@@ -104,3 +104,11 @@ def assert_same(actual, expected, rel=1e-7, absolute=1e-10):
 def snapshot(folder) -> dict:
     """The content of every file below a folder."""
     return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
+
+def forget_last_commit(output):
+    """Leave the checkpoint as a stop after the batch's output, but before its commit, would."""
+    commits = output / "checkpoint/commits"
+    last = max(int(path.name) for path in commits.glob("[0-9]*"))
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)

@@ -5,14 +5,17 @@ import json
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from foldfit.columns import FEATURES, MEASURES
 from foldfit.jobs import resume
 from foldfit.jobs.configured import run_configured
-from foldfit.jobs.holdout import run_holdout
+from foldfit.jobs.holdout import run_holdout, run_table_holdout
 from foldfit.queries import holdout_jobs
 from foldfit.sources import folders
+from foldfit.sources.csv_files import read_csv
+from foldfit.sources.results import read_results
 from tests import brute_force, made_up
 from tests.brute_force import errors
 from tests.compare import assert_same, records, snapshot
@@ -53,6 +56,31 @@ def test_errors_of_each_variant(tables, query, components):
     assert all(time_ms >= 0 for _, _, time_ms, _ in result)
 
 
+def test_errors_from_raw_files(tables):
+    rows = brute_force.labelled_lines(tables.pandas("raw_csv_lines").line).rows
+    sample = brute_force.usable(rows, target="label")
+    result = tables.run(holdout_jobs.holdout_job_from_raw_files)
+    expected = [(seed, *errors(*sample.split(seed))) for seed in range(10)]
+    assert_same([(seed, train, test) for train, test, _, seed in result], expected)
+
+
+def test_any_padded_csv_file_can_be_the_input(spark, tmp_path):
+    random = np.random.default_rng(0)
+    rows = pd.DataFrame({"url": range(80), "a": random.integers(9, size=80), "b": random.random(80)})
+    rows["y"] = rows.a - rows.b + random.normal(size=80)
+    lines = [f"{row.url}, text, {row.a}, {row.b}, {row.y}" for row in rows.itertuples()]
+    (tmp_path / "in.csv").write_text("\n".join(["page.id, note, a, b, y", *lines, "80, text,, 1, 1"]))
+    table = read_csv(spark, f"{tmp_path}/in.csv")
+
+    with pytest.raises(ValueError, match="not numeric: note"):
+        run_table_holdout(table, f"{tmp_path}/out", " y", "page.id")
+    report = run_table_holdout(table, f"{tmp_path}/out", " y", "page.id", drop=["note", " absent"])
+    assert (list(report["schema"]), report["rows_skipped"]) == (["a", "b", "y"], 1)
+    sample = brute_force.Sample(rows, rows[["a", "b"]].to_numpy(), rows.y.to_numpy())
+    expected = [(*errors(*sample.split(seed)), seed) for seed in range(10)]
+    assert_same(records(read_results(spark, f"{tmp_path}/out").drop("time_ms")), expected)
+
+
 def test_summary(tables):
     tests = np.array(_per_seed(tables))[:, 1]
     statistics = 10, tests.mean(), tests.std(ddof=1), tests.min(), tests.max()

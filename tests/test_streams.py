@@ -14,19 +14,11 @@ from foldfit.sources.replay import deliver
 from foldfit.streaming import holdouts, monitor, scores, statistics
 from foldfit.streaming.runner import StreamOptions
 from tests import brute_force, made_up
-from tests.compare import assert_same, records
+from tests.compare import assert_same, forget_last_commit, records
 
 OPTIONS = StreamOptions(state_partitions=2)
 
 
-def _forget_last_commit(output):
-    """Leave the checkpoint as a stop after the batch's output, but before its commit, would."""
-    commits = output / "checkpoint/commits"
-    last = max(int(path.name) for path in commits.glob("[0-9]*"))
-    for name in (str(last), f".{last}.crc"):
-        (commits / name).unlink(missing_ok=True)
-
-
 @pytest.fixture
 def model_file(odd, tmp_path):
     train(odd.frame("articles"), f"{tmp_path}/model.json")
@@ -53,7 +45,7 @@ def test_repeats_after_a_restart_are_not_scored_again(spark, odd, model_file, tm
     for batch in (feed.where("delivery_id > 930"), feed):
         batch.write.mode("append").parquet(inbox)
         scores.start_scoring(spark, inbox, model_file, str(output), OPTIONS).awaitTermination()
-        _forget_last_commit(output)
+        forget_last_commit(output)
     written = records(scores.read_scores(spark, str(output)).select("delivery_id"))
     assert_same(written, records(feed.select("delivery_id").distinct()))
     assert spark.conf.getAll == settings
@@ -68,7 +60,7 @@ def test_a_replayed_batch_is_not_added_to_the_holdouts_twice(spark, odd, tmp_pat
     options = StreamOptions(files_per_batch=2)
     for _ in deliver(odd.frame("articles"), "article_id", inbox, 2):
         holdouts.start_holdouts(spark, inbox, str(output), options).awaitTermination()
-        _forget_last_commit(output)
+        forget_last_commit(output)
     stored = holdouts.read_holdouts(spark, str(output)).drop("intercept", "coefficients")
     assert_same(records(stored), _holdout_errors(odd))
 
@@ -77,7 +69,7 @@ def test_a_replayed_batch_is_not_added_to_the_statistics_twice(spark, odd, tmp_p
     inbox, output = f"{tmp_path}/in", tmp_path / "out"
     for _ in deliver(odd.frame("articles"), "article_id", inbox, 2):
         statistics.start_statistics(spark, inbox, str(output), OPTIONS).awaitTermination()
-        _forget_last_commit(output)
+        forget_last_commit(output)
     stored = statistics.read_statistics(spark, str(output))
     odd.check_sql(lambda *_: stored, streams.MONTHLY_STATISTICS_SQL)
 
@@ -127,6 +119,6 @@ def test_newer_versions_and_readings_replace_an_earlier_error(spark, odd, model_
     assert_same(first, [day(5, 100, 200), day(6, 300), day(8, 400)])
     moved = after([(3, 3, 7), (2, 1, 20)], [(1, 3, 50), (2, 1, 999)])
     assert_same(moved, [day(5, 50, 200), day(7, 300), day(8, 400)])
-    _forget_last_commit(output)
+    forget_last_commit(output)
     withdrawn = after([(1, 4, None), (3, 4, 8)], [])
     assert_same(withdrawn, [day(5, 200), day(8, 300, 400)])

@@ -55,13 +55,14 @@ def test_training_without_usable_rows_fails(odd, tmp_path):
         forecast.train(odd.frame("articles").where("shares <= 0"), f"{tmp_path}/model.json")
 
 
-def test_merges_ignore_order_repeats_and_stops(spark, odd, tmp_path, monkeypatch):
+@pytest.mark.parametrize("per_snapshot", [1, 2, 16])
+def test_merges_ignore_order_repeats_and_stops(spark, odd, tmp_path, monkeypatch, per_snapshot):
     folder = str(tmp_path)
     early, late = arrival_batches(odd.frame("share_readings"), "arrived_at", 2)
     with pytest.raises(FileNotFoundError):
         labels.merge_readings(late, folder)
     labels.start_labels(odd.frame("articles"), folder)
-    labels.merge_readings(late, folder)
+    labels.merge_readings(late, folder, per_snapshot)
     complete = records(labels.read_labels(spark, folder))
 
     def stop(*_):
@@ -72,8 +73,9 @@ def test_merges_ignore_order_repeats_and_stops(spark, odd, tmp_path, monkeypatch
         labels.merge_readings(early, folder)
     assert_same(records(labels.read_labels(spark, folder)), complete)
 
-    labels.merge_readings(early, folder)
-    labels.merge_readings(late, folder)
+    labels.merge_readings(early, folder, per_snapshot)
+    labels.merge_readings(late, folder, per_snapshot)
+    assert len(list((tmp_path / "snapshots").iterdir())) == 1 + 3 // per_snapshot
     labels.start_labels(odd.frame("articles"), folder)
     odd.check_sql(lambda *_: labels.read_labels(spark, folder), upkeep.CURRENT_LABELS_SQL)
 
