@@ -99,7 +99,8 @@ def compare(spark, files, output, *, seeds=SEEDS):
 @_command
 def configured(spark, articles, configs, output, *, seeds=SEEDS):
     """Run the holdouts for every row of a table of settings."""
-    errors = run_configured(spark.read.parquet(articles), spark.read.parquet(configs), output, seeds)
+    tables = map(spark.read.parquet, (articles, configs))
+    errors = run_configured(*tables, output, seeds)
     return errors.orderBy("config_id", "seed")
 
 
@@ -150,7 +151,7 @@ def refit(spark, articles, output, *, open_month=None):
 @_command
 def watch_files(spark, inbox, output, *, raw=False, interval=None):
     """Load new CSV files exactly once, and quarantine their faulty lines."""
-    return ingest.start_ingest(spark, inbox, output, raw, StreamOptions(interval))
+    ingest.run_ingest(spark, inbox, output, raw, StreamOptions(interval))
 
 
 @_command
@@ -174,7 +175,8 @@ def watch_holdouts(spark, inbox, output, *, seeds=SEEDS, interval=None):
 @_command
 def watch_errors(spark, deliveries, readings, model, output, *, interval=None):
     """Track a model's live error by day of publication."""
-    return monitor.start_monitor(spark, deliveries, readings, model, output, StreamOptions(interval))
+    options = StreamOptions(interval)
+    return monitor.start_monitor(spark, deliveries, readings, model, output, options)
 
 
 def _analyze(spark: SparkSession, analysis: Callable, tables: str, output: str | None) -> DataFrame:

@@ -34,8 +34,11 @@ def split_fields(line: Column) -> Column:
 
 
 def first_field(line: Column) -> Column:
-    unquoted = F.substring_index(line, ",", 1)
-    return F.when(line.contains('"'), F.get(split_fields(line), 0)).otherwise(unquoted)
+    """The first of ``split_fields``, without splitting the rest."""
+    with_quotes = F.regexp_extract(F.concat(line, F.lit(",")), _FIELD_AND_COMMA, 1)
+    return F.when(line.contains('"'), _unquoted(with_quotes)).otherwise(
+        F.substring_index(line, ",", 1)
+    )
 
 
 def trailing_numbers(line: Column) -> Column:

@@ -51,13 +51,17 @@ def vector(names: Sequence[str]) -> Column:
     return F.expr("array(" + ", ".join(f"double({quoted(name)})" for name in names) + ")")
 
 
-def standardized(names: Sequence[str], means: Iterable[float], stddevs: Iterable[float]) -> Column:
-    """An array of (value - mean) / stddev. Columns without a positive stddev become 0."""
-    terms = (
-        f"({quoted(name)} - {_literal(mean)}) / {_literal(stddev)}" if stddev > 0 else "0D"
-        for name, mean, stddev in zip(names, means, stddevs, strict=True)
+def standardized(values: Column, means: Iterable[float], stddevs: Iterable[float]) -> Column:
+    """An array's (value - mean) / stddev. Entries without a positive stddev become 0."""
+    pairs = (
+        f"array({_literal(mean)}, {_literal(stddev)})" if stddev > 0 else "array(0D, 0D)"
+        for mean, stddev in zip(means, stddevs, strict=True)
+    )
+    return F.zip_with(
+        values,
+        F.expr("array(" + ", ".join(pairs) + ")"),
+        lambda value, pair: F.when(pair[1] > 0, (value - pair[0]) / pair[1]).otherwise(0.0),
     )
-    return F.expr("array(" + ", ".join(terms) + ")")
 
 
 def linear_combination(names: Sequence[str], weights: Iterable[float], constant: float) -> Column:

@@ -1,6 +1,6 @@
 """Explore raw CSV files: shape, first rows, column statistics and covariances."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from foldfit.columns import NUMERIC_COLUMNS, SHARES, URL
@@ -8,7 +8,7 @@ from foldfit.functions.numeric import is_finite
 from foldfit.operators.covariance import covariance_matrix, covariances_with, weakest_covariance
 from foldfit.operators.csv_lines import has_all_fields, parse_lines, typed
 from foldfit.operators.describe import describe
-from foldfit.sources.csv_files import read_lines, reading_order
+from foldfit.sources.csv_files import read_lines, reading_order, text_settings
 from foldfit.sources.folders import refuse_existing, scratch_folder, write_table
 from foldfit.sources.results import write_report
 
@@ -25,13 +25,16 @@ def explore_files(spark: SparkSession, input_folder: str, output_folder: str) ->
     that is not a finite number is missing. The text is parsed once.
     """
     refuse_existing(spark, output_folder)
-    lines = read_lines(spark, input_folder).withColumn("order", reading_order())
-    rows = parse_lines(lines).where(has_all_fields()).select("order", URL, "numbers")
-    with scratch_folder(spark) as scratch:
-        parsed = write_table(rows, f"{scratch}/parsed")
+    with text_settings(spark), scratch_folder(spark) as scratch:
+        lines = read_lines(spark, input_folder).withColumn("order", reading_order())
+        rows = parse_lines(lines).where(has_all_fields()).select("order", URL, "numbers")
+        size = Observation()
+        parsed = write_table(rows.observe(size, F.count("*").alias("rows")), f"{scratch}/parsed")
         table = typed(parsed, SHARES)
+
         matrix = covariance_matrix(table, NUMERIC_COLUMNS)
-        with_shares = covariances_with(write_table(matrix, f"{output_folder}/{COVARIANCES}"), SHARES)
+        matrix = write_table(matrix, f"{output_folder}/{COVARIANCES}")
+        with_shares = covariances_with(matrix, SHARES)
         statistics = describe(table, NUMERIC_COLUMNS).join(
             with_shares.withColumnRenamed("covariance", "cov_shares"), "column_name"
         )
@@ -39,7 +42,7 @@ def explore_files(spark: SparkSession, input_folder: str, output_folder: str) ->
 
         weakest = weakest_covariance(with_shares, NUMERIC_COLUMNS).first()
         report = {
-            "rows": table.count(),
+            **size.get,
             "columns": len(table.columns),
             "first_rows": _first_rows(parsed),
             "weakest_covariance_with_shares": weakest and weakest.asDict(),

@@ -3,8 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from foldfit.columns import LABEL, MEASURES, URL, doubles
-from foldfit.operators.csv_lines import is_loaded, observe_lines, parse_lines, typed, with_log_target
-from foldfit.sources.csv_files import read_csv, read_lines, write_csv
+from foldfit.operators.csv_lines import (
+    is_loaded,
+    observe_lines,
+    parse_lines,
+    typed,
+    with_log_target,
+)
+from foldfit.sources.csv_files import read_csv, read_lines, text_settings, write_csv
 from foldfit.sources.folders import refuse_existing
 from foldfit.sources.results import write_report
 
@@ -17,11 +23,12 @@ def export_log_labels(spark: SparkSession, input_folder: str, output_folder: str
     The files have a header and no ``shares``. Any ``name=value`` folders of the input are kept.
     """
     refuse_existing(spark, output_folder)
-    lines = read_lines(spark, input_folder).drop("source_file")
-    partitions = lines.drop("line").columns
-    parsed, counts = observe_lines(with_log_target(parse_lines(lines)))
-    labelled = typed(parsed.where(is_loaded()), LABEL, *partitions)
-    write_csv(labelled, f"{output_folder}/{LABELLED}", partition_by=partitions)
+    with text_settings(spark):
+        lines = read_lines(spark, input_folder).drop("source_file")
+        partitions = lines.drop("line").columns
+        parsed, counts = observe_lines(with_log_target(parse_lines(lines)))
+        labelled = typed(parsed.where(is_loaded()), LABEL, *partitions)
+        write_csv(labelled, f"{output_folder}/{LABELLED}", partition_by=partitions)
     return write_report(spark, output_folder, counts.get)
 
 

@@ -23,7 +23,7 @@ from foldfit.plans.recipes import VARIANTS, FittedModel, Recipe, recipe_of
 from foldfit.plans.splits import SEEDS, Splits, holdouts
 from foldfit.solvers.moments import Moments
 from foldfit.sources import results
-from foldfit.sources.csv_files import read_lines
+from foldfit.sources.csv_files import read_lines, text_settings
 from foldfit.sources.folders import refuse_existing
 from foldfit.sources.tables import small_table
 
@@ -77,9 +77,10 @@ def scan_input(
     spark: SparkSession, folder: str, seeds: Iterable[int], drop: Sequence[str] = UNUSED_MEASURES
 ) -> Scan:
     """Scan the good lines of a folder of labelled article files."""
-    lines, counts = observe_lines(parse_lines(read_lines(spark, folder)))
-    table = typed(lines.where(is_loaded()), LABEL)
-    return _scan(Examples(table, _features(table, LABEL, URL, drop)), holdouts(seeds), counts)
+    with text_settings(spark):
+        lines, counts = observe_lines(parse_lines(read_lines(spark, folder)))
+        table = typed(lines.where(is_loaded()), LABEL)
+        return _scan(Examples(table, _features(table, LABEL, URL, drop)), holdouts(seeds), counts)
 
 
 def scan_table(
@@ -91,7 +92,8 @@ def scan_table(
     features = _features(table, label, key, drop)
     usable, counts = all_finite([*features, label]), Observation()
     used = F.count_if(usable)
-    rows = table.observe(counts, used.alias("rows_used"), (F.count("*") - used).alias("rows_skipped"))
+    skipped = F.count("*") - used
+    rows = table.observe(counts, used.alias("rows_used"), skipped.alias("rows_skipped"))
     return _scan(Examples(rows.where(usable), features, label), holdouts(seeds, key), counts)
 
 
@@ -167,7 +169,9 @@ def run_variants(
         _save(spark, scan, recipe, f"{output_folder}/{name}")
 
 
-def compare_saved(spark: SparkSession, folder: str, variants: Iterable[str] = VARIANTS) -> DataFrame:
+def compare_saved(
+    spark: SparkSession, folder: str, variants: Iterable[str] = VARIANTS
+) -> DataFrame:
     """Per ``variant``, statistics over the seeds in the result file of its subfolder."""
     saved = (
         results.read_results(spark, f"{folder}/{name}").withColumn("variant", F.lit(name))

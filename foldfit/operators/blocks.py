@@ -8,24 +8,36 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from foldfit.functions.numeric import vector
-
-# A row's part in one split.
-TEST, TRAIN, UNUSED = 0, 1, 2
+from foldfit.functions.numeric import quoted, vector
+from foldfit.plans.splits import Splits
+from foldfit.sources.tables import spread
 
 Blocks = Iterator[tuple[np.ndarray, pa.RecordBatch]]
 
 
+def packed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``block``, the columns as one array of doubles, and have the scan itself build it.
+
+    Spark would merge a plain projection with the next one. If that holds a lambda, the scan emits
+    each column separately instead, in generated code so large that the JVM is slow to compile it.
+    Nothing is merged into a generator.
+    """
+    return rows.withColumn("block", F.explode(F.array(vector(columns))))
+
+
 def with_block(
-    rows: DataFrame, columns: Sequence[str], carry: Iterable[Column | str] = ()
+    rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), splits: Splits | None = None
 ) -> DataFrame:
-    """What ``read_blocks`` expects: the carried columns beside the numeric ones."""
-    return rows.select(*carry, vector(columns).alias("block"))
+    """What ``read_blocks`` expects: the kept columns, the ``block``, and the splits' ``draws``."""
+    rows, keep = packed(rows, columns), [*map(quoted, keep), "block"]
+    if splits is None:
+        return rows.select(keep)
+    return spread(rows).select(*keep, splits.draws.alias("draws"))
 
 
 def read_blocks(batches: Iterable[pa.RecordBatch]) -> Blocks:
@@ -36,18 +48,13 @@ def read_blocks(batches: Iterable[pa.RecordBatch]) -> Blocks:
             yield values.reshape(batch.num_rows, -1), batch
 
 
-def read_roles(trains: pa.ListArray) -> np.ndarray:
-    """The values of ``Splits.trains`` as a rows-by-splits matrix of TEST, TRAIN and UNUSED."""
-    roles = trains.flatten().cast(pa.int8()).fill_null(UNUSED)
-    return roles.to_numpy().reshape(len(trains), -1)
-
-
 def map_blocks(
     rows: DataFrame,
     columns: Sequence[str],
     compute: Callable[[Blocks], Iterable[Sequence]],
     schema: str,
-    carry: Iterable[Column | str] = (),
+    keep: Sequence[str] = (),
+    splits: Splits | None = None,
 ) -> DataFrame:
     """Run ``compute`` on the blocks of each task. It yields one array per column of the schema."""
     struct = StructType.fromDDL(schema)
@@ -57,7 +64,7 @@ def map_blocks(
         for arrays in compute(read_blocks(batches)):
             yield pa.record_batch(list(arrays), schema=arrow_schema)
 
-    return with_block(rows, columns, carry).mapInArrow(run, struct)
+    return with_block(rows, columns, keep, splits).mapInArrow(run, struct)
 
 
 def sum_blocks(

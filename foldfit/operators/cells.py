@@ -8,13 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldfit.functions.numeric import is_finite, vector
-from foldfit.sources.tables import small_table
+from foldfit.functions.numeric import is_finite
+from foldfit.operators.blocks import packed
+from foldfit.sources.tables import small_table, spread
 
 
 def melt(table: DataFrame, columns: Sequence[str], *keep: Column | str) -> DataFrame:
     """One row per row and column: what is kept, the column's ``position``, and its ``value``."""
-    return table.select(*keep, F.posexplode(vector(columns)).alias("position", "value"))
+    rows = spread(packed(table, columns))
+    return rows.select(*keep, F.posexplode("block").alias("position", "value"))
 
 
 def present_values(table: DataFrame, columns: Sequence[str], *keep: Column | str) -> DataFrame:

@@ -53,7 +53,10 @@ def covariance_matrix(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     merged = (
         parts.withColumns(gaps)
         .groupBy("a", "b")
-        .agg(F.sum(n).alias("n"), F.when(F.sum(n) > 1, scatter / (F.sum(n) - 1)).alias("covariance"))
+        .agg(
+            F.sum(n).alias("n"),
+            F.when(F.sum(n) > 1, scatter / (F.sum(n) - 1)).alias("covariance"),
+        )
     )
     return (
         merged.withColumn("left", F.explode(F.array_distinct(F.array("a", "b"))))

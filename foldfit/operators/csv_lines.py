@@ -93,7 +93,9 @@ def typed(parsed: DataFrame, target: str, *keep: str) -> DataFrame:
     return parsed.selectExpr(*keep, URL, *numbers)
 
 
-def check_headers(archive: DataFrame, expected: Sequence[str] = (URL, *MEASURES, LABEL)) -> DataFrame:
+def check_headers(
+    archive: DataFrame, expected: Sequence[str] = (URL, *MEASURES, LABEL)
+) -> DataFrame:
     """Compare line 1 of each file in a table of ``file_id``, ``line_no``, ``line`` to the expected.
 
     ``leaks_label`` marks files that still hold the raw shares beside their logarithm.

@@ -6,7 +6,7 @@ Null, NaN and infinite values count as missing.
 from collections.abc import Callable, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldfit.functions.aggregates import stddev_from_scatter, varies
@@ -31,9 +31,9 @@ _BIN_BITS = 20
 def describe(table: DataFrame, columns: Sequence[str], window_rows: int = WINDOW_ROWS) -> DataFrame:
     """The statistics of each column, from two scans.
 
-    The first scan builds a coarse histogram, which tells in which bins the quartiles lie. The second
-    counts the values in those bins one by one and all others in bulk. So only about one value in a
-    hundred is shuffled and sorted, and the quartiles are still exact.
+    The first scan builds a coarse histogram, which shows the bins that hold the quartiles. The
+    second counts the values in those bins one by one and all others in bulk. So only about one
+    value in a hundred is shuffled and sorted, and the quartiles are still exact.
     """
     means, ranges, most_values = _locate_quartiles(table, columns)
 

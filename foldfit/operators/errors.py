@@ -171,7 +171,8 @@ def bootstrap_rmse(
     return (
         map_blocks(predictions, ["prediction", "label"], resample, schema)
         .groupBy("resample")
-        .agg(F.sum("n").alias("n"), F.sqrt(F.try_divide(F.sum("squares"), F.sum("n"))).alias("rmse"))
+        .agg(F.sum("n").alias("n"), F.sum("squares").alias("squares"))
+        .withColumn("rmse", F.sqrt(F.try_divide("squares", "n")))
         .agg(
             F.coalesce(F.max(F.when(original, F.col("n"))), F.lit(0)).alias("n_test"),
             F.max(F.when(original, rmse)).alias("test_rmse"),

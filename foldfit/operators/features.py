@@ -2,8 +2,10 @@
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from foldfit.functions.numeric import linear_combination, standardized
+from foldfit.operators.blocks import packed
 from foldfit.operators.prepare import Examples
 from foldfit.operators.summaries import fold_moments, moments, solve_each, total_moments
 from foldfit.plans.splits import Splits
@@ -22,10 +24,11 @@ def scaler_statistics(examples: Examples, splits: Splits) -> DataFrame:
     return solve_each(fold_moments(examples.rows, features, splits), statistics, schema)
 
 
-def fit_scaler(training: Examples) -> Column:
-    """An expression for the array of a row's standardized features; constant features give 0."""
+def with_scaled(rows: DataFrame, training: Examples) -> DataFrame:
+    """Add ``scaled``, the features standardized by training statistics; constants become 0."""
     learned = total_moments(training.rows, training.features)
-    return standardized(training.features, learned.mean, learned.stddev)
+    scaled = standardized(F.col("block"), learned.mean, learned.stddev)
+    return packed(rows, training.features).withColumn("scaled", scaled).drop("block")
 
 
 def _check_count(examples: Examples, count: int) -> None:

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from foldfit.functions.aggregates import root_mean_square
 from foldfit.functions.numeric import quoted
-from foldfit.operators.blocks import TEST, map_blocks, read_roles
+from foldfit.operators.blocks import map_blocks
 from foldfit.operators.prepare import Examples
 from foldfit.operators.summaries import fetch_folds, total_moments
-from foldfit.plans.splits import Splits
+from foldfit.plans.splits import TEST, Splits
 from foldfit.solvers.linear import least_squares, predict_each, whitening
 from foldfit.solvers.moments import Moments
 
@@ -108,13 +108,13 @@ def worst_test_errors(examples: Examples, splits: Splits, key: str, count: int)
     folds = fetch_folds(examples.rows, examples.columns, splits)
     models = [least_squares(train) for train, _ in folds]
     totals = [model.squared_error(test) for model, (_, test) in zip(models, folds)]
-    ids = splits.ids
+    ids, roles = splits.ids, splits.roles
 
     def candidates(blocks):
         for block, batch in blocks:
             keys = batch[key].to_numpy(zero_copy_only=False)
             residuals = block[:, -1:] - predict_each(models, block[:, :-1])
-            tests = read_roles(batch["trains"]) == TEST
+            tests = roles(batch["draws"]) == TEST
             for split, total, residual, tested in zip(ids, totals, residuals.T, tests.T):
                 rows = np.flatnonzero(tested)
                 best, copies = _leaders(keys[rows], np.abs(residual[rows]), count)
@@ -126,11 +126,10 @@ def worst_test_errors(examples: Examples, splits: Splits, key: str, count: int)
         f"{splits.name} int, total double, {_key_field(examples, key)}, "
         "residual double, copies bigint"
     )
-    carry = [key, splits.trains.alias("trains")]
     squares = F.sum(F.col("copies") * F.col("residual") ** 2)
     worst_first = Window.partitionBy(splits.name).orderBy(F.abs("residual").desc(), key)
     return (
-        map_blocks(examples.rows, examples.columns, candidates, schema, carry)
+        map_blocks(examples.rows, examples.columns, candidates, schema, [key], splits)
         .groupBy(splits.name, key)
         .agg(
             F.max("residual").alias("residual"),

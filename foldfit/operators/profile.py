@@ -13,7 +13,7 @@ from foldfit.operators.describe import QUARTILES
 
 PROFILE_LEVELS = {"p01": 0.01, **QUARTILES, "p99": 0.99}
 
-# Sketch sizes: ranks are off by less than 0.04% and distinct counts by less than 2%, 99 times in 100.
+# With these, 99 times in 100, ranks are off by less than 0.04% and distinct counts by less than 2%.
 _QUANTILE_SKETCH_K = 8192
 _DISTINCT_SKETCH_BITS = 14
 
@@ -28,6 +28,15 @@ def shape(table: DataFrame, key: str, usable: Column) -> DataFrame:
     )
 
 
+def first_rows(table: DataFrame, order: Sequence[str], count: int) -> DataFrame:
+    """The first rows by some columns, the last of which is a key without nulls.
+
+    A scan of those columns finds the keys. Whole rows are then read only where the keys can be.
+    """
+    keys = table.orderBy(*order).limit(count).select(order[-1]).collect()
+    return table.where(F.col(order[-1]).isin([key for key, in keys])).orderBy(*order).limit(count)
+
+
 def running_statistics(table: DataFrame, columns: Sequence[str], target: str, by: str) -> DataFrame:
     """Per group and column, the statistics that need constant state, so ``table`` may be a stream.
 
@@ -100,8 +109,8 @@ def quality(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 def drift(history: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, how the new values differ from the history.
 
-    ``mean_shift`` and ``stddev_ratio`` are in units of the history's deviation. ``n_outside`` counts
-    new values beyond the history's range.
+    ``mean_shift`` and ``stddev_ratio`` are in units of the history's deviation. ``n_outside``
+    counts new values beyond the history's range.
     """
     value = F.col("value")
     known = (

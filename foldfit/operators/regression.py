@@ -101,8 +101,10 @@ def gaussian_glm(training: Examples) -> DataFrame:
     return solve_each(moments(training.rows, training.columns), table, schema)
 
 
-def elastic_net(training: Examples, penalty: float, mixing: float = ELASTIC_NET_MIXING) -> DataFrame:
-    """The elastic net's ``coefficient`` of each standardized ``term``; exactly 0 if it drops out."""
+def elastic_net(
+    training: Examples, penalty: float, mixing: float = ELASTIC_NET_MIXING
+) -> DataFrame:
+    """The ``coefficient`` of each standardized ``term``; exactly 0 if it drops out."""
     features = training.features
 
     def terms(moments):

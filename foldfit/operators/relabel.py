@@ -37,7 +37,7 @@ def coefficient_shift(
     check_features(articles, features)
     features = tuple(features)
     labels = {fit: F.coalesce(F.log(count), F.lit(0.0)) for fit, count in _FITS.items()}
-    rows = with_latest_shares(articles.where(all_finite(features)), readings).withColumns(labels)
+    rows = with_latest_shares(articles, readings).where(all_finite(features)).withColumns(labels)
     takes_part = F.array(*(F.when(F.col(count) > 0, True) for count in _FITS.values()))
     fits = fold_moments(rows, [*features, *_FITS], Splits("fit", (0, 1), takes_part))
 

@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldfit.functions.numeric import all_finite, linear_combination, quoted
-from foldfit.operators.blocks import TEST, TRAIN, UNUSED, map_blocks, read_roles
+from foldfit.operators.blocks import map_blocks
 from foldfit.operators.prepare import Examples, require_numeric
 from foldfit.operators.regression import fit
 from foldfit.plans.recipes import PLAIN, FittedModel, Recipe
-from foldfit.plans.splits import Splits
+from foldfit.plans.splits import TEST, TRAIN, UNUSED, Splits
 from foldfit.solvers.linear import LinearModel, predict_each
 
 
@@ -28,7 +28,7 @@ def with_prediction(rows: DataFrame, model: FittedModel) -> DataFrame:
 
 
 def predict_test_rows(examples: Examples, trains: Column, recipe: Recipe = PLAIN) -> DataFrame:
-    """Fit on the rows for which ``trains`` holds; return the rest with ``label``, ``prediction``."""
+    """Fit where ``trains`` holds; return the other rows with ``label`` and ``prediction``."""
     linear = fit(examples.where(trains), recipe).linear
     prediction = linear_combination(examples.features, linear.coefficients, linear.intercept)
     label = F.col(quoted(examples.label))
@@ -47,11 +47,11 @@ def predict_splits(
     Each entry of ``models`` holds a model per split and adds a column of its predictions, which are
     null in a split without training rows.
     """
-    ids = np.array(splits.ids, dtype=np.int32)
+    ids, roles_of = np.array(splits.ids, dtype=np.int32), splits.roles
 
     def predict(blocks):
         for block, batch in blocks:
-            roles = read_roles(batch["trains"])
+            roles = roles_of(batch["draws"])
             wanted = roles != UNUSED if with_training else roles == TEST
             row, split = np.nonzero(wanted)
             predictions = (predict_each(each, block[:, :-1])[wanted] for each in models.values())
@@ -69,5 +69,4 @@ def predict_splits(
         f"{splits.name} int, is_train boolean, label double",
         *(f"{quoted(name)} double" for name in models),
     )
-    carry = [*keep, splits.trains.alias("trains")]
-    return map_blocks(examples.rows, examples.columns, predict, ", ".join(fields), carry)
+    return map_blocks(examples.rows, examples.columns, predict, ", ".join(fields), keep, splits)

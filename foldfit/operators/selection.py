@@ -56,7 +56,7 @@ def component_sweep(examples: Examples, splits: Splits) -> DataFrame:
 def compare_feature_sets(
     examples: Examples, splits: Splits, choices: Mapping[tuple, Sequence[str]], schema: str
 ) -> DataFrame:
-    """Per split, the errors of each set of features. ``schema`` describes the keys of ``choices``."""
+    """Per split, the errors of each set of features. ``schema`` describes the choices' keys."""
     subsets = {key: list(map(examples.features.index, names)) for key, names in choices.items()}
 
     def candidates(train, test):
@@ -70,7 +70,8 @@ def ablation(examples: Examples, splits: Splits) -> DataFrame:
     """Mean errors over the splits without each ``dropped_feature``, and with all ('none')."""
     features = examples.features
     choices = {
-        (dropped,): [name for name in features if name != dropped] for dropped in ("none", *features)
+        (dropped,): [name for name in features if name != dropped]
+        for dropped in ("none", *features)
     }
     errors = compare_feature_sets(examples, splits, choices, "dropped_feature string")
     return errors.groupBy("dropped_feature").agg(*_mean_errors())

@@ -13,15 +13,15 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from foldfit.operators.blocks import TEST, TRAIN, Blocks, read_blocks, read_roles, with_block
-from foldfit.plans.splits import Splits
+from foldfit.operators.blocks import Blocks, read_blocks, with_block
+from foldfit.plans.splits import TEST, TRAIN, Splits
 from foldfit.solvers.moments import Moments
-from foldfit.sources.tables import record_batch
+from foldfit.sources.tables import record_batch, small_table
 
 # The scatter matrix is symmetric, so only its lower triangle is kept.
 MOMENTS = "struct<n:bigint,mean:array<double>,scatter:array<double>>"
@@ -38,25 +38,35 @@ def moments(rows: DataFrame, columns: Sequence[str], by: str | None = None) -> D
     def summarize(blocks):
         yield (sum((Moments.of(block) for block, _ in blocks), Moments.empty(width)),)
 
-    nothing = [_no_moments(width).alias("moments")]
-    return _summarize(rows, columns, by, [], summarize, nothing)
+    return merge_task_moments(_summarize(rows, columns, by, None, summarize, f"moments {MOMENTS}"))
 
 
 def fold_moments(
     rows: DataFrame, columns: Sequence[str], splits: Splits, by: str | None = None
 ) -> DataFrame:
     """The ``train`` and ``test`` moments of each split, and of each value of ``by`` if given."""
-    width, ids = len(columns), splits.ids
+    return merge_task_moments(task_fold_moments(rows, columns, splits, by))
+
+
+def task_fold_moments(
+    rows: DataFrame, columns: Sequence[str], splits: Splits, by: str | None = None
+) -> DataFrame:
+    """Each task's share of ``fold_moments``. Without ``by``, the rows may be a stream."""
+    width, ids, roles = len(columns), splits.ids, splits.roles
 
     def summarize(blocks):
-        folds = _sum_folds(blocks, width)
+        folds = _sum_folds(((block, roles(batch["draws"])) for block, batch in blocks), width)
         for at, split in enumerate(ids):
             yield split, folds[at, TRAIN], folds[at, TEST]
 
-    empty = _no_moments(width)
-    split_id = F.explode(F.lit(list(ids))).alias(splits.name)
-    nothing = [split_id, empty.alias("train"), empty.alias("test")]
-    return _summarize(rows, columns, by, [splits.trains.alias("trains")], summarize, nothing)
+    schema = f"{splits.name} int, train {MOMENTS}, test {MOMENTS}"
+    return _summarize(rows, columns, by, splits, summarize, schema)
+
+
+def merge_task_moments(parts: DataFrame) -> DataFrame:
+    """``merge_moments`` in two levels, so that no task fetches from every task of a large scan."""
+    lane = F.floor(F.spark_partition_id() / _TASKS_PER_MERGE)
+    return merge_moments(merge_moments(parts.withColumn("lane", lane)).drop("lane"))
 
 
 def merge_moments(summaries: DataFrame) -> DataFrame:
@@ -126,21 +136,22 @@ def fetch_folds(
     return [folds[split] for split in splits.ids]
 
 
-def _sum_folds(blocks: Blocks, width: int) -> dict[tuple[int, int], Moments]:
-    """Moments by position of the split and role in it.
+def _sum_folds(
+    blocks: Iterable[tuple[np.ndarray, np.ndarray]], width: int
+) -> dict[tuple[int, int], Moments]:
+    """From blocks and their rows' roles, the moments by position of the split and role in it.
 
     Rows with the same roles in five splits form a cell. Each row is multiplied out once per five
     splits, and a fold is the sum of its cells.
     """
     empty = Moments.empty(width)
     cells = defaultdict(lambda: empty)
-    for block, batch in blocks:
-        roles = read_roles(batch["trains"])
+    for block, roles in blocks:
         for first in range(0, roles.shape[1], _SPLITS_PER_SWEEP):
             patterns = roles[:, first : first + _SPLITS_PER_SWEEP]
             codes = patterns @ 3 ** np.arange(patterns.shape[1])
             for code, row in zip(*np.unique(codes, return_index=True)):
-                cells[first, patterns[row].tobytes()] += Moments.of(block[codes == code])
+                cells[first, tuple(patterns[row])] += Moments.of(block[codes == code])
 
     folds = defaultdict(lambda: empty)
     for (first, pattern), cell in cells.items():
@@ -153,33 +164,28 @@ def _summarize(
     rows: DataFrame,
     columns: Sequence[str],
     by: str | None,
-    carry: list[Column],
+    splits: Splits | None,
     summarize: Callable[[Blocks], Iterable[Sequence]],
-    nothing: list[Column],
+    schema: str,
 ) -> DataFrame:
-    """Summarize within tasks, then merge. ``nothing`` selects the summary of no rows."""
-    no_rows = rows.sparkSession.range(1, numPartitions=1).select(*nothing)
-    if by is None:
-        parts = _map_batches(
-            with_block(rows, columns, carry),
-            lambda batches: summarize(read_blocks(batches)),
-            no_rows.schema,
-        ).unionByName(no_rows)
-    else:
-
-        def summarize_groups(batches):
-            for key, runs in groupby(_runs(batches, by), itemgetter(0)):
-                for record in summarize(read_blocks(run for _, run in runs)):
-                    yield (key, *record)
-
-        parts = _map_batches(
-            with_block(rows, columns, [by, *carry]).sortWithinPartitions(by),
-            summarize_groups,
-            StructType([rows.schema[by], *no_rows.schema]),
-        )
-    # Two levels, so that no task has to fetch a summary from every task of a very large scan.
-    lane = F.floor(F.spark_partition_id() / _TASKS_PER_MERGE)
-    return merge_moments(merge_moments(parts.withColumn("lane", lane)).drop("lane"))
+    """The records that ``summarize`` makes of each task's blocks, or of each group's in a task."""
+
+    def summarize_groups(batches):
+        for key, runs in groupby(_runs(batches, by), itemgetter(0)):
+            for record in summarize(read_blocks(run for _, run in runs)):
+                yield (key, *record)
+
+    if by is not None:
+        ordered = with_block(rows, columns, [by], splits).sortWithinPartitions(by)
+        return _map_batches(ordered, summarize_groups, _extend(rows.select(by), schema))
+
+    blocks, struct = with_block(rows, columns, [], splits), StructType.fromDDL(schema)
+    parts = _map_batches(blocks, lambda batches: summarize(read_blocks(batches)), struct)
+    if rows.isStreaming:
+        return parts
+    # An empty table may have no task at all, and must still give the summary of no rows.
+    no_rows = (list(map(_pack, record)) for record in summarize(iter(())))
+    return parts.union(small_table(rows.sparkSession, no_rows, schema).coalesce(1))
 
 
 def _merge_within_tasks(summaries: DataFrame) -> DataFrame:
@@ -206,11 +212,6 @@ def _runs(batches: Iterable[pa.RecordBatch], by: str) -> Iterator[tuple[object,
             yield key, batch.slice(start, end - start)
 
 
-def _no_moments(width: int) -> Column:
-    mean = F.array_repeat(F.lit(None).cast("double"), width)
-    return F.struct(F.lit(0), mean, F.array()).cast(MOMENTS)
-
-
 def _key_columns(summaries: DataFrame) -> list[str]:
     return [name for name, data_type in summaries.dtypes if data_type != MOMENTS]
 

@@ -37,7 +37,7 @@ def split_errors(examples: Examples, splits: Splits, min_train: int = 1) -> Data
 
 
 def split_and_full_errors(examples: Examples, splits: Splits) -> DataFrame:
-    """``split_errors``, beside the ``full_rmse`` of a model fitted and measured on all ``n`` rows."""
+    """``split_errors``, and the ``full_rmse`` of a model fitted and measured on all ``n`` rows."""
 
     def errors(train, test):
         both = train + test
@@ -52,7 +52,8 @@ def backtest(examples: Examples, period: Column, min_train: int = MIN_TRAINING_R
     """Test each ``period`` with a model of all earlier ones. Rows without a period are left out."""
     rows = examples.rows.withColumn("period", period).where(F.col("period").isNotNull())
     periods = with_earlier(moments(rows, examples.columns, by="period"), "period")
-    return fold_errors(periods.withColumnsRenamed({"earlier": "train", "moments": "test"}), min_train)
+    folds = periods.withColumnsRenamed({"earlier": "train", "moments": "test"})
+    return fold_errors(folds, min_train)
 
 
 def group_models(

@@ -8,6 +8,8 @@ split.
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,31 +20,41 @@ SEEDS = tuple(range(10))
 TRAIN_PERCENT = 70
 CURVE_PERCENTS = (1, 2, 5, 10, 20, 35, 50, 70)
 
+# A row's role in one split.
+TEST, TRAIN, UNUSED = 0, 1, 2
+
+
+def _roles_of_flags(flags: pa.ListArray) -> np.ndarray:
+    roles = flags.flatten().cast(pa.int8()).fill_null(UNUSED)
+    return roles.to_numpy().reshape(len(flags), -1)
+
 
 @dataclass(frozen=True)
 class Splits:
-    """Several splits of the same rows.
+    """Several splits of the same rows. Results carry their ``ids`` in a column called ``name``.
 
-    ``trains`` is an array with one entry per id: true if the row trains in that split, false if it
-    tests, null if it does neither. Results carry the ids in a column called ``name``.
+    Spark computes ``draws`` for each row, and ``roles`` turns a batch of them into a rows-by-splits
+    matrix of TRAIN, TEST and UNUSED. By default the draws are an array with a flag per split: true
+    to train, false to test, null for neither.
     """
 
     name: str
     ids: tuple[int, ...]
-    trains: Column
+    draws: Column
+    roles: Callable[[pa.Array], np.ndarray] = _roles_of_flags
+
+    def __post_init__(self) -> None:
+        if not self.ids or len(set(self.ids)) < len(self.ids):
+            raise ValueError(f"expected at least one {self.name} and none twice, got {self.ids}")
 
 
-def _splits(name: str, ids: Iterable[int], trains: Callable[[Column], Column]) -> Splits:
-    ids = tuple(ids)
-    if not ids or len(set(ids)) < len(ids):
-        raise ValueError(f"expected at least one {name} and none twice, got {ids}")
-    return Splits(name, ids, F.transform(F.lit(list(ids)), trains))
+def _hash_digits(key: str, seed: Column) -> Column:
+    return F.substring(F.md5(F.concat_ws(":", quoted(key), seed)), 1, 8)
 
 
 def key_hash(key: str, seed: Column | int) -> Column:
     """The first 32 bits of the MD5 of ``<key>:<seed>``, which any SQL engine can reproduce."""
-    digest = F.md5(F.concat_ws(":", quoted(key), F.lit(seed)))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+    return F.conv(_hash_digits(key, F.lit(seed)), 16, 10).cast("bigint")
 
 
 def is_train(seed: Column | int = 0, key: str = URL, percent: int = TRAIN_PERCENT) -> Column:
@@ -51,8 +63,18 @@ def is_train(seed: Column | int = 0, key: str = URL, percent: int = TRAIN_PERCEN
 
 
 def holdouts(seeds: Iterable[int] = SEEDS, key: str = URL, percent: int = TRAIN_PERCENT) -> Splits:
-    """One holdout per seed."""
-    return _splits("seed", seeds, lambda seed: is_train(seed, key, percent))
+    """The holdouts of ``is_train`` for several seeds.
+
+    The hashes leave Spark as bytes, because its ``conv`` takes as long as the hashing itself.
+    """
+    seeds = tuple(seeds)
+    digits = F.transform(F.lit(list(map(str, seeds))), lambda seed: _hash_digits(key, seed))
+
+    def roles(draws):
+        hashes = np.frombuffer(b"".join(draws.to_numpy(zero_copy_only=False)), ">u4")
+        return np.where(hashes % 100 < percent, TRAIN, TEST).reshape(len(draws), -1)
+
+    return Splits("seed", seeds, F.unhex(F.array_join(digits, "")), roles)
 
 
 def cross_validation(folds: int = 10, seed: int = 0, key: str = URL) -> Splits:
@@ -86,6 +108,8 @@ def random_holdouts(seeds: Iterable[int] = SEEDS, percent: int = TRAIN_PERCENT)
     No key is needed and copies draw independently. Unlike ``randomSplit`` nothing is sorted, and
     the same files give the same folds however they are partitioned.
     """
-    return _splits(
-        "seed", seeds, lambda seed: F.pmod(F.xxhash64("row_address", seed), F.lit(100)) < percent
+    seeds = tuple(seeds)
+    trains = F.transform(
+        F.lit(list(seeds)), lambda seed: F.pmod(F.xxhash64("row_address", seed), 100) < percent
     )
+    return Splits("seed", seeds, trains)

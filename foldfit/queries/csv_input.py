@@ -12,7 +12,7 @@ from foldfit.queries.inputs import csv_folder
 from foldfit.sources.csv_files import unpacked_file_id
 from foldfit.sources.folders import work_folder
 from foldfit.sources.tables import read_table, spread
-from foldfit.streaming.ingest import read_all_lines, start_ingest
+from foldfit.streaming.ingest import read_all_lines, run_ingest
 
 
 def csv_header_check(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -64,8 +64,8 @@ INFERRED_TYPES_SQL = rf"""
 def csv_load_with_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load good lines, quarantine faulty ones, and count what was stored by file and status."""
     output = work_folder(spark, "load")
-    with csv_folder(spark, sf_dir, "labelled_csv_lines") as files:
-        start_ingest(spark, files, output, raw=False).awaitTermination()
+    with csv_folder(spark, sf_dir, "labelled_csv_lines", by_file=True) as files:
+        run_ingest(spark, files, output, raw=False)
     stored = read_all_lines(spark, output).withColumn("file_id", unpacked_file_id())
     return stored.groupBy("file_id", "status").agg(F.count("*").alias("n_lines"))
 
@@ -79,7 +79,7 @@ LINE_STATUS_COUNTS_SQL = f"""
 def log_label_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Convert the raw files to labelled ones, and list the urls and labels read back from those."""
     output = work_folder(spark, "export")
-    with csv_folder(spark, sf_dir, "raw_csv_lines") as files:
+    with csv_folder(spark, sf_dir, "raw_csv_lines", by_file=True) as files:
         export_log_labels(spark, files, output)
     file_id = unpacked_file_id("_metadata.file_path").alias("file_id")
     return read_export(spark, output).select(file_id, URL, LABEL)

@@ -10,7 +10,6 @@ from foldfit.operators.describe import describe, describe_target
 from foldfit.operators.prepare import is_usable
 from foldfit.queries import sql_parts as sql
 from foldfit.queries.inputs import articles, with_host
-from foldfit.sources.tables import spread
 
 
 def table_shape(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -28,7 +27,7 @@ TABLE_SHAPE_SQL = f"""
 
 def first_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first five rows in order of loading, to see what the table holds."""
-    return articles(spark, sf_dir).orderBy("loaded_at", "article_id").limit(FIRST_ROWS)
+    return profile.first_rows(articles(spark, sf_dir), ["loaded_at", "article_id"], FIRST_ROWS)
 
 
 FIRST_ARTICLES_SQL = f"SELECT * FROM articles ORDER BY loaded_at, article_id LIMIT {FIRST_ROWS}"
@@ -46,12 +45,12 @@ COLUMN_DESCRIPTION_SQL = f"""
 
 def approx_describe(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A quick profile from sketches: quantiles and distinct count of every numeric column."""
-    return profile.sketch(spread(articles(spark, sf_dir)), NUMERIC_COLUMNS)
+    return profile.sketch(articles(spark, sf_dir), NUMERIC_COLUMNS)
 
 
 def column_quality_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per column, the values that would break feature assembly, scaling or the log label."""
-    return profile.quality(spread(articles(spark, sf_dir)), NUMERIC_COLUMNS)
+    return profile.quality(articles(spark, sf_dir), NUMERIC_COLUMNS)
 
 
 COLUMN_QUALITY_SQL = f"""

@@ -12,7 +12,7 @@ from foldfit.operators.prepare import assemble, log_examples, skipped_rows
 from foldfit.plans.recipes import COMPONENTS
 from foldfit.plans.splits import SEEDS, holdouts, is_train
 from foldfit.queries import sql_parts as sql
-from foldfit.queries.inputs import articles, examples, spread_examples, training_examples
+from foldfit.queries.inputs import articles, examples, training_examples
 from foldfit.sources.folders import work_folder
 from foldfit.sources.tables import spread
 
@@ -62,7 +62,7 @@ FOLD_MEMBERSHIP_SQL = f"""
 
 def scaler_statistics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each feature's mean and deviation in each seed's training fold."""
-    return features.scaler_statistics(spread_examples(spark, sf_dir), holdouts())
+    return features.scaler_statistics(examples(spark, sf_dir), holdouts())
 
 
 TRAINING_STATISTICS_SQL = f"""
@@ -79,8 +79,8 @@ TRAINING_STATISTICS_SQL = f"""
 def standardize_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Both folds of the first seed, standardized by the training fold's statistics."""
     usable = examples(spark, sf_dir)
-    scaled = features.fit_scaler(usable.where(is_train()))
-    return usable.rows.select("article_id", is_train().alias("is_train"), scaled.alias("scaled"))
+    scaled = features.with_scaled(usable.rows, usable.where(is_train()))
+    return scaled.select("article_id", is_train().alias("is_train"), "scaled")
 
 
 STANDARDIZED_VECTORS_SQL = f"""
@@ -112,4 +112,4 @@ def pca_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def pca_explained_variance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The share of variance that each principal component explains, for every seed."""
-    return features.explained_variance(spread_examples(spark, sf_dir), holdouts())
+    return features.explained_variance(examples(spark, sf_dir), holdouts())

@@ -11,7 +11,7 @@ from foldfit.queries.inputs import articles, csv_folder
 from foldfit.sources.csv_files import read_csv
 from foldfit.sources.folders import work_folder
 from foldfit.sources.results import read_results, read_summary
-from foldfit.sources.tables import read_table, spread
+from foldfit.sources.tables import read_table
 
 _INPUT = "labelled_csv_lines"
 
@@ -46,7 +46,7 @@ def holdout_job_from_raw_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     export, output = work_folder(spark, "export"), work_folder(spark, "holdout-table")
     with csv_folder(spark, sf_dir, "raw_csv_lines") as files:
         export_log_labels(spark, files, export)
-    run_table_holdout(read_csv(spark, f"{export}/{LABELLED}").drop("file_id"), output)
+    run_table_holdout(read_csv(spark, f"{export}/{LABELLED}"), output)
     return read_results(spark, output)
 
 
@@ -56,7 +56,7 @@ def holdout_job_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def holdout_job_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The job in attempts of five seeds each: every seed's errors and the attempt that gave them."""
+    """The job, stopped after five seeds and resumed: each seed's errors and its attempt."""
     output = work_folder(spark, "holdout-resumed")
     with csv_folder(spark, sf_dir, _INPUT) as files:
         resume_holdout(spark, files, output, max_scans=1)
@@ -76,4 +76,4 @@ def configured_holdout_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each seed's errors under every valid stored setting of scaling, components and drop list."""
     configs = read_table(spark, sf_dir, "run_configs")
     output = work_folder(spark, "holdout-configured")
-    return run_configured(spread(articles(spark, sf_dir)), configs, output)
+    return run_configured(articles(spark, sf_dir), configs, output)

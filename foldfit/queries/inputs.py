@@ -8,23 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from foldfit.columns import FEATURES
 from foldfit.operators.prepare import Examples, log_examples
 from foldfit.plans.splits import is_train
-from foldfit.sources.csv_files import unpack_lines
+from foldfit.sources.csv_files import concatenate_lines, unpack_lines
 from foldfit.sources.folders import scratch_folder
-from foldfit.sources.tables import read_table, spread
+from foldfit.sources.tables import read_table
 
 
 def articles(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "articles")
 
 
-def examples(spark: SparkSession, sf_dir: str) -> Examples:
+def examples(spark: SparkSession, sf_dir: str, features: Sequence[str] = FEATURES) -> Examples:
     """The articles with positive shares and finite features, labelled with log shares."""
-    return log_examples(articles(spark, sf_dir))
-
-
-def spread_examples(spark: SparkSession, sf_dir: str, features: Sequence[str] = FEATURES) -> Examples:
-    """``examples`` for analyses that hash every url ten times, which is worth using all cores."""
-    return log_examples(spread(articles(spark, sf_dir)), features)
+    return log_examples(articles(spark, sf_dir), features)
 
 
 def training_examples(spark: SparkSession, sf_dir: str) -> Examples:
@@ -40,8 +35,14 @@ def with_host(per_site: DataFrame, sf_dir: str) -> DataFrame:
 
 
 @contextmanager
-def csv_folder(spark: SparkSession, sf_dir: str, archive: str) -> Iterator[str]:
-    """The CSV files kept in a table of lines, as a folder that lasts for the block."""
+def csv_folder(
+    spark: SparkSession, sf_dir: str, archive: str, by_file: bool = False
+) -> Iterator[str]:
+    """The CSV files kept in a table of lines, as a folder that lasts for the block.
+
+    With ``by_file`` the path of each file holds its ``file_id``.
+    """
+    write = unpack_lines if by_file else concatenate_lines
     with scratch_folder(spark) as folder:
-        unpack_lines(read_table(spark, sf_dir, archive), folder)
+        write(read_table(spark, sf_dir, archive), folder)
         yield folder

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from foldfit.operators import influence, regression
 from foldfit.operators.gamma import fit_gamma
 from foldfit.plans.splits import holdouts
-from foldfit.queries.inputs import examples, spread_examples, training_examples
+from foldfit.queries.inputs import examples, training_examples
 from foldfit.sources.tables import small_table
 
 log = logging.getLogger(__name__)
@@ -15,16 +15,16 @@ log = logging.getLogger(__name__)
 
 def ols_coefficients(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The least-squares coefficients and intercept of each seed's training fold."""
-    return regression.coefficients(spread_examples(spark, sf_dir), holdouts())
+    return regression.coefficients(examples(spark, sf_dir), holdouts())
 
 
 def coefficient_stability(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How strong each feature's effect is, and how much it moves between the ten seeds."""
-    return regression.coefficient_stability(spread_examples(spark, sf_dir), holdouts())
+    return regression.coefficient_stability(examples(spark, sf_dir), holdouts())
 
 
 def collinearity_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Which features the others determine, and how much each inflates its coefficient's variance."""
+    """Which features the others determine, and how much they inflate each one's variance."""
     return regression.collinearity(examples(spark, sf_dir))
 
 
@@ -48,7 +48,7 @@ def gamma_glm_coefficients(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def elastic_net_coefficients(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """An elastic net on the first seed's training fold, penalized so that weak features drop out."""
+    """An elastic net on the first seed's training fold, in which weak features drop out."""
     return regression.elastic_net(training_examples(spark, sf_dir), penalty=0.01)
 
 

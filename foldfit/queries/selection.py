@@ -10,7 +10,7 @@ from foldfit.columns import FEATURES, MEASURES, SHARES
 from foldfit.operators import selection
 from foldfit.operators.errors import label_form_errors
 from foldfit.plans.splits import holdouts
-from foldfit.queries.inputs import examples, spread_examples
+from foldfit.queries.inputs import examples
 from foldfit.sources.folders import materialize
 
 log = logging.getLogger(__name__)
@@ -18,7 +18,7 @@ log = logging.getLogger(__name__)
 
 def pca_k_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each seed's errors for every number of principal components."""
-    return selection.component_sweep(spread_examples(spark, sf_dir), holdouts())
+    return selection.component_sweep(examples(spark, sf_dir), holdouts())
 
 
 def drop_list_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def drop_list_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
         for leaks in (False, True)
     }
     # Shares joins the candidates after the leak check, since its effect is what is measured.
-    leaking = replace(spread_examples(spark, sf_dir, MEASURES), features=(*MEASURES, SHARES))
+    leaking = replace(examples(spark, sf_dir, MEASURES), features=(*MEASURES, SHARES))
     schema = "drops_measures boolean, leaks_shares boolean"
     errors = selection.compare_feature_sets(leaking, holdouts(), choices, schema)
     return errors.select("drops_measures", "leaks_shares", "seed", "train_rmse", "test_rmse")
@@ -37,21 +37,22 @@ def drop_list_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def feature_ablation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mean errors over the ten seeds without each feature in turn, to see what else could go."""
-    return selection.ablation(spread_examples(spark, sf_dir), holdouts())
+    return selection.ablation(examples(spark, sf_dir), holdouts())
 
 
 def forward_selection(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A small model, built by adding the most helpful feature ten times."""
-    return selection.forward_selection(examples(spark, sf_dir), holdouts([0]), steps=10).drop("seed")
+    steps = selection.forward_selection(examples(spark, sf_dir), holdouts([0]), steps=10)
+    return steps.drop("seed")
 
 
 def raw_versus_log_label(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A model of raw shares against the model of log shares, both judged in shares."""
-    return label_form_errors(spread_examples(spark, sf_dir), holdouts(), SHARES)
+    return label_form_errors(examples(spark, sf_dir), holdouts(), SHARES)
 
 
 def elastic_net_tuning(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The elastic net's errors over the ten seeds for each of six penalties."""
-    sweep = materialize(selection.penalty_sweep(spread_examples(spark, sf_dir), holdouts()))
+    sweep = materialize(selection.penalty_sweep(examples(spark, sf_dir), holdouts()))
     log.info("best penalty: %s", sweep.agg(F.min_by("penalty", "mean_test_rmse")).first()[0])
     return sweep

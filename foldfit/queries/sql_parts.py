@@ -26,7 +26,7 @@ def trains(seed: str | int) -> str:
 
 
 def cells(table: str, columns: Sequence[str], keep: str = "NULL") -> str:
-    """A row per row and column: ``column_name``, ``position``, ``raw`` and, if finite, ``value``."""
+    """A row per cell: ``column_name``, ``position``, ``raw`` and, if finite, ``value``."""
     values = ", ".join(f"{name}::DOUBLE" for name in columns)
     return f"""(
         SELECT *, CASE WHEN isfinite(raw) THEN raw END AS value FROM (

@@ -44,7 +44,7 @@ def stream_csv_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     with scratch_folder(spark) as inbox:
         for files in arrival_batches(archive, "file_id", _BATCHES):
             unpack_lines(files, inbox)
-            ingest.start_ingest(spark, inbox, output, raw=True).awaitTermination()
+            ingest.run_ingest(spark, inbox, output, raw=True)
     outcome = F.col("outcome")
     return (
         ingest.read_all_lines(spark, output)
@@ -62,7 +62,8 @@ INGESTED_FILES_SQL = f"""
     SELECT file_id, count(shares) AS n_loaded, count(*) - count(shares) AS n_rejected,
         avg(ln(shares)) AS mean_nl_shares
     FROM (
-        SELECT file_id, CASE WHEN status = 'loaded' AND numbers[60] > 0 THEN numbers[60] END AS shares
+        SELECT file_id,
+            CASE WHEN status = 'loaded' AND numbers[60] > 0 THEN numbers[60] END AS shares
         FROM {sql.parsed_lines("raw_csv_lines")} WHERE status NOT IN ('blank', 'header')
     ) GROUP BY 1
 """

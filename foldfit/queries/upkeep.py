@@ -60,7 +60,8 @@ def merge_share_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
 CURRENT_LABELS_SQL = f"""
     SELECT article_id, current AS shares, read_at,
         ln(CASE WHEN current > 0 THEN current END) AS nl_shares,
-        CASE WHEN read_at IS NULL THEN 'kept' WHEN known THEN 'updated' ELSE 'inserted' END AS origin
+        CASE WHEN read_at IS NULL THEN 'kept' WHEN known THEN 'updated'
+            ELSE 'inserted' END AS origin
     FROM (
         SELECT article_id, coalesce(latest.shares, own.shares) AS current, read_at, known
         FROM (SELECT DISTINCT article_id, shares, true AS known FROM articles) own

@@ -11,7 +11,7 @@ from foldfit.operators.scoring import predict_test_rows
 from foldfit.plans import splits
 from foldfit.plans.recipes import PCA
 from foldfit.plans.splits import holdouts, is_train
-from foldfit.queries.inputs import articles, examples, spread_examples, with_host
+from foldfit.queries.inputs import articles, examples, with_host
 
 
 def holdout_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def holdout_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def holdout_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Several error measures of each seed's folds, beside the error of predicting the mean."""
-    return errors.fold_metrics(spread_examples(spark, sf_dir), holdouts())
+    return errors.fold_metrics(examples(spark, sf_dir), holdouts())
 
 
 def random_holdout(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -64,19 +64,19 @@ def site_holdout_models(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def holdout_error_by_site(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The test errors of all ten seeds by site, to find where the model is biased."""
-    per_site = errors.group_errors(spread_examples(spark, sf_dir), holdouts(), "site_id")
+    per_site = errors.group_errors(examples(spark, sf_dir), holdouts(), "site_id")
     return with_host(per_site, sf_dir)
 
 
 def worst_test_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each seed's ten worst-predicted test articles, and their share of its squared error."""
-    usable = spread_examples(spark, sf_dir)
+    usable = examples(spark, sf_dir)
     return influence.worst_test_errors(usable, holdouts(), "article_id", count=10)
 
 
 def approx_error_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each seed's typical and tail test errors, which a few wild rows cannot distort."""
-    return errors.error_quantiles(spread_examples(spark, sf_dir), holdouts())
+    return errors.error_quantiles(examples(spark, sf_dir), holdouts())
 
 
 def calibration_deciles(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -91,5 +91,5 @@ def bootstrap_rmse_interval(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def ml_stage_holdout(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Ten ``randomSplit`` holdouts of the three-component model, fitted by ``pyspark.ml`` stages."""
+    """Ten randomSplit holdouts of the three-component model, fitted by pyspark.ml stages."""
     return random_split_errors(examples(spark, sf_dir), PCA)

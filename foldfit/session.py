@@ -1,4 +1,7 @@
-"""The Spark session that the command line uses."""
+"""The Spark session that the command line uses, and settings that hold for one job only."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,3 +16,25 @@ SETTINGS = {
 def build_session() -> SparkSession:
     """Master, memory and ``spark.checkpoint.dir`` are left to ``spark-submit`` and the cluster."""
     return SparkSession.builder.appName("foldfit").config(map=SETTINGS).getOrCreate()
+
+
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings for the length of a block, and leave the session as it was."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def defaulting(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Like ``overriding``, but a value that the session was given stays in force."""
+    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    return overriding(spark, unset)

@@ -1,11 +1,14 @@
 """Folders of CSV files, read as typed tables or as lines of text."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from foldfit.session import defaulting
+
 # Quotes inside a field are doubled, as in RFC 4180. Spark's default is a backslash.
 _DIALECT = {"sep": ",", "quote": '"', "escape": '"'}
 
@@ -45,6 +48,20 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return as_lines(spark.read.text(folder, lineSep="\n"))
 
 
+def text_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for a block that parses text files of very different sizes.
+
+    Spark rates opening a file like reading 4 MB, but parsing that much text takes far longer, so it
+    would give all large files to the same few tasks. It would also start a task per folder to list.
+    """
+    listing_tasks = 2 * spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+    }
+    return defaulting(spark, settings)
+
+
 def reading_order() -> Column:
     """Sorts the result of ``read_lines`` by file name and place within the file."""
     return F.struct(
@@ -54,9 +71,19 @@ def reading_order() -> Column:
     )
 
 
-def unpack_lines(archive: DataFrame, folder: str) -> None:
+def concatenate_lines(archive: DataFrame, folder: str) -> None:
     """Add the files kept in a table of ``file_id``, ``line_no`` and ``line`` to a folder.
 
+    Each task writes its files one after the other, headers included, into one large file. Nothing
+    is shuffled, so this is the way for jobs that do not ask which file a line came from.
+    """
+    ordered = archive.sortWithinPartitions("file_id", "line_no")
+    ordered.select("line").write.mode("append").text(folder)
+
+
+def unpack_lines(archive: DataFrame, folder: str) -> None:
+    """Like ``concatenate_lines``, but keep the files apart.
+
     A file's lines go, unchanged and in order, to ``file_id=<id>/``. A long file is written in
     several parts by several tasks.
     """

@@ -20,23 +20,26 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark's planner assumes, from the sizes of the files. Nothing is read."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small scan out to the cores ahead of heavy work per row; leave a large one alone.
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small scan out to the cores ahead of heavy work per row; leave anything else alone.
 
     A Parquet row group is read by one task, so a table of a few small files would otherwise keep
-    most cores idle.
+    most cores idle. The shuffle pays only if it at least quadruples the number of busy cores.
     """
-    size = estimated_bytes(scan)
-    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
-    # The shuffle pays only if it multiplies the number of busy cores.
-    if 4 * size <= tasks * _ROW_GROUP_BYTES and 0 < 4 * len(scan.inputFiles()) <= tasks:
-        return scan.repartition(tasks)
-    return scan
+    if rows.isStreaming:
+        return rows
+    size = _source_bytes(rows)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
+    if tasks < 4 or 4 * size > tasks * _ROW_GROUP_BYTES:
+        return rows
+    n_files = sum(path.endswith(".parquet") for path in rows.inputFiles())
+    return rows.repartition(tasks) if 0 < 4 * n_files <= tasks else rows
+
+
+def _source_bytes(rows: DataFrame) -> int:
+    """The size of the files that the rows come from, as Spark found it when it listed them."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(at).stats().sizeInBytes())) for at in range(sources.size()))
 
 
 def record_batch(records: Sequence[Sequence], schema: pa.Schema) -> pa.RecordBatch:

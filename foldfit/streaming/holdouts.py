@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from foldfit.columns import ARTICLE_SCHEMA
 from foldfit.operators.prepare import log_examples
-from foldfit.operators.summaries import MOMENTS, fold_moments, merge_moments, solve_each
+from foldfit.operators.summaries import MOMENTS, merge_task_moments, solve_each, task_fold_moments
 from foldfit.operators.validation import ERRORS
 from foldfit.plans.splits import SEEDS, holdouts
 from foldfit.solvers.linear import least_squares
@@ -39,16 +39,15 @@ def start_holdouts(
     The errors cover all rows received, though no row is read twice. A version carries its batch's
     number, so a batch that is replayed after a stop is not added again.
     """
-    splits = holdouts(seeds)
+    examples = log_examples(watch_rows(spark, inbox, ARTICLE_SCHEMA, options))
+    summaries = task_fold_moments(examples.rows, examples.columns, holdouts(seeds))
 
-    def add_batch(articles: DataFrame, batch_id: int) -> None:
-        table, examples = _table(articles.sparkSession, output_folder), log_examples(articles)
-        new = fold_moments(examples.rows, examples.columns, splits)
-        folds = merge_moments(new.unionByName(table.read().select(new.columns)))
+    def add_batch(new: DataFrame, batch_id: int) -> None:
+        table = _table(new.sparkSession, output_folder)
+        folds = merge_task_moments(new.unionByName(table.read().select(new.columns)))
         table.commit(solve_each(folds, _refit, _RESULT), batch_id)
 
-    writer = watch_rows(spark, inbox, ARTICLE_SCHEMA, options).writeStream.foreachBatch(add_batch)
-    return start(spark, writer, output_folder, options)
+    return start(spark, summaries.writeStream.foreachBatch(add_batch), output_folder, options)
 
 
 def read_holdouts(spark: SparkSession, output_folder: str) -> DataFrame:

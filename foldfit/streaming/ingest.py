@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from foldfit.columns import LABEL, MEASURES, URL, doubles
 from foldfit.operators import csv_lines
+from foldfit.sources.csv_files import text_settings
 from foldfit.streaming.runner import StreamOptions, start, watch_lines
 
 LOADED, QUARANTINED, IGNORED = "loaded", "quarantined", "ignored"
@@ -50,6 +51,18 @@ def start_ingest(
     return start(spark, writer.option("path", f"{output_folder}/lines"), output_folder, options)
 
 
+def run_ingest(
+    spark: SparkSession,
+    inbox: str,
+    output_folder: str,
+    raw: bool,
+    options: StreamOptions = StreamOptions(),
+) -> None:
+    """``start_ingest`` and wait for its end, since each batch reads the session's scan settings."""
+    with text_settings(spark):
+        start_ingest(spark, inbox, output_folder, raw, options).awaitTermination()
+
+
 def read_all_lines(spark: SparkSession, output_folder: str) -> DataFrame:
     """A row for every line read so far, with its ``source_file``, ``status`` and ``outcome``."""
     return spark.read.schema(_SCHEMA).parquet(f"{output_folder}/lines")

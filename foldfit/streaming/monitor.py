@@ -2,7 +2,7 @@
 
 Spark's state store holds each article's latest version and latest reading, whichever comes first,
 and reports the articles that a batch changes. Only their days are computed again. For that the
-articles' errors are kept in a ledger, and the table of days notes which ledger version has each day.
+articles' errors are kept in a ledger, and each day notes the ledger version that holds it.
 """
 
 from collections import defaultdict
@@ -17,9 +17,10 @@ from foldfit.functions.dates import utc_day
 from foldfit.operators.latest import reading, valid_readings, version
 from foldfit.operators.scoring import with_prediction
 from foldfit.plans.recipes import FittedModel
+from foldfit.session import defaulting
 from foldfit.sources.models import load_model
 from foldfit.sources.versions import VersionedTable
-from foldfit.streaming.runner import StreamOptions, start, watch_rows
+from foldfit.streaming.runner import LARGE_STATE, StreamOptions, start, watch_rows
 
 _DAY = "published_day"
 
@@ -107,7 +108,8 @@ def start_monitor(
             changed.unpersist()
 
     writer = errors.writeStream.outputMode("update").foreachBatch(apply_changes)
-    return start(spark, writer, output_folder, options, large_state=True)
+    with defaulting(spark, LARGE_STATE):
+        return start(spark, writer, output_folder, options)
 
 
 def read_daily_errors(spark: SparkSession, output_folder: str) -> DataFrame:

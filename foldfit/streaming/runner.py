@@ -4,19 +4,18 @@ A job keeps its checkpoint inside its output folder. Starting it again with the
 where it stopped.
 """
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from foldfit.session import overriding
 from foldfit.sources.csv_files import as_lines
 
 FILES_PER_BATCH = 10_000
 
 # For state that grows with the feed: keep it on disk, and upload only its changes.
-_LARGE_STATE = {
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -58,33 +57,12 @@ def watch_lines(spark: SparkSession, inbox: str, options: StreamOptions) -> Data
     return as_lines(_reader(spark, options).text(inbox, lineSep="\n"))
 
 
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def start(
-    spark: SparkSession,
-    writer: DataStreamWriter,
-    output_folder: str,
-    options: StreamOptions,
-    large_state: bool = False,
+    spark: SparkSession, writer: DataStreamWriter, output_folder: str, options: StreamOptions
 ) -> StreamingQuery:
-    """Start a job. It copies the session's settings, and the session is left as it was."""
-    defaults = _LARGE_STATE if large_state else {}
-    settings = {name: spark.conf.get(name, None) or value for name, value in defaults.items()}
-    if options.state_partitions is not None:
-        settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
+    """Start a job. It keeps a copy of the settings that the session has at this moment."""
+    partitions = options.state_partitions
+    settings = {} if partitions is None else {"spark.sql.shuffle.partitions": str(partitions)}
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    with _settings(spark, settings):
+    with overriding(spark, settings):
         return writer.trigger(**trigger).start(checkpointLocation=f"{output_folder}/checkpoint")

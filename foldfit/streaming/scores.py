@@ -2,15 +2,16 @@
 
 from collections.abc import Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from foldfit.columns import DELIVERY_SCHEMA
 from foldfit.operators.scoring import with_prediction
+from foldfit.session import defaulting
 from foldfit.sources.models import load_model
-from foldfit.streaming.runner import StreamOptions, start, watch_rows
+from foldfit.streaming.runner import LARGE_STATE, StreamOptions, start, watch_rows
 
 _SCHEMA = "delivery_id bigint, article_id bigint, prediction double"
 
@@ -22,8 +23,8 @@ def _without_nearby_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
     without end would flood the one task that holds its state.
     """
     for batch in batches:
-        ids = batch["delivery_id"].to_numpy()
-        yield batch.take(np.unique(ids, return_index=True)[1])
+        ids = batch["delivery_id"]
+        yield batch.take(pc.index_in(ids.unique(), ids))
 
 
 def start_scoring(
@@ -46,7 +47,8 @@ def start_scoring(
         .dropDuplicates(["delivery_id"])
     )
     writer = scores.writeStream.format("parquet").option("path", f"{output_folder}/scores")
-    return start(spark, writer, output_folder, options, large_state=True)
+    with defaulting(spark, LARGE_STATE):
+        return start(spark, writer, output_folder, options)
 
 
 def read_scores(spark: SparkSession, output_folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
-        # Settings that results must not depend on: a zone far from UTC, and several blocks per task.
+        # Results must not depend on these: a zone far from UTC, and several blocks per task.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "400")
         .getOrCreate()

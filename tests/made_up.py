@@ -1,4 +1,4 @@
-"""Small tables full of odd rows. All urls, numbers and corrupted lines are made up for the tests."""
+"""Small tables of odd rows. All urls, numbers and corrupted lines are made up for the tests."""
 
 import math
 from datetime import datetime, timedelta, timezone
@@ -153,7 +153,8 @@ def odd_lines(target):
     def with_field(at, text):
         return csv_line(f"{url}/{at}/{len(text)}", [*fields[:at], text, *fields[at + 1 :]], ",")
 
-    texts = ("", "  ", "n/a", "?", "null", "NaN", "1.2.3", "1d", "2F", "0x1p3", "1e999", "\t1", "1 2")
+    texts = ("", "  ", "n/a", "?", "null", "NaN", "1.2.3")
+    texts += ("1d", "2F", "0x1p3", "1e999", "\t1", "1 2")
     numbers = ("3.04600E+00", "+1", ".5", "2.", " -1e-2 ", '"1.5"', "e", "-", "١", "inf")
     return [
         *(with_field(2, text) for text in texts + numbers),

@@ -62,7 +62,8 @@ def test_only_decimal_numbers_are_numbers_among_random_fields(spark):
     def finite(values):
         return [value if value is not None and math.isfinite(value) else None for value in values]
 
-    for line, numbers in records(_lines(spark, lines).select("line", trailing_numbers(F.col("line")))):
+    parsed = _lines(spark, lines).select("line", trailing_numbers(F.col("line")))
+    for line, numbers in records(parsed):
         assert finite(numbers) == finite(map(brute_force.decimal, line.split(",")[1:])), line
 
 
@@ -90,7 +91,11 @@ def test_unpacked_files_hold_their_lines_in_order(spark, odd, tmp_path):
 
 
 def test_inferred_types_are_those_of_the_csv_reader(spark, tmp_path):
-    lines = ["url,small,big, padded,real,text,none", "a,1,3000000000, 2,1e3,n/a,", "b,-2,1, 3,NaN,4,"]
+    lines = [
+        "url,small,big, padded,real,text,none",
+        "a,1,3000000000, 2,1e3,n/a,",
+        "b,-2,1, 3,NaN,4,",
+    ]
     (tmp_path / "a.csv").write_text("\n".join(lines))
     schema = "file_id bigint, line_no bigint, line string"
     archive = small_table(spark, ((1, *pair) for pair in enumerate(lines, 1)), schema)

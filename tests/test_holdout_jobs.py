@@ -38,7 +38,8 @@ def _per_seed(tables, components=None):
 
 
 def _csv_rows(folder: Path):
-    return [row for path in folder.glob("*.csv") for row in csv.reader(path.read_text().splitlines())]
+    text = "".join(path.read_text() for path in folder.glob("*.csv"))
+    return list(csv.reader(text.splitlines()))
 
 
 @pytest.mark.parametrize(
@@ -66,10 +67,11 @@ def test_errors_from_raw_files(tables):
 
 def test_any_padded_csv_file_can_be_the_input(spark, tmp_path):
     random = np.random.default_rng(0)
-    rows = pd.DataFrame({"url": range(80), "a": random.integers(9, size=80), "b": random.random(80)})
+    rows = pd.DataFrame(dict(url=range(80), a=random.integers(9, size=80), b=random.random(80)))
     rows["y"] = rows.a - rows.b + random.normal(size=80)
     lines = [f"{row.url}, text, {row.a}, {row.b}, {row.y}" for row in rows.itertuples()]
-    (tmp_path / "in.csv").write_text("\n".join(["page.id, note, a, b, y", *lines, "80, text,, 1, 1"]))
+    lines = ["page.id, note, a, b, y", *lines, "80, text,, 1, 1"]
+    (tmp_path / "in.csv").write_text("\n".join(lines))
     table = read_csv(spark, f"{tmp_path}/in.csv")
 
     with pytest.raises(ValueError, match="not numeric: note"):

@@ -34,7 +34,8 @@ def test_errors_and_coefficients_equal_the_pipeline(examples, variant):
     ((train, test),) = fetch_folds(examples.rows, examples.columns, holdouts([0]))
     model = recipe.fit(examples.features, train)
     assert model.linear.rmse(train) == pytest.approx(regression.summary.rootMeanSquaredError)
-    assert model.linear.rmse(test) == pytest.approx(RegressionEvaluator(labelCol=LABEL).evaluate(tested))
+    evaluator = RegressionEvaluator(labelCol=LABEL)
+    assert model.linear.rmse(test) == pytest.approx(evaluator.evaluate(tested))
     assert model.intercept == pytest.approx(regression.intercept)
     # The pipeline leaves the sign of a component open.
     assert np.abs(model.coefficients) == pytest.approx(np.abs(regression.coefficients.toArray()))
@@ -44,7 +45,8 @@ def test_standard_errors_equal_the_generalized_model(examples):
     training = examples.where(is_train())
     pipeline = build_pipeline(examples.features, LABEL, family="gaussian").fit(training.rows)
     summary = pipeline.stages[-1].summary
-    expected = zip([*examples.features, "intercept"], summary.coefficientStandardErrors, summary.tValues)
+    terms = [*examples.features, "intercept"]
+    expected = zip(terms, summary.coefficientStandardErrors, summary.tValues)
     assert_same(records(gaussian_glm(training).select("term", "std_error", "t_value")), expected)
 
 

@@ -15,7 +15,7 @@ from tests.brute_force import Sample, Scaler, principal_components
 def test_loadings(tables):
     _, train, _, model = tables.holdouts[0]
     loadings = principal_components(model.scaler(train.x))[1]
-    expected = [(k + 1, name, loadings[at, k]) for k in range(3) for at, name in enumerate(FEATURES)]
+    expected = [(k + 1, *pair) for k in range(3) for pair in zip(FEATURES, loadings[:, k])]
     tables.check(features.pca_loadings, expected)
 
 
@@ -48,7 +48,8 @@ def test_least_squares_coefficients(tables):
 
 def test_coefficient_stability(tables):
     effects = [
-        np.where(np.isfinite(model.scaler.stddev), model.effects, 0) for *_, model in tables.holdouts
+        np.where(np.isfinite(model.scaler.stddev), model.effects, 0)
+        for *_, model in tables.holdouts
     ]
     expected = [
         (name, of.mean(), of.std(ddof=1), of.min(), of.max(), (of > 0).sum())
@@ -88,7 +89,9 @@ def test_gaussian_model(tables):
     dispersion = np.sum((train.y - design @ estimates) ** 2) / (len(train) - len(estimates))
     errors = np.sqrt(dispersion * (inverse**2).sum(axis=1))
     names = [*(FEATURES[at] for at in kept), "intercept"]
-    expected = [(name, False, b, e, b / e, dispersion) for name, b, e in zip(names, estimates, errors)]
+    expected = [
+        (name, False, b, e, b / e, dispersion) for name, b, e in zip(names, estimates, errors)
+    ]
     expected += [(name, True, None, None, None, dispersion) for name in set(FEATURES) - set(names)]
     tables.check(models.gaussian_glm_summary, expected)
 

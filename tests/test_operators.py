@@ -32,7 +32,7 @@ def awkward():
             "normal": normal,
             "tight": 8e8 + random.normal(size=count),
             "one third zero": np.where(np.arange(count) % 3, normal, -0.0),
-            "two.clusters": np.where(np.arange(count) % 2, 1e6, -1e-6) * random.uniform(1, 2, count),
+            "two.clusters": np.resize([-1e-6, 1e6], count) * random.uniform(1, 2, count),
             "any size": 10.0 ** random.uniform(-100, 100, count),
             "rising": np.arange(count) // 7.0,
             "gaps": np.where(normal > 0.5, np.nan, random.integers(4, size=count)),
@@ -60,7 +60,8 @@ def test_covariances_equal_pandas(spark, awkward):
     table = awkward.drop(columns="constant")
     found = covariance_matrix(spark.createDataFrame(table), list(table)).drop("n")
     matrix = (table - table.median()).cov()
-    assert_same(records(found), [(a, b, *_or_null([matrix[a][b]])) for a in table for b in table], 1e-5)
+    expected = [(a, b, *_or_null([matrix[a][b]])) for a in table for b in table]
+    assert_same(records(found), expected, rel=1e-5)
 
 
 @pytest.mark.parametrize("broadcast_bytes", [2**26, 2000])
@@ -73,7 +74,8 @@ def test_correlations_equal_pandas(spark, awkward, many_partitions, broadcast_by
     for name in varying:
         pair = pd.DataFrame({"value": awkward[name], "label": label}).dropna()
         ranks = pair.rank()
-        expected.append((name, len(pair), pair.value.corr(pair.label), ranks.value.corr(ranks.label)))
+        correlations = pair.value.corr(pair.label), ranks.value.corr(ranks.label)
+        expected.append((name, len(pair), *correlations))
     assert_same(records(found), expected)
 
 
@@ -122,7 +124,7 @@ def test_sketched_profile(tables):
 
 
 def test_sketches_stay_accurate_when_they_overflow(spark):
-    table = spark.range(400_000).select(F.col("id").alias("rising"), F.exp(F.randn(1)).alias("tail"))
+    table = spark.range(400_000).toDF("rising").withColumn("tail", F.exp(F.randn(1)))
     _assert_within_sketch_error(records(sketch(table, table.columns)), table.toPandas())
 
 

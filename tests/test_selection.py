@@ -15,7 +15,9 @@ def test_component_sweep(tables):
     for seed, train, test, model in tables.holdouts:
         variances, loadings = brute_force.principal_components(model.scaler(train.x))
         loadings = loadings[:, variances >= 1e-10 * variances.sum()]
-        scores = [Sample(fold.rows, model.scaler(fold.x) @ loadings, fold.y) for fold in (train, test)]
+        scores = [
+            Sample(fold.rows, model.scaler(fold.x) @ loadings, fold.y) for fold in (train, test)
+        ]
         for k in range(1, 56):
             leading = range(min(k, loadings.shape[1]))
             expected.append((seed, k, *errors(*(fold.columns(leading) for fold in scores))))

@@ -56,7 +56,8 @@ def test_batches_hold_every_row_once_and_in_order(spark, arrival):
     "n_files, partitions, in_place", [(1, [], False), (7, [], True), (7, ["day"], False)]
 )
 def test_a_replay_delivers_the_whole_table(spark, tmp_path, n_files, partitions, in_place):
-    table, rows = f"{tmp_path}/feed", spark.range(90).withColumn("day", (F.col("id") % 2).cast("int"))
+    table = f"{tmp_path}/feed"
+    rows = spark.range(90).withColumn("day", (F.col("id") % 2).cast("int"))
     rows.repartition(n_files).write.partitionBy(partitions).parquet(table)
     with replay(spark, table, "id", 3) as feed:
         reader = spark.read.option("recursiveFileLookup", True)

@@ -100,7 +100,7 @@ def test_newer_versions_and_readings_replace_an_earlier_error(spark, odd, model_
     def after(new_versions, new_counts):
         """Deliver (article, edit, day) and (article, reading, shares); return day to n and bias."""
         rows = [
-            {**template, "article_id": article, "edited_at": at(edit), "published_at": day and at(day)}
+            dict(template, article_id=article, edited_at=at(edit), published_at=day and at(day))
             for article, edit, day in new_versions
         ]
         spark.createDataFrame(rows, DELIVERY_SCHEMA).write.mode("append").parquet(versions)

@@ -113,4 +113,5 @@ def test_later_loads_need_no_earlier_rows_and_apply_once(spark, odd, tmp_path):
     before = snapshot(tmp_path)
     monthly_models.apply_loads(articles, folder)
     assert snapshot(tmp_path) == before
-    assert_same(records(monthly_models.read_models(spark, folder)), _models_from_scratch(odd.usable))
+    stored = monthly_models.read_models(spark, folder)
+    assert_same(records(stored), _models_from_scratch(odd.usable))
