@@ -37,7 +37,9 @@ def with_block(
     rows, keep = packed(rows, columns), [*map(quoted, keep), "block"]
     if splits is None:
         return rows.select(keep)
-    return spread(rows).select(*keep, splits.draws.alias("draws"))
+    if splits.slow:
+        rows = spread(rows)
+    return rows.select(*keep, splits.draws.alias("draws"))
 
 
 def read_blocks(batches: Iterable[pa.RecordBatch]) -> Blocks:

@@ -18,6 +18,7 @@ from foldfit.functions.csv_text import (
     trailing_numbers,
 )
 from foldfit.functions.numeric import is_finite
+from foldfit.sources.tables import spread
 
 N_FIELDS = len(MEASURES) + 2
 
@@ -122,23 +123,24 @@ def infer_schemas(archive: DataFrame) -> DataFrame:
     Lines with another number of fields than their header do not count. Types are reduced per file
     and number of fields first, so only those few rows are joined to the headers.
     """
-    lines = archive.select("file_id", "line_no", split_fields(F.col("line")).alias("fields"))
     place = ["file_id", "n_fields", "at"]
 
-    def cells(condition, name):
-        return lines.where(condition).select(
-            "file_id", F.size("fields").alias("n_fields"), F.posexplode("fields").alias("at", name)
+    def cells(lines, name):
+        split = lines.select("file_id", split_fields(F.col("line")).alias("fields"))
+        # For a nullable key or an inner explode Spark adds filters that split each line again.
+        return split.withColumn("n_fields", F.coalesce(F.size("fields"), F.lit(0))).select(
+            "file_id", "n_fields", F.posexplode_outer("fields").alias("at", name)
         )
 
     is_header = F.col("line_no") == 1
-    repeats_header = first_field(F.col("line")) == URL
+    data_lines = archive.where(~is_header & (first_field(F.col("line")) != URL))
     types = (
-        cells(~is_header & ~repeats_header, "field")
+        cells(spread(data_lines), "field")
         .groupBy(*place)
         .agg(F.max(narrowest_type(F.col("field"))).alias("type"))
     )
     return (
-        cells(is_header, "column_name")
+        cells(archive.where(is_header), "column_name")
         .join(types, place, "left")
         .fillna(TYPES.index("string"), "type")
         .select(

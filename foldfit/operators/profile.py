@@ -10,6 +10,7 @@ from foldfit.functions.aggregates import covariance, stddev, varies
 from foldfit.functions.numeric import finite_or_null
 from foldfit.operators.cells import for_every_column, melt, name_at, present_values
 from foldfit.operators.describe import QUARTILES
+from foldfit.sources.tables import spread
 
 PROFILE_LEVELS = {"p01": 0.01, **QUARTILES, "p99": 0.99}
 
@@ -64,7 +65,7 @@ def sketch(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     # Adding 0 turns -0.0 into 0.0, which would otherwise hash as a value of its own.
     value = F.col("value") + 0.0
     sketches = (
-        present_values(table, columns)
+        present_values(spread(table), columns)
         .groupBy("position")
         .agg(
             F.count("*").alias("n"),

@@ -21,11 +21,13 @@ from pyspark.sql.types import StructType
 from foldfit.operators.blocks import Blocks, read_blocks, with_block
 from foldfit.plans.splits import TEST, TRAIN, Splits
 from foldfit.solvers.moments import Moments
-from foldfit.sources.tables import record_batch, small_table
+from foldfit.sources.tables import record_batch, small_table, source_bytes
 
-# The scatter matrix is symmetric, so only its lower triangle is kept.
+# ``scatter`` holds the lower triangle of that symmetric matrix or, if those are fewer numbers, the
+# rows' deviations. So many tiny groups shuffle little more than their rows would.
 MOMENTS = "struct<n:bigint,mean:array<double>,scatter:array<double>>"
 
+_LARGE_SCAN_BYTES = 2**30
 _TASKS_PER_MERGE = 1024
 _SPLITS_PER_SWEEP = 5
 _RECORDS_PER_BATCH = 512
@@ -64,7 +66,9 @@ def task_fold_moments(
 
 
 def merge_task_moments(parts: DataFrame) -> DataFrame:
-    """``merge_moments`` in two levels, so that no task fetches from every task of a large scan."""
+    """Merge in two levels after a large scan, so that no task has to fetch all parts."""
+    if source_bytes(parts) < _LARGE_SCAN_BYTES:
+        return merge_moments(parts)
     lane = F.floor(F.spark_partition_id() / _TASKS_PER_MERGE)
     return merge_moments(merge_moments(parts.withColumn("lane", lane)).drop("lane"))
 
@@ -253,14 +257,19 @@ def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 def _pack(value):
     if not isinstance(value, Moments):
         return value
-    triangle = value.scatter[np.tri(len(value.mean), dtype=bool)] if value.n > 1 else []
-    return {"n": value.n, "mean": value.mean, "scatter": triangle}
+    if value.deviations is None:
+        scatter = value.scatter[np.tri(len(value.mean), dtype=bool)]
+    else:
+        scatter = value.deviations.ravel()
+    return {"n": value.n, "mean": value.mean, "scatter": scatter}
 
 
 def _unpack(packed: pa.StructScalar) -> Moments:
-    n, mean = packed["n"].as_py(), packed["mean"].values.to_numpy(zero_copy_only=False)
-    scatter = np.zeros((len(mean), len(mean)))
-    if n > 1:
-        lower = np.tri(len(mean), dtype=bool)
-        scatter[lower] = scatter.T[lower] = packed["scatter"].values.to_numpy(zero_copy_only=False)
-    return Moments(n, mean.copy(), scatter)
+    n = packed["n"].as_py()
+    mean, values = (np.array(packed[name].values, dtype=float) for name in ("mean", "scatter"))
+    width = len(mean)
+    if 2 * len(values) < width * (width + 1):
+        return Moments.around(mean, values.reshape(n, width))
+    scatter, lower = np.empty((width, width)), np.tri(width, dtype=bool)
+    scatter[lower] = scatter.T[lower] = values
+    return Moments(n, mean, scatter)

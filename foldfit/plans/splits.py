@@ -35,13 +35,14 @@ class Splits:
 
     Spark computes ``draws`` for each row, and ``roles`` turns a batch of them into a rows-by-splits
     matrix of TRAIN, TEST and UNUSED. By default the draws are an array with a flag per split: true
-    to train, false to test, null for neither.
+    to train, false to test, null for neither. ``slow`` draws cost more than reading the row.
     """
 
     name: str
     ids: tuple[int, ...]
     draws: Column
     roles: Callable[[pa.Array], np.ndarray] = _roles_of_flags
+    slow: bool = False
 
     def __post_init__(self) -> None:
         if not self.ids or len(set(self.ids)) < len(self.ids):
@@ -74,7 +75,7 @@ def holdouts(seeds: Iterable[int] = SEEDS, key: str = URL, percent: int = TRAIN_
         hashes = np.frombuffer(b"".join(draws.to_numpy(zero_copy_only=False)), ">u4")
         return np.where(hashes % 100 < percent, TRAIN, TEST).reshape(len(draws), -1)
 
-    return Splits("seed", seeds, F.unhex(F.array_join(digits, "")), roles)
+    return Splits("seed", seeds, F.unhex(F.array_join(digits, "")), roles, slow=len(seeds) > 5)
 
 
 def cross_validation(folds: int = 10, seed: int = 0, key: str = URL) -> Splits:

@@ -11,7 +11,7 @@ from foldfit.queries import sql_parts as sql
 from foldfit.queries.inputs import csv_folder
 from foldfit.sources.csv_files import unpacked_file_id
 from foldfit.sources.folders import work_folder
-from foldfit.sources.tables import read_table, spread
+from foldfit.sources.tables import read_table
 from foldfit.streaming.ingest import read_all_lines, run_ingest
 
 
@@ -38,7 +38,7 @@ HEADER_FINDINGS_SQL = f"""
 
 def csv_inferred_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each file's column names and inferred types, which show what would not load as numbers."""
-    return infer_schemas(spread(read_table(spark, sf_dir, "labelled_csv_lines")))
+    return infer_schemas(read_table(spark, sf_dir, "labelled_csv_lines"))
 
 
 INFERRED_TYPES_SQL = rf"""

@@ -18,6 +18,8 @@ EMPTY_COMPONENT_SHARE = 1e-10
 # Loadings whose magnitudes are this close count as equally large.
 _LOADING_TIE = 1e-12
 
+_ROUNDING = 4 * np.finfo(float).eps
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -41,7 +43,10 @@ class LinearModel:
         """Sum of squared errors over the summarized rows."""
         weights = np.append(self.coefficients, -1.0)
         bias = rows.mean @ weights + self.intercept
-        return float(np.maximum(weights @ rows.scatter @ weights, 0.0) + rows.n * bias**2)
+        spread = weights @ rows.scatter @ weights
+        # In an exact fit the terms cancel. The root of what rounding leaves would show as 1e-7.
+        noise = _ROUNDING * (np.abs(weights) @ np.sqrt(np.diag(rows.scatter))) ** 2
+        return float((0.0 if spread <= noise else spread) + rows.n * bias**2)
 
     def rmse(self, rows: Moments) -> float:
         return math.sqrt(self.squared_error(rows) / rows.n) if rows.n else math.nan

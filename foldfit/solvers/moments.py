@@ -18,15 +18,18 @@ class Moments:
 
     That is all a linear model needs of a table, both to be fitted and to have its squared error
     measured. Where a label is among the columns it comes last. NaN stands for "not defined".
+
+    A few rows take less room than their scatter, so their ``deviations`` are kept for storing them.
     """
 
     n: int
     mean: np.ndarray
     scatter: np.ndarray
+    deviations: np.ndarray | None = None
 
     @classmethod
     def empty(cls, width: int) -> Moments:
-        return cls(0, np.full(width, np.nan), np.zeros((width, width)))
+        return cls.around(np.full(width, np.nan), np.zeros((0, width)))
 
     @classmethod
     def of(cls, block: np.ndarray) -> Moments:
@@ -36,7 +39,13 @@ class Moments:
         deviations = block - block[0]
         offset = deviations.mean(axis=0)
         deviations -= offset
-        return cls(len(block), block[0] + offset, deviations.T @ deviations)
+        return cls.around(block[0] + offset, deviations)
+
+    @classmethod
+    def around(cls, mean: np.ndarray, deviations: np.ndarray) -> Moments:
+        """Summarize rows that are given as their deviations from their mean."""
+        few = 2 * len(deviations) <= len(mean)
+        return cls(len(deviations), mean, deviations.T @ deviations, deviations if few else None)
 
     def __add__(self, other: Moments) -> Moments:
         if not (self.n and other.n):

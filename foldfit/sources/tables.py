@@ -28,7 +28,7 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     if rows.isStreaming:
         return rows
-    size = _source_bytes(rows)
+    size = source_bytes(rows)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
     if tasks < 4 or 4 * size > tasks * _ROW_GROUP_BYTES:
         return rows
@@ -36,7 +36,7 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if 0 < 4 * n_files <= tasks else rows
 
 
-def _source_bytes(rows: DataFrame) -> int:
+def source_bytes(rows: DataFrame) -> int:
     """The size of the files that the rows come from, as Spark found it when it listed them."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(sources.apply(at).stats().sizeInBytes())) for at in range(sources.size()))

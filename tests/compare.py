@@ -1,7 +1,9 @@
 """Load a folder of tables outside Spark, and compare results row by row."""
 
+import io
 import math
 import os
+from contextlib import redirect_stdout
 from functools import cached_property
 
 import duckdb
@@ -21,6 +23,8 @@ TABLE_NAMES = (
     "run_configs",
 )
 
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 
 class Tables:
     def __init__(self, spark, folder):
@@ -36,7 +40,13 @@ class Tables:
         return pq.read_table(f"{self.folder}/{name}.parquet").to_pylist()
 
     def run(self, query) -> list[tuple]:
-        return records(query(self.spark, self.folder))
+        return records(self._result(query))
+
+    def _result(self, query):
+        result = query(self.spark, self.folder)
+        plan = plan_of(result)
+        assert not [step for step in UNSCALABLE_STEPS if step in plan], plan
+        return result
 
     def check(self, query, expected, **tolerances):
         assert_same(self.run(query), expected, **tolerances)
@@ -49,7 +59,7 @@ class Tables:
                 database.execute(f"CREATE VIEW {name} AS FROM '{files}'")
             relation = database.sql(sql)
             columns, expected = list(relation.columns), relation.fetchall()
-        result = query(self.spark, self.folder)
+        result = self._result(query)
         assert result.columns == columns, f"{result.columns} != {columns}"
         assert_same(records(result), expected)
 
@@ -64,6 +74,12 @@ class Tables:
         return [(seed, train, test, brute_force.fit(train)) for seed, train, test in folds]
 
 
+def plan_of(frame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def records(frame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 

@@ -130,6 +130,7 @@ def test_sketches_stay_accurate_when_they_overflow(spark):
 
 def test_moments_of_many_tasks_merge_in_several_lanes(spark, awkward, monkeypatch):
     monkeypatch.setattr("foldfit.operators.summaries._TASKS_PER_MERGE", 3)
+    monkeypatch.setattr("foldfit.operators.summaries._LARGE_SCAN_BYTES", 0)
     table = awkward[["normal", "tight", "rising", "constant"]]
     found = total_moments(spark.createDataFrame(table).repartition(11), list(table))
     assert found.n == len(table) and found.mean == pytest.approx(table.mean(), rel=1e-12)
