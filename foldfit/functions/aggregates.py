@@ -20,7 +20,7 @@ def stddev(value: Column | str) -> Column:
 
 def stddev_from_scatter(scatter: Column, n: Column, not_constant: Column) -> Column:
     """``stddev`` of ``n`` values whose squared deviations from their mean sum to ``scatter``."""
-    return F.when(not_constant, F.sqrt(scatter / (n - 1))).when(n > 1, 0.0)
+    return F.when(not_constant, F.sqrt(F.abs(scatter) / (n - 1))).when(n > 1, 0.0)
 
 
 def covariance(left: Column, right: Column) -> Column:

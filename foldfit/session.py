@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The JIT does not compile longer methods; beyond this, Spark should generate shorter ones.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Noting the Python call site of every expression takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

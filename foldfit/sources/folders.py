@@ -42,6 +42,14 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
+def new_folder(spark: SparkSession, parent: str, prefix: str) -> tuple[str, Callable[[], object]]:
+    """Make a folder with a unique name. Returns it and a function that removes it again."""
+    folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    return folder, lambda: file_system.delete(location, True)
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     file_system, location = _locate(spark, path)
     if not file_system.rename(location, _locate(spark, new_path)[1]):
@@ -99,13 +107,11 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """Make a new folder in the cluster's shared folder, and remove it after the block."""
-    folder = work_folder(spark, "scratch")
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
+    folder, remove = new_folder(spark, _shared_folder(spark), "scratch")
     try:
         yield folder
     finally:
-        file_system.delete(location, True)
+        remove()
 
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:

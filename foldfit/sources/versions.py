@@ -1,63 +1,73 @@
 """A Parquet table that changes by whole versions."""
 
-import uuid
-from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import takewhile
+import math
+from collections.abc import Callable, Container, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
 from foldfit.sources import folders
 from foldfit.sources.tables import small_table
 
+# Readers that began with one of this many newest versions can still finish.
+RECENT_VERSIONS = 10
+
 _MARKER = "_COMMITTED"
 
 
-@dataclass(frozen=True)
 class VersionedTable:
     """Numbered versions, each in a folder of its own. For one writer at a time.
 
     A version exists from the moment its empty marker file does, which is written last. Nothing is
-    renamed, overwritten or removed, so a stop at any point leaves earlier versions readable, on
-    object stores too. Folders without a marker are ignored.
+    renamed or overwritten, so a stop at any point leaves earlier versions readable, on object
+    stores too. Folders without a marker are ignored.
     """
 
-    spark: SparkSession
-    folder: str
-    schema: str
-
-    def _newest_first(self) -> Iterator[tuple[int, str]]:
-        for name in reversed(folders.child_names(self.spark, self.folder)):
-            path = f"{self.folder}/{name}"
-            if folders.exists(self.spark, f"{path}/{_MARKER}"):
-                yield int(name.partition("-")[0]), path
-
-    def _read(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def __init__(self, spark: SparkSession, folder: str, schema: str) -> None:
+        self._spark, self._folder, self._schema = spark, folder, schema
+        self._removers: dict[int, Callable[[], object]] = {}
 
     def last_version(self) -> int:
         """The number of the newest version; -1 if there is none."""
         return next((version for version, _ in self._newest_first()), -1)
 
-    def read(self, version: int | None = None) -> DataFrame:
+    def read(self, version: float = math.inf) -> DataFrame:
         """The table as of a version, by default the newest. Empty before the first."""
-        for number, path in self._newest_first():
-            if version is None or number <= version:
-                return self._read([path])
+        for _, path in self._newest_first(up_to=version):
+            return self._read([path])
         return self._read([])
 
     def read_all(self, after: int = -1) -> DataFrame:
         """The rows of all versions after one, for tables whose versions hold only additions."""
-        later = takewhile(lambda version: version[0] > after, self._newest_first())
-        return self._read([path for _, path in later])
+        return self._read([path for _, path in self._newest_first(after)])
+
+    def commit(self, rows: DataFrame, version: int | None = None) -> int:
+        """Store the rows as a version, by default the next, and return its number.
 
-    def commit(self, rows: DataFrame, version: int | None = None) -> None:
-        """Store the rows as a version, by default the next. A version already passed is skipped."""
+        A version that the table has already reached is not written again.
+        """
         last = self.last_version()
         version = last + 1 if version is None else version
         if version > last:
-            path = f"{self.folder}/{version:010d}-{uuid.uuid4().hex}"
-            rows.write.parquet(path)
-            folders.write_text(self.spark, f"{path}/{_MARKER}", "")
+            path, remove = folders.new_folder(self._spark, self._folder, f"{version:010d}")
+            rows.write.mode("append").parquet(path)
+            folders.write_text(self._spark, f"{path}/{_MARKER}", "")
+            self._removers[version] = remove
+        return version
+
+    def prune(self, keep: Container[int] = (), recent: int = RECENT_VERSIONS) -> None:
+        """Remove the versions that this very object wrote, except the recent and the kept ones."""
+        for version in list(self._removers)[:-recent]:
+            if version not in keep:
+                self._removers.pop(version)()
+
+    def _newest_first(self, after: int = -1, up_to: float = math.inf) -> Iterator[tuple[int, str]]:
+        for name in reversed(folders.child_names(self._spark, self._folder)):
+            number, path = name.partition("-")[0], f"{self._folder}/{name}"
+            wanted = number.isdigit() and after < int(number) <= up_to
+            if wanted and folders.exists(self._spark, f"{path}/{_MARKER}"):
+                yield int(number), path
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return small_table(self._spark, [], self._schema)
+        return self._spark.read.schema(self._schema).parquet(*paths)

@@ -41,11 +41,12 @@ def start_holdouts(
     """
     examples = log_examples(watch_rows(spark, inbox, ARTICLE_SCHEMA, options))
     summaries = task_fold_moments(examples.rows, examples.columns, holdouts(seeds))
+    table = _table(spark, output_folder)
 
     def add_batch(new: DataFrame, batch_id: int) -> None:
-        table = _table(new.sparkSession, output_folder)
         folds = merge_task_moments(new.unionByName(table.read().select(new.columns)))
         table.commit(solve_each(folds, _refit, _RESULT), batch_id)
+        table.prune()
 
     return start(spark, summaries.writeStream.foreachBatch(add_batch), output_folder, options)
 

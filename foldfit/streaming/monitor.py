@@ -5,7 +5,9 @@ and reports the articles that a batch changes. Only their days are computed agai
 articles' errors are kept in a ledger, and each day notes the ledger version that holds it.
 """
 
-from collections import defaultdict
+from collections.abc import Iterator, Mapping
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,31 +59,41 @@ def _article_errors(deliveries: DataFrame, readings: DataFrame, model: FittedMod
     )
 
 
+def _stored_errors(ledger: VersionedTable, holders: Mapping[date, int]) -> Iterator[DataFrame]:
+    """The errors of some days, each day from the ledger version that holds it."""
+    for number in set(holders.values()):
+        its_days = [day for day, holder in holders.items() if holder == number]
+        yield ledger.read(number).where(F.col(_DAY).isin(its_days))
+
+
 def _replace_errors(changed: DataFrame, ledger: VersionedTable, days: VersionedTable) -> None:
-    """Put the changed articles' errors in place of their earlier ones. Safe to repeat."""
+    """Put the changed articles' errors in place of their earlier ones. Safe to repeat.
+
+    Only lists of calendar days leave the cluster.
+    """
     day, error = F.col(_DAY), F.col("error")
-    touched = [row[0] for row in changed.select(F.explode("all_days")).distinct().collect()]
+    touched = {row[0] for row in changed.select(F.explode("all_days")).distinct().collect()}
     if not touched:
         return
-    previous, is_touched = days.read(), day.isin(touched)
-    days_by_version = defaultdict(list)
-    for row in previous.where(is_touched).collect():
-        days_by_version[row.ledger_version].append(row[_DAY])
-
-    earlier = ledger.read().limit(0)
-    for number, its_days in days_by_version.items():
-        earlier = earlier.unionByName(ledger.read(number).where(day.isin(its_days)))
-    measurable = changed.where(day.isNotNull() & error.isNotNull()).drop("all_days")
-    errors = earlier.join(changed, "article_id", "left_anti").unionByName(measurable)
-    ledger.commit(errors.sortWithinPartitions(day))
-
-    recomputed = ledger.read().groupBy(day).agg(
+    previous = days.read()
+    holders = dict(previous.select(day, "ledger_version").collect())
+    replaced = {its_day: holders.pop(its_day) for its_day in touched & holders.keys()}
+
+    errors = changed.where(day.isNotNull() & error.isNotNull()).drop("all_days")
+    if replaced:
+        earlier = reduce(DataFrame.unionByName, _stored_errors(ledger, replaced))
+        errors = errors.unionByName(earlier.join(changed, "article_id", "left_anti"))
+    number = ledger.commit(errors.sortWithinPartitions(day))
+
+    recomputed = ledger.read(number).groupBy(day).agg(
         F.count("*").alias("n"),
         F.avg(error).alias("bias"),
         root_mean_square(error).alias("rmse"),
-        F.lit(ledger.last_version()).alias("ledger_version"),
+        F.lit(number).alias("ledger_version"),
     )
-    days.commit(previous.where(~is_touched).unionByName(recomputed).coalesce(1))
+    days.commit(previous.where(~day.isin(touched)).unionByName(recomputed).coalesce(1))
+    days.prune()
+    ledger.prune(keep=set(holders.values()), recent=1)
 
 
 def start_monitor(
@@ -98,12 +110,12 @@ def start_monitor(
         watch_rows(spark, reading_inbox, READING_SCHEMA, options),
         load_model(spark, model_file),
     )
+    ledger, days = _ledger(spark, output_folder), _days(spark, output_folder)
 
     def apply_changes(changed: DataFrame, _: int) -> None:
-        session = changed.sparkSession
         changed.persist()
         try:
-            _replace_errors(changed, _ledger(session, output_folder), _days(session, output_folder))
+            _replace_errors(changed, ledger, days)
         finally:
             changed.unpersist()
 

@@ -33,9 +33,12 @@ def start_statistics(
     )
     statistics = running_statistics(dated, NUMERIC_COLUMNS, SHARES, "published_month")
     table = _table(spark, output_folder)
-    writer = statistics.writeStream.outputMode("complete").foreachBatch(
-        lambda current, _: table.commit(current)
-    )
+
+    def store(current: DataFrame, _: int) -> None:
+        table.commit(current)
+        table.prune()
+
+    writer = statistics.writeStream.outputMode("complete").foreachBatch(store)
     return start(spark, writer, output_folder, options)
 
 

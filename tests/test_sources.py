@@ -46,6 +46,16 @@ def test_versions_are_read_whole_or_not_at_all(spark, tmp_path):
     assert (_ids(table.read_all()), _ids(table.read_all(after=0))) == ([0, 5, 6], [5, 6])
 
 
+def test_a_run_prunes_only_its_own_superseded_versions(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path), "id bigint").commit(spark.range(1))
+    (tmp_path / "notes.txt").write_text("not the table's")
+    table = VersionedTable(spark, str(tmp_path), "id bigint")
+    for version in range(1, 6):
+        assert table.commit(spark.range(version, version + 1)) == version
+    table.prune(keep={2}, recent=2)
+    assert _ids(table.read_all()) == [0, 2, 4, 5] and len(list(tmp_path.iterdir())) == 5
+
+
 @pytest.mark.parametrize("arrival", ["id", "id * 0", "least(id, 3)"])
 def test_batches_hold_every_row_once_and_in_order(spark, arrival):
     feed = spark.range(90).withColumn("at", F.timestamp_millis(F.expr(arrival) * 700))

@@ -74,7 +74,7 @@ def test_a_replayed_batch_is_not_added_to_the_statistics_twice(spark, odd, tmp_p
     odd.check_sql(lambda *_: stored, streams.MONTHLY_STATISTICS_SQL)
 
 
-def test_daily_errors(tables):
+def _daily_errors(tables):
     latest = brute_force.latest_versions(tables.pandas("incoming_articles"))
     latest = latest[latest.published_at.notna()]
     predictions = brute_force.forecasts(brute_force.fit(tables.usable), latest)
@@ -83,8 +83,25 @@ def test_daily_errors(tables):
     for article, published, prediction in zip(latest.article_id, latest.published_at, predictions):
         if prediction is not None and article in counts:
             days[published.date()].append(prediction - math.log(counts[article]))
-    expected = [(day, len(e), sum(e) / len(e), brute_force.rms(e)) for day, e in days.items()]
-    tables.check(streams.stream_error_monitor, expected)
+    return [(day, len(e), sum(e) / len(e), brute_force.rms(e)) for day, e in days.items()]
+
+
+def test_daily_errors(tables):
+    tables.check(streams.stream_error_monitor, _daily_errors(tables))
+
+
+def test_the_ledger_keeps_just_the_versions_that_hold_a_day(spark, odd, model_file, tmp_path):
+    versions, counts, output = f"{tmp_path}/versions", f"{tmp_path}/counts", tmp_path / "out"
+    odd.frame("incoming_articles").repartitionByRange(4, "article_id").write.parquet(versions)
+    odd.frame("share_readings").repartition(2).write.parquet(counts)
+    options = StreamOptions(files_per_batch=1, state_partitions=2)
+    job = monitor.start_monitor(spark, versions, counts, model_file, str(output), options)
+    job.awaitTermination()
+    assert_same(records(monitor.read_daily_errors(spark, str(output))), _daily_errors(odd))
+
+    needed = set(pd.read_parquet(max((output / "days").iterdir())).ledger_version)
+    kept = {int(path.name[:10]) for path in (output / "ledger").iterdir()}
+    assert kept == needed | {3} and 1 < len(kept) < 4
 
 
 def test_newer_versions_and_readings_replace_an_earlier_error(spark, odd, model_file, tmp_path):
