@@ -1,14 +1,16 @@
 """Explore raw CSV files: shape, first rows, column statistics and covariances."""
 
+import math
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from foldfit.columns import NUMERIC_COLUMNS, SHARES, URL
-from foldfit.functions.numeric import is_finite
 from foldfit.operators.covariance import covariance_matrix, covariances_with, weakest_covariance
-from foldfit.operators.csv_lines import has_all_fields, parse_lines, typed
+from foldfit.operators.csv_lines import N_FIELDS, has_all_fields, parse_lines, typed
 from foldfit.operators.describe import describe
-from foldfit.sources.csv_files import read_lines, reading_order, text_settings
+from foldfit.operators.profile import first_rows
+from foldfit.sources.csv_files import READING_ORDER, read_lines, text_settings, with_reading_order
 from foldfit.sources.folders import refuse_existing, scratch_folder, write_table
 from foldfit.sources.results import write_report
 
@@ -26,11 +28,9 @@ def explore_files(spark: SparkSession, input_folder: str, output_folder: str) ->
     """
     refuse_existing(spark, output_folder)
     with text_settings(spark), scratch_folder(spark) as scratch:
-        lines = read_lines(spark, input_folder).withColumn("order", reading_order())
-        rows = parse_lines(lines).where(has_all_fields()).select("order", URL, "numbers")
-        size = Observation()
-        parsed = write_table(rows.observe(size, F.count("*").alias("rows")), f"{scratch}/parsed")
-        table = typed(parsed, SHARES)
+        lines = parse_lines(with_reading_order(read_lines(spark, input_folder)))
+        rows, size = typed(lines.where(has_all_fields()), SHARES, *READING_ORDER), Observation()
+        table = write_table(rows.observe(size, F.count("*").alias("rows")), f"{scratch}/parsed")
 
         matrix = covariance_matrix(table, NUMERIC_COLUMNS)
         matrix = write_table(matrix, f"{output_folder}/{COVARIANCES}")
@@ -43,17 +43,19 @@ def explore_files(spark: SparkSession, input_folder: str, output_folder: str) ->
         weakest = weakest_covariance(with_shares, NUMERIC_COLUMNS).first()
         report = {
             **size.get,
-            "columns": len(table.columns),
-            "first_rows": _first_rows(parsed),
+            "columns": N_FIELDS,
+            "first_rows": _first_rows(table),
             "weakest_covariance_with_shares": weakest and weakest.asDict(),
         }
     return write_report(spark, output_folder, report)
 
 
-def _first_rows(parsed: DataFrame) -> list[dict]:
-    finite = F.transform("numbers", lambda number: F.when(is_finite(number), number))
-    first = parsed.orderBy("order").limit(FIRST_ROWS).withColumn("numbers", finite)
-    return [row.asDict() for row in typed(first, SHARES).collect()]
+def _first_rows(table: DataFrame) -> list[dict]:
+    def shown(value):
+        return None if isinstance(value, float) and not math.isfinite(value) else value
+
+    first = first_rows(table, READING_ORDER, FIRST_ROWS).drop(*READING_ORDER)
+    return [dict(zip(first.columns, map(shown, row))) for row in first.collect()]
 
 
 def read_statistics(spark: SparkSession, output_folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldfit.columns import LABEL, MEASURES, URL, doubles
+from foldfit.columns import LABEL, MEASURES, SHARES, URL, doubles
 from foldfit.operators.csv_lines import (
     is_loaded,
     observe_lines,
@@ -26,7 +26,7 @@ def export_log_labels(spark: SparkSession, input_folder: str, output_folder: str
     with text_settings(spark):
         lines = read_lines(spark, input_folder).drop("source_file")
         partitions = lines.drop("line").columns
-        parsed, counts = observe_lines(with_log_target(parse_lines(lines)))
+        parsed, counts = observe_lines(with_log_target(parse_lines(lines)), SHARES)
         labelled = typed(parsed.where(is_loaded()), LABEL, *partitions)
         write_csv(labelled, f"{output_folder}/{LABELLED}", partition_by=partitions)
     return write_report(spark, output_folder, counts.get)

@@ -78,7 +78,7 @@ def scan_input(
 ) -> Scan:
     """Scan the good lines of a folder of labelled article files."""
     with text_settings(spark):
-        lines, counts = observe_lines(parse_lines(read_lines(spark, folder)))
+        lines, counts = observe_lines(parse_lines(read_lines(spark, folder)), LABEL)
         table = typed(lines.where(is_loaded()), LABEL)
         return _scan(Examples(table, _features(table, LABEL, URL, drop)), holdouts(seeds), counts)
 

@@ -51,8 +51,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     fields = lines.withColumns({URL: F.trim(first_field(line)), "numbers": trailing_numbers(line)})
     # Spark would push a later filter on the status down and parse the line again for each mention
     # of a field. It pushes nothing through a generator, so each line is parsed once.
-    parsed = F.struct(status.alias("status"), url, numbers)
-    return fields.select(*lines.columns, F.inline(F.array(parsed)))
+    return fields.withColumn("status", F.explode(F.array(status)))
 
 
 def with_log_target(parsed: DataFrame) -> DataFrame:
@@ -76,14 +75,20 @@ def has_all_fields() -> Column:
     return ~F.col("status").isin(BLANK, HEADER, FIELD_COUNT)
 
 
-def observe_lines(parsed: DataFrame) -> tuple[DataFrame, Observation]:
-    """Count parsed lines on their way into a job's first action, without a scan of their own."""
-    counts = Observation()
+def observe_lines(parsed: DataFrame, target: str) -> tuple[DataFrame, Observation]:
+    """Count parsed lines on their way into a job's first action, without a scan of their own.
+
+    Fields are taken by position. ``unexpected_headers`` counts the header lines that name other
+    columns than the url, the measures and the target, which points to files that do not belong.
+    """
+    counts, is_header = Observation(), F.col("status") == HEADER
+    unexpected = F.translate("line", ' "', "") != ",".join([URL, *MEASURES, target])
     observed = parsed.observe(
         counts,
         F.count_if(is_loaded()).alias("lines_used"),
-        F.count_if(~F.col("status").isin(LOADED, HEADER)).alias("lines_skipped"),
-        F.count_if(F.col("status") == HEADER).alias("header_lines"),
+        F.count_if(~is_loaded() & ~is_header).alias("lines_skipped"),
+        F.count_if(is_header).alias("header_lines"),
+        F.count_if(is_header & unexpected).alias("unexpected_headers"),
     )
     return observed, counts
 

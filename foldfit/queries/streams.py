@@ -30,10 +30,11 @@ def _replay(
     return replay(spark, table_path(sf_dir, table), arrival, _BATCHES)
 
 
-def _options(spark: SparkSession, feed: Replay) -> StreamOptions:
-    """Take the feed in its batches, with one state store per core."""
+def _options(spark: SparkSession, *feeds: Replay) -> StreamOptions:
+    """Take the feeds in their batches, with one state store per core."""
+    files = max(feed.files_per_batch or FILES_PER_BATCH for feed in feeds)
     return StreamOptions(
-        files_per_batch=min(feed.files_per_batch or FILES_PER_BATCH, FILES_PER_BATCH),
+        files_per_batch=min(files, FILES_PER_BATCH),
         state_partitions=spark.sparkContext.defaultParallelism,
     )
 
@@ -119,7 +120,7 @@ def stream_error_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
         _replay(spark, sf_dir, "incoming_articles", "arrived_at") as versions,
         _replay(spark, sf_dir, "share_readings", "arrived_at") as counts,
     ):
-        options = _options(spark, versions)
+        options = _options(spark, versions, counts)
         for _ in zip_longest(versions.deliveries, counts.deliveries):
             job = monitor.start_monitor(spark, versions.inbox, counts.inbox, model, output, options)
             job.awaitTermination()

@@ -12,6 +12,9 @@ from foldfit.session import defaulting
 # Quotes inside a field are doubled, as in RFC 4180. Spark's default is a backslash.
 _DIALECT = {"sep": ",", "quote": '"', "escape": '"'}
 
+# These sort lines by file name and place within the file. The last is unique.
+READING_ORDER = ("source_file", "split_start", "place")
+
 _LINES_PER_PART = 100_000
 
 
@@ -62,12 +65,13 @@ def text_settings(spark: SparkSession) -> AbstractContextManager[None]:
     return defaulting(spark, settings)
 
 
-def reading_order() -> Column:
-    """Sorts the result of ``read_lines`` by file name and place within the file."""
-    return F.struct(
-        "source_file",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("place"),
+def with_reading_order(lines: DataFrame) -> DataFrame:
+    """Complete the ``READING_ORDER`` columns of the result of ``read_lines``."""
+    return lines.withColumns(
+        {
+            "split_start": F.col("_metadata.file_block_start"),
+            "place": F.monotonically_increasing_id(),
+        }
     )
 
 

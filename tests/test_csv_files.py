@@ -115,6 +115,9 @@ def test_exported_files_read_back_digit_for_digit(spark, raw_files, raw_lines, t
     report = export_log_labels(spark, raw_files, f"{tmp_path}/out")
     expected = _with_log_label(raw_lines)
     assert_same(records(read_export(spark, f"{tmp_path}/out")), expected, rel=1e-15, absolute=0)
+    headers = [line.replace(" ", "") for line in raw_lines if line.split(",")[0] == "url"]
+    usual = headers.count(made_up.header("shares", ","))
+    assert report.pop("unexpected_headers") == len(headers) - usual > 0
     assert report["lines_used"] == len(expected) and sum(report.values()) == len(raw_lines)
 
     parts = list((tmp_path / "out/labelled").glob("*.csv"))
