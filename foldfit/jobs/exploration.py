@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from foldfit.columns import NUMERIC_COLUMNS, SHARES, URL
+from foldfit.columns import NUMERIC_COLUMNS, SHARES
 from foldfit.operators.covariance import covariance_matrix, covariances_with, weakest_covariance
 from foldfit.operators.csv_lines import N_FIELDS, has_all_fields, parse_lines, typed
 from foldfit.operators.describe import describe

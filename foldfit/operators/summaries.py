@@ -248,7 +248,7 @@ def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         yield from zip(
             *(
-                map(_unpack, column) if pa.types.is_struct(column.type) else column.to_pylist()
+                _unpack(column) if pa.types.is_struct(column.type) else column.to_pylist()
                 for column in batch.columns
             )
         )
@@ -264,12 +264,13 @@ def _pack(value):
     return {"n": value.n, "mean": value.mean, "scatter": scatter}
 
 
-def _unpack(packed: pa.StructScalar) -> Moments:
-    n = packed["n"].as_py()
-    mean, values = (np.array(packed[name].values, dtype=float) for name in ("mean", "scatter"))
-    width = len(mean)
-    if 2 * len(values) < width * (width + 1):
-        return Moments.around(mean, values.reshape(n, width))
-    scatter, lower = np.empty((width, width)), np.tri(width, dtype=bool)
-    scatter[lower] = scatter.T[lower] = values
-    return Moments(n, mean, scatter)
+def _unpack(column: pa.StructArray) -> Iterator[Moments]:
+    fields = (field.to_numpy(zero_copy_only=False).tolist() for field in column.flatten())
+    for n, mean, values in zip(*fields):
+        width = len(mean)
+        if 2 * len(values) < width * (width + 1):
+            yield Moments.around(mean, values.reshape(n, width))
+        else:
+            scatter, lower = np.empty((width, width)), np.tri(width, dtype=bool)
+            scatter[lower] = scatter.T[lower] = values
+            yield Moments(n, mean, scatter)

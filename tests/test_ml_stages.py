@@ -1,15 +1,17 @@
 """The one-scan models agree with the ``pyspark.ml`` pipelines that they stand in for."""
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 
 from foldfit.columns import FEATURES, LABEL
-from foldfit.operators.ml_stages import build_pipeline
+from foldfit.operators.ml_stages import build_pipeline, random_split_errors
 from foldfit.operators.prepare import log_examples
 from foldfit.operators.regression import gaussian_glm
 from foldfit.operators.summaries import fetch_folds
-from foldfit.plans.recipes import VARIANTS
+from foldfit.plans.recipes import VARIANTS, Recipe
 from foldfit.plans.splits import holdouts, is_train
 from foldfit.queries import validation
 from tests import brute_force
@@ -56,3 +58,14 @@ def test_random_splits_scatter_around_the_fit_on_all_rows(typical):
     assert seeds == tuple(range(10)) and len(set(train)) == 10 and min(times) >= 0
     assert train == pytest.approx([overall] * 10, rel=0.03)
     assert np.median(test) == pytest.approx(overall, rel=0.05)
+
+
+def test_a_law_is_recovered_among_odd_rows(spark):
+    law = [(float(a), float(a % 7), 1.0, math.exp(2 + a / 100 - a % 7 / 10)) for a in range(200)]
+    odd = [(None, 1.0, 1.0, 5.0), (math.nan, 1.0, 1.0, 5.0), (1.0, 1.0, 1.0, -1.0), *[law[3]] * 100]
+    table = spark.createDataFrame(law + odd, "a double, b double, constant double, shares double")
+    examples = log_examples(table, ["a", "b", "constant"])
+    for recipe in (VARIANTS["plain"], Recipe(components=2)):
+        errors = random_split_errors(examples, recipe, seeds=[5, 6])
+        found = records(errors.select("seed", "train_rmse", "test_rmse"))
+        assert_same(found, [(5, 0, 0), (6, 0, 0)], absolute=1e-5)
