@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from foldfit.functions.dates import utc_month
 from foldfit.operators.prepare import log_examples
-from foldfit.operators.summaries import MOMENTS, moments, solve_each, with_earlier
+from foldfit.operators.records import MOMENTS
+from foldfit.operators.summaries import moments, solve_each, with_earlier
 from foldfit.operators.validation import MIN_TRAINING_ROWS
 from foldfit.solvers.linear import least_squares
 from foldfit.sources.versions import VersionedTable

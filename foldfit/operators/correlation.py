@@ -10,6 +10,7 @@ from foldfit.functions.numeric import finite_counts, finite_or_null, is_finite,
 from foldfit.operators.cells import for_every_column
 from foldfit.operators.lookup import BROADCAST_BYTES, lookup
 from foldfit.operators.ranks import centered_rank, with_ranks
+from foldfit.sources.folders import materialize
 
 
 def label_correlations(
@@ -21,7 +22,15 @@ def label_correlations(
     second adds up the label ranks that go with each distinct value of each column, so the ranks of
     those values never have to be joined back to the rows.
     """
-    labels = _ranked_labels(table, columns, label)
+    label_counts = materialize(
+        table.groupBy(finite_or_null(label).alias("value"))
+        .agg(F.count("*").alias("rows"), finite_counts(columns).alias("counts"))
+        .where(F.col("value").isNotNull())
+    )
+    n_labels, n_rows = label_counts.agg(F.count("*"), F.zeroifnull(F.sum("rows"))).first()
+    # A column's gaps shift the ranks of the label, so each label has a rank per column.
+    per_column = label_counts.select("value", F.posexplode("counts").alias("position", "n"))
+    labels = _with_deviations(per_column, n_labels)
     # Each list has one entry per column.
     in_column_order = F.sort_array(F.collect_list(F.struct("position", "rank")))
     label_ranks = labels.groupBy(F.col("value").alias("label")).agg(
@@ -41,7 +50,7 @@ def label_correlations(
             F.sum(F.get("label_ranks", "position")).alias("its_label_ranks"),
         )
     )
-    values = _with_deviations(counts, all_labels=F.col("its_labels"))
+    values = _with_deviations(counts, n_rows, all_labels=F.col("its_labels"))
     label_deviations = F.col("its_labels") - F.col("n") * F.col("all_labels") / F.col("total")
     sums = values.groupBy("position").agg(
         F.sum("n").alias("n"),
@@ -63,21 +72,10 @@ def label_correlations(
     return for_every_column(correlations, columns)
 
 
-def _ranked_labels(table: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
-    """Each distinct label ``value`` once per column, since a column's gaps shift its rank."""
-    counts = (
-        table.groupBy(finite_or_null(label).alias("value"))
-        .agg(finite_counts(columns).alias("counts"))
-        .where(F.col("value").isNotNull())
-        .select("value", F.posexplode("counts").alias("position", "n"))
-    )
-    return _with_deviations(counts)
-
-
-def _with_deviations(counts: DataFrame, **sums: Column) -> DataFrame:
+def _with_deviations(counts: DataFrame, largest_group: int, **sums: Column) -> DataFrame:
     """Add how far each value (``deviation``) and its ``rank`` are from their column's mean."""
     sums = {"sum": F.col("value") * F.col("n"), **sums}
-    return with_ranks(counts, ["position"], ["value"], sums).withColumns(
+    return with_ranks(counts, ["position"], ["value"], sums, largest_group).withColumns(
         {"deviation": F.col("value") - F.try_divide("sum", "total"), "rank": centered_rank()}
     )
 

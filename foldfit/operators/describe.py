@@ -13,14 +13,7 @@ from foldfit.functions.aggregates import stddev_from_scatter, varies
 from foldfit.functions.numeric import is_finite, quoted
 from foldfit.operators.blocks import map_blocks
 from foldfit.operators.cells import for_every_column
-from foldfit.operators.ranks import (
-    WINDOW_ROWS,
-    count_values,
-    holds_quantile,
-    quantile,
-    with_ranks,
-    with_window_ranks,
-)
+from foldfit.operators.ranks import count_values, holds_quantile, quantile, with_ranks
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -28,7 +21,7 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 _BIN_BITS = 20
 
 
-def describe(table: DataFrame, columns: Sequence[str], window_rows: int = WINDOW_ROWS) -> DataFrame:
+def describe(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The statistics of each column, from two scans.
 
     The first scan builds a coarse histogram, which shows the bins that hold the quartiles. The
@@ -44,10 +37,10 @@ def describe(table: DataFrame, columns: Sequence[str], window_rows: int = WINDOW
         return np.clip(values, lows[nearest], highs[nearest])
 
     counts = _histogram(table, columns, into_ranges, means)
-    ranked = with_window_ranks if most_values <= window_rows else with_ranks
+    ranked = with_ranks(counts, ["position"], ["value"], largest_group=most_values)
     n, excess = F.sum("n"), F.sum("excess")
     scatter = F.sum("squares") - excess * excess / n
-    statistics = ranked(counts, ["position"], ["value"]).groupBy("position").agg(
+    statistics = ranked.groupBy("position").agg(
         n.alias("n"),
         (F.max("center") + excess / n).alias("mean"),
         stddev_from_scatter(scatter, n, F.min("low") < F.max("high")).alias("stddev"),
@@ -106,7 +99,7 @@ def _locate_quartiles(
     wanted = F.greatest(*map(holds_quantile, QUARTILES.values()))
     distinct = F.when(F.col("low") < F.col("high"), F.col("n")).otherwise(1)
     located = (
-        with_window_ranks(bins, ["position"], ["value"])
+        with_ranks(bins, ["position"], ["value"], largest_group=2**_BIN_BITS)
         .groupBy("position")
         .agg(
             (F.sum("excess") / F.sum("n")).alias("mean"),

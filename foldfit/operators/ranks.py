@@ -5,6 +5,7 @@ values are counted first, and the distinct ones are cut into ordered slices that
 number. Only the slices' totals meet in one place.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 from foldfit.sources.folders import materialize
 
 # One task sorts this many rows in about a second.
-WINDOW_ROWS = 2**20
+_WINDOW_ROWS = 2**20
 
 
 def count_values(rows: DataFrame, *columns: str) -> DataFrame:
@@ -37,13 +38,32 @@ def with_ranks(
     by: Sequence[str],
     order: Sequence[str],
     sums: Mapping[str, Column] | None = None,
+    largest_group: float = math.inf,
 ) -> DataFrame:
     """Place distinct rows, each standing for ``n`` equal ones, within their group.
 
     Adds ``before``, the number of the group's rows that sort earlier, ``total``, the number of all
-    its rows, and the group's sum of each expression in ``sums``.
+    its rows, and the group's sum of each expression in ``sums``. A caller that knows a bound on any
+    group's distinct rows passes it as ``largest_group``; if that is small, a plain window will do.
     """
     sums = {"total": F.col("n"), **(sums or {})}
+    rank = _rank_in_windows if largest_group <= _WINDOW_ROWS else _rank_in_slices
+    return rank(counts, by, order, sums)
+
+
+def _rank_in_windows(
+    counts: DataFrame, by: Sequence[str], order: Sequence[str], sums: Mapping[str, Column]
+) -> DataFrame:
+    group = Window.partitionBy(*by).orderBy(*order)
+    so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {name: F.sum(value).over(whole) for name, value in sums.items()}
+    return counts.withColumns({**totals, "before": F.sum("n").over(so_far) - F.col("n")})
+
+
+def _rank_in_slices(
+    counts: DataFrame, by: Sequence[str], order: Sequence[str], sums: Mapping[str, Column]
+) -> DataFrame:
     # Range borders come from a sample. Storing the slices fixes them for both readers below.
     sliced = materialize(
         counts.repartitionByRange(*by, *order)
@@ -77,13 +97,6 @@ def with_ranks(
     )
 
 
-def with_window_ranks(counts: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """``before`` and ``total`` for groups that are known to have at most ``WINDOW_ROWS`` rows."""
-    group = Window.partitionBy(*by)
-    so_far = F.sum("n").over(group.orderBy(*order))
-    return counts.withColumns({"before": so_far - F.col("n"), "total": F.sum("n").over(group)})
-
-
 def centered_rank() -> Column:
     """In the result of ``with_ranks``, the rank minus the group's mean rank.
 

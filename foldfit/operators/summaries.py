@@ -7,7 +7,7 @@ an ordinary DataFrame with columns of type ``MOMENTS``; it can be stored, joined
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby, islice
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -15,22 +15,24 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from foldfit.operators.blocks import Blocks, read_blocks, with_block
+from foldfit.operators.records import (
+    MOMENTS,
+    Records,
+    fetch_records,
+    map_batches,
+    map_records,
+    record_table,
+)
 from foldfit.plans.splits import TEST, TRAIN, Splits
 from foldfit.solvers.moments import Moments
-from foldfit.sources.tables import record_batch, small_table, source_bytes
-
-# ``scatter`` holds the lower triangle of that symmetric matrix or, if those are fewer numbers, the
-# rows' deviations. So many tiny groups shuffle little more than their rows would.
-MOMENTS = "struct<n:bigint,mean:array<double>,scatter:array<double>>"
+from foldfit.sources.tables import source_bytes
 
 _LARGE_SCAN_BYTES = 2**30
 _TASKS_PER_MERGE = 1024
 _SPLITS_PER_SWEEP = 5
-_RECORDS_PER_BATCH = 512
 
 
 def moments(rows: DataFrame, columns: Sequence[str], by: str | None = None) -> DataFrame:
@@ -98,12 +100,12 @@ def with_earlier(periods: DataFrame, order: str) -> DataFrame:
             total += own
 
     ordered = periods.select(order, "moments").repartition(1).sortWithinPartitions(order)
-    return _map_records(ordered, accumulate, _extend(ordered, f"earlier {MOMENTS}"))
+    return map_records(ordered, accumulate, _extend(ordered, f"earlier {MOMENTS}"))
 
 
 def solve_each(
     summaries: DataFrame,
-    solve: Callable[..., Iterable[Sequence]],
+    solve: Callable[..., Records],
     schema: str,
     keep: Sequence[str] | None = None,
 ) -> DataFrame:
@@ -122,12 +124,12 @@ def solve_each(
                 yield (*record[:count], *result)
 
     result_schema = _extend(summaries.select(*keep), schema)
-    return _map_records(summaries.select(*keep, *arguments), run, result_schema)
+    return map_records(summaries.select(*keep, *arguments), run, result_schema)
 
 
 def total_moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
     """Run ``moments`` and fetch its single summary."""
-    ((total,),) = _decode(moments(rows, columns).toArrow().to_batches())
+    ((total,),) = fetch_records(moments(rows, columns))
     return total
 
 
@@ -135,7 +137,7 @@ def fetch_folds(
     rows: DataFrame, columns: Sequence[str], splits: Splits
 ) -> list[tuple[Moments, Moments]]:
     """Run ``fold_moments`` and fetch the training and test summary of each split, in order."""
-    records = _decode(fold_moments(rows, columns, splits).toArrow().to_batches())
+    records = fetch_records(fold_moments(rows, columns, splits))
     folds = {split: (train, test) for split, train, test in records}
     return [folds[split] for split in splits.ids]
 
@@ -169,7 +171,7 @@ def _summarize(
     columns: Sequence[str],
     by: str | None,
     splits: Splits | None,
-    summarize: Callable[[Blocks], Iterable[Sequence]],
+    summarize: Callable[[Blocks], Records],
     schema: str,
 ) -> DataFrame:
     """The records that ``summarize`` makes of each task's blocks, or of each group's in a task."""
@@ -181,15 +183,15 @@ def _summarize(
 
     if by is not None:
         ordered = with_block(rows, columns, [by], splits).sortWithinPartitions(by)
-        return _map_batches(ordered, summarize_groups, _extend(rows.select(by), schema))
+        return map_batches(ordered, summarize_groups, _extend(rows.select(by), schema))
 
     blocks, struct = with_block(rows, columns, [], splits), StructType.fromDDL(schema)
-    parts = _map_batches(blocks, lambda batches: summarize(read_blocks(batches)), struct)
+    parts = map_batches(blocks, lambda batches: summarize(read_blocks(batches)), struct)
     if rows.isStreaming:
         return parts
     # An empty table may have no task at all, and must still give the summary of no rows.
-    no_rows = (list(map(_pack, record)) for record in summarize(iter(())))
-    return parts.union(small_table(rows.sparkSession, no_rows, schema).coalesce(1))
+    no_rows = record_table(rows.sparkSession, summarize(iter(())), schema)
+    return parts.union(no_rows.coalesce(1))
 
 
 def _merge_within_tasks(summaries: DataFrame) -> DataFrame:
@@ -204,7 +206,9 @@ def _merge_within_tasks(summaries: DataFrame) -> DataFrame:
                 totals = [total + part for total, part in zip(totals, record[count:])]
             yield (*key, *totals)
 
-    return _map_records(ordered.sortWithinPartitions(*keys) if keys else ordered, merge)
+    if keys:
+        ordered = ordered.sortWithinPartitions(*keys)
+    return map_records(ordered, merge, ordered.schema)
 
 
 def _runs(batches: Iterable[pa.RecordBatch], by: str) -> Iterator[tuple[object, pa.RecordBatch]]:
@@ -222,55 +226,3 @@ def _key_columns(summaries: DataFrame) -> list[str]:
 
 def _extend(frame: DataFrame, schema: str) -> StructType:
     return StructType([*frame.schema, *StructType.fromDDL(schema)])
-
-
-def _map_records(
-    frame: DataFrame, compute: Callable, schema: StructType | None = None
-) -> DataFrame:
-    """Map each task's records, tuples in which summaries are ``Moments``, to other records."""
-    return _map_batches(frame, lambda batches: compute(_decode(batches)), schema or frame.schema)
-
-
-def _map_batches(frame: DataFrame, compute: Callable, schema: StructType) -> DataFrame:
-    """Map each task's Arrow batches to records."""
-    schema = schema.toNullable()
-    arrow_schema = to_arrow_schema(schema)
-
-    def run(batches):
-        records = ([_pack(value) for value in record] for record in compute(batches))
-        while some := list(islice(records, _RECORDS_PER_BATCH)):
-            yield record_batch(some, arrow_schema)
-
-    return frame.mapInArrow(run, schema)
-
-
-def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(
-            *(
-                _unpack(column) if pa.types.is_struct(column.type) else column.to_pylist()
-                for column in batch.columns
-            )
-        )
-
-
-def _pack(value):
-    if not isinstance(value, Moments):
-        return value
-    if value.deviations is None:
-        scatter = value.scatter[np.tri(len(value.mean), dtype=bool)]
-    else:
-        scatter = value.deviations.ravel()
-    return {"n": value.n, "mean": value.mean, "scatter": scatter}
-
-
-def _unpack(column: pa.StructArray) -> Iterator[Moments]:
-    fields = (field.to_numpy(zero_copy_only=False).tolist() for field in column.flatten())
-    for n, mean, values in zip(*fields):
-        width = len(mean)
-        if 2 * len(values) < width * (width + 1):
-            yield Moments.around(mean, values.reshape(n, width))
-        else:
-            scatter, lower = np.empty((width, width)), np.tri(width, dtype=bool)
-            scatter[lower] = scatter.T[lower] = values
-            yield Moments(n, mean, scatter)

@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from foldfit.columns import ARTICLE_SCHEMA
 from foldfit.operators.prepare import log_examples
-from foldfit.operators.summaries import MOMENTS, merge_task_moments, solve_each, task_fold_moments
+from foldfit.operators.records import MOMENTS
+from foldfit.operators.summaries import merge_task_moments, solve_each, task_fold_moments
 from foldfit.operators.validation import ERRORS
 from foldfit.plans.splits import SEEDS, holdouts
 from foldfit.solvers.linear import least_squares

@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", "4g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         # Results must not depend on these: a zone far from UTC, and several blocks per task.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
@@ -59,3 +61,10 @@ def many_partitions(spark):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture(params=["windows", "slices"])
+def any_ranking(request, monkeypatch):
+    """Run a test once as it is, and once with its few rows ranked the way that many would be."""
+    if request.param == "slices":
+        monkeypatch.setattr("foldfit.operators.ranks._WINDOW_ROWS", 0)

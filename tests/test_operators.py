@@ -15,7 +15,7 @@ from foldfit.operators.errors import calibration
 from foldfit.operators.lookup import lookup
 from foldfit.operators.prepare import assemble, log_examples
 from foldfit.operators.profile import PROFILE_LEVELS, sketch
-from foldfit.operators.ranks import WINDOW_ROWS, count_values, with_ranks
+from foldfit.operators.ranks import count_values, with_ranks
 from foldfit.operators.summaries import fetch_folds, total_moments
 from foldfit.plans.splits import holdouts, is_train
 from foldfit.queries import exploration
@@ -47,11 +47,10 @@ def _or_null(values):
     return [None if math.isnan(value) else value for value in values]
 
 
-@pytest.mark.parametrize("window_rows", [WINDOW_ROWS, 10])
-def test_description_equals_pandas(spark, awkward, many_partitions, window_rows):
+def test_description_equals_pandas(spark, awkward, many_partitions, any_ranking):
     expected = awkward.describe().T
     expected.loc["constant", "std"] = 0.0
-    found = describe(spark.createDataFrame(awkward), list(awkward), window_rows)
+    found = describe(spark.createDataFrame(awkward), list(awkward))
     rows = [(name, *_or_null(row)) for name, row in expected.iterrows()]
     assert_same(records(found), rows, rel=1e-11, absolute=0)
 
@@ -65,7 +64,7 @@ def test_covariances_equal_pandas(spark, awkward):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [2**26, 2000])
-def test_correlations_equal_pandas(spark, awkward, many_partitions, broadcast_bytes):
+def test_correlations_equal_pandas(spark, awkward, many_partitions, any_ranking, broadcast_bytes):
     label, varying = awkward["one third zero"], list(awkward)[:-3]
     found = label_correlations(
         spark.createDataFrame(awkward), list(awkward), label.name, broadcast_bytes

@@ -29,7 +29,7 @@ SCANS = {
     "backtest": (1, lambda usable: validation.backtest(usable, utc_month("published_at"))),
     "covariances": (1, lambda usable: covariance_matrix(usable.rows, FEATURES)),
     "site profile": (1, lambda usable: describe_target(usable.rows, "shares", "site_id")),
-    "quartiles": (2, lambda usable: describe(usable.rows, FEATURES, window_rows=1)),
+    "quartiles": (2, lambda usable: describe(usable.rows, FEATURES)),
     "correlations": (2, lambda usable: label_correlations(usable.rows, FEATURES[:3], LABEL)),
     "metrics": (2, lambda usable: errors.fold_metrics(usable, holdouts())),
     "leave one out": (2, influence.leave_one_out),
@@ -37,7 +37,8 @@ SCANS = {
 
 
 @pytest.mark.parametrize("operator", SCANS)
-def test_number_of_scans(spark, odd, operator):
+def test_number_of_scans(spark, odd, monkeypatch, operator):
+    monkeypatch.setattr("foldfit.operators.ranks._WINDOW_ROWS", 0)
     scans, run = SCANS[operator]
     articles, rows_read = odd.frame("articles"), spark.sparkContext.accumulator(0)
 
