@@ -9,15 +9,14 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from foldfit.columns import LABEL, UNUSED_MEASURES, URL
-from foldfit.jobs import forecast, labels, monthly_models
+from foldfit.columns import LABEL, SHARES, UNUSED_MEASURES, URL
+from foldfit.jobs import exploration, forecast, labels, monthly_models
 from foldfit.jobs.configured import run_configured
-from foldfit.jobs.exploration import explore_files
 from foldfit.jobs.export import export_log_labels
 from foldfit.jobs.holdout import compare_saved, run_holdout, run_table_holdout, run_variants
 from foldfit.jobs.model_table import prepare_model_table
@@ -43,7 +42,11 @@ _OPTIONS = {
     "parquet": {"action": "store_true", "help": "the table is Parquet, not CSV"},
     "raw": {"action": "store_true", "help": "the files end in shares, not in its logarithm"},
     "max_scans": {"type": int, "metavar": "N", "help": "stop after this many scans of five seeds"},
-    "open_month": {"type": date.fromisoformat, "metavar": "DATE", "help": "a month still loading"},
+    "open_month": {
+        "type": date.fromisoformat,
+        "metavar": "DATE",
+        "help": "the first month that is still being loaded, if not the current one",
+    },
     "interval": {"help": "keep running, with a batch every '1 minute' or so, instead of ending"},
     "output": {"metavar": "FOLDER", "help": "also write all rows here as Parquet"},
 }
@@ -56,6 +59,10 @@ def _command(function: Callable) -> Callable:
     return function
 
 
+def _read(spark: SparkSession, table: str, parquet: bool) -> DataFrame:
+    return spark.read.parquet(table) if parquet else read_csv(spark, table)
+
+
 @_command
 def holdout(spark, files, output, *, variant="plain", seeds=SEEDS, drop=UNUSED_MEASURES):
     """Fit and test a linear model on labelled article CSV files, once per seed."""
@@ -76,9 +83,8 @@ def holdout_table(
     drop=UNUSED_MEASURES,
     parquet=False,
 ):
-    """The same for any table. CSV columns are named by the header and their types inferred."""
-    rows = spark.read.parquet(table) if parquet else read_csv(spark, table)
-    run_table_holdout(rows, output, label, key, variant, seeds, drop)
+    """Like holdout, for any table. CSV columns are named by the header and their types inferred."""
+    run_table_holdout(_read(spark, table, parquet), output, label, key, variant, seeds, drop)
     return read_results(spark, output)
 
 
@@ -107,7 +113,13 @@ def configured(spark, articles, configs, output, *, seeds=SEEDS):
 @_command
 def explore(spark, files, output):
     """Report the shape, first rows, column statistics and covariances of raw CSV files."""
-    return explore_files(spark, files, output)
+    return exploration.explore_files(spark, files, output)
+
+
+@_command
+def explore_table(spark, table, output, *, label=SHARES, parquet=False):
+    """Like explore, for the numeric columns of any table."""
+    return exploration.explore_table(_read(spark, table, parquet), output, label)
 
 
 @_command
@@ -143,7 +155,8 @@ def merge_labels(spark, articles, readings, output):
 
 @_command
 def refit(spark, articles, output, *, open_month=None):
-    """Add a model for each monthly load that the output folder does not have yet."""
+    """Add a model for each finished monthly load that the output folder does not have yet."""
+    open_month = open_month or datetime.now(timezone.utc).date()
     monthly_models.apply_loads(spark.read.parquet(articles), output, open_month)
     return monthly_models.read_models(spark, output).drop("coefficients").orderBy("load_month")
 

@@ -1,14 +1,14 @@
-"""Explore raw CSV files: shape, first rows, column statistics and covariances."""
+"""Explore raw CSV files or any table: shape, first rows, column statistics and covariances."""
 
 import math
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from foldfit.columns import NUMERIC_COLUMNS, SHARES
+from foldfit.columns import SHARES
 from foldfit.operators.covariance import covariance_matrix, covariances_with, weakest_covariance
-from foldfit.operators.csv_lines import N_FIELDS, has_all_fields, parse_lines, typed
+from foldfit.operators.csv_lines import has_all_fields, parse_lines, typed
 from foldfit.operators.describe import describe
+from foldfit.operators.prepare import numeric_columns, require_numeric, trim_names
 from foldfit.operators.profile import first_rows
 from foldfit.sources.csv_files import READING_ORDER, read_lines, text_settings, with_reading_order
 from foldfit.sources.folders import refuse_existing, scratch_folder, write_table
@@ -29,33 +29,44 @@ def explore_files(spark: SparkSession, input_folder: str, output_folder: str) ->
     refuse_existing(spark, output_folder)
     with text_settings(spark), scratch_folder(spark) as scratch:
         lines = parse_lines(with_reading_order(read_lines(spark, input_folder)))
-        rows, size = typed(lines.where(has_all_fields()), SHARES, *READING_ORDER), Observation()
-        table = write_table(rows.observe(size, F.count("*").alias("rows")), f"{scratch}/parsed")
-
-        matrix = covariance_matrix(table, NUMERIC_COLUMNS)
-        matrix = write_table(matrix, f"{output_folder}/{COVARIANCES}")
-        with_shares = covariances_with(matrix, SHARES)
-        statistics = describe(table, NUMERIC_COLUMNS).join(
-            with_shares.withColumnRenamed("covariance", "cov_shares"), "column_name"
-        )
-        write_table(statistics, f"{output_folder}/{STATISTICS}")
-
-        weakest = weakest_covariance(with_shares, NUMERIC_COLUMNS).first()
-        report = {
-            **size.get,
-            "columns": N_FIELDS,
-            "first_rows": _first_rows(table),
-            "weakest_covariance_with_shares": weakest and weakest.asDict(),
-        }
-    return write_report(spark, output_folder, report)
-
-
-def _first_rows(table: DataFrame) -> list[dict]:
-    def shown(value):
-        return None if isinstance(value, float) and not math.isfinite(value) else value
-
-    first = first_rows(table, READING_ORDER, FIRST_ROWS).drop(*READING_ORDER)
-    return [dict(zip(first.columns, map(shown, row))) for row in first.collect()]
+        rows = typed(lines.where(has_all_fields()), SHARES, *READING_ORDER)
+        parsed = write_table(rows, f"{scratch}/parsed")
+        first = first_rows(parsed, READING_ORDER, FIRST_ROWS).drop(*READING_ORDER)
+        return _explore(parsed.drop(*READING_ORDER), first, SHARES, output_folder)
+
+
+def explore_table(table: DataFrame, output_folder: str, target: str = SHARES) -> dict:
+    """``explore_files`` for the numeric columns of any table. Padding in names does not matter."""
+    table, target = trim_names(table), target.strip()
+    require_numeric(table, [target])
+    refuse_existing(table.sparkSession, output_folder)
+    return _explore(table, table.limit(FIRST_ROWS), target, output_folder)
+
+
+def _explore(table: DataFrame, first: DataFrame, target: str, output_folder: str) -> dict:
+    columns = numeric_columns(table)
+    matrix = write_table(covariance_matrix(table, columns), f"{output_folder}/{COVARIANCES}")
+    with_target = covariances_with(matrix, target)
+    statistics = describe(table, columns).join(
+        with_target.withColumnRenamed("covariance", f"cov_{target}"), "column_name"
+    )
+    write_table(statistics, f"{output_folder}/{STATISTICS}")
+
+    weakest = weakest_covariance(with_target, columns).first()
+    report = {
+        "rows": table.count(),
+        "columns": len(table.columns),
+        "first_rows": [dict(zip(first.columns, map(_shown, row))) for row in first.collect()],
+        f"weakest_covariance_with_{target}": weakest and weakest.asDict(),
+    }
+    return write_report(table.sparkSession, output_folder, report)
+
+
+def _shown(value: object) -> object:
+    """A cell as JSON can hold it."""
+    if isinstance(value, float):
+        return value if math.isfinite(value) else None
+    return value if value is None or isinstance(value, int) else str(value)
 
 
 def read_statistics(spark: SparkSession, output_folder: str) -> DataFrame:

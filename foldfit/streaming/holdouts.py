@@ -40,9 +40,13 @@ def start_holdouts(
     The errors cover all rows received, though no row is read twice. A version carries its batch's
     number, so a batch that is replayed after a stop is not added again.
     """
+    splits, table = holdouts(seeds), _table(spark, output_folder)
+    stored_seeds = sorted(row.seed for row in table.read().select("seed").collect())
+    if stored_seeds and stored_seeds != sorted(splits.ids):
+        raise ValueError(f"{output_folder} holds the folds of other seeds: {stored_seeds}")
+
     examples = log_examples(watch_rows(spark, inbox, ARTICLE_SCHEMA, options))
-    summaries = task_fold_moments(examples.rows, examples.columns, holdouts(seeds))
-    table = _table(spark, output_folder)
+    summaries = task_fold_moments(examples.rows, examples.columns, splits)
 
     def add_batch(new: DataFrame, batch_id: int) -> None:
         folds = merge_task_moments(new.unionByName(table.read().select(new.columns)))

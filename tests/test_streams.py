@@ -65,6 +65,23 @@ def test_a_replayed_batch_is_not_added_to_the_holdouts_twice(spark, odd, tmp_pat
     assert_same(records(stored), _holdout_errors(odd))
 
 
+def test_a_running_job_picks_up_new_files_and_keeps_its_seeds(spark, odd, tmp_path):
+    inbox, output = tmp_path / "in", f"{tmp_path}/out"
+    inbox.mkdir()
+    job = holdouts.start_holdouts(spark, str(inbox), output, StreamOptions("200 milliseconds"), [3])
+    try:
+        for _ in deliver(odd.frame("articles"), "article_id", str(inbox), 2):
+            # The first wait may end with a trigger that had listed the inbox before the delivery.
+            job.processAllAvailable()
+            job.processAllAvailable()
+    finally:
+        job.stop()
+    stored = holdouts.read_holdouts(spark, output).drop("intercept", "coefficients")
+    assert_same(records(stored), _holdout_errors(odd)[3:4])
+    with pytest.raises(ValueError, match="other seeds"):
+        holdouts.start_holdouts(spark, str(inbox), output)
+
+
 def test_a_replayed_batch_is_not_added_to_the_statistics_twice(spark, odd, tmp_path):
     inbox, output = f"{tmp_path}/in", tmp_path / "out"
     for _ in deliver(odd.frame("articles"), "article_id", inbox, 2):
