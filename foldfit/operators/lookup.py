@@ -1,22 +1,31 @@
-"""A left join that no single key can overload."""
+"""Joins that broadcast only what was measured, and that no single key can overload."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldfit.operators.ranks import count_values
-from foldfit.sources.folders import materialize
+from foldfit.sources.folders import Store, materialize
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 
 
+def broadcast_if_small(
+    table: DataFrame, row_bytes: int | Column, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """Measure a stored table, and mark it for broadcast if it fits into ``broadcast_bytes``."""
+    size = table.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
+    return F.broadcast(table) if size <= broadcast_bytes else table
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
     entry_bytes: int,
     broadcast_bytes: int = BROADCAST_BYTES,
+    store: Store = materialize,
 ) -> DataFrame:
     """Left-join a table that has one entry, of at most ``entry_bytes``, per key.
 
@@ -26,11 +35,11 @@ def lookup(
     """
     keys = list(keys)
     capacity = max(broadcast_bytes // entry_bytes, 1)
-    table = materialize(table)
+    table = store(table)
     if table.count() <= capacity:
         return rows.join(F.broadcast(table), keys, "left")
 
-    repeated = materialize(count_values(rows, *keys).where(F.col("n") > 1))
+    repeated = store(count_values(rows, *keys).where(F.col("n") > 1))
     total = repeated.agg(F.sum("n")).first()[0] or 0
     # Fewer than ``capacity`` keys can each hold more than 1 / capacity of the total.
     frequent = F.broadcast(repeated.where(F.col("n") > total // capacity).select(*keys))

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -123,3 +125,10 @@ def write_table(rows: DataFrame, folder: str) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, where they outlive any executor."""
     return write_table(rows, work_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Yield a function like ``materialize`` whose tables are removed after the block."""
+    with scratch_folder(spark) as folder:
+        yield lambda rows: write_table(rows, f"{folder}/{uuid.uuid4().hex}")
