@@ -11,6 +11,7 @@ from foldfit.sources.folders import materialize
 # What grows with the corpus is broadcast up to this measured size, and shuffled beyond it.
 SMALL_BYTES = 8 * 1024 * 1024
 KEY_BYTES = 40
+KEY_TYPE = "struct<doc_id: long, digest: long>"
 
 
 def document_key(*content: Column | str) -> Column:

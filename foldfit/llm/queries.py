@@ -10,15 +10,34 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldfit.llm.decontamination import find_contamination
+from foldfit.llm.html_extraction import extract_main_text, starter_labeller
 from foldfit.llm.license_templates import BASE_PHRASES
 from foldfit.llm.licenses import scan_licenses
+from foldfit.llm.mixing import Level, Mix, mix_sources
 from foldfit.llm.quality import judge_quality
+from foldfit.llm.simhash import near_duplicate_groups
+from foldfit.llm.starter_urls import starter_urls
+from foldfit.llm.substring_dedup import cut_repeated_passages
 from foldfit.llm.token_counts import count_tokens
+from foldfit.llm.url_filters import UrlRule, judge_urls, train_url_model
 from foldfit.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
 
+URL_RULES = (
+    UrlRule("block", "net", "/"),
+    UrlRule("allow", "example.net", "/en/"),
+    UrlRule("block", "example.com", "/de/"),
+    UrlRule("allow", "org", "/fr/"),
+)
+
+# The sources of the curated domains; every other source is "web".
+DOMAIN_SOURCES = {"books": ("src1", "src2", "src3", "src4"), "science": ("src5",)}
+DOMAIN_WEIGHTS = {"web": 0.6, "books": 0.3, "science": 0.1}
+LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.15, "es": 0.15}
+OTHER_LANGUAGE_WEIGHT = 0.05
+
 
 def token_counts(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Bytes and tokens of every document, and whether it overflows a context of 2,048 tokens."""
@@ -57,6 +76,24 @@ def license_mentions(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's SimHash, and the smallest id in its group of near duplicates."""
+    docs = read_table(spark, sf_dir, "documents")
+    groups = near_duplicate_groups(docs, shingle_words=3, max_distance=3)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether to allow or block every page, by the rules or else by the starter URL model."""
+    model = train_url_model(starter_urls(spark))
+    return judge_urls(read_table(spark, sf_dir, "pages"), model, URL_RULES)
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page, as the starter block labeller sees it."""
+    return extract_main_text(read_table(spark, sf_dir, "pages"), starter_labeller())
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's quality measures, and whether its text and its source let it stay."""
     base_rules = F.array(F.lit("too_short"), F.lit("repetitive"))
@@ -75,5 +112,28 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier one has."""
+    return cut_repeated_passages(read_table(spark, sf_dir, "documents"))
+
+
+def usual_mix() -> Mix:
+    """As many words as the corpus has, weighted by domain and language and evenly over sources."""
+    curated = [F.when(F.col("source").isin(*own), name) for name, own in DOMAIN_SOURCES.items()]
+    levels = [
+        Level(F.coalesce(*curated, F.lit("web")), DOMAIN_WEIGHTS),
+        Level("lang", LANGUAGE_WEIGHTS, OTHER_LANGUAGE_WEIGHT),
+        Level("source"),
+    ]
+    return Mix(levels, max_epochs=3)
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every use of a document in the usual mix, with its epoch and its place in that epoch."""
+    uses = mix_sources(read_table(spark, sf_dir, "documents"), usual_mix())
+    leaf = [F.col("path")[at].alias(name) for at, name in enumerate(("domain", "lang", "source"))]
+    return uses.select("doc_id", *leaf, "n_tokens", "epoch", "draw")
+
+
 def _listed(strings: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(strings)), ",")
