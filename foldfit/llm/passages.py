@@ -7,11 +7,11 @@ from xxhash import xxh32_intdigest
 
 WORD_HASH = np.dtype("<u4")
 
-# The increment and the multipliers of SplitMix64.
-_GOLDEN, _MIXERS = 0x9E3779B97F4A7C15, (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
-# An odd multiplier and its inverse, which shuffle and restore 32-bit positions.
-_SHUFFLE = 0x9E3779B1
-_RESTORE = pow(_SHUFFLE, -1, 1 << 32)
+# The multipliers of SplitMix64.
+_MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+# Odd multipliers and their inverses: the base of run hashes, and a shuffle of 32-bit positions.
+_BASE, _SHUFFLE = 0x9E3779B97F4A7C15, 0x9E3779B1
+_UNBASE, _RESTORE = pow(_BASE, -1, 1 << 64), pow(_SHUFFLE, -1, 1 << 32)
 
 
 def hash_words(text: bytes) -> np.ndarray:
@@ -20,13 +20,13 @@ def hash_words(text: bytes) -> np.ndarray:
     return np.fromiter(map(xxh32_intdigest, words), WORD_HASH, len(words))
 
 
-def hash_shingles(words: np.ndarray, shingle_words: int) -> np.ndarray:
-    """A 64-bit hash of each run of ``shingle_words`` hashed words."""
-    shingles = np.zeros(max(len(words) - shingle_words + 1, 0), np.uint64)
-    for at in range(shingle_words):
-        shingles *= _GOLDEN
-        shingles += words[at : at + len(shingles)]
-    return shingles
+def hash_runs(words: np.ndarray, length: int) -> np.ndarray:
+    """A polynomial 64-bit hash of each run of ``length`` hashed words, from one running sum."""
+    rising, falling = (np.full(len(words), base, np.uint64).cumprod() for base in (_BASE, _UNBASE))
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * rising, out=sums[1:])
+    runs = sums[length:] - sums[:-length]
+    return runs * falling[: len(runs)]
 
 
 def permute(tokens: np.ndarray, number: int) -> np.ndarray:

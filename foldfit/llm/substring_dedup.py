@@ -127,7 +127,7 @@ def _match_windows(texts: DataFrame, rules: PassageRules, store: Store) -> DataF
     followers = met.where(follows).drop("source")
     followers = lookup(followers, leaders, ["min_hash"], _ENTRY_BYTES, SMALL_BYTES, store)
     matches = met.where(~follows).unionByName(followers).where(is_later)
-    return matches.select("doc_id", "start", "end", "source")
+    return matches.select("doc_id", "start", "end", "source", "min_hash").distinct().drop("min_hash")
 
 
 def _window_batches(
@@ -153,7 +153,7 @@ def _windows(texts: pa.RecordBatch, rules: PassageRules) -> Iterator[tuple[np.nd
     words = [passages.hash_words(text) for text in texts["text"].to_pylist()]
     bounds = np.cumsum([0, *map(len, words)])
     lows, highs = bounds[:-1], bounds[1:] - rules.shingle_words + 1
-    shingles = passages.hash_shingles(np.concatenate(words), rules.shingle_words)
+    shingles = passages.hash_runs(np.concatenate(words), rules.shingle_words)
     for number in range(rules.n_hashes):
         hashes = passages.permute(shingles, number)
         minima, starts, ends = passages.compact_windows(hashes, lows, highs, rules.min_shingles)
@@ -174,7 +174,7 @@ def _join_intervals(matches: DataFrame, rules: PassageRules) -> DataFrame:
         F.struct(F.col(end).alias("position"), F.lit(step).alias("step"))
         for end, step in (("start", 1), ("end", -1))
     ]
-    events = matches.repartition("doc_id").distinct().select("*", F.inline(F.array(*steps)))
+    events = matches.repartition("doc_id").select("*", F.inline(F.array(*steps)))
     position, depth = F.col("position"), F.col("depth")
 
     by_source = Window.partitionBy("doc_id", "source_id").orderBy("position", "step")
@@ -263,28 +263,26 @@ def _verify_batches(
 
 
 def _verify(key: dict, words: bytes, stretches: list[dict], rules: PassageRules) -> dict:
-    """One document's verified cuts, and digests of the contested runs that these leave standing."""
+    """One document's verified cuts, and digests of its contested runs that no source has verbatim."""
     hashed = np.frombuffer(words, passages.WORD_HASH)
-    shingles = passages.hash_shingles(hashed, rules.shingle_words)
-    standing, contested = np.ones(len(hashed), bool), np.zeros(len(hashed), bool)
+    shingles, runs = (passages.hash_runs(hashed, n) for n in (rules.shingle_words, rules.min_words))
+    contested, settled = np.zeros((2, len(runs)), bool)
     cuts = []
     for stretch in stretches:
-        first, last = stretch["start"], stretch["end"] - 1
-        if stretch["source_id"] is None:
-            contested[first : last + 1] = True
+        start, end, source_id = stretch["start"], stretch["end"], stretch["source_id"]
+        if source_id is None:
+            contested[start:end] = True
             continue
         quoted = np.frombuffer(stretch["passage"], passages.WORD_HASH)
-        source = passages.hash_shingles(quoted, rules.shingle_words)
-        target = shingles[first : last + rules.min_shingles]
-        runs = passages.similar_runs(target, source, rules.min_shingles, rules.min_similarity)
-        for low, high in runs:
-            start, end = first + low, first + high + rules.shingle_words - 1
-            standing[start:end] = False
-            cuts.append((start, end, stretch["source_id"]))
-
-    before = np.concatenate([[0], np.cumsum(standing)])
-    keeps_a_word = before[rules.min_words :] > before[: -rules.min_words]
-    starts = np.flatnonzero(keeps_a_word & contested[: len(keeps_a_word)]).tolist()
+        target = shingles[start : end + rules.min_shingles - 1]
+        source = passages.hash_runs(quoted, rules.shingle_words)
+        found = list(passages.similar_runs(target, source, rules.min_shingles, rules.min_similarity))
+        if found:
+            overhang = rules.shingle_words - 1
+            cuts += [(start + low, start + high + overhang, source_id) for low, high in found]
+            settled[start:end] |= np.isin(runs[start:end], passages.hash_runs(quoted, rules.min_words))
+
+    starts = np.flatnonzero(contested & ~settled).tolist()
     unsettled = [(at, xxh3_128_digest(hashed[at : at + rules.min_words])) for at in starts]
     return {"key": key, "cuts": cuts, "unsettled": unsettled, "n_words": len(hashed)}
 
