@@ -14,7 +14,8 @@ from foldfit.llm.quality import filter_quality
 from foldfit.llm.queries import usual_mix
 from foldfit.llm.simhash import drop_near_duplicates
 from foldfit.llm.substring_dedup import remove_repeated_passages
-from foldfit.sources.folders import materialize, scratch_tables
+from foldfit.session import overriding
+from foldfit.sources.folders import SHARED_FOLDER_SETTING, scratch_folder, work_folder, write_table
 from foldfit.sources.tables import read_table
 
 
@@ -60,9 +61,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     The tables lie in ``spark.checkpoint.dir``; only the final one outlives the run.
     """
+    docs, result = read_table(spark, sf_dir, "documents"), work_folder(spark, "corpus")
     *earlier, (_, last) = STAGES
-    docs = read_table(spark, sf_dir, "documents")
-    with scratch_tables(spark) as store:
-        for _, stage in earlier:
-            docs = store(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))
+    # The stages' own tables go to the scratch folder as well.
+    with scratch_folder(spark) as scratch, overriding(spark, {SHARED_FOLDER_SETTING: scratch}):
+        for name, stage in earlier:
+            docs = write_table(stage(spark, docs, sf_dir), f"{scratch}/{name}")
+        return write_table(last(spark, docs, sf_dir), result)
