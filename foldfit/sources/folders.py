@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 Store = Callable[[DataFrame], DataFrame]
 
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -89,6 +92,8 @@ def publish(rows: DataFrame, folder: str, write: Callable[[DataFrame, str], None
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    if temporary := _temporary_folder.get():
+        return temporary
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
@@ -116,6 +121,17 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         remove()
 
 
+@contextmanager
+def temporary_work(spark: SparkSession) -> Iterator[None]:
+    """Put all that the block would leave in the shared folder into a scratch folder instead."""
+    with scratch_folder(spark) as folder:
+        outer = _temporary_folder.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(outer)
+
+
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
     """Write the rows as a new Parquet table, and return that table."""
     rows.write.parquet(folder)
