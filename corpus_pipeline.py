@@ -14,8 +14,7 @@ from foldfit.llm.quality import filter_quality
 from foldfit.llm.queries import usual_mix
 from foldfit.llm.simhash import drop_near_duplicates
 from foldfit.llm.substring_dedup import remove_repeated_passages
-from foldfit.session import overriding
-from foldfit.sources.folders import SHARED_FOLDER_SETTING, scratch_folder, work_folder, write_table
+from foldfit.sources.folders import materialize, temporary_work, work_folder, write_table
 from foldfit.sources.tables import read_table
 
 
@@ -63,8 +62,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs, result = read_table(spark, sf_dir, "documents"), work_folder(spark, "corpus")
     *earlier, (_, last) = STAGES
-    # The stages' own tables go to the scratch folder as well.
-    with scratch_folder(spark) as scratch, overriding(spark, {SHARED_FOLDER_SETTING: scratch}):
-        for name, stage in earlier:
-            docs = write_table(stage(spark, docs, sf_dir), f"{scratch}/{name}")
+    with temporary_work(spark):
+        for _, stage in earlier:
+            docs = materialize(stage(spark, docs, sf_dir))
         return write_table(last(spark, docs, sf_dir), result)
