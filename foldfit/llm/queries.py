@@ -5,11 +5,13 @@ The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``benchmark`
 """
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldfit.llm.decontamination import find_contamination
+from foldfit.llm.expressions import PLAIN_WORD
 from foldfit.llm.html_extraction import extract_main_text, starter_labeller
 from foldfit.llm.license_templates import BASE_PHRASES
 from foldfit.llm.licenses import scan_licenses
@@ -59,6 +61,38 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+_WORDS_SQL = f"""regexp_extract_all(
+    translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'), '{PLAIN_WORD}'
+)"""
+
+CONTAMINATION_SQL = f"""
+    WITH docs AS (SELECT doc_id, {_WORDS_SQL} AS words FROM documents),
+    items AS (SELECT item_id, {_WORDS_SQL} AS words, least(len(words), 13) AS size FROM benchmark),
+    windows AS (
+        SELECT item_id, size, unnest(list_transform(
+            range(1, len(words) - size + 2), lambda i: array_to_string(words[i:i + size - 1], ' ')
+        )) AS passage
+        FROM items WHERE size > 0
+    ), places AS (
+        SELECT doc_id, unnest(range(1, len(words) - size + 2)) AS start, unnest(list_transform(
+            range(1, len(words) - size + 2), lambda i: array_to_string(words[i:i + size - 1], ' ')
+        )) AS passage
+        FROM docs, (SELECT DISTINCT size FROM windows)
+    ), hits AS (
+        SELECT doc_id, count(DISTINCT word) AS n_hit, list(DISTINCT item_id::VARCHAR) AS item_ids
+        FROM (
+            SELECT doc_id, item_id, unnest(range(start, start + size)) AS word
+            FROM places JOIN windows USING (passage)
+        ) GROUP BY 1
+    )
+    SELECT doc_id, len(words) AS n_words, coalesce(hits.n_hit, 0) AS n_hit,
+        coalesce(len(item_ids), 0) AS n_items,
+        sha256(coalesce(array_to_string(list_sort(item_ids), ','), '')) AS items_sha256,
+        coalesce(20 * hits.n_hit >= len(words), false) AS contaminated
+    FROM docs LEFT JOIN hits USING (doc_id)
+"""
+
+
 def license_mentions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licenses that every document names or quotes; "base" ones are MIT, Apache and GPL names."""
     base_names = [template.name for template in BASE_PHRASES]
