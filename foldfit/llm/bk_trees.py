@@ -40,7 +40,7 @@ class Forest:
     def search(
         self, queries: np.ndarray, trees: np.ndarray, radius: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Look each query up in its tree. Returns the indices of queries and of their neighbours."""
+        """Look each query up in its tree. Returns indices of queries and of their neighbours."""
         asking, nodes = np.arange(len(queries)), self._roots[trees]
         found = [np.empty((2, 0), np.int64)]
         while len(asking):

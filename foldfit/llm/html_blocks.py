@@ -12,7 +12,9 @@ _BLOCKS = frozenset(
     pre section summary table tbody td tfoot th thead tr ul""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_TEXTLESS = frozenset("audio button canvas iframe noscript object select svg template video".split())
+_TEXTLESS = frozenset(
+    "audio button canvas iframe noscript object select svg template video".split()
+)
 # Start tags, and the open blocks whose omitted end tag they imply. Any block also ends a paragraph.
 _IMPLIED_ENDS = {
     "li": ("p", "li"),
@@ -31,7 +33,7 @@ _MARKUP = re.compile(
            | [!?/][^>]*>? )""",
     re.ASCII | re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
-_NAMING_ATTRIBUTE = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+_NAMING_ATTRIBUTE = re.compile(r"""(?i)\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 

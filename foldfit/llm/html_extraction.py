@@ -39,7 +39,8 @@ def extract_main_text(pages: DataFrame, labeller: Weights) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html", _SLICE_BYTES):
-            texts = pa.array(main_texts(batch["html"].to_pylist(), shared.value), batch["html"].type)
+            html = batch["html"]
+            texts = pa.array(main_texts(html.to_pylist(), shared.value), html.type)
             yield batch.drop_columns("html").append_column("text", texts)
 
     rows = pages.select(
@@ -64,7 +65,7 @@ def train_labeller(
 
 @cache
 def starter_labeller() -> Weights:
-    """A labeller for common layouts, fitted to invented pages in a few seconds, once per process."""
+    """A labeller for common layouts, fitted to invented pages in seconds, once per process."""
     return _fit_labeller(starter_pages(1500), epochs=3, seed=0)
 
 

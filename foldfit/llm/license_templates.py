@@ -48,7 +48,8 @@ NOTICES = tuple(
             Software without restriction, including without limitation the rights to use, copy,
             modify, merge, publish, distribute, sublicense, and/or sell copies of the Software""",
         "apache": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
-            this file except in compliance with the License. You may obtain a copy of the License""",
+            this file except in compliance with the License. You may obtain a copy of the
+            License""",
         "gpl": """This program is free software: you can redistribute it and/or modify it under the
             terms of the GNU General Public License as published by the Free Software Foundation""",
         "bsd": """Redistribution and use in source and binary forms, with or without modification,

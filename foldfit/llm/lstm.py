@@ -26,8 +26,8 @@ class Bags(NamedTuple):
 class Sequences(NamedTuple):
     """Sequences of the given ``lengths``, laid end to end.
 
-    An element's vector is the sum of its ``paths`` embeddings, the mean of its ``words`` embeddings,
-    and its row of ``measures``.
+    An element's vector is the sum of its ``paths`` embeddings, the mean of its ``words``
+    embeddings, and its row of ``measures``.
     """
 
     lengths: np.ndarray
@@ -37,7 +37,12 @@ class Sequences(NamedTuple):
 
 
 def initial_weights(
-    path_buckets: int, word_buckets: int, n_measures: int, seed: int, width: int = 8, hidden: int = 12
+    path_buckets: int,
+    word_buckets: int,
+    n_measures: int,
+    seed: int,
+    width: int = 8,
+    hidden: int = 12,
 ) -> Weights:
     """Embeddings start at zero, so a token that training never saw says nothing."""
     normal = np.random.default_rng(seed).normal

@@ -1,9 +1,9 @@
 """Mix sources to target weights by hierarchical budgeting.
 
 A budget of tokens flows down a tree, such as domain, language, source. Each node divides its share
-among its children by weight; what a child cannot supply goes to its siblings, and only what they all
-lack goes back up. A leaf then reads whole epochs of its documents, each in a seeded order, and stops
-inside the last one when its budget is reached.
+among its children by weight; what a child cannot supply goes to its siblings, and only what they
+all lack goes back up. A leaf then reads whole epochs of its documents, each in a seeded order, and
+stops inside the last one when its budget is reached.
 
 That stop is found with a running sum in two levels, over about sqrt(n) slices of the order and then
 within a slice, so a large source never meets in one task.
@@ -77,7 +77,7 @@ def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, mix: Mix, epoch_column: str = "epoch") -> DataFrame:
-    """The rows that ``mix_sources`` uses, once per use, with the epoch in a new or replaced column."""
+    """The rows of ``mix_sources``, once per use, with the epoch in a new or replaced column."""
     key, n_epochs = unused_name(docs, "key"), unused_name(docs, "n_epochs")
     selected = _select(docs, mix)
     keyed = docs.withColumn(key, _key(mix))
@@ -89,7 +89,7 @@ def mixed_documents(docs: DataFrame, mix: Mix, epoch_column: str = "epoch") -> D
 
 
 def leaf_budgets(leaves: DataFrame, mix: Mix, total_tokens: int) -> DataFrame:
-    """From leaves with ``path`` and ``leaf_tokens``, ``path`` and ``budget`` of those that count."""
+    """Given each leaf's ``path`` and ``leaf_tokens``, the ``budget`` of those that count."""
     path = F.col("path")
     weights = [level.weight_of(F.get(path, depth)) for depth, level in enumerate(mix.levels)]
     usable = leaves.where((F.array_min(F.array(*weights)) > 0) & (F.col("leaf_tokens") > 0))
@@ -109,8 +109,8 @@ def leaf_budgets(leaves: DataFrame, mix: Mix, total_tokens: int) -> DataFrame:
 def _share_among_siblings(nodes: DataFrame) -> DataFrame:
     """Give each node min(capacity, rate * weight), at the rate that uses up its parent's budget.
 
-    Siblings fill up in the order of capacity per weight. Supposing that just those before a node are
-    full gives a rate, and the true one is the largest of these.
+    Siblings fill up in the order of capacity per weight. Supposing that just those before a node
+    are full gives a rate, and the true one is the largest of these.
     """
     siblings = Window.partitionBy("parent")
     filling = F.col("capacity") / F.col("weight")

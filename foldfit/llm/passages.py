@@ -61,8 +61,8 @@ def _wide_subtrees(
 ) -> np.ndarray:
     """Low end, root and high end of the Cartesian subtrees of at least ``width`` tokens, in order.
 
-    The trees of all texts are split at their roots together, one level at a time. Ties are broken by
-    shuffled position, so a text of one repeated word still has a shallow tree.
+    The trees of all texts are split at their roots together, one level at a time. Ties are broken
+    by shuffled position, so a text of one repeated word still has a shallow tree.
     """
     priorities = np.zeros(len(hashes) + 1, np.uint64)
     priorities[:-1] = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint32) * _SHUFFLE

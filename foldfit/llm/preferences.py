@@ -15,7 +15,7 @@ _SIDES = ("chosen", "rejected")
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """A turn is ``opening``, role, ``after_role``, text, ``closing``, ``separator``. Default: ChatML."""
+    """A turn is ``opening``, role, ``after_role``, text, ``closing`` and ``separator``."""
 
     opening: str = "<|im_start|>"
     after_role: str = "\n"
@@ -66,20 +66,21 @@ def format_preferences(
     """Pair two tables of turns (``conv_id``, ``turn`` from 0, ``role``, ``text``) by conversation.
 
     The longest run of leading turns with equal roles and texts is rendered once, as ``prompt``, and
-    counted in ``n_prompt_turns``. The rest of each side becomes ``chosen`` and ``rejected``, so that
-    prompt plus completion is the whole conversation. ``chosen_mask`` and ``rejected_mask`` are the
-    spans of a completion to train on, in code points; all else is masked. ``trainable`` says that
-    both have such a span and that no text holds a marker of the template.
+    counted in ``n_prompt_turns``. The rest of each side becomes ``chosen`` and ``rejected``, so
+    that prompt plus completion is the whole conversation. ``chosen_mask`` and ``rejected_mask`` are
+    the spans of a completion to train on, in code points; all else is masked. ``trainable`` says
+    that both have such a span and that no text holds a marker of the template.
 
-    A pair is one row with ``segment`` 0. One of more than ``segment_turns`` turns goes on in further
-    rows, whose strings are to be concatenated, so no conversation has to fit into one task.
+    A pair is one row with ``segment`` 0. One of more than ``segment_turns`` turns goes on in
+    further rows, whose strings are to be concatenated, so no conversation has to fit into one task.
 
     A missing side is empty, and equal sides leave both completions empty. Texts are rendered whole,
     null as empty, and a null role as "unknown". Repeated rows count once. Turns without a number
     come first, and those of one number are ordered by role and text. Turns without a ``conv_id``
     belong to no conversation and are left out.
     """
-    turns = _turns(chosen, "chosen", segment_turns).union(_turns(rejected, "rejected", segment_turns))
+    turns = _turns(chosen, "chosen", segment_turns)
+    turns = turns.union(_turns(rejected, "rejected", segment_turns))
     sides = [F.collect_set(F.when(F.col("side") == side, F.col("turn"))) for side in _SIDES]
     segments = turns.groupBy("conv_id", "segment").agg(
         *(F.sort_array(turns).alias(side) for turns, side in zip(sides, _SIDES))
@@ -117,7 +118,8 @@ def _turns(side: DataFrame, name: str, segment_turns: int) -> DataFrame:
 
 def _early_forks(turns: DataFrame) -> DataFrame:
     """The first segment that differs, for the pairs that have more segments after it."""
-    one_sided = (F.min(F.col("side") == "chosen") == F.max(F.col("side") == "chosen")).alias("alone")
+    is_chosen = F.col("side") == "chosen"
+    one_sided = (F.min(is_chosen) == F.max(is_chosen)).alias("alone")
     distinct = turns.groupBy("conv_id", "segment", F.xxhash64("turn")).agg(one_sided)
     fork = F.min(F.when(F.col("alone"), F.col("segment"))).alias("fork")
     pairs = distinct.groupBy("conv_id").agg(fork, F.max("segment").alias("last"))

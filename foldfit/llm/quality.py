@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldfit.llm.batches import slices, utf8
-from foldfit.llm.joins import SMALL_BYTES, document_key, without
+from foldfit.llm.joins import KEY_TYPE, SMALL_BYTES, document_key, without
 from foldfit.operators.lookup import lookup
 from foldfit.sources.folders import Store, materialize, scratch_tables
 from foldfit.sources.tables import spread
@@ -60,7 +60,8 @@ def judge_quality(
     """Measure every row and judge it by its own text and by its host.
 
     The result has ``doc_id``, ``host``, the ``MEASURES``, ``failed_rules``, the shrunk
-    ``host_failure_rate``, ``host_blocked``, and ``kept``: no rule failed and the host is not blocked.
+    ``host_failure_rate``, ``host_blocked``, and ``kept``: no rule failed and the host is not
+    blocked.
 
     Texts are measured whole. A null or empty one has no words and is too short. A row without a
     host is judged by its text alone. Repeated rows and rows without an id count like any other. A
@@ -73,12 +74,14 @@ def judge_quality(
 def filter_quality(
     docs: DataFrame, host: Column | str = "source", rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """The rows that ``judge_quality`` keeps. Rows of one id and text go if any of them is rejected."""
+    """The rows that ``judge_quality`` keeps. Rows of one id and text go if any of them does."""
     with scratch_tables(docs.sparkSession) as store:
         return without(docs, _verdicts(docs, host, rules, store).where(~F.col("kept")))
 
 
-def judge_hosts(judged: DataFrame, max_failure_rate: float, store: Store = materialize) -> DataFrame:
+def judge_hosts(
+    judged: DataFrame, max_failure_rate: float, store: Store = materialize
+) -> DataFrame:
     """From rows with ``host`` and ``failed_rules``, a row per host with its counts and verdict.
 
     A host is blocked if both its own and its shrunk failure rate exceed the limit: the prior may
@@ -120,7 +123,7 @@ def _verdicts(docs: DataFrame, host: Column | str, rules: QualityRules, store: S
     texts = docs.select(
         document_key().alias("key"), host.cast("string").alias("host"), utf8("text").alias("text")
     )
-    schema = texts.drop("text").withColumns({name: F.lit(0).cast("long") for name in MEASURES}).schema
+    schema = ", ".join([f"key {KEY_TYPE}", "host string", *(f"{name} long" for name in MEASURES)])
     measured = store(spread(texts).mapInArrow(_measure_batches, schema.toNullable()))
     judged = measured.withColumn("failed_rules", rules.failures())
 
@@ -139,7 +142,8 @@ def _verdicts(docs: DataFrame, host: Column | str, rules: QualityRules, store: S
 def _measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         measures = np.array([_measure(text) for text in batch["text"].to_pylist()], np.int64)
-        yield pa.record_batch([batch["key"], batch["host"], *measures.T], ["key", "host", *MEASURES])
+        columns = [batch["key"], batch["host"], *measures.T]
+        yield pa.record_batch(columns, ["key", "host", *MEASURES])
 
 
 def _measure(text: bytes) -> tuple[int, ...]:

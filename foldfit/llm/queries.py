@@ -1,7 +1,7 @@
 """Ready-made runs of the operators over a folder of Parquet tables, with their usual settings.
 
-The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``benchmark`` (item_id, text) and
-``pages`` (page_id, url, html).
+The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``benchmark`` (item_id, text)
+and ``pages`` (page_id, url, html).
 """
 
 import os
@@ -94,7 +94,7 @@ CONTAMINATION_SQL = f"""
 
 
 def license_mentions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The licenses that every document names or quotes; "base" ones are MIT, Apache and GPL names."""
+    """The licenses that every document names or quotes; "base" are MIT, Apache and GPL names."""
     base_names = [template.name for template in BASE_PHRASES]
     base = F.filter("matches", lambda match: match["name"].isin(base_names))
     scanned = scan_licenses(read_table(spark, sf_dir, "documents")).withColumn("base", base)

@@ -1,9 +1,9 @@
 """Group near-duplicate documents by SimHash, with sharded BK-trees.
 
-Equal fingerprints are reduced to one first. Two fingerprints within r bits agree in all but r blocks
-of their bits, so they share a shard for some choice of blocks. Each shard's fingerprints become
-BK-trees of bounded size, every tree goes to every block of queries from its shard, and the links that
-the searches find are joined into components.
+Equal fingerprints are reduced to one first. Two fingerprints within r bits agree in all but r
+blocks of their bits, so they share a shard for some choice of blocks. Each shard's fingerprints
+become BK-trees of bounded size, every tree goes to every block of queries from its shard, and the
+links that the searches find are joined into components.
 """
 
 import math
@@ -38,13 +38,14 @@ def near_duplicate_groups(
     """``doc_id``, ``fingerprint`` (64 bits in a long) and ``component_id`` of every row.
 
     A fingerprint's bit is set if it is set in over half the XXH64 hashes of the text's shingles.
-    Words are split at ASCII white space and A-Z is lower-cased; a text of fewer words than a shingle
-    is one shingle. Fingerprints within ``max_distance`` bits are linked, and ``component_id`` is the
-    smallest id that links reach. ``tree_size`` bounds a task's work and does not change the result.
-
-    Texts are read whole. Null and empty ones have fingerprint zero and link like any other. Repeated
-    rows each get the same result; beyond that, ids are taken to be unique. A row without an id links
-    nothing: it joins the rows with its very fingerprint, or else its component is null.
+    Words are split at ASCII white space and A-Z is lower-cased; a text of fewer words than a
+    shingle is one shingle. Fingerprints within ``max_distance`` bits are linked, and
+    ``component_id`` is the smallest id that links reach. ``tree_size`` bounds a task's work and
+    does not change the result.
+
+    Texts are read whole. Null and empty ones have fingerprint zero and link like any other.
+    Repeated rows each get the same result; beyond that, ids are taken to be unique. A row without
+    an id links nothing: it joins the rows with its very fingerprint, or else its component is null.
     """
     with scratch_tables(docs.sparkSession) as store:
         prints = store(_fingerprints(docs, shingle_words))
@@ -91,7 +92,8 @@ def shard_masks(n_fingerprints: int, max_distance: int) -> list[int]:
     wanted_bits = math.log2(max(n_fingerprints / _STRANGERS_PER_SHARD, 1))
     n_equal = next((n for n in (1, 2) if 64 * n / (n + max_distance) >= wanted_bits), 3)
     blocks = np.array_split(np.int64(1) << np.arange(64), n_equal + max_distance)
-    return [int(np.bitwise_or.reduce(np.concatenate(bits))) for bits in combinations(blocks, n_equal)]
+    choices = map(np.concatenate, combinations(blocks, n_equal))
+    return [int(np.bitwise_or.reduce(bits)) for bits in choices]
 
 
 def near_links(
@@ -99,8 +101,8 @@ def near_links(
 ) -> DataFrame:
     """Enough links between the ``doc_id``s of distinct ``fingerprint``s to connect all near ones.
 
-    Trees are broadcast to the query blocks while they are measured to be small, and beyond that each
-    is shuffled to the blocks of its own shard.
+    Trees are broadcast to the query blocks while they are measured to be small, and beyond that
+    each is shuffled to the blocks of its own shard.
     """
     masks = shard_masks(distinct.count(), max_distance)
     shards = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
@@ -130,7 +132,7 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             prints = [fingerprint(text, shingle_words) for text in batch["text"].to_pylist()]
-            yield pa.record_batch({"key": batch["key"], "fingerprint": pa.array(prints, pa.int64())})
+            yield batch.drop_columns("text").append_column("fingerprint", pa.array(prints))
 
     texts = spread(docs.select(document_key().alias("key"), utf8("text").alias("text")))
     return texts.mapInArrow(hash_texts, f"key {KEY_TYPE}, fingerprint long")

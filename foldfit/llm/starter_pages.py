@@ -18,26 +18,41 @@ class _Part(NamedTuple):
 
 # The parts of a page besides its article: their usual tags, class names and stock phrases.
 _PARTS = {
-    "menu": _Part("nav menu", "nav menu navbar navigation breadcrumb breadcrumbs", "Home|About", True),
-    "header": _Part("header", "header masthead site-header topbar banner logo", "Welcome to|Sign in"),
+    "menu": _Part(
+        "nav menu", "nav menu navbar navigation breadcrumb breadcrumbs", "Home|About", is_links=True
+    ),
+    "header": _Part(
+        "header", "header masthead site-header topbar banner logo", "Welcome to|Sign in"
+    ),
     "notice": _Part(
         "dialog",
         "cookie cookies consent notice alert popup modal gdpr disclaimer",
         "We use cookies|Accept cookies|Please enable JavaScript",
     ),
     "advert": _Part(
-        "aside", "ad ads advert advertisement sponsor sponsored promo", "Advertisement|Sponsored|Buy now"
+        "aside",
+        "ad ads advert advertisement sponsor sponsored promo",
+        "Advertisement|Sponsored|Buy now",
+    ),
+    "sidebar": _Part(
+        "aside", "sidebar side widget complementary rail bio", "Popular posts|Archives"
     ),
-    "sidebar": _Part("aside", "sidebar side widget complementary rail bio", "Popular posts|Archives"),
     "links": _Part(
-        "aside nav", "related share social tags recommended pagination more", "Share|Read more", True
+        "aside nav",
+        "related share social tags recommended pagination more",
+        "Share|Read more",
+        is_links=True,
     ),
     "form": _Part("form", "newsletter subscribe signup login search form", "Subscribe|Your email"),
     "comments": _Part(
-        "", "comments comment replies reply discussion responses respond", "Reply|wrote:|says:|Comments"
+        "",
+        "comments comment replies reply discussion responses respond",
+        "Reply|wrote:|says:|Comments",
     ),
     "footer": _Part(
-        "footer", "footer foot contentinfo copyright legal colophon", "©|All rights reserved|Privacy"
+        "footer",
+        "footer foot contentinfo copyright legal colophon",
+        "©|All rights reserved|Privacy",
     ),
 }
 _BEFORE = ("notice", "header", "menu", "advert", "sidebar", "form")
@@ -59,7 +74,8 @@ class _PageWriter(random.Random):
     def __init__(self, seed: int):
         super().__init__(seed)
         letters = string.ascii_lowercase
-        self._vocabulary = ["".join(self.choices(letters, k=self.randint(2, 9))) for _ in range(400)]
+        lengths = (self.randint(2, 9) for _ in range(400))
+        self._vocabulary = ["".join(self.choices(letters, k=length)) for length in lengths]
         self._separator = " "
         self._lines: list[str] = []
 
@@ -111,7 +127,8 @@ class _PageWriter(random.Random):
         sections = [self._section() for _ in range(int(16 ** self.random()))]
         html = headline + self._wrapped("".join(sections)) + self._parts(_AT_END, 0.12, plain=0)
         named = f'<div class="{self.choice(_ARTICLE_NAMES)}">{html}</div>'
-        return self.choices([f"<article>{html}</article>", named, f"<div>{html}</div>"], [5, 4, 1])[0]
+        styles = [f"<article>{html}</article>", named, f"<div>{html}</div>"]
+        return self.choices(styles, [5, 4, 1])[0]
 
     def _section(self) -> str:
         if self._chance(0.75):
@@ -142,7 +159,8 @@ class _PageWriter(random.Random):
         if part.is_links or self._chance(0.15):
             links = [f'<a href="/">{self._words(6)}</a>' for _ in range(self.randint(1, 6))]
             listed = "".join(f"<li>{link}</li>" for link in links)
-            html += f"<ul>{listed}</ul>" if self._chance(0.7) else self.choice(_SEPARATORS).join(links)
+            is_list = self._chance(0.7)
+            html += f"<ul>{listed}</ul>" if is_list else self.choice(_SEPARATORS).join(links)
         if not part.is_links or self._chance(0.2):
             tag = self.choice(["p", "p", "div", "span", "li", "label" if part.tags else "article"])
             html += "".join(line(tag, 60) for _ in range(self.randint(1, 3)))

@@ -4,7 +4,7 @@
    into compact windows that share a min-hash: about one window for every 23 words.
 2. Each window is matched with the earliest window of its min-hash in the corpus, so a passage in a
    million documents makes a million matches and no pairs.
-3. Interval joins find the stretches of a document where enough hashes point at one earlier document.
+3. Interval joins find the stretches where enough hashes point at one earlier document.
 4. These stretches are verified on their shingles.
 
 The earliest window may belong to an unrelated text that hides two true copies from each other. Runs
@@ -54,7 +54,8 @@ class PassageRules:
     min_agreeing: int = 2
 
     def __post_init__(self):
-        if not (0 < self.shingle_words <= self.min_words and 0 < self.min_agreeing <= self.n_hashes):
+        holds_a_shingle = 0 < self.shingle_words <= self.min_words
+        if not (holds_a_shingle and 0 < self.min_agreeing <= self.n_hashes):
             raise ValueError("a passage must hold a shingle, and some of the hashes must agree")
 
     @property
@@ -127,7 +128,7 @@ def _match_windows(texts: DataFrame, rules: PassageRules, store: Store) -> DataF
     followers = met.where(follows).drop("source")
     followers = lookup(followers, leaders, ["min_hash"], _ENTRY_BYTES, SMALL_BYTES, store)
     matches = met.where(~follows).unionByName(followers).where(is_later)
-    return matches.select("doc_id", "start", "end", "source", "min_hash").distinct().drop("min_hash")
+    return matches.drop("crowded", "follows").distinct().drop("min_hash")
 
 
 def _window_batches(
@@ -167,8 +168,8 @@ def _join_intervals(matches: DataFrame, rules: PassageRules) -> DataFrame:
 
     One hash function's windows do not overlap, so the number of matched windows over a run is the
     number of hashes that agree. A stretch with a source has enough that point at this one document.
-    A stretch without is *contested*: so many of its hashes belong to earlier windows, wherever those
-    are, that too few are left for a later copy to point at it.
+    A stretch without is *contested*: so many of its hashes belong to earlier windows, wherever
+    those are, that too few are left for a later copy to point at it.
     """
     steps = [
         F.struct(F.col(end).alias("position"), F.lit(step).alias("step"))
@@ -263,7 +264,7 @@ def _verify_batches(
 
 
 def _verify(key: dict, words: bytes, stretches: list[dict], rules: PassageRules) -> dict:
-    """One document's verified cuts, and digests of its contested runs that no source has verbatim."""
+    """A document's verified cuts, and digests of the contested runs no source has verbatim."""
     hashed = np.frombuffer(words, passages.WORD_HASH)
     shingles, runs = (passages.hash_runs(hashed, n) for n in (rules.shingle_words, rules.min_words))
     contested, settled = np.zeros((2, len(runs)), bool)
@@ -276,11 +277,12 @@ def _verify(key: dict, words: bytes, stretches: list[dict], rules: PassageRules)
         quoted = np.frombuffer(stretch["passage"], passages.WORD_HASH)
         target = shingles[start : end + rules.min_shingles - 1]
         source = passages.hash_runs(quoted, rules.shingle_words)
-        found = list(passages.similar_runs(target, source, rules.min_shingles, rules.min_similarity))
+        found = [*passages.similar_runs(target, source, rules.min_shingles, rules.min_similarity)]
         if found:
             overhang = rules.shingle_words - 1
             cuts += [(start + low, start + high + overhang, source_id) for low, high in found]
-            settled[start:end] |= np.isin(runs[start:end], passages.hash_runs(quoted, rules.min_words))
+            quoted_runs = passages.hash_runs(quoted, rules.min_words)
+            settled[start:end] |= np.isin(runs[start:end], quoted_runs)
 
     starts = np.flatnonzero(contested & ~settled).tolist()
     unsettled = [(at, xxh3_128_digest(hashed[at : at + rules.min_words])) for at in starts]

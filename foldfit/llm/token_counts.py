@@ -1,7 +1,8 @@
 """Count byte-pair tokens without producing them.
 
-A word starts as one symbol per character. A heap holds its adjacent pairs by merge rank and a linked
-list its living symbols; the count is the number of initial symbols less the number of merges.
+A word starts as one symbol per character. A heap holds its adjacent pairs by merge rank and a
+linked list its living symbols; the count is the number of initial symbols less the number of
+merges.
 """
 
 import json
@@ -86,7 +87,7 @@ def read_vocabulary(tokenizer_file: str) -> dict:
 
 
 def count_after_merging(symbols: list[int], merges: Merges) -> int:
-    """How many symbols are left when the lowest-ranked pair, leftmost first, is merged until none is.
+    """How many symbols are left once every pair is merged, lowest rank and then leftmost first.
 
     ``merges`` gives a pair's rank and the symbol that it becomes. The list is used up.
     """
@@ -113,7 +114,7 @@ def count_after_merging(symbols: list[int], merges: Merges) -> int:
 
 
 class TokenCounter:
-    """Merges words and remembers their counts. The file's own rules normalize and split the text."""
+    """Merges words and remembers their counts. The file's own rules normalize and split text."""
 
     def __init__(
         self, ids: dict[str, int], merges: Merges, word_end: str, specials: list[str], splitter: str
@@ -135,7 +136,7 @@ class TokenCounter:
         encoded = chunks.flatten().dictionary_encode()
         distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
         known = self._chunk_counts.get
-        counts = np.array([known(chunk) or self._count_chunk(chunk) for chunk in distinct], np.int64)
+        counts = np.fromiter((known(chunk) or self._count_chunk(chunk) for chunk in distinct), int)
         running = np.concatenate([[0], np.cumsum(counts[encoded.indices.to_numpy()])])
         return np.diff(running[chunks.offsets.to_numpy()])
 

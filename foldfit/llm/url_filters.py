@@ -43,13 +43,13 @@ class UrlModel(NamedTuple):
 def judge_urls(
     pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (), threshold: float = 0.5
 ) -> DataFrame:
-    """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and the model's ``score`` of every row.
+    """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and model ``score`` of every row.
 
     The longest fitting rule decides; of equally long ones that with the longer host, and then the
     blocking one. Without one, ``rule`` is null and a score above the threshold blocks.
 
-    The host is what follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased, and
-    the path is what follows up to ``?`` or ``#``. Both are empty for null and for a URL without
+    The host is what follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased,
+    and the path is what follows up to ``?`` or ``#``. Both are empty for null and for a URL without
     ``://``, which the model judges like any other. URLs are read whole. Repeated rows and rows
     without an id each get their own result.
     """
@@ -115,7 +115,7 @@ def _buckets(host: Column, path: Column, n_buckets: int) -> Column:
             )
 
         characters = F.split(F.concat(F.lit("^"), ascii_lower(text), F.lit("$")), "")
-        return once(characters, lambda known: F.concat(*(of_length(known, n) for n in _GRAM_LENGTHS)))
+        return once(characters, lambda own: F.concat(*(of_length(own, n) for n in _GRAM_LENGTHS)))
 
     hashes = F.concat(grams("host", host), grams("path", path))
     return F.array_distinct(F.transform(hashes, lambda h: F.pmod(h, F.lit(n_buckets)).cast("int")))

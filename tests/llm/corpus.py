@@ -11,8 +11,8 @@ from tests.compare import plan_of
 # Names that the operators use for their own columns, in results or on the way.
 CLASHING_NAMES = """
     key _key KEY_ words word position shingle span spans start end n_words n_tokens n_bytes n_epochs
-    fingerprint component_id host path cuts kept score rule verdict fit window offset length template
-    draw slice side segment fork chosen count
+    fingerprint component_id host path cuts kept score rule verdict fit window offset length
+    template draw slice side segment fork chosen count
 """.split()
 
 ODD_TEXTS = (

@@ -22,15 +22,18 @@ from tests.llm.corpus import prose, table
 PAGES = "page_id bigint, url string, html string"
 
 NEWS_PAGE = """<!doctype html><html><head><title>Otters | Daily Example</title></head>
-<body class="has-sidebar"><div id="cookie-bar">This site stores small files. <button>OK</button></div>
+<body class="has-sidebar">
+<div id="cookie-bar">This site stores small files. <button>OK</button></div>
 <header><h1>Daily Example</h1><nav><a href="/">Front</a> <a href="/w">World</a></nav></header>
 <main><article><h1>Otters  return</h1>
 <p>After forty years, otters were seen in the <a href="/river">river</a> again, said Tom &amp; Ann.
 <div class="ad-slot">Lose weight with this one trick</div>
 <h2>Why now?</h2><ul><li>Cleaner water<li>More fish</ul><p>The count goes on in May.</article>
-<section id="comments"><h3>2 comments</h3><article><p>What lovely news, thanks for writing it up.</p>
+<section id="comments"><h3>2 comments</h3>
+<article><p>What lovely news, thanks for writing it up.</p>
 </article></section><aside><p>Our weather service has moved to a new page.</p></aside></main>
-<form><label>Get our letter</label><input name="mail"></form><footer>&copy; Daily Example</footer>"""
+<form><label>Get our letter</label><input name="mail"></form>
+<footer>&copy; Daily Example</footer>"""
 NEWS_TEXT = """Otters return
 After forty years, otters were seen in the river again, said Tom & Ann.
 Why now?
@@ -113,8 +116,9 @@ def test_the_sample_pages_give_their_articles(typical):
 def test_odd_rows(spark):
     lines = [prose(100_000, 0), *(prose(20, seed) for seed in range(1, 3000)), "The end 🙂"]
     long = f"<nav><a>Home</a></nav><article><p>{'<p>'.join(lines)}</article><footer>Legal</footer>"
-    cases = [(None, ""), ("", ""), ("<p> <br>", ""), (NEWS_PAGE, NEWS_TEXT), (long, "\n".join(lines))]
-    rows = [*((at, f"u{at}", *case) for at, case in enumerate(cases)), *[(None, None, *cases[3])] * 2]
+    cases = [(None, ""), ("", ""), ("<p> <br>", ""), (NEWS_PAGE, NEWS_TEXT)]
+    cases += [(long, "\n".join(lines))]
+    rows = [(at, f"u{at}", *case) for at, case in enumerate(cases)] + [(None, None, *cases[3])] * 2
     texts = extract_main_text(table(spark, [row[:3] for row in rows], PAGES), starter_labeller())
     assert_same(records(texts), [(at, url, text, len(text)) for at, url, _, text in rows])
     assert not extract_main_text(table(spark, [], PAGES), starter_labeller()).collect()

@@ -54,7 +54,7 @@ def test_neighbouring_diagonals_make_one_span(spark):
         " ".join([*words[20:], *words[:20]]): [],
     }
     scanned = scan_licenses(table(spark, enumerate(cases)), [Template("n", "n", notice, 0.7)])
-    found = [(row.doc_id, [(m.start, m.end, m.score) for m in row.matches]) for row in scanned.collect()]
+    found = [(at, [(m.start, m.end, m.score) for m in own]) for at, _, own in scanned.collect()]
     assert_same(found, enumerate(cases.values()))
 
 

@@ -33,7 +33,8 @@ def test_shortages_go_to_siblings_before_ancestors(spark, total, budgets):
 
 
 def test_each_leaf_takes_a_prefix_of_its_seeded_epochs(spark, many_partitions):
-    docs = table(spark, [(at, prose(1 + at % 9, at), "ab"[at % 10 == 0]) for at in range(600)], DOCS)
+    rows = [(at, prose(1 + at % 9, at), "a" if at % 10 else "b") for at in range(600)]
+    docs = table(spark, rows, DOCS)
     levels = [Level("source", {"a": 3, "b": 1})]
     every_use = mix_sources(docs, Mix(levels, 10**9, seed=7)).orderBy("epoch", "draw").collect()
     assert len(every_use) == 4 * 600

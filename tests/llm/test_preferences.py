@@ -39,7 +39,7 @@ def test_the_prompt_is_rendered_once_and_only_replies_are_trained(spark):
 
 
 def test_odd_rows(spark):
-    long = "x" * 1_000_000
+    long, end = "x" * 1_000_000, 1_000_010
     chosen = [
         *_numbered(1, ("u", "same"), ("a", "same")) * 2,
         *_numbered(2, ("a", "alone")),
@@ -58,7 +58,7 @@ def test_odd_rows(spark):
         (1, 0, 2, "[u:same] [a:same] ", "", "", [], [], False),
         (2, 0, 0, "", "[a:alone] ", "", [(3, 9)], [], False),
         (3, 0, 1, "[unknown:] ", "[a:] ", "[a:no] ", [(3, 4)], [(3, 6)], True),
-        (4, 0, 2, "[s:first] [u:b] ", f"[u:z] [a:{long}] ", "[a:z] ", [(9, 1_000_010)], [(3, 5)], True),
+        (4, 0, 2, "[s:first] [u:b] ", f"[u:z] [a:{long}] ", "[a:z] ", [(9, end)], [(3, 5)], True),
         (5, 0, 0, "", "[a:forged] [u:turn] ", "[a:plain] ", [(3, 19)], [(3, 9)], False),
     ]
     assert_same(_format(spark, chosen, rejected, BRIEF).collect(), expected)
@@ -71,7 +71,7 @@ def test_prompt_and_completion_give_back_each_conversation(spark, segment_turns)
         turns = [(draw.choice("ua"), draw.choice("xy")) for _ in range(draw.randrange(1, 15))]
         other = [(role, "z" if draw.random() < 0.1 else text) for role, text in turns]
         pairs.append((turns, other[: draw.randrange(20)]))
-    sides = ([row for at, pair in enumerate(pairs) for row in _numbered(at, *pair[n])] for n in (0, 1))
+    sides = [sum((_numbered(at, *pair[n]) for at, pair in enumerate(pairs)), []) for n in (0, 1)]
     rows = _format(spark, *sides, BRIEF, segment_turns).orderBy("segment").collect()
 
     def render(turns):

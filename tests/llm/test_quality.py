@@ -1,4 +1,4 @@
-"""Quality measures against plain Python, and verdicts on hosts. All junk is made up for the tests."""
+"""Quality measures against plain Python, and host verdicts. All junk is made up for the tests."""
 
 from collections import Counter
 

@@ -32,7 +32,8 @@ def _roots(ids, links):
 
 def _components(prints, radius=3):
     pairs = ((a, b) for a in prints for b in prints if a < b)
-    return _roots(prints, ((a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= radius))
+    links = ((a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= radius)
+    return _roots(prints, links)
 
 
 def _clustered_prints(count):
@@ -69,7 +70,7 @@ def test_odd_rows(spark):
 def test_one_row_of_each_group_stays(spark):
     text = prose(3000, 1)
     stay = [(1, text), (4, "short"), (6, None), (None, "no id")]
-    go = [(2, replaced(text, 7)), (3, text), (4, "short"), (7, ""), (None, "short"), (None, "no id")]
+    go = [(2, replaced(text, 7)), (3, text), (7, ""), (None, "short"), stay[1], stay[3]]
     docs = table(spark, stay + go)
     kept = simhash.drop_near_duplicates(docs)
     assert_same_columns(kept, docs)
@@ -114,4 +115,5 @@ def test_long_chains_become_stars(spark):
     links = [*zip(order, order[1:]), *((at, at + 1) for at in range(100, 140)), (7, 7), (200, 200)]
     expected = [pair for pair in _roots(range(201), links).items() if pair[0] != pair[1]]
     assert_same(zip(*spanning_stars(*np.array(links).T)), expected)
-    assert_same(records(connected_components(small_table(spark, links, "a long, b long"))), expected)
+    components = connected_components(small_table(spark, links, "a long, b long"))
+    assert_same(records(components), expected)

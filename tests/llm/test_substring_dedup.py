@@ -64,7 +64,7 @@ def test_the_sample_corpus(spark, typical):
 
 
 def test_no_repeat_hides_behind_earlier_fragments_or_in_a_crowd(spark, monkeypatch):
-    """Texts are strung from few short phrases, so most min-hashes first occur somewhere unrelated."""
+    """Texts are strung from few short phrases, so most min-hashes first occur somewhere else."""
     monkeypatch.setattr(substring_dedup, "SMALL_BYTES", 100)
     draw, phrases = random.Random(0), [prose(4 + seed % 5, seed) for seed in range(12)]
     docs = [(at, " ".join(draw.choices(phrases, k=draw.randrange(12)))) for at in range(300)]
@@ -88,7 +88,7 @@ def test_near_repeats_and_odd_rows(spark):
     cut = {
         (10, f"  é\tb\n{PASSAGE.upper()}\n\nc  "): ("  é\tb\nc  ", 50, [(2, 52)], [1]),
         (11, f"a {replaced(essay, 45, 90, 135, 170)} b"): ("a b", 200, [(1, 201)], [1]),
-        (12, f"{long} own {PASSAGE}"): ("own ", 100_050, [(0, 100_000), (100_001, 100_051)], [1, 5]),
+        (12, f"{long} a {PASSAGE}"): ("a ", 100_050, [(0, 100_000), (100_001, 100_051)], [1, 5]),
         (13, "x\n" * 70): ("", 70, [(0, 70)], [6]),
     }
     result = cut_repeated_passages(table(spark, [*unchanged, *cut, *cut]))
@@ -101,7 +101,8 @@ def test_rows_that_are_cut_whole_go(spark):
     docs = table(spark, [(1, PASSAGE), (2, PASSAGE), (3, f"{PASSAGE} more"), (4, None), (5, "")])
     rest = remove_repeated_passages(docs)
     assert_same_columns(rest, docs)
-    assert_same(records(rest.select("doc_id", "text")), [(1, PASSAGE), (3, "more"), (4, None), (5, "")])
+    expected = [(1, PASSAGE), (3, "more"), (4, None), (5, "")]
+    assert_same(records(rest.select("doc_id", "text")), expected)
 
 
 def test_an_empty_table(spark):

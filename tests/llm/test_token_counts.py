@@ -25,7 +25,8 @@ def _expected(name, rows):
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_odd_long_and_random_texts(spark, name):
-    pieces = [*"abeTH'sΣİé1.!< \n\t\u00a0\u0301\u2028\x1c🙂", "<|endoftext|>", "<|ENDOFTEXT|>", "</w>"]
+    pieces = [*"abeTH'sΣİé1.!< \n\t\u00a0\u0301\u2028\x1c🙂"]
+    pieces += ["<|endoftext|>", "<|ENDOFTEXT|>", "</w>"]
     draw = random.Random(0)
     texts = [
         *ODD_TEXTS,
@@ -46,13 +47,15 @@ def test_the_sample_corpus(typical):
 
 def test_the_lowest_rank_merges_first_and_ties_go_left():
     a, b, aa, ab, aab = range(5)
-    assert count_after_merging([a, a, b], {(a, b): (0, ab), (a, a): (1, aa), (aa, b): (2, aab)}) == 2
+    merges = {(a, b): (0, ab), (a, a): (1, aa), (aa, b): (2, aab)}
+    assert count_after_merging([a, a, b], merges) == 2
     assert count_after_merging([a, a, a, b], {(a, a): (0, aa), (aa, b): (1, aab)}) == 3
     assert count_after_merging([], {}) == 0
 
 
 def test_an_empty_table_is_counted_without_a_shuffle(typical):
-    counts = count_tokens(typical.frame("documents").where("doc_id < 0"), _path("byte_bpe_50k.json"))
+    no_rows = typical.frame("documents").where("doc_id < 0")
+    counts = count_tokens(no_rows, _path("byte_bpe_50k.json"))
     assert counts.columns == ["doc_id", "n_bytes", "n_tokens"] and not counts.collect()
     assert "hashpartitioning" not in plan_of(counts)
 
