@@ -1,8 +1,8 @@
 """From a raw ``documents`` table to a training mix, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return their input's columns. Nulls, empty and long texts, ties, repeated rows, empty
-tables and extra columns are treated as each stage's operator describes.
+All but the last return their input's columns. Nulls, empty and long texts, ties, repeated rows,
+empty tables and extra columns are treated as each stage's operator describes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
