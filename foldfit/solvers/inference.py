@@ -5,14 +5,14 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from foldfit.solvers.linear import COLLINEAR_SHARE, Components, LinearModel
-from foldfit.solvers.moments import Moments, inverse_or_zero
+from foldfit.solvers.linear import LinearModel
+from foldfit.solvers.moments import Moments
 
 # A feature is redundant once other features leave no more than this share of its variance.
 REDUNDANT_SHARE = 1e-9
 
-# Squared weight in a collinear relation from which a feature counts as part of it.
-_COLLINEAR_WEIGHT = 1e-16
+# Directions with less than this share of the largest variance are rounding, not signal.
+_RANK_TOLERANCE = 1e-11
 
 
 @dataclass(frozen=True)
@@ -60,12 +60,14 @@ def gaussian_fit(train: Moments) -> GaussianFit:
 def unexplained_shares(features: Moments) -> np.ndarray:
     """Share of each feature's variance that all other features leave; NaN for a constant.
 
-    A member of an exactly collinear group has 0. For every other feature the share is the
-    reciprocal of its diagonal entry in the pseudo-inverse of the correlation matrix.
+    Each feature is regressed on the others by itself, so a relation that holds only up to decimal
+    rounding does not spread to features outside it.
     """
-    components = Components.of(features)
-    variances = components.variances_above(COLLINEAR_SHARE)
-    weights = components.loadings**2
-    collinear = weights[:, variances == 0].sum(axis=1) > _COLLINEAR_WEIGHT
-    shares = np.minimum(inverse_or_zero(weights @ inverse_or_zero(variances)), 1.0)
-    return np.where(features.scale > 0, np.where(collinear, 0.0, shares), np.nan)
+    correlation, varying = features.correlation, np.flatnonzero(features.scale > 0)
+    shares = np.full(len(correlation), np.nan)
+    for position in varying:
+        others = varying[varying != position]
+        with_others = correlation[others, position]
+        fit = np.linalg.lstsq(correlation[np.ix_(others, others)], with_others, _RANK_TOLERANCE)
+        shares[position] = np.clip(1 - with_others @ fit[0], 0, 1)
+    return shares
