@@ -1,66 +1,108 @@
-"""Update the model with each month's load, without reading earlier loads again."""
+"""Update the model with each month's load, without reading earlier loads again.
 
+Each load's own moments are stored with the span of ``loaded_at`` that it covers. The models follow
+from those alone, so months may be applied in any order, and a month in several parts.
+"""
+
+import logging
 from datetime import date, datetime, timezone
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from foldfit.functions.dates import utc_month
 from foldfit.operators.prepare import log_examples
 from foldfit.operators.records import MOMENTS
-from foldfit.operators.summaries import moments, solve_each, with_earlier
+from foldfit.operators.summaries import merge_moments, moments, solve_each, with_earlier
 from foldfit.operators.validation import MIN_TRAINING_ROWS
 from foldfit.solvers.linear import least_squares
+from foldfit.sources.tables import small_table
 from foldfit.sources.versions import VersionedTable
 
-# ``moments`` covers the load and all before it: the state from which the next load continues.
-_MODEL = (
-    "n_total bigint, intercept double, coefficients array<double>, train_rmse double, "
-    f"moments {MOMENTS}"
-)
+log = logging.getLogger(__name__)
+
+# ``n_rows`` counts unusable rows too; ``first`` and ``last`` are microseconds.
+_SPAN = "load_month date, n_rows bigint, first bigint, last bigint"
+_MODEL = "n_total bigint, intercept double, coefficients array<double>, train_rmse double"
 
 
-def _table(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, folder, f"load_month date, {_MODEL}")
+def _loads(spark: SparkSession, folder: str) -> VersionedTable:
+    return VersionedTable(spark, f"{folder}/loads", f"{_SPAN}, moments {MOMENTS}")
 
 
-def _month_start(day: date, months_later: int = 0) -> datetime:
-    year, month = divmod(12 * day.year + day.month - 1 + months_later, 12)
-    return datetime(year, month + 1, 1, tzinfo=timezone.utc)
+def _models(spark: SparkSession, folder: str) -> VersionedTable:
+    return VersionedTable(spark, f"{folder}/models", f"load_month date, {_MODEL}")
 
 
 def _refit(moments, earlier):
     total = earlier + moments
     if total.n < MIN_TRAINING_ROWS:
-        yield total.n, None, None, None, total
+        yield total.n, None, None, None
     else:
         model = least_squares(total)
-        yield total.n, model.intercept, model.coefficients, model.rmse(total), total
+        yield total.n, model.intercept, model.coefficients, model.rmse(total)
 
 
-def apply_loads(articles: DataFrame, folder: str, open_month: date | None = None) -> None:
-    """Store a model for each UTC month of ``loaded_at`` after the last one stored.
+def apply_loads(articles: DataFrame, folder: str, open_month: date | None = None) -> dict:
+    """Bring the stored model of each UTC month of ``loaded_at`` up to date with these rows.
 
-    Rows of months already applied are filtered out in the scan, so applying a load again changes
-    nothing. ``open_month`` names a month that is still being loaded; it and later ones must wait.
+    A scan of ``loaded_at`` alone shows which months have anything new, and only those are read.
+    Rows outside a month's stored spans are added to it. Rows that cover stored spans replace them
+    if they are more. Rows within stored spans count as applied, so applying a load again changes
+    nothing, and any other overlap is refused. ``open_month`` and later months are held back.
+
+    Returns how many rows were applied and how many counted as applied before.
     """
-    table = _table(articles.sparkSession, folder)
-    newest, month = table.read(), F.col("load_month")
-    last = newest.agg(F.max(month)).first()[0]
-    if last is not None:
-        articles = articles.where(F.col("loaded_at") >= _month_start(last, 1))
+    spark, loaded_at = articles.sparkSession, F.col("loaded_at")
     if open_month is not None:
-        articles = articles.where(F.col("loaded_at") < _month_start(open_month))
-    examples = log_examples(articles.withColumn("load_month", utc_month("loaded_at")))
-    if examples.rows.isEmpty():
-        return
-
-    is_state = month.eqNullSafe(F.lit(last))
-    state = newest.where(is_state).select(month, "moments")
-    loads = state.unionByName(moments(examples.rows, examples.columns, by="load_month"))
-    table.commit(solve_each(with_earlier(loads, "load_month").where(~is_state), _refit, _MODEL))
+        opening = datetime(open_month.year, open_month.month, 1, tzinfo=timezone.utc)
+        articles = articles.where(loaded_at < opening)
+    dated = articles.withColumn("load_month", utc_month(loaded_at))
+    micros = F.unix_micros(loaded_at)
+    extent = F.count("*").alias("n_rows"), F.min(micros).alias("first"), F.max(micros).alias("last")
+    offered = dated.where(loaded_at.isNotNull()).groupBy("load_month").agg(*extent).collect()
+
+    loads = _loads(spark, folder)
+    stored = loads.read().drop("moments").collect()
+    new = [span for span in offered if _is_new(span, _overlapping(span, stored))]
+    if new:
+        spans = (loaded_at.between(*(F.timestamp_micros(F.lit(at)) for at in s[2:])) for s in new)
+        examples = log_examples(dated.where(reduce(or_, spans)))
+        summaries = moments(examples.rows, examples.columns, by="load_month")
+        replaced = [old.first for span in new for old in _overlapping(span, stored)]
+        kept = loads.read().where(~F.col("first").isin(replaced))
+        loads.commit(kept.unionByName(small_table(spark, new, _SPAN).join(summaries, "load_month")))
+
+    # The models carry the loads' version, so a run that stopped between the two is completed here.
+    months = with_earlier(merge_moments(loads.read().select("load_month", "moments")), "load_month")
+    _models(spark, folder).commit(solve_each(months, _refit, _MODEL), loads.last_version())
+
+    n_new, n_offered = (sum(span.n_rows for span in spans) for spans in (new, offered))
+    counts = {"rows_applied": n_new, "rows_applied_before": n_offered - n_new}
+    log.info("%s", counts)
+    return counts
+
+
+def _overlapping(span: Row, stored: list[Row]) -> list[Row]:
+    return [old for old in stored if old.first <= span.last and span.first <= old.last]
+
+
+def _is_new(span: Row, overlapping: list[Row]) -> bool:
+    n_stored = sum(old.n_rows for old in overlapping)
+    covers = all(span.first <= old.first and old.last <= span.last for old in overlapping)
+    if covers and span.n_rows > n_stored:
+        return True
+    first, last = min(old.first for old in overlapping), max(old.last for old in overlapping)
+    if first <= span.first and span.last <= last and span.n_rows <= n_stored:
+        return False
+    raise ValueError(
+        f"the rows of {span.load_month:%Y-%m} overlap those applied before in part; "
+        "offer the whole month, or only what was loaded since"
+    )
 
 
 def read_models(spark: SparkSession, folder: str) -> DataFrame:
     """One model per ``load_month``; null while there are too few rows for one."""
-    return _table(spark, folder).read_all().drop("moments")
+    return _models(spark, folder).read()
