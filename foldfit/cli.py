@@ -18,9 +18,18 @@ from foldfit.columns import LABEL, SHARES, UNUSED_MEASURES, URL
 from foldfit.jobs import exploration, forecast, labels, monthly_models
 from foldfit.jobs.configured import run_configured
 from foldfit.jobs.export import export_log_labels
-from foldfit.jobs.holdout import compare_saved, run_holdout, run_table_holdout, run_variants
+from foldfit.jobs.holdout import (
+    compare_saved,
+    run_holdout,
+    run_named_holdout,
+    run_table_holdout,
+    run_variants,
+)
+from foldfit.jobs.merge_layouts import merge_layouts
 from foldfit.jobs.model_table import prepare_model_table
 from foldfit.jobs.resume import finished_seeds, resume_holdout
+from foldfit.jobs.saved_models import save_variant_models
+from foldfit.operators.prepare import log_examples
 from foldfit.plans.recipes import VARIANTS
 from foldfit.plans.splits import SEEDS
 from foldfit.queries.catalog import ANALYSES
@@ -39,6 +48,9 @@ _OPTIONS = {
     "drop": {"nargs": "*", "metavar": "COLUMN", "help": "columns that are not features"},
     "label": {"metavar": "COLUMN", "help": "the column to predict"},
     "key": {"metavar": "COLUMN", "help": "rows that agree in this column share a fold"},
+    "no_key": {"action": "store_true", "help": "let each row draw its fold for itself"},
+    "any_header": {"action": "store_true", "help": "take fields by position, whatever headers say"},
+    "skip_refused": {"action": "store_true", "help": "list files without the label, and go on"},
     "parquet": {"action": "store_true", "help": "the table is Parquet, not CSV"},
     "raw": {"action": "store_true", "help": "the files end in shares, not in its logarithm"},
     "max_scans": {"type": int, "metavar": "N", "help": "stop after this many scans of five seeds"},
@@ -64,9 +76,11 @@ def _read(spark: SparkSession, table: str, parquet: bool) -> DataFrame:
 
 
 @_command
-def holdout(spark, files, output, *, variant="plain", seeds=SEEDS, drop=UNUSED_MEASURES):
+def holdout(
+    spark, files, output, *, variant="plain", seeds=SEEDS, drop=UNUSED_MEASURES, any_header=False
+):
     """Fit and test a linear model on labelled article CSV files, once per seed."""
-    run_holdout(spark, files, output, variant, seeds, drop)
+    run_holdout(spark, files, output, variant, seeds, drop, any_header)
     return read_results(spark, output)
 
 
@@ -78,30 +92,43 @@ def holdout_table(
     *,
     label=LABEL,
     key=URL,
+    no_key=False,
     variant="plain",
     seeds=SEEDS,
-    drop=UNUSED_MEASURES,
+    drop=(URL, *UNUSED_MEASURES),
     parquet=False,
+    skip_refused=False,
 ):
-    """Like holdout, for any table. CSV columns are named by the header and their types inferred."""
-    run_table_holdout(_read(spark, table, parquet), output, label, key, variant, seeds, drop)
+    """Like holdout, for any table. The columns of each CSV file are found by its own header."""
+    key = None if no_key else key
+    if parquet:
+        run_table_holdout(spark.read.parquet(table), output, label, key, variant, seeds, drop)
+    else:
+        run_named_holdout(spark, table, output, label, drop, key, variant, seeds, skip_refused)
     return read_results(spark, output)
 
 
 @_command
-def resume(spark, files, output, *, variant="plain", seeds=SEEDS, max_scans=None):
+def resume(spark, files, output, *, variant="plain", seeds=SEEDS, max_scans=None, any_header=False):
     """Like holdout, but go on from the seeds that the output folder already has."""
-    resume_holdout(spark, files, output, variant, seeds, max_scans=max_scans)
+    resume_holdout(spark, files, output, variant, seeds, max_scans=max_scans, any_header=any_header)
     return finished_seeds(spark, output).orderBy("seed")
 
 
 @_command
-def compare(spark, files, output, *, seeds=SEEDS):
+def compare(spark, files, output, *, seeds=SEEDS, any_header=False):
     """Run all three variants on one scan and compare their errors."""
-    run_variants(spark, files, output, seeds=seeds)
+    run_variants(spark, files, output, seeds=seeds, any_header=any_header)
     return compare_saved(spark, output)
 
 
+@_command
+def save_models(spark, articles, output, *, seeds=SEEDS):
+    """Save the model of every variant and seed as a pyspark.ml PipelineModel."""
+    examples = log_examples(spark.read.parquet(articles))
+    return save_variant_models(examples, output, seeds=seeds).drop("coefficients")
+
+
 @_command
 def configured(spark, articles, configs, output, *, seeds=SEEDS):
     """Run the holdouts for every row of a table of settings."""
@@ -123,9 +150,15 @@ def explore_table(spark, table, output, *, label=SHARES, parquet=False):
 
 
 @_command
-def export(spark, files, output):
+def export(spark, files, output, *, any_header=False):
     """Turn raw CSV files into labelled ones, with the logarithm of shares as label."""
-    return export_log_labels(spark, files, output)
+    return export_log_labels(spark, files, output, any_header)
+
+
+@_command
+def merge_files(spark, files, output):
+    """Bring raw and labelled CSV files of differing layouts into one typed table."""
+    merge_layouts(spark, files, output)
 
 
 @_command
@@ -155,16 +188,16 @@ def merge_labels(spark, articles, readings, output):
 
 @_command
 def refit(spark, articles, output, *, open_month=None):
-    """Add a model for each finished monthly load that the output folder does not have yet."""
+    """Bring the model of each finished monthly load up to date with the articles."""
     open_month = open_month or datetime.now(timezone.utc).date()
     monthly_models.apply_loads(spark.read.parquet(articles), output, open_month)
     return monthly_models.read_models(spark, output).drop("coefficients").orderBy("load_month")
 
 
 @_command
-def watch_files(spark, inbox, output, *, raw=False, interval=None):
+def watch_files(spark, inbox, output, *, raw=False, interval=None, any_header=False):
     """Load new CSV files exactly once, and quarantine their faulty lines."""
-    ingest.run_ingest(spark, inbox, output, raw, StreamOptions(interval))
+    ingest.run_ingest(spark, inbox, output, raw, StreamOptions(interval), any_header)
 
 
 @_command

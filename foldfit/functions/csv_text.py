@@ -41,6 +41,11 @@ def first_field(line: Column) -> Column:
     )
 
 
+def decimal_number(field: Column) -> Column:
+    """The field as a double if it is a decimal number, else null. It may overflow to infinity."""
+    return F.when(field.rlike(rf"\A *+{_DECIMAL} *+\z"), field.cast("double"))
+
+
 def trailing_numbers(line: Column) -> Column:
     """The fields after the first as doubles; null or not finite where one is no decimal number.
 
@@ -51,10 +56,7 @@ def trailing_numbers(line: Column) -> Column:
     rest = F.substr(line, F.instr(line, ",") + 1)
     as_list = F.from_json(F.concat(F.lit("["), rest, F.lit("]")), "array<double>")
     at_once = F.when(json_safe & rest.contains(","), as_list)
-    one_by_one = F.transform(
-        F.filter(split_fields(line), lambda _, at: at > 0),
-        lambda field: F.when(field.rlike(rf"\A *+{_DECIMAL} *+\z"), field.cast("double")),
-    )
+    one_by_one = F.transform(F.filter(split_fields(line), lambda _, at: at > 0), decimal_number)
     return F.coalesce(at_once, one_by_one)
 
 

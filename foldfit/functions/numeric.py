@@ -68,3 +68,8 @@ def linear_combination(names: Sequence[str], weights: Iterable[float], constant:
     """The constant plus the weighted sum of the named columns."""
     terms = (f"{quoted(name)} * {_literal(w)}" for name, w in zip(names, weights, strict=True))
     return F.expr(" + ".join([_literal(constant), *terms]))
+
+
+def constants(numbers: Iterable[float]) -> Column:
+    """The numbers as a literal array of doubles."""
+    return F.expr("array(" + ", ".join(map(_literal, numbers)) + ")")

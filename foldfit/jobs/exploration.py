@@ -5,9 +5,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from foldfit.columns import SHARES
-from foldfit.operators.covariance import covariance_matrix, covariances_with, weakest_covariance
+from foldfit.operators.covariance import covariances_with, weakest_covariance
 from foldfit.operators.csv_lines import has_all_fields, parse_lines, typed
-from foldfit.operators.describe import describe
+from foldfit.operators.overview import overview
 from foldfit.operators.prepare import numeric_columns, require_numeric, trim_names
 from foldfit.operators.profile import first_rows
 from foldfit.sources.csv_files import READING_ORDER, read_lines, text_settings, with_reading_order
@@ -45,16 +45,17 @@ def explore_table(table: DataFrame, output_folder: str, target: str = SHARES) ->
 
 def _explore(table: DataFrame, first: DataFrame, target: str, output_folder: str) -> dict:
     columns = numeric_columns(table)
-    matrix = write_table(covariance_matrix(table, columns), f"{output_folder}/{COVARIANCES}")
+    n_rows, matrix, description = overview(table, columns)
+    matrix.coalesce(1).write.parquet(f"{output_folder}/{COVARIANCES}")
     with_target = covariances_with(matrix, target)
-    statistics = describe(table, columns).join(
+    statistics = description.join(
         with_target.withColumnRenamed("covariance", f"cov_{target}"), "column_name"
     )
-    write_table(statistics, f"{output_folder}/{STATISTICS}")
+    statistics.coalesce(1).write.parquet(f"{output_folder}/{STATISTICS}")
 
     weakest = weakest_covariance(with_target, columns).first()
     report = {
-        "rows": table.count(),
+        "rows": n_rows,
         "columns": len(table.columns),
         "first_rows": [dict(zip(first.columns, map(_shown, row))) for row in first.collect()],
         f"weakest_covariance_with_{target}": weakest and weakest.asDict(),

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from foldfit.columns import LABEL, MEASURES, SHARES, URL, doubles
 from foldfit.operators.csv_lines import (
     is_loaded,
+    naming_foreign_files,
     observe_lines,
     parse_lines,
     typed,
@@ -17,16 +18,21 @@ from foldfit.sources.results import write_report
 LABELLED = "labelled"
 
 
-def export_log_labels(spark: SparkSession, input_folder: str, output_folder: str) -> dict:
+def export_log_labels(
+    spark: SparkSession, input_folder: str, output_folder: str, any_header: bool = False
+) -> dict:
     """Write the good lines to ``labelled`` in a new folder, and report how many were skipped.
 
     The files have a header and no ``shares``. Any ``name=value`` folders of the input are kept.
+    A file that its header shows to be labelled already, or reordered, is refused unless
+    ``any_header`` is set.
     """
     refuse_existing(spark, output_folder)
-    with text_settings(spark):
-        lines = read_lines(spark, input_folder).drop("source_file")
-        partitions = lines.drop("line").columns
-        parsed, counts = observe_lines(with_log_target(parse_lines(lines)), SHARES)
+    with text_settings(spark), naming_foreign_files():
+        lines = read_lines(spark, input_folder)
+        partitions = lines.drop("source_file", "line").columns
+        parsed = parse_lines(lines, None if any_header else SHARES)
+        parsed, counts = observe_lines(with_log_target(parsed), SHARES)
         labelled = typed(parsed.where(is_loaded()), LABEL, *partitions)
         write_csv(labelled, f"{output_folder}/{LABELLED}", partition_by=partitions)
     return write_report(spark, output_folder, counts.get)

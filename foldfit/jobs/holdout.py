@@ -1,16 +1,22 @@
 """The main job: from labelled CSV files to the saved errors of a repeated holdout."""
 
 import time
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from foldfit.columns import LABEL, UNUSED_MEASURES, URL
-from foldfit.functions.numeric import all_finite
-from foldfit.operators.csv_lines import is_loaded, observe_lines, parse_lines, typed
+from foldfit.columns import LABEL, SHARES, UNUSED_MEASURES, URL
+from foldfit.functions.numeric import all_finite, finite_counts
+from foldfit.operators.csv_lines import (
+    is_loaded,
+    naming_foreign_files,
+    observe_lines,
+    parse_lines,
+    typed,
+)
 from foldfit.operators.prepare import (
     Examples,
     check_features,
@@ -19,12 +25,21 @@ from foldfit.operators.prepare import (
     trim_names,
 )
 from foldfit.operators.summaries import fetch_folds
+from foldfit.operators.validation import ERRORS
 from foldfit.plans.recipes import VARIANTS, FittedModel, Recipe, recipe_of
-from foldfit.plans.splits import SEEDS, Splits, holdouts
+from foldfit.plans.splits import (
+    ROW_ADDRESS,
+    SEEDS,
+    Splits,
+    holdouts,
+    random_holdouts,
+    with_row_address,
+)
 from foldfit.solvers.moments import Moments
 from foldfit.sources import results
 from foldfit.sources.csv_files import read_lines, text_settings
 from foldfit.sources.folders import refuse_existing
+from foldfit.sources.named_csv import NamedCsv, read_named_csv
 from foldfit.sources.tables import small_table
 
 
@@ -34,7 +49,7 @@ class Scan:
 
     features: tuple[str, ...]
     schema: dict[str, str]
-    counts: dict[str, int]
+    findings: dict
     folds: dict[int, tuple[Moments, Moments]]
     seconds: float
 
@@ -54,47 +69,96 @@ class Holdout:
         return tuple(getattr(self, name) for name in results.RESULT_COLUMNS)
 
 
-def _features(table: DataFrame, label: str, key: str, drop: Sequence[str]) -> tuple[str, ...]:
-    features = other_columns(table, [label, key, *drop])
+def _features(table: DataFrame, label: str, drop: Sequence[str]) -> tuple[str, ...]:
+    features = other_columns(table, [label, *drop])
     check_features(table, features, label)
     return features
 
 
-def _scan(examples: Examples, splits: Splits, counts: Observation) -> Scan:
-    """Summarize both folds of every seed in one pass. Fails on an empty fold."""
-    started = time.monotonic()
+def summarize_folds(examples: Examples, splits: Splits) -> dict[int, tuple[Moments, Moments]]:
+    """Both folds of every seed, from one pass. Fails on an empty fold."""
     folds = dict(zip(splits.ids, fetch_folds(examples.rows, examples.columns, splits)))
-    seconds = time.monotonic() - started
     for seed, (train, test) in folds.items():
         if not (train.n and test.n):
             raise ValueError(f"seed {seed} has an empty fold: {train.n} train, {test.n} test")
+    return folds
+
+
+def _scan(examples: Examples, splits: Splits, findings: Callable[[int], dict]) -> Scan:
+    """Time the pass. Afterwards ``findings`` is given the number of rows used."""
+    started = time.monotonic()
+    folds = summarize_folds(examples, splits)
+    seconds = time.monotonic() - started
     types = dict(examples.rows.dtypes)
     schema = {name: types[name] for name in examples.columns}
-    return Scan(examples.features, schema, counts.get, folds, seconds)
+    n_rows = sum(fold.n for fold in folds[splits.ids[0]])
+    return Scan(examples.features, schema, findings(n_rows), folds, seconds)
+
+
+def _splits(seeds: Iterable[int], key: str | None) -> Splits:
+    return random_holdouts(seeds) if key is None else holdouts(seeds, key)
 
 
 def scan_input(
-    spark: SparkSession, folder: str, seeds: Iterable[int], drop: Sequence[str] = UNUSED_MEASURES
+    spark: SparkSession,
+    folder: str,
+    seeds: Iterable[int],
+    drop: Sequence[str] = UNUSED_MEASURES,
+    any_header: bool = False,
 ) -> Scan:
     """Scan the good lines of a folder of labelled article files."""
-    with text_settings(spark):
-        lines, counts = observe_lines(parse_lines(read_lines(spark, folder)), LABEL)
+    with text_settings(spark), naming_foreign_files():
+        parsed = parse_lines(read_lines(spark, folder), None if any_header else LABEL)
+        lines, counts = observe_lines(parsed, LABEL)
         table = typed(lines.where(is_loaded()), LABEL)
-        return _scan(Examples(table, _features(table, LABEL, URL, drop)), holdouts(seeds), counts)
+        examples = Examples(table, _features(table, LABEL, [URL, *drop]))
+        return _scan(examples, holdouts(seeds), lambda _: counts.get)
 
 
 def scan_table(
-    table: DataFrame, label: str, key: str, seeds: Iterable[int], drop: Sequence[str]
+    table: DataFrame, label: str, key: str | None, seeds: Iterable[int], drop: Sequence[str]
 ) -> Scan:
     """Scan the rows of any table whose features and label are finite."""
-    table, label, key = trim_names(table), label.strip(), key.strip()
-    require_columns(table, [key])
-    features = _features(table, label, key, drop)
-    usable, counts = all_finite([*features, label]), Observation()
-    used = F.count_if(usable)
-    skipped = F.count("*") - used
-    rows = table.observe(counts, used.alias("rows_used"), skipped.alias("rows_skipped"))
-    return _scan(Examples(rows.where(usable), features, label), holdouts(seeds, key), counts)
+    label, key = label.strip(), key and key.strip()
+    table = trim_names(with_row_address(table) if key is None else table)
+    require_columns(table, [key or ROW_ADDRESS])
+    features, counts = _features(table, label, [key or ROW_ADDRESS, *drop]), Observation()
+    rows = table.observe(counts, F.count("*").alias("n")).where(all_finite([*features, label]))
+
+    def findings(used: int) -> dict:
+        return {"rows_used": used, "rows_skipped": counts.get["n"] - used}
+
+    return _scan(Examples(rows, features, label), _splits(seeds, key), findings)
+
+
+def scan_named_files(
+    source: NamedCsv, label: str, key: str | None, seeds: Iterable[int], drop: Sequence[str]
+) -> Scan:
+    """Scan the lines whose label and features, the undropped names of every file, are numbers."""
+    totals, n_files = source.totals(), source.count_names()
+    if not totals["files_accepted"]:
+        raise ValueError(f"no file has a column {label}")
+    uneven = [name for name, count in n_files.items() if count < totals["files_accepted"]]
+    if key is not None and (key in uneven or key not in n_files):
+        raise ValueError(f"not every file has the key column {key}")
+    excluded = {label, key, SHARES, *uneven, *(name.strip() for name in drop)}
+    features = tuple(name for name in n_files if name not in excluded)
+    rows = source.rows([*features, label], [] if key is None else [key])
+    check_features(rows, features, label)
+
+    def findings(used: int) -> dict:
+        skipped = totals.pop("lines_in_accepted_files") - used
+        counts = {"rows_used": used, "rows_skipped": skipped}
+        return {**totals, "names_not_in_all_files": uneven, **counts}
+
+    usable = Examples(rows.where(all_finite([*features, label])), features, label)
+    try:
+        return _scan(usable, _splits(seeds, key), findings)
+    except ValueError:
+        counts = rows.agg(finite_counts(features)).first()[0]
+        if any(counts) and (texts := [name for name, count in zip(features, counts) if not count]):
+            raise ValueError(f"these columns are not numeric: {', '.join(texts)}") from None
+        raise
 
 
 def evaluate(scan: Scan, recipe: Recipe) -> list[Holdout]:
@@ -115,7 +179,7 @@ def _save(spark: SparkSession, scan: Scan, recipe: Recipe, output: str) -> dict:
     results.write_results(table, f"{output}/{results.RESULTS}")
     results.write_summary(table, f"{output}/{results.SUMMARY}")
     models = {f"seed {outcome.seed}": outcome.model.by_term() for outcome in outcomes}
-    return results.write_report(spark, output, {"schema": scan.schema, **scan.counts, **models})
+    return results.write_report(spark, output, {"schema": scan.schema, **scan.findings, **models})
 
 
 def run_holdout(
@@ -125,22 +189,25 @@ def run_holdout(
     variant: str = "plain",
     seeds: Iterable[int] = SEEDS,
     drop: Sequence[str] = UNUSED_MEASURES,
+    any_header: bool = False,
 ) -> dict:
     """Write ``results`` and ``summary`` to a new output folder, and return the job's report.
 
     The report has the schema that the model saw, how many lines were skipped, and each seed's
-    coefficients and intercept.
+    coefficients and intercept. Fields are taken by position, so a file that its header shows to be
+    raw or reordered is refused, unless ``any_header`` is set.
     """
     recipe = recipe_of(variant)
     refuse_existing(spark, output_folder)
-    return _save(spark, scan_input(spark, input_folder, seeds, drop), recipe, output_folder)
+    scan = scan_input(spark, input_folder, seeds, drop, any_header)
+    return _save(spark, scan, recipe, output_folder)
 
 
 def run_table_holdout(
     table: DataFrame,
     output_folder: str,
     label: str = LABEL,
-    key: str = URL,
+    key: str | None = URL,
     variant: str = "plain",
     seeds: Iterable[int] = SEEDS,
     drop: Sequence[str] = UNUSED_MEASURES,
@@ -148,23 +215,64 @@ def run_table_holdout(
     """``run_holdout`` for any table. Rows that agree in ``key`` share a fold.
 
     Every column but the label, the key and the dropped ones is a feature. Padding in names does not
-    matter, and a name in ``drop`` that the table lacks is ignored.
+    matter, and a name in ``drop`` that the table lacks is ignored. Without a key, each row of a
+    table that is read from Parquet draws its folds by where it is stored.
     """
     spark, recipe = table.sparkSession, recipe_of(variant)
     refuse_existing(spark, output_folder)
     return _save(spark, scan_table(table, label, key, seeds, drop), recipe, output_folder)
 
 
+def run_named_holdout(
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    label: str = LABEL,
+    drop: Sequence[str] = (URL, *UNUSED_MEASURES),
+    key: str | None = None,
+    variant: str = "plain",
+    seeds: Iterable[int] = SEEDS,
+    skip_refused: bool = False,
+) -> DataFrame:
+    """``run_holdout`` for CSV files whose headers name their columns, in any order.
+
+    The features are the columns that all files have, but for the label, the key, ``shares`` and the
+    dropped ones. Without a key, each line draws its folds for itself. A file that lacks the label
+    or repeats a name stops the job, or with ``skip_refused`` is left out and listed in ``files``.
+
+    Returns each seed's sizes and errors, beside the ``full_rmse`` of a fit on all ``n`` rows.
+    """
+    label, key, recipe = label.strip(), key and key.strip(), recipe_of(variant)
+    refuse_existing(spark, output_folder)
+    with read_named_csv(spark, input_folder, [label]) as source:
+        if not skip_refused:
+            source.require_all_accepted()
+        scan = scan_named_files(source, label, key, seeds, drop)
+        source.files.write.parquet(f"{output_folder}/{results.FILES}")
+    _save(spark, scan, recipe, output_folder)
+
+    def describe(outcome: Holdout) -> tuple:
+        train, test = scan.folds[outcome.seed]
+        both = train + test
+        full_rmse = recipe.fit(scan.features, both).linear.rmse(both)
+        errors = outcome.train_rmse, outcome.test_rmse, full_rmse
+        return outcome.seed, len(scan.features), both.n, train.n, test.n, *errors
+
+    schema = f"seed int, n_features int, n bigint, {ERRORS}, full_rmse double"
+    return small_table(spark, map(describe, evaluate(scan, recipe)), schema)
+
+
 def run_variants(
     spark: SparkSession,
     input_folder: str,
     output_folder: str,
     recipes: Mapping[str, Recipe] = VARIANTS,
     seeds: Iterable[int] = SEEDS,
+    any_header: bool = False,
 ) -> None:
     """Run several recipes on one scan. Each gets its own subfolder of a new output folder."""
     refuse_existing(spark, output_folder)
-    scan = scan_input(spark, input_folder, seeds)
+    scan = scan_input(spark, input_folder, seeds, any_header=any_header)
     for name, recipe in recipes.items():
         _save(spark, scan, recipe, f"{output_folder}/{name}")
 

@@ -1,12 +1,14 @@
-"""Store the table that models are fitted on."""
+"""Store the table that models are fitted on, as columns or as vectors."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from foldfit.columns import FEATURES
 from foldfit.functions.numeric import quoted
-from foldfit.operators.prepare import log_examples
+from foldfit.operators.prepare import Examples, assemble, log_examples
 from foldfit.sources.folders import refuse_existing, write_table
 from foldfit.sources.results import write_report
 
@@ -18,18 +20,36 @@ def prepare_model_table(
 ) -> DataFrame:
     """Write ``article_id``, the features and the log label of the usable rows; return that table.
 
-    The report beside it has its schema and how many rows were skipped.
+    The report beside it has its schema and how many rows were skipped, counted in the same scan.
     """
-    spark = articles.sparkSession
-    examples = log_examples(articles, features)
+
+    def columns(examples: Examples) -> DataFrame:
+        return examples.rows.selectExpr("article_id", *map(quoted, examples.columns))
+
+    return _store(articles, output_folder, features, columns)
+
+
+def prepare_vector_table(
+    articles: DataFrame, output_folder: str, features: Sequence[str] = FEATURES
+) -> DataFrame:
+    """``prepare_model_table`` with the ``features`` as one array beside the ``label``."""
+    return _store(articles, output_folder, features, partial(assemble, keep=["article_id"]))
+
+
+def _store(
+    articles: DataFrame,
+    output_folder: str,
+    features: Sequence[str],
+    lay_out: Callable[[Examples], DataFrame],
+) -> DataFrame:
+    spark, read, written = articles.sparkSession, Observation(), Observation()
+    rows = lay_out(log_examples(articles.observe(read, F.count("*").alias("n")), features))
     refuse_existing(spark, output_folder)
-    rows = examples.rows.selectExpr("article_id", *map(quoted, examples.columns))
-    table = write_table(rows, f"{output_folder}/{TABLE}")
-    written = table.count()
+    table = write_table(rows.observe(written, F.count("*").alias("n")), f"{output_folder}/{TABLE}")
     report = {
         "schema": dict(table.dtypes),
-        "rows_written": written,
-        "rows_skipped": articles.count() - written,
+        "rows_written": written.get["n"],
+        "rows_skipped": read.get["n"] - written.get["n"],
     }
     write_report(spark, output_folder, report)
     return table

@@ -32,6 +32,7 @@ def resume_holdout(
     seeds: Sequence[int] = SEEDS,
     seeds_per_scan: int = 5,
     max_scans: int | None = None,
+    any_header: bool = False,
 ) -> bool:
     """Compute the seeds that are not stored yet, and tell whether the job is now complete.
 
@@ -56,7 +57,7 @@ def resume_holdout(
     missing = sorted(set(seeds) - {row.seed for row in stored})
     scans = [missing[at : at + seeds_per_scan] for at in range(0, len(missing), seeds_per_scan)]
     for some in scans[:max_scans]:
-        outcomes = evaluate(scan_input(spark, input_folder, some), recipe)
+        outcomes = evaluate(scan_input(spark, input_folder, some, any_header=any_header), recipe)
         records = ((*outcome.record, attempt, task) for outcome in outcomes)
         progress.commit(small_table(spark, records, _PROGRESS_SCHEMA).coalesce(1))
     if max_scans is not None and max_scans < len(scans):

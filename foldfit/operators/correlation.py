@@ -10,7 +10,8 @@ from foldfit.functions.numeric import finite_counts, finite_or_null, is_finite,
 from foldfit.operators.cells import for_every_column
 from foldfit.operators.lookup import BROADCAST_BYTES, lookup
 from foldfit.operators.ranks import centered_rank, with_ranks
-from foldfit.sources.folders import materialize
+from foldfit.sources.folders import Store, scratch_tables
+from foldfit.sources.tables import fetched
 
 
 def label_correlations(
@@ -22,7 +23,14 @@ def label_correlations(
     second adds up the label ranks that go with each distinct value of each column, so the ranks of
     those values never have to be joined back to the rows.
     """
-    label_counts = materialize(
+    with scratch_tables(table.sparkSession) as store:
+        return fetched(_correlations(table, columns, label, broadcast_bytes, store))
+
+
+def _correlations(
+    table: DataFrame, columns: Sequence[str], label: str, broadcast_bytes: int, store: Store
+) -> DataFrame:
+    label_counts = store(
         table.groupBy(finite_or_null(label).alias("value"))
         .agg(F.count("*").alias("rows"), finite_counts(columns).alias("counts"))
         .where(F.col("value").isNotNull())
@@ -30,7 +38,7 @@ def label_correlations(
     n_labels, n_rows = label_counts.agg(F.count("*"), F.zeroifnull(F.sum("rows"))).first()
     # A column's gaps shift the ranks of the label, so each label has a rank per column.
     per_column = label_counts.select("value", F.posexplode("counts").alias("position", "n"))
-    labels = _with_deviations(per_column, n_labels)
+    labels = _with_deviations(per_column, n_labels, store)
     # Each list has one entry per column.
     in_column_order = F.sort_array(F.collect_list(F.struct("position", "rank")))
     label_ranks = labels.groupBy(F.col("value").alias("label")).agg(
@@ -40,7 +48,7 @@ def label_correlations(
     rows = table.select(finite_or_null(label).alias("label"), vector(columns).alias("values"))
     rows = rows.where(F.col("label").isNotNull())
     counts = (
-        lookup(rows, label_ranks, ["label"], 8 * len(columns) + 64, broadcast_bytes)
+        lookup(rows, label_ranks, ["label"], 8 * len(columns) + 64, broadcast_bytes, store)
         .select("label", "label_ranks", F.posexplode("values").alias("position", "value"))
         .where(is_finite("value"))
         .groupBy("position", "value")
@@ -50,7 +58,7 @@ def label_correlations(
             F.sum(F.get("label_ranks", "position")).alias("its_label_ranks"),
         )
     )
-    values = _with_deviations(counts, n_rows, all_labels=F.col("its_labels"))
+    values = _with_deviations(counts, n_rows, store, all_labels=F.col("its_labels"))
     label_deviations = F.col("its_labels") - F.col("n") * F.col("all_labels") / F.col("total")
     sums = values.groupBy("position").agg(
         F.sum("n").alias("n"),
@@ -72,10 +80,12 @@ def label_correlations(
     return for_every_column(correlations, columns)
 
 
-def _with_deviations(counts: DataFrame, largest_group: int, **sums: Column) -> DataFrame:
+def _with_deviations(
+    counts: DataFrame, largest_group: int, store: Store, **sums: Column
+) -> DataFrame:
     """Add how far each value (``deviation``) and its ``rank`` are from their column's mean."""
     sums = {"sum": F.col("value") * F.col("n"), **sums}
-    return with_ranks(counts, ["position"], ["value"], sums, largest_group).withColumns(
+    return with_ranks(counts, ["position"], ["value"], sums, largest_group, store).withColumns(
         {"deviation": F.col("value") - F.try_divide("sum", "total"), "rank": centered_rank()}
     )
 

@@ -1,29 +1,29 @@
 """Sample covariances. Each pair of columns uses the rows in which both are finite."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from foldfit.functions.aggregates import covariance
+from foldfit.functions.numeric import finite_or_null
 from foldfit.operators.blocks import map_blocks
-from foldfit.operators.cells import name_at
+from foldfit.operators.cells import name_at, present_values
 from foldfit.solvers.moments import PairMoments
 
+PAIRS = "a int, b int, n bigint, mean_a double, mean_b double, scatter double"
 
-def _pair_summaries(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per task and unordered pair of column positions."""
 
-    def summarize(blocks):
-        nothing = PairMoments.of(np.full((1, len(columns)), np.nan))
-        pairs = reduce(operator.add, (PairMoments.of(block) for block, _ in blocks), nothing)
-        a, b = np.triu_indices(len(columns))
-        yield a, b, pairs.n[a, b], pairs.mean[a, b], pairs.mean[b, a], pairs.scatter[a, b]
+def no_pairs(n_columns: int) -> PairMoments:
+    return PairMoments.of(np.full((1, n_columns), np.nan))
+
 
-    schema = "a int, b int, n bigint, mean_a double, mean_b double, scatter double"
-    return map_blocks(table, columns, summarize, schema)
+def pair_arrays(pairs: PairMoments) -> tuple[np.ndarray, ...]:
+    """The columns of ``PAIRS``, with an entry per unordered pair of column positions."""
+    a, b = np.triu_indices(len(pairs.n))
+    n = pairs.n[a, b].astype(np.int64)
+    return a, b, n, pairs.mean[a, b], pairs.mean[b, a], pairs.scatter[a, b]
 
 
 def covariance_matrix(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -33,13 +33,23 @@ def covariance_matrix(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     per pair. Spark then merges the tasks' sums pair by pair.
     """
     columns = tuple(columns)
+
+    def summarize(blocks):
+        per_block = (PairMoments.of(block) for block, _ in blocks)
+        yield pair_arrays(sum(per_block, no_pairs(len(columns))))
+
+    return merge_pairs(map_blocks(table, columns, summarize, PAIRS), columns)
+
+
+def merge_pairs(task_pairs: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``covariance_matrix`` from each task's ``PAIRS``."""
     first = F.col("id").cast("int")
-    every_pair = table.sparkSession.range(len(columns), numPartitions=1).select(
+    every_pair = task_pairs.sparkSession.range(len(columns), numPartitions=1).select(
         first.alias("a"),
         F.explode(F.sequence(first, F.lit(len(columns) - 1))).alias("b"),
         F.lit(0).alias("n"),
     )
-    parts = _pair_summaries(table, columns).unionByName(every_pair, allowMissingColumns=True)
+    parts = task_pairs.unionByName(every_pair, allowMissingColumns=True)
 
     # Means are taken relative to those of the largest part, so that no large numbers cancel.
     pair, n = Window.partitionBy("a", "b"), F.col("n")
@@ -76,6 +86,14 @@ def covariances_with(matrix: DataFrame, target: str) -> DataFrame:
     return column.select(F.col("column_a").alias("column_name"), "covariance")
 
 
+def target_covariances(table: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
+    """What ``covariances_with`` gives, from one plain aggregation instead of the whole matrix."""
+    values = present_values(table, columns, finite_or_null(target).alias("target"))
+    with_target = covariance(F.col("value"), F.col("target")).alias("covariance")
+    per_column = values.groupBy("position").agg(with_target)
+    return per_column.select(name_at(columns).alias("column_name"), "covariance")
+
+
 def weakest_covariance(covariances: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The ``column_name`` with the least ``abs_covariance``; on a tie the earliest column."""
     return (

@@ -4,8 +4,12 @@ Each line is judged by itself, so a file of any length is split among tasks, and
 header cannot shift the columns of the others. The input may be a stream.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -32,11 +36,16 @@ BAD_NUMBER = "bad_number"
 NOT_POSITIVE = "not_positive"
 LOADED = "loaded"
 
+_FOREIGN_FILE = r"the header of (\S+) does not name the url, the measures and \w+, in this order"
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+
+def parse_lines(lines: DataFrame, target: str | None = None) -> DataFrame:
     """Add to each ``line`` its ``status``, its ``url`` and its other fields as ``numbers``.
 
     The numbers of a loaded line are all finite. On other lines they may be null or infinite.
+
+    Fields are taken by position. Given the ``target`` that the last one should hold, a header with
+    the usual number of fields but other names fails the job, as its file would be misread.
     """
     line, numbers, url = map(F.col, ("line", "numbers", URL))
     status = (
@@ -48,12 +57,38 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(F.exists(split_fields(line), lambda field: F.trim(field) == ""), MISSING_VALUE)
         .otherwise(BAD_NUMBER)
     )
+    if target is not None:
+        status = F.when(_is_foreign_header(target), _refusal(target)).otherwise(status)
     fields = lines.withColumns({URL: F.trim(first_field(line)), "numbers": trailing_numbers(line)})
     # Spark would push a later filter on the status down and parse the line again for each mention
     # of a field. It pushes nothing through a generator, so each line is parsed once.
     return fields.withColumn("status", F.explode(F.array(status)))
 
 
+def _is_foreign_header(target: str) -> Column:
+    line, numbers = F.col("line"), F.col("numbers")
+    has_only_names = (1 + F.size(numbers) == N_FIELDS) & F.array_max(numbers).isNull()
+    names = F.translate(line, ' "', "")
+    is_header = F.lower(names).rlike(f"(^|,)({URL}|{SHARES}|{LABEL})(,|$)")
+    return has_only_names & is_header & (names != ",".join([URL, *MEASURES, target]))
+
+
+def _refusal(target: str) -> Column:
+    message = f"the header of %s does not name the url, the measures and {target}, in this order"
+    return F.raise_error(F.format_string(message, "source_file"))
+
+
+@contextmanager
+def naming_foreign_files() -> Iterator[None]:
+    """Turn the failure of a task that met a foreign header into a plain ``ValueError``."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as failure:
+        if refusal := re.search(_FOREIGN_FILE, str(failure)):
+            raise ValueError(refusal[0]) from None
+        raise
+
+
 def with_log_target(parsed: DataFrame) -> DataFrame:
     """Replace the last number by its logarithm. Lines that have none are no longer loaded."""
     target = F.get("numbers", len(MEASURES))

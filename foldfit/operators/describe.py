@@ -14,33 +14,51 @@ from foldfit.functions.numeric import is_finite, quoted
 from foldfit.operators.blocks import map_blocks
 from foldfit.operators.cells import for_every_column
 from foldfit.operators.ranks import count_values, holds_quantile, quantile, with_ranks
+from foldfit.sources.folders import Store, materialize, scratch_tables
+from foldfit.sources.tables import fetched
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
+# Per column ``position`` and bin ``value``: ``n`` values from ``low`` to ``high``. ``excess`` and
+# ``squares`` sum their distances from the column's ``center``.
+BINS = (
+    "position int, value double, n bigint, low double, high double, "
+    "center double, excess double, squares double"
+)
+
 # Sign, exponent and eight binary digits: at most a million bins, each 0.4% of its values wide.
 _BIN_BITS = 20
 
 
-def describe(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+def describe(
+    table: DataFrame, columns: Sequence[str], coarse: DataFrame | None = None
+) -> DataFrame:
     """The statistics of each column, from two scans.
 
     The first scan builds a coarse histogram, which shows the bins that hold the quartiles. The
     second counts the values in those bins one by one and all others in bulk. So only about one
-    value in a hundred is shuffled and sorted, and the quartiles are still exact.
+    value in a hundred is shuffled and sorted, and the quartiles are still exact. A caller that
+    has merged the ``coarse_bins`` already passes them as ``coarse``.
     """
-    means, ranges, most_values = _locate_quartiles(table, columns)
+    coarse = _histogram(table, columns, coarse_bins) if coarse is None else coarse
+    with scratch_tables(table.sparkSession) as store:
+        means, ranges, most_values = _locate_quartiles(coarse, len(columns), store)
+
+        def into_ranges(position, values):
+            """Move each value up to the next range, which changes no rank within a range."""
+            lows, highs = ranges[position].T
+            nearest = np.searchsorted(highs[:-1], values)
+            return np.clip(values, lows[nearest], highs[nearest])
+
+        counts = _histogram(table, columns, lambda block: _bins(block, into_ranges, means))
+        ranked = with_ranks(counts, ["position"], ["value"], largest_group=most_values, store=store)
+        return fetched(for_every_column(_statistics(ranked), columns))
 
-    def into_ranges(position, values):
-        """Move each value up to the next range, which changes no rank within a range."""
-        lows, highs = ranges[position].T
-        nearest = np.searchsorted(highs[:-1], values)
-        return np.clip(values, lows[nearest], highs[nearest])
 
-    counts = _histogram(table, columns, into_ranges, means)
-    ranked = with_ranks(counts, ["position"], ["value"], largest_group=most_values)
+def _statistics(ranked: DataFrame) -> DataFrame:
     n, excess = F.sum("n"), F.sum("excess")
     scatter = F.sum("squares") - excess * excess / n
-    statistics = ranked.groupBy("position").agg(
+    return ranked.groupBy("position").agg(
         n.alias("n"),
         (F.max("center") + excess / n).alias("mean"),
         stddev_from_scatter(scatter, n, F.min("low") < F.max("high")).alias("stddev"),
@@ -48,7 +66,6 @@ def describe(table: DataFrame, columns: Sequence[str]) -> DataFrame:
         *_quartiles(F.col("value")),
         F.max("high").alias("max_value"),
     )
-    return for_every_column(statistics, columns)
 
 
 def describe_target(table: DataFrame, target: str, by: str) -> DataFrame:
@@ -68,7 +85,7 @@ def describe_target(table: DataFrame, target: str, by: str) -> DataFrame:
         stddev = stddev_from_scatter(scatter, F.sum(n), varies("value"))
         return F.max(mean).alias(f"{prefix}mean"), stddev.alias(f"{prefix}stddev")
 
-    return with_ranks(counts, [by], ["value"], sums).groupBy(by).agg(
+    statistics = (
         F.sum(n).alias("n"),
         *mean_and_stddev(""),
         F.min("value").alias("min_value"),
@@ -76,6 +93,9 @@ def describe_target(table: DataFrame, target: str, by: str) -> DataFrame:
         F.max("value").alias("max_value"),
         *mean_and_stddev("log_"),
     )
+    with scratch_tables(table.sparkSession) as store:
+        ranked = with_ranks(counts, [by], ["value"], sums, store=store)
+        return materialize(ranked.groupBy(by).agg(*statistics))
 
 
 def _quartiles(value: Column) -> list[Column]:
@@ -83,23 +103,18 @@ def _quartiles(value: Column) -> list[Column]:
 
 
 def _locate_quartiles(
-    table: DataFrame, columns: Sequence[str]
+    bins: DataFrame, n_columns: int, store: Store
 ) -> tuple[np.ndarray, list[np.ndarray], int]:
     """Each column's mean, and the least and greatest value of each bin that holds a quartile.
 
     The last result bounds the number of distinct values that any column has in those bins.
     """
-
-    def leading_bits(_, values):
-        return (values.view(np.int64) & (-1 << (64 - _BIN_BITS))).view(np.float64)
-
-    means, ranges = np.zeros(len(columns)), [np.zeros((1, 2))] * len(columns)
-    bins = _histogram(table, columns, leading_bits, means)
+    means, ranges = np.zeros(n_columns), [np.zeros((1, 2))] * n_columns
     # True for at most two bins per quartile.
     wanted = F.greatest(*map(holds_quantile, QUARTILES.values()))
     distinct = F.when(F.col("low") < F.col("high"), F.col("n")).otherwise(1)
     located = (
-        with_ranks(bins, ["position"], ["value"], largest_group=2**_BIN_BITS)
+        with_ranks(bins, ["position"], ["value"], largest_group=2**_BIN_BITS, store=store)
         .groupBy("position")
         .agg(
             (F.sum("excess") / F.sum("n")).alias("mean"),
@@ -113,17 +128,37 @@ def _locate_quartiles(
     return means, ranges, max((column.distinct for column in located), default=0)
 
 
+def coarse_bins(block: np.ndarray) -> list[np.ndarray]:
+    """The ``BINS`` of the first scan, in which values with the same leading bits share a bin."""
+
+    def leading_bits(_, values):
+        return (values.view(np.int64) & (-1 << (64 - _BIN_BITS))).view(np.float64)
+
+    return _bins(block, leading_bits, np.zeros(block.shape[1]))
+
+
+def merge_bins(bins: DataFrame, *keys: str) -> DataFrame:
+    """Add up the ``BINS`` of all blocks."""
+    return bins.groupBy("position", "value", *keys).agg(
+        F.min("low").alias("low"),
+        *(F.max(name).alias(name) for name in ("high", "center")),
+        *(F.sum(name).alias(name) for name in ("n", "excess", "squares")),
+    )
+
+
 def _histogram(
-    table: DataFrame,
-    columns: Sequence[str],
-    bin_of: Callable[[int, np.ndarray], np.ndarray],
-    centers: np.ndarray,
+    table: DataFrame, columns: Sequence[str], bins_of: Callable[[np.ndarray], list[np.ndarray]]
 ) -> DataFrame:
-    """Per column ``position`` and bin ``value``: ``n`` values from ``low`` to ``high``.
+    def bins_of_blocks(blocks):
+        return (bins_of(block) for block, _ in blocks)
 
-    ``excess`` and ``squares`` sum their distances from the column's ``center``. ``bin_of`` maps a
-    column's values to bins and must keep their order.
-    """
+    return merge_bins(map_blocks(table, columns, bins_of_blocks, BINS))
+
+
+def _bins(
+    block: np.ndarray, bin_of: Callable[[int, np.ndarray], np.ndarray], centers: np.ndarray
+) -> list[np.ndarray]:
+    """The ``BINS`` of a block. ``bin_of`` maps a column's values to bins and keeps their order."""
 
     def bins_of_column(position, values):
         bins = bin_of(position, values)
@@ -141,21 +176,5 @@ def _histogram(
             np.add.reduceat(excess * excess, starts),
         )
 
-    def bins_of_blocks(blocks):
-        for block, _ in blocks:
-            present = (np.sort(column[np.isfinite(column)]) for column in block.T.copy())
-            yield map(np.concatenate, zip(*map(bins_of_column, range(len(centers)), present)))
-
-    schema = (
-        "position int, value double, n bigint, low double, high double, "
-        "center double, excess double, squares double"
-    )
-    return (
-        map_blocks(table, columns, bins_of_blocks, schema)
-        .groupBy("position", "value")
-        .agg(
-            F.min("low").alias("low"),
-            *(F.max(name).alias(name) for name in ("high", "center")),
-            *(F.sum(name).alias(name) for name in ("n", "excess", "squares")),
-        )
-    )
+    present = (np.sort(column[np.isfinite(column)]) for column in block.T.copy())
+    return list(map(np.concatenate, zip(*map(bins_of_column, range(len(centers)), present))))

@@ -16,6 +16,8 @@ from foldfit.operators.summaries import fetch_folds
 from foldfit.plans.splits import Splits
 from foldfit.solvers.linear import LinearModel, least_squares
 from foldfit.sources.tables import small_table
+from foldfit.sources.folders import scratch_tables
+from foldfit.sources.tables import fetched
 
 ERROR_LEVELS = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -124,7 +126,12 @@ def calibration(predictions: DataFrame, key: str, bins: int) -> DataFrame:
     are ranked as one and then divided among the bins that they reach into.
     """
     order = ["prediction", key, "label"]
-    ranked = with_ranks(count_values(predictions, *order), [], order)
+    with scratch_tables(predictions.sparkSession) as store:
+        ranked = with_ranks(count_values(predictions, *order), [], order, store=store)
+        return fetched(_errors_by_bin(ranked, bins))
+
+
+def _errors_by_bin(ranked: DataFrame, bins: int) -> DataFrame:
     reach = F.expr(f"sequence(before * {bins} div total, (before + n - 1) * {bins} div total)")
     bin_start = F.expr(f"(bin * total + {bins - 1}) div {bins}")
     bin_end = F.expr(f"((bin + 1) * total + {bins - 1}) div {bins}")

@@ -6,21 +6,21 @@ solution its iterations reach. The other operators are the faster and the reprod
 
 import time
 from collections.abc import Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from foldfit.functions.numeric import quoted
 from foldfit.operators.prepare import Examples
 from foldfit.operators.regression import ELASTIC_NET_MIXING, MAX_ITERATIONS
 from foldfit.plans.recipes import PLAIN, Recipe
 from foldfit.plans.splits import SEEDS, TRAIN_PERCENT
-from foldfit.sources.folders import materialize
+from foldfit.session import in_threads
+from foldfit.sources.folders import refuse_existing
 from foldfit.sources.results import RESULT_SCHEMA
 from foldfit.sources.tables import small_table
 
@@ -51,31 +51,45 @@ def build_pipeline(
     return Pipeline(stages=[*stages, model])
 
 
+def with_draws(rows: DataFrame, seeds: Sequence[int]) -> DataFrame:
+    """Add ``trains``: for each seed, whether the row drew the training fold."""
+    # Spark adds the partition's number to a seed, so neighbouring seeds are moved far apart.
+    draws = (F.rand(seed << 32) < TRAIN_PERCENT / 100 for seed in seeds)
+    return rows.withColumn("trains", F.array(*draws))
+
+
 def random_split_errors(
-    examples: Examples, recipe: Recipe = PLAIN, seeds: Iterable[int] = SEEDS, parallelism: int = 5
+    examples: Examples,
+    recipe: Recipe = PLAIN,
+    seeds: Iterable[int] = SEEDS,
+    model_folder: str | None = None,
+    parallelism: int = 5,
 ) -> DataFrame:
-    """The result table of a repeated holdout whose folds ``randomSplit`` draws.
+    """The result table of a repeated holdout with random folds, ``parallelism`` seeds at a time.
 
-    The vectors are assembled and stored once, so a fold has the same rows whenever it is computed.
-    ``parallelism`` seeds run at a time, each with its training fold cached for the stages' passes.
+    The vectors are cached once, with their draws, and each fold is a filter on them. Given a new
+    ``model_folder``, each seed's whole ``PipelineModel`` is saved to ``seed-<seed>`` in it.
     """
-    spark = examples.rows.sparkSession
+    spark, seeds = examples.rows.sparkSession, tuple(seeds)
+    if model_folder is not None:
+        refuse_existing(spark, model_folder)
     assembler, *learners = build_pipeline(examples.features, examples.label, recipe).getStages()
-    assembled = assembler.transform(examples.rows)
-    vectors = materialize(assembled.select(quoted(examples.label), assembler.getOutputCol()))
+    assembled = assembler.transform(with_draws(examples.rows, seeds))
+    vectors = assembled.select(quoted(examples.label), assembler.getOutputCol(), "trains")
     evaluator = RegressionEvaluator(labelCol=examples.label)
 
-    @inheritable_thread_target(spark)
     def holdout(seed):
-        started = time.monotonic()
-        train, test = vectors.randomSplit([float(TRAIN_PERCENT), 100.0 - TRAIN_PERCENT], seed)
-        try:
-            model = Pipeline(stages=learners).copy().fit(train.persist())
-            train_rmse = model.stages[-1].summary.rootMeanSquaredError
-        finally:
-            train.unpersist()
-        test_rmse = evaluator.copy().evaluate(model.transform(test))
-        return train_rmse, test_rmse, int(1000 * (time.monotonic() - started)), seed
+        started, trains = time.monotonic(), F.col("trains")[seeds.index(seed)]
+        model = Pipeline(stages=learners).copy().fit(vectors.where(trains))
+        train_rmse = model.stages[-1].summary.rootMeanSquaredError
+        test_rmse = evaluator.copy().evaluate(model.transform(vectors.where(~trains)))
+        time_ms = int(1000 * (time.monotonic() - started))
+        if model_folder is not None:
+            PipelineModel([assembler.copy(), *model.stages]).save(f"{model_folder}/seed-{seed}")
+        return train_rmse, test_rmse, time_ms, seed
 
-    with ThreadPoolExecutor(parallelism) as threads:
-        return small_table(spark, threads.map(holdout, seeds), RESULT_SCHEMA)
+    try:
+        vectors.persist().count()
+        return small_table(spark, in_threads(spark, holdout, seeds, parallelism), RESULT_SCHEMA)
+    finally:
+        vectors.unpersist()

@@ -80,11 +80,6 @@ def log_examples(
     return Examples(rows, tuple(features), LABEL)
 
 
-def skipped_rows(features: Sequence[str] = FEATURES, target: str = SHARES) -> Column:
-    """An aggregate: how many rows ``log_examples`` leaves out."""
-    return F.count("*") - F.count_if(is_usable(features, target))
-
-
 def assemble(examples: Examples, keep: Sequence[str] = ()) -> DataFrame:
     """The kept columns, the ``features`` as one array of doubles, and the ``label``."""
     label = F.col(quoted(examples.label)).cast("double")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foldfit.sources.folders import materialize
+from foldfit.sources.folders import Store, materialize
 
 # One task sorts this many rows in about a second.
 _WINDOW_ROWS = 2**20
@@ -39,16 +39,19 @@ def with_ranks(
     order: Sequence[str],
     sums: Mapping[str, Column] | None = None,
     largest_group: float = math.inf,
+    store: Store = materialize,
 ) -> DataFrame:
     """Place distinct rows, each standing for ``n`` equal ones, within their group.
 
     Adds ``before``, the number of the group's rows that sort earlier, ``total``, the number of all
     its rows, and the group's sum of each expression in ``sums``. A caller that knows a bound on any
     group's distinct rows passes it as ``largest_group``; if that is small, a plain window will do.
+    Otherwise the result reads a table of the ranked rows, which goes to ``store``.
     """
     sums = {"total": F.col("n"), **(sums or {})}
-    rank = _rank_in_windows if largest_group <= _WINDOW_ROWS else _rank_in_slices
-    return rank(counts, by, order, sums)
+    if largest_group <= _WINDOW_ROWS:
+        return _rank_in_windows(counts, by, order, sums)
+    return _rank_in_slices(counts, by, order, sums, store)
 
 
 def _rank_in_windows(
@@ -62,10 +65,14 @@ def _rank_in_windows(
 
 
 def _rank_in_slices(
-    counts: DataFrame, by: Sequence[str], order: Sequence[str], sums: Mapping[str, Column]
+    counts: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    sums: Mapping[str, Column],
+    store: Store,
 ) -> DataFrame:
     # Range borders come from a sample. Storing the slices fixes them for both readers below.
-    sliced = materialize(
+    sliced = store(
         counts.repartitionByRange(*by, *order)
         .sortWithinPartitions(*by, *order)
         .mapInArrow(_running_count, StructType(list(counts.schema)).add("so_far", "long"))

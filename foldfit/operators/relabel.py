@@ -14,16 +14,21 @@ from foldfit.operators.summaries import fold_moments, solve_each
 from foldfit.plans.recipes import INTERCEPT
 from foldfit.plans.splits import Splits
 from foldfit.solvers.linear import least_squares
+from foldfit.sources.folders import Store, materialize, scratch_tables
+from foldfit.sources.tables import fetched
 
 _FITS = {"before": SHARES, "after": "latest_shares"}
 
 
 def with_latest_shares(
-    articles: DataFrame, readings: DataFrame, broadcast_bytes: int = BROADCAST_BYTES
+    articles: DataFrame,
+    readings: DataFrame,
+    broadcast_bytes: int = BROADCAST_BYTES,
+    store: Store = materialize,
 ) -> DataFrame:
     """Add ``latest_shares``: the article's last valid reading, or else its own shares."""
     counts = latest_readings(readings).select("article_id", F.col(SHARES).alias("latest_shares"))
-    joined = lookup(articles, counts, ["article_id"], 48, broadcast_bytes=broadcast_bytes)
+    joined = lookup(articles, counts, ["article_id"], 48, broadcast_bytes, store)
     return joined.withColumn("latest_shares", F.coalesce("latest_shares", SHARES))
 
 
@@ -37,9 +42,11 @@ def coefficient_shift(
     check_features(articles, features)
     features = tuple(features)
     labels = {fit: F.coalesce(F.log(count), F.lit(0.0)) for fit, count in _FITS.items()}
-    rows = with_latest_shares(articles, readings).where(all_finite(features)).withColumns(labels)
     takes_part = F.array(*(F.when(F.col(count) > 0, True) for count in _FITS.values()))
-    fits = fold_moments(rows, [*features, *_FITS], Splits("fit", (0, 1), takes_part))
+    with scratch_tables(articles.sparkSession) as store:
+        updated = with_latest_shares(articles, readings, store=store)
+        rows = updated.where(all_finite(features)).withColumns(labels)
+        fits = fetched(fold_moments(rows, [*features, *_FITS], Splits("fit", (0, 1), takes_part)))
 
     def terms(fit, train, test):
         model = least_squares(train.select([*range(len(features)), len(features) + fit]))

@@ -20,6 +20,8 @@ SEEDS = tuple(range(10))
 TRAIN_PERCENT = 70
 CURVE_PERCENTS = (1, 2, 5, 10, 20, 35, 50, 70)
 
+ROW_ADDRESS = "row_address"
+
 # A row's role in one split.
 TEST, TRAIN, UNUSED = 0, 1, 2
 
@@ -100,7 +102,7 @@ def growing_training_sets(
 def with_row_address(stored: DataFrame) -> DataFrame:
     """Add ``row_address``, a hash of where each row lies in the Parquet files it is read from."""
     place = ("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
-    return stored.withColumn("row_address", F.xxhash64(*place))
+    return stored.withColumn(ROW_ADDRESS, F.xxhash64(*place))
 
 
 def random_holdouts(seeds: Iterable[int] = SEEDS, percent: int = TRAIN_PERCENT) -> Splits:
@@ -111,6 +113,6 @@ def random_holdouts(seeds: Iterable[int] = SEEDS, percent: int = TRAIN_PERCENT)
     """
     seeds = tuple(seeds)
     trains = F.transform(
-        F.lit(list(seeds)), lambda seed: F.pmod(F.xxhash64("row_address", seed), 100) < percent
+        F.lit(list(seeds)), lambda seed: F.pmod(F.xxhash64(ROW_ADDRESS, seed), 100) < percent
     )
     return Splits("seed", seeds, trains)

@@ -4,12 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldfit.columns import LABEL, MEASURES, NUMERIC_COLUMNS, URL
+from foldfit.functions.numeric import vector
 from foldfit.jobs.exploration import explore_files, read_statistics
 from foldfit.jobs.export import export_log_labels, read_export
+from foldfit.jobs.merge_layouts import merge_layouts
 from foldfit.operators.csv_lines import check_headers, infer_schemas
 from foldfit.queries import sql_parts as sql
 from foldfit.queries.inputs import csv_folder
-from foldfit.sources.csv_files import unpacked_file_id
+from foldfit.sources.csv_files import (
+    concatenate_lines_in_order,
+    unpack_files,
+    unpack_lines,
+    unpacked_file_id,
+)
 from foldfit.sources.folders import work_folder
 from foldfit.sources.tables import read_table
 from foldfit.streaming.ingest import read_all_lines, run_ingest
@@ -64,8 +71,8 @@ INFERRED_TYPES_SQL = rf"""
 def csv_load_with_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load good lines, quarantine faulty ones, and count what was stored by file and status."""
     output = work_folder(spark, "load")
-    with csv_folder(spark, sf_dir, "labelled_csv_lines", by_file=True) as files:
-        run_ingest(spark, files, output, raw=False)
+    with csv_folder(spark, sf_dir, "labelled_csv_lines", unpack_lines) as files:
+        run_ingest(spark, files, output, raw=False, any_header=True)
     stored = read_all_lines(spark, output).withColumn("file_id", unpacked_file_id())
     return stored.groupBy("file_id", "status").agg(F.count("*").alias("n_lines"))
 
@@ -79,8 +86,8 @@ LINE_STATUS_COUNTS_SQL = f"""
 def log_label_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Convert the raw files to labelled ones, and list the urls and labels read back from those."""
     output = work_folder(spark, "export")
-    with csv_folder(spark, sf_dir, "raw_csv_lines", by_file=True) as files:
-        export_log_labels(spark, files, output)
+    with csv_folder(spark, sf_dir, "raw_csv_lines", unpack_lines) as files:
+        export_log_labels(spark, files, output, any_header=True)
     file_id = unpacked_file_id("_metadata.file_path").alias("file_id")
     return read_export(spark, output).select(file_id, URL, LABEL)
 
@@ -91,10 +98,18 @@ EXPORTED_LABELS_SQL = f"""
 """
 
 
+def merge_csv_layouts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The labelled lines of files in differing layouts, with their columns matched by name."""
+    with csv_folder(spark, sf_dir, "mixed_csv_lines", unpack_files) as files:
+        merged = merge_layouts(spark, files, work_folder(spark, "merged-layouts"))
+    file_id, measures = unpacked_file_id().alias("file_id"), vector(MEASURES).alias("measures")
+    return merged.select(file_id, URL, measures, LABEL)
+
+
 def exploration_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Explore the raw files, and return each column's statistics and covariance with shares."""
     output = work_folder(spark, "exploration")
-    with csv_folder(spark, sf_dir, "raw_csv_lines") as files:
+    with csv_folder(spark, sf_dir, "raw_csv_lines", concatenate_lines_in_order) as files:
         explore_files(spark, files, output)
     return read_statistics(spark, output)
 

@@ -78,8 +78,7 @@ COVARIANCE_MATRIX_SQL = f"""
 
 def min_abs_covariance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The column with the smallest absolute covariance with shares."""
-    matrix = covariance.covariance_matrix(articles(spark, sf_dir), NUMERIC_COLUMNS)
-    with_shares = covariance.covariances_with(matrix, SHARES)
+    with_shares = covariance.target_covariances(articles(spark, sf_dir), NUMERIC_COLUMNS, SHARES)
     return covariance.weakest_covariance(with_shares, NUMERIC_COLUMNS)
 
 

@@ -1,14 +1,11 @@
 """The steps before a fit: preparing, assembling, splitting, standardizing and projecting."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldfit.columns import FEATURES
-from foldfit.jobs.model_table import prepare_model_table
+from foldfit.jobs.model_table import prepare_model_table, prepare_vector_table
 from foldfit.operators import features
-from foldfit.operators.prepare import assemble, log_examples, skipped_rows
 from foldfit.plans.recipes import COMPONENTS
 from foldfit.plans.splits import SEEDS, holdouts, is_train
 from foldfit.queries import sql_parts as sql
@@ -16,8 +13,6 @@ from foldfit.queries.inputs import articles, examples, training_examples
 from foldfit.sources.folders import work_folder
 from foldfit.sources.tables import spread
 
-log = logging.getLogger(__name__)
-
 
 def model_table_prepare(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store and return the usable articles with their features and log label only."""
@@ -30,11 +25,8 @@ MODEL_TABLE_SQL = f"""
 
 
 def assemble_features(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each usable article's features as one vector, beside its label."""
-    table = articles(spark, sf_dir)
-    assembled = assemble(log_examples(table), ["article_id"])
-    log.info("rows_skipped: %d", table.agg(skipped_rows()).first()[0])
-    return assembled
+    """Store and return each usable article's features as one vector, beside its label."""
+    return prepare_vector_table(articles(spark, sf_dir), work_folder(spark, "vector-table"))
 
 
 FEATURE_VECTORS_SQL = f"""

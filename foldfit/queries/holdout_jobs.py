@@ -1,15 +1,25 @@
-"""The main job in its variants: ten 70/30 holdouts of a linear model of log shares."""
+"""The main job in its variants: ten 70/30 holdouts of a linear model of log shares.
+
+The archived files are read by position, whatever their headers say, except where noted.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from foldfit.jobs.configured import run_configured
 from foldfit.jobs.export import LABELLED, export_log_labels
-from foldfit.jobs.holdout import compare_saved, run_holdout, run_table_holdout, run_variants
+from foldfit.jobs.holdout import (
+    compare_saved,
+    run_holdout,
+    run_named_holdout,
+    run_table_holdout,
+    run_variants,
+)
 from foldfit.jobs.resume import finished_seeds, resume_holdout
+from foldfit.jobs.saved_models import save_variant_models
 from foldfit.plans.recipes import PCA, PLAIN, SCALED
-from foldfit.queries.inputs import articles, csv_folder
-from foldfit.sources.csv_files import read_csv
-from foldfit.sources.folders import work_folder
+from foldfit.queries.inputs import articles, csv_folder, examples
+from foldfit.sources.csv_files import read_csv, unpack_files
+from foldfit.sources.folders import scratch_folder, work_folder
 from foldfit.sources.results import read_results, read_summary
 from foldfit.sources.tables import read_table
 
@@ -22,7 +32,7 @@ _COMPARED = {"def": PLAIN, "std": SCALED, "pca": PCA}
 def _run(spark: SparkSession, sf_dir: str, variant: str) -> str:
     output = work_folder(spark, f"holdout-{variant}")
     with csv_folder(spark, sf_dir, _INPUT) as files:
-        run_holdout(spark, files, output, variant)
+        run_holdout(spark, files, output, variant, any_header=True)
     return output
 
 
@@ -45,11 +55,25 @@ def holdout_job_from_raw_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole chain: label the raw files, load them by header and inferred types, and test."""
     export, output = work_folder(spark, "export"), work_folder(spark, "holdout-table")
     with csv_folder(spark, sf_dir, "raw_csv_lines") as files:
-        export_log_labels(spark, files, export)
+        export_log_labels(spark, files, export, any_header=True)
     run_table_holdout(read_csv(spark, f"{export}/{LABELLED}"), output)
     return read_results(spark, output)
 
 
+def holdout_job_keyless(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ten random holdouts of all labelled files, in any layout, with columns found by name."""
+    output = work_folder(spark, "holdout-keyless")
+    with scratch_folder(spark) as files:
+        for archive in (_INPUT, "mixed_csv_lines"):
+            unpack_files(read_table(spark, sf_dir, archive), f"{files}/{archive}")
+        return run_named_holdout(spark, files, output, skip_refused=True)
+
+
+def saved_variant_models(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each variant's and seed's coefficients and errors, from its saved and reloaded pipeline."""
+    return save_variant_models(examples(spark, sf_dir), work_folder(spark, "models"), _COMPARED)
+
+
 def holdout_job_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The saved count, mean, deviation and extremes of the ten test errors."""
     return read_summary(spark, _run(spark, sf_dir, "plain"))
@@ -59,8 +83,8 @@ def holdout_job_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The job, stopped after five seeds and resumed: each seed's errors and its attempt."""
     output = work_folder(spark, "holdout-resumed")
     with csv_folder(spark, sf_dir, _INPUT) as files:
-        resume_holdout(spark, files, output, max_scans=1)
-        resume_holdout(spark, files, output)
+        resume_holdout(spark, files, output, max_scans=1, any_header=True)
+        resume_holdout(spark, files, output, any_header=True)
     return finished_seeds(spark, output).select("seed", "train_rmse", "test_rmse", "attempt")
 
 
@@ -68,7 +92,7 @@ def saved_results_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run all three variants, and compare the errors in the result files that they saved."""
     output = work_folder(spark, "holdout-variants")
     with csv_folder(spark, sf_dir, _INPUT) as files:
-        run_variants(spark, files, output, _COMPARED)
+        run_variants(spark, files, output, _COMPARED, any_header=True)
     return compare_saved(spark, output, _COMPARED)
 
 

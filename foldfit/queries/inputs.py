@@ -1,6 +1,6 @@
 """The inputs that several analyses share."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from foldfit.columns import FEATURES
 from foldfit.operators.prepare import Examples, log_examples
 from foldfit.plans.splits import is_train
-from foldfit.sources.csv_files import concatenate_lines, unpack_lines
+from foldfit.sources.csv_files import concatenate_lines
 from foldfit.sources.folders import scratch_folder
 from foldfit.sources.tables import read_table
 
@@ -36,13 +36,12 @@ def with_host(per_site: DataFrame, sf_dir: str) -> DataFrame:
 
 @contextmanager
 def csv_folder(
-    spark: SparkSession, sf_dir: str, archive: str, by_file: bool = False
+    spark: SparkSession,
+    sf_dir: str,
+    archive: str,
+    write: Callable[[DataFrame, str], None] = concatenate_lines,
 ) -> Iterator[str]:
-    """The CSV files kept in a table of lines, as a folder that lasts for the block.
-
-    With ``by_file`` the path of each file holds its ``file_id``.
-    """
-    write = unpack_lines if by_file else concatenate_lines
+    """The CSV files kept in a table of lines, as a folder that lasts for the block."""
     with scratch_folder(spark) as folder:
         write(read_table(spark, sf_dir, archive), folder)
         yield folder

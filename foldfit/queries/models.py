@@ -8,6 +8,8 @@ from foldfit.operators import influence, regression
 from foldfit.operators.gamma import fit_gamma
 from foldfit.plans.splits import holdouts
 from foldfit.queries.inputs import examples, training_examples
+from foldfit.sources.folders import work_folder
+from foldfit.sources.results import write_report
 from foldfit.sources.tables import small_table
 
 log = logging.getLogger(__name__)
@@ -41,8 +43,10 @@ def gaussian_glm_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 def gamma_glm_coefficients(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A gamma model of expected shares, fitted on all usable articles."""
     fitted = fit_gamma(examples(spark, sf_dir))
-    level = logging.INFO if fitted.converged else logging.WARNING
-    log.log(level, "iterations: %d, converged: %s", fitted.iterations, fitted.converged)
+    if not fitted.converged:
+        log.warning("the gamma model has not converged after %d iterations", fitted.iterations)
+    report = {"iterations": fitted.iterations, "converged": bool(fitted.converged)}
+    write_report(spark, work_folder(spark, "gamma-fit"), report)
     terms = ((*term, fitted.mean_deviance) for term in fitted.model.by_term().items())
     return small_table(spark, terms, "term string, coefficient double, mean_deviance double")
 
@@ -55,7 +59,8 @@ def elastic_net_coefficients(spark: SparkSession, sf_dir: str) -> DataFrame:
 def iterative_fit_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How the first seed's training error falls in an iterative fit of at most 20 steps."""
     fitted = regression.fit_iteratively(training_examples(spark, sf_dir))
-    level = logging.WARNING if fitted.hit_limit else logging.INFO
-    log.log(level, "ended by the iteration limit: %s", fitted.hit_limit)
-    log.info("final model: %s", fitted.model.by_term())
+    if fitted.hit_limit:
+        log.warning("the fit was ended by the iteration limit")
+    report = {"hit_iteration_limit": bool(fitted.hit_limit), "model": fitted.model.by_term()}
+    write_report(spark, work_folder(spark, "iterative-fit"), report)
     return fitted.history

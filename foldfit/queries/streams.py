@@ -19,7 +19,7 @@ from foldfit.sources.folders import scratch_folder, work_folder
 from foldfit.sources.replay import Replay, arrival_batches, replay
 from foldfit.sources.tables import read_table, table_path
 from foldfit.streaming import holdouts, ingest, monitor, scores, statistics
-from foldfit.streaming.runner import FILES_PER_BATCH, StreamOptions
+from foldfit.streaming.runner import StreamOptions
 
 _BATCHES = 3
 
@@ -30,13 +30,9 @@ def _replay(
     return replay(spark, table_path(sf_dir, table), arrival, _BATCHES)
 
 
-def _options(spark: SparkSession, *feeds: Replay) -> StreamOptions:
-    """Take the feeds in their batches, with one state store per core."""
-    files = max(feed.files_per_batch or FILES_PER_BATCH for feed in feeds)
-    return StreamOptions(
-        files_per_batch=min(files, FILES_PER_BATCH),
-        state_partitions=spark.sparkContext.defaultParallelism,
-    )
+def _options(spark: SparkSession) -> StreamOptions:
+    """One state store per core."""
+    return StreamOptions(state_partitions=spark.sparkContext.defaultParallelism)
 
 
 def stream_csv_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -45,7 +41,7 @@ def stream_csv_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     with scratch_folder(spark) as inbox:
         for files in arrival_batches(archive, "file_id", _BATCHES):
             unpack_lines(files, inbox)
-            ingest.run_ingest(spark, inbox, output, raw=True)
+            ingest.run_ingest(spark, inbox, output, raw=True, any_header=True)
     outcome = F.col("outcome")
     return (
         ingest.read_all_lines(spark, output)
@@ -77,7 +73,7 @@ def stream_score_incoming(spark: SparkSession, sf_dir: str) -> DataFrame:
     train(articles(spark, sf_dir), model, "pca")
     with _replay(spark, sf_dir, "incoming_articles", "arrived_at") as feed:
         for _ in feed.deliveries:
-            job = scores.start_scoring(spark, feed.inbox, model, output, _options(spark, feed))
+            job = scores.start_scoring(spark, feed.inbox, model, output, _options(spark))
             job.awaitTermination()
     return scores.read_scores(spark, output)
 
@@ -87,7 +83,7 @@ def stream_monthly_describe(spark: SparkSession, sf_dir: str) -> DataFrame:
     output = work_folder(spark, "monthly-statistics")
     with _replay(spark, sf_dir, "articles", "loaded_at") as feed:
         for _ in feed.deliveries:
-            job = statistics.start_statistics(spark, feed.inbox, output, _options(spark, feed))
+            job = statistics.start_statistics(spark, feed.inbox, output, _options(spark))
             job.awaitTermination()
     return statistics.read_statistics(spark, output)
 
@@ -106,7 +102,7 @@ def stream_holdout_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
     output = work_folder(spark, "running-holdouts")
     with _replay(spark, sf_dir, "articles", "loaded_at") as feed:
         for _ in feed.deliveries:
-            job = holdouts.start_holdouts(spark, feed.inbox, output, _options(spark, feed))
+            job = holdouts.start_holdouts(spark, feed.inbox, output, _options(spark))
             job.awaitTermination()
     return holdouts.read_holdouts(spark, output).drop("intercept", "coefficients")
 
@@ -120,7 +116,7 @@ def stream_error_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
         _replay(spark, sf_dir, "incoming_articles", "arrived_at") as versions,
         _replay(spark, sf_dir, "share_readings", "arrived_at") as counts,
     ):
-        options = _options(spark, versions, counts)
+        options = _options(spark)
         for _ in zip_longest(versions.deliveries, counts.deliveries):
             job = monitor.start_monitor(spark, versions.inbox, counts.inbox, model, output, options)
             job.awaitTermination()

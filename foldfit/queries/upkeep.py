@@ -8,6 +8,7 @@ from foldfit.functions.dates import utc_month
 from foldfit.jobs.forecast import score_latest_versions, train
 from foldfit.jobs.labels import compact_labels, merge_readings, read_labels, start_labels
 from foldfit.jobs.monthly_models import apply_loads, read_models
+from foldfit.operators.explanations import explain_forecasts
 from foldfit.operators.profile import drift
 from foldfit.operators.relabel import coefficient_shift
 from foldfit.queries import sql_parts as sql
@@ -25,6 +26,12 @@ def score_incoming_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
     return score_latest_versions(deliveries, f"{folder}/model.json", f"{folder}/scores")
 
 
+def forecast_explanations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each new article, the three features that move its forecast most."""
+    deliveries = read_table(spark, sf_dir, "incoming_articles")
+    return explain_forecasts(examples(spark, sf_dir), deliveries, count=3)
+
+
 def incoming_feature_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How each feature of the new articles differs from the history that the model learned."""
     deliveries = read_table(spark, sf_dir, "incoming_articles")

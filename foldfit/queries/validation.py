@@ -12,6 +12,7 @@ from foldfit.plans import splits
 from foldfit.plans.recipes import PCA
 from foldfit.plans.splits import holdouts, is_train
 from foldfit.queries.inputs import articles, examples, with_host
+from foldfit.sources.folders import work_folder
 
 
 def holdout_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -91,5 +92,6 @@ def bootstrap_rmse_interval(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def ml_stage_holdout(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Ten randomSplit holdouts of the three-component model, fitted by pyspark.ml stages."""
-    return random_split_errors(examples(spark, sf_dir), PCA)
+    """Ten random holdouts of the three-component model, fitted and saved by pyspark.ml stages."""
+    models = work_folder(spark, "pipelines")
+    return random_split_errors(examples(spark, sf_dir), PCA, model_folder=models)

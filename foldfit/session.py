@@ -1,8 +1,10 @@
 """The Spark session that the command line uses, and settings that hold for one job only."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -40,3 +42,13 @@ def defaulting(spark: SparkSession, settings: Mapping[str, str]) -> AbstractCont
     """Like ``overriding``, but a value that the session was given stays in force."""
     unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
     return overriding(spark, unset)
+
+
+def in_threads(spark: SparkSession, run: Callable, tasks: Iterable, parallelism: int = 8) -> list:
+    """The results of tasks that each start small Spark jobs, several of them at a time."""
+
+    def run_as_caller(task):
+        return inheritable_thread_target(spark)(lambda: run(task))
+
+    with ThreadPoolExecutor(parallelism) as threads:
+        return [done.result() for done in [threads.submit(run_as_caller(task)) for task in tasks]]

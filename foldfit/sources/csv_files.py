@@ -21,8 +21,13 @@ _LINES_PER_PART = 100_000
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | str | None = None, header: bool = True
 ) -> DataFrame:
-    """Well-formed CSV files as a table. Without a schema, an extra pass infers the types."""
-    return spark.read.csv(path, schema, header=header, inferSchema=schema is None, **_DIALECT)
+    """Well-formed CSV files as a table.
+
+    Without a schema, an extra pass infers the types, and a file with another header fails the scan.
+    """
+    known = schema is not None
+    options = {"header": header, "inferSchema": not known, "enforceSchema": known}
+    return spark.read.csv(path, schema, **options, **_DIALECT)
 
 
 def write_csv(
@@ -85,14 +90,35 @@ def concatenate_lines(archive: DataFrame, folder: str) -> None:
     ordered.select("line").write.mode("append").text(folder)
 
 
+def concatenate_lines_in_order(archive: DataFrame, folder: str) -> None:
+    """Like ``concatenate_lines``, but the names of the new files sort as their lines do."""
+    concatenate_lines(archive.repartitionByRange("file_id", _part()), folder)
+
+
 def unpack_lines(archive: DataFrame, folder: str) -> None:
     """Like ``concatenate_lines``, but keep the files apart.
 
     A file's lines go, unchanged and in order, to ``file_id=<id>/``. A long file is written in
     several parts by several tasks.
     """
-    part = F.floor(F.col("line_no") / _LINES_PER_PART)
-    ordered = archive.repartition("file_id", part).sortWithinPartitions("file_id", "line_no")
+    _write_parts(archive.withColumn("part", _part()), folder)
+
+
+def unpack_files(archive: DataFrame, folder: str) -> None:
+    """Like ``unpack_lines``, but every part of a long file starts with the file's header."""
+    lines = archive.select("file_id", "line_no", "line", _part().alias("part"))
+    later = lines.where(F.col("line_no") >= _LINES_PER_PART).select("file_id", "part").distinct()
+    headers = lines.where(F.col("line_no") == 1).drop("part").join(later, "file_id")
+    _write_parts(lines.unionByName(headers), folder)
+
+
+def _part() -> Column:
+    return F.floor(F.col("line_no") / _LINES_PER_PART)
+
+
+def _write_parts(lines: DataFrame, folder: str) -> None:
+    part = "file_id", "part"
+    ordered = lines.repartition(*part).sortWithinPartitions(*part, "line_no")
     ordered.select("file_id", "line").write.mode("append").partitionBy("file_id").text(folder)
 
 

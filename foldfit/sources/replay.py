@@ -1,6 +1,5 @@
 """Replay a stored feed, to backfill a job that takes its input in batches."""
 
-import math
 from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
@@ -17,7 +16,6 @@ class Replay:
 
     inbox: str
     deliveries: Iterable[None]
-    files_per_batch: int | None = None
 
 
 def _borders(feed: DataFrame, arrival: str, count: int) -> list[Column]:
@@ -57,17 +55,11 @@ def deliver(feed: DataFrame, arrival: str, inbox: str, count: int) -> Iterator[N
 
 @contextmanager
 def replay(spark: SparkSession, table: str, arrival: str, count: int) -> Iterator[Replay]:
-    """Offer a Parquet table to a streaming job in about ``count`` batches.
+    """Offer a Parquet table to a streaming job in ``count`` deliveries, in its order of arrival.
 
-    A folder with enough files is its own inbox, so a large table is never copied. A stream cannot
-    take part of a file, so any other table is delivered to a new inbox in its order of arrival.
+    A stream cannot take part of a file, so the table is copied once, without a shuffle, to an inbox
+    that lasts for the block. How it is divided into files and folders does not matter.
     """
-    feed = spark.read.parquet(table)
-    files = feed.inputFiles()
-    # In a partitioned table some columns are only in the names of the folders.
-    if len(files) >= count and "=" not in files[0].rsplit("/", 2)[1]:
-        yield Replay(table, [None], math.ceil(len(files) / count))
-        return
     with folders.scratch_folder(spark) as inbox:
-        with closing(deliver(feed, arrival, inbox, count)) as deliveries:
+        with closing(deliver(spark.read.parquet(table), arrival, inbox, count)) as deliveries:
             yield Replay(inbox, deliveries)

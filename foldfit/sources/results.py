@@ -12,6 +12,7 @@ log = logging.getLogger(__name__)
 
 RESULTS = "results"
 SUMMARY = "summary"
+FILES = "files"
 REPORT = "report.json"
 
 RESULT_COLUMNS = ("train_rmse", "test_rmse", "time_ms", "seed")

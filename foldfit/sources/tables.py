@@ -56,3 +56,8 @@ def small_table(spark: SparkSession, records: Iterable[Sequence], schema: str) -
     struct = StructType.fromDDL(schema)
     batch = record_batch(list(records), to_arrow_schema(struct))
     return spark.createDataFrame(pa.Table.from_batches([batch]), struct)
+
+
+def fetched(rows: DataFrame) -> DataFrame:
+    """Compute a result of a few rows now, so that it outlives the tables that it came from."""
+    return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema)

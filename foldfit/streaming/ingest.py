@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from foldfit.columns import LABEL, MEASURES, URL, doubles
+from foldfit.columns import LABEL, MEASURES, SHARES, URL, doubles
 from foldfit.operators import csv_lines
 from foldfit.sources.csv_files import text_settings
 from foldfit.streaming.runner import StreamOptions, start, watch_lines
@@ -27,13 +27,16 @@ def start_ingest(
     output_folder: str,
     raw: bool,
     options: StreamOptions = StreamOptions(),
+    any_header: bool = False,
 ) -> StreamingQuery:
     """Load the files of the inbox that no earlier run has loaded.
 
     The last field of ``raw`` files is shares, which is stored as its logarithm. That of the others
-    is the label already.
+    is the label already. Unless ``any_header`` is set, a file whose header says otherwise stops the
+    job until it is taken out of the inbox.
     """
-    parsed = csv_lines.parse_lines(watch_lines(spark, inbox, options))
+    target = None if any_header else SHARES if raw else LABEL
+    parsed = csv_lines.parse_lines(watch_lines(spark, inbox, options), target)
     if raw:
         parsed = csv_lines.with_log_target(parsed)
     good = csv_lines.is_loaded()
@@ -57,10 +60,11 @@ def run_ingest(
     output_folder: str,
     raw: bool,
     options: StreamOptions = StreamOptions(),
+    any_header: bool = False,
 ) -> None:
     """``start_ingest`` and wait for its end, since each batch reads the session's scan settings."""
-    with text_settings(spark):
-        start_ingest(spark, inbox, output_folder, raw, options).awaitTermination()
+    with text_settings(spark), csv_lines.naming_foreign_files():
+        start_ingest(spark, inbox, output_folder, raw, options, any_header).awaitTermination()
 
 
 def read_all_lines(spark: SparkSession, output_folder: str) -> DataFrame:

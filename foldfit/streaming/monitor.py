@@ -1,99 +1,101 @@
 """Track a saved model's live error by day of publication.
 
-Spark's state store holds each article's latest version and latest reading, whichever comes first,
-and reports the articles that a batch changes. Only their days are computed again. For that the
-articles' errors are kept in a ledger, and each day notes the ledger version that holds it.
+Keyed state holds each article's latest version and latest reading. When a batch changes either, the
+article's old error is retracted from its day's sums and the new one added, so a batch costs what
+its own rows cost, however long the history is.
 """
 
-from collections.abc import Iterator, Mapping
-from datetime import date
-from functools import reduce
+import math
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from foldfit.columns import DELIVERY_SCHEMA, READING_SCHEMA
-from foldfit.functions.aggregates import root_mean_square
+from foldfit.columns import DELIVERY_SCHEMA, READING_SCHEMA, SHARES
 from foldfit.functions.dates import utc_day
-from foldfit.operators.latest import reading, valid_readings, version
+from foldfit.operators.latest import valid_readings
 from foldfit.operators.scoring import with_prediction
 from foldfit.plans.recipes import FittedModel
 from foldfit.session import defaulting
 from foldfit.sources.models import load_model
+from foldfit.sources.tables import fetched
 from foldfit.sources.versions import VersionedTable
 from foldfit.streaming.runner import LARGE_STATE, StreamOptions, start, watch_rows
 
-_DAY = "published_day"
+# Neighbouring ids share a state entry, which spreads the cost of a call over up to 256 articles.
+_SHARED_ID_BITS = 8
 
+_EVENT = ("article_id", "is_reading", "at", "number", "day", "value")
+_STATE = (
+    "latest array<struct<article_id: bigint, is_reading: boolean, at: bigint, number: bigint, "
+    "day: int, value: double>>"
+)
+# Errors are summed by ``magnitude``, so retracting a wild one leaves no rounding in the usual ones.
+_SUM_COLUMNS = ["day", "magnitude", "n", "errors", "squares"]
+_SUMS = "day int, magnitude int, n bigint, errors double, squares double"
 
-def _ledger(spark: SparkSession, output_folder: str) -> VersionedTable:
-    schema = f"article_id bigint, {_DAY} date, error double"
-    return VersionedTable(spark, f"{output_folder}/ledger", schema)
 
+def _sums(spark: SparkSession, output_folder: str) -> VersionedTable:
+    return VersionedTable(spark, f"{output_folder}/days", _SUMS)
 
-def _days(spark: SparkSession, output_folder: str) -> VersionedTable:
-    schema = f"{_DAY} date, n bigint, bias double, rmse double, ledger_version int"
-    return VersionedTable(spark, f"{output_folder}/days", schema)
 
+def _events(deliveries: DataFrame, readings: DataFrame, model: FittedModel) -> DataFrame:
+    """Both feeds as ``_EVENT``s. ``value`` is log shares: counted, predicted, or NaN if unknown."""
 
-def _article_errors(deliveries: DataFrame, readings: DataFrame, model: FittedModel) -> DataFrame:
-    """Per article: its day and ``error`` so far, and ``all_days`` that its versions have named."""
-    forecast = version(utc_day("published_at").alias("day"), "prediction")
-    forecasts = with_prediction(deliveries, model).select("article_id", forecast.alias("version"))
-    counts = valid_readings(readings).select("article_id", reading().alias("reading"))
-    return (
-        forecasts.unionByName(counts, allowMissingColumns=True)
-        .groupBy("article_id")
-        .agg(
-            F.max("version").alias("version"),
-            F.max("reading").alias("reading"),
-            F.collect_set("version.day").alias("all_days"),
+    def event(is_reading: bool, at: str, number: str, day: Column, value: Column) -> list[Column]:
+        fields = (
+            F.col("article_id"),
+            F.lit(is_reading),
+            F.unix_micros(at),
+            F.col(number),
+            F.coalesce(day, F.lit(0)),
+            F.coalesce(F.when(day.isNotNull(), value), F.lit(math.nan)),
         )
-        .select(
-            "article_id",
-            F.col("version.day").alias(_DAY),
-            (F.col("version.prediction") - F.log("reading.shares")).alias("error"),
-            "all_days",
-        )
-    )
-
-
-def _stored_errors(ledger: VersionedTable, holders: Mapping[date, int]) -> Iterator[DataFrame]:
-    """The errors of some days, each day from the ledger version that holds it."""
-    for number in set(holders.values()):
-        its_days = [day for day, holder in holders.items() if holder == number]
-        yield ledger.read(number).where(F.col(_DAY).isin(its_days))
-
-
-def _replace_errors(changed: DataFrame, ledger: VersionedTable, days: VersionedTable) -> None:
-    """Put the changed articles' errors in place of their earlier ones. Safe to repeat.
-
-    Only lists of calendar days leave the cluster.
-    """
-    day, error = F.col(_DAY), F.col("error")
-    touched = {row[0] for row in changed.select(F.explode("all_days")).distinct().collect()}
-    if not touched:
-        return
-    previous = days.read()
-    holders = dict(previous.select(day, "ledger_version").collect())
-    replaced = {its_day: holders.pop(its_day) for its_day in touched & holders.keys()}
-
-    errors = changed.where(day.isNotNull() & error.isNotNull()).drop("all_days")
-    if replaced:
-        earlier = reduce(DataFrame.unionByName, _stored_errors(ledger, replaced))
-        errors = errors.unionByName(earlier.join(changed, "article_id", "left_anti"))
-    number = ledger.commit(errors.sortWithinPartitions(day))
-
-    recomputed = ledger.read(number).groupBy(day).agg(
-        F.count("*").alias("n"),
-        F.avg(error).alias("bias"),
-        root_mean_square(error).alias("rmse"),
-        F.lit(number).alias("ledger_version"),
-    )
-    days.commit(previous.where(~day.isin(touched)).unionByName(recomputed).coalesce(1))
-    days.prune()
-    ledger.prune(keep=set(holders.values()), recent=1)
+        return [field.alias(name) for field, name in zip(fields, _EVENT)]
+
+    day = F.unix_date(utc_day("published_at"))
+    forecast = event(False, "edited_at", "delivery_id", day, F.col("prediction"))
+    count = event(True, "read_at", "reading_id", F.lit(0), F.log(SHARES))
+    forecasts = with_prediction(deliveries, model).select(forecast)
+    return forecasts.union(valid_readings(readings).select(count))
+
+
+def _latest_in_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep each article's latest events per Arrow batch, so a much-read one floods no task."""
+    for batch in filter(len, batches):
+        ordered = batch.sort_by([(name, "ascending") for name in _EVENT[:4]])
+        ids, kinds = (ordered[name].to_numpy(zero_copy_only=False) for name in _EVENT[:2])
+        yield ordered.filter(np.append((ids[1:] != ids[:-1]) | (kinds[1:] != kinds[:-1]), True))
+
+
+def _replace_errors(
+    _: tuple, batches: Iterable[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Apply events to the state, and yield what that takes from and adds to the ``_SUMS``."""
+    latest = {tuple(event[:2]): tuple(event) for event in (state.get[0] if state.exists else ())}
+    changes = []
+
+    def count_error(article: int, sign: int) -> None:
+        if (article, False) in latest and (article, True) in latest:
+            day, prediction = latest[article, False][-2:]
+            if math.isfinite(error := prediction - latest[article, True][-1]):
+                magnitude = math.frexp(error)[1] // 8
+                changes.append((day, magnitude, sign, sign * error, sign * error * error))
+
+    for batch in batches:
+        for event in zip(*(batch[name].tolist() for name in _EVENT)):
+            if event[:4] > latest.get(event[:2], ())[:4]:
+                count_error(event[0], -1)
+                latest[event[:2]] = event
+                count_error(event[0], 1)
+    state.update((list(latest.values()),))
+    if changes:
+        yield pd.DataFrame(changes, columns=_SUM_COLUMNS)
 
 
 def start_monitor(
@@ -104,26 +106,39 @@ def start_monitor(
     output_folder: str,
     options: StreamOptions = StreamOptions(),
 ) -> StreamingQuery:
-    """Match forecasts with share counts as either arrives, and update the stored daily errors."""
-    errors = _article_errors(
+    """Match forecasts with share counts as either arrives, and update the stored daily errors.
+
+    A version of the sums carries its batch's number, so a replayed batch is not added again.
+    """
+    events = _events(
         watch_rows(spark, delivery_inbox, DELIVERY_SCHEMA, options),
         watch_rows(spark, reading_inbox, READING_SCHEMA, options),
         load_model(spark, model_file),
     )
-    ledger, days = _ledger(spark, output_folder), _days(spark, output_folder)
+    changes = (
+        events.mapInArrow(_latest_in_batch, events.schema.toNullable())
+        .withColumn("neighbours", F.shiftright("article_id", _SHARED_ID_BITS))
+        .groupBy("neighbours")
+        .applyInPandasWithState(
+            _replace_errors, _SUMS, _STATE, "append", GroupStateTimeout.NoTimeout
+        )
+    )
+    sums = _sums(spark, output_folder)
 
-    def apply_changes(changed: DataFrame, _: int) -> None:
-        changed.persist()
-        try:
-            _replace_errors(changed, ledger, days)
-        finally:
-            changed.unpersist()
+    def add(batch: DataFrame, batch_id: int) -> None:
+        totals = (F.sum(name).alias(name) for name in _SUM_COLUMNS[2:])
+        current = batch.union(sums.read()).groupBy(_SUM_COLUMNS[:2]).agg(*totals)
+        # Fetching the few sums runs the batch even if they are stored already, as the state needs.
+        sums.commit(fetched(current.where(F.col("n") > 0)).coalesce(1), batch_id)
+        sums.prune()
 
-    writer = errors.writeStream.outputMode("update").foreachBatch(apply_changes)
     with defaulting(spark, LARGE_STATE):
-        return start(spark, writer, output_folder, options)
+        return start(spark, changes.writeStream.foreachBatch(add), output_folder, options)
 
 
 def read_daily_errors(spark: SparkSession, output_folder: str) -> DataFrame:
     """Per day: ``n`` articles, and the ``bias`` and ``rmse`` of their forecasts of log shares."""
-    return _days(spark, output_folder).read().drop("ledger_version")
+    day, n = F.date_from_unix_date("day").alias("published_day"), F.sum("n")
+    bias, rmse = F.sum("errors") / n, F.sqrt(F.abs(F.sum("squares")) / n)
+    days = _sums(spark, output_folder).read().groupBy(day)
+    return days.agg(n.alias("n"), bias.alias("bias"), rmse.alias("rmse"))
