@@ -3,8 +3,9 @@
 import io
 import math
 import os
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from functools import cached_property
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -17,6 +18,7 @@ TABLE_NAMES = (
     "articles",
     "labelled_csv_lines",
     "raw_csv_lines",
+    "mixed_csv_lines",
     "incoming_articles",
     "share_readings",
     "sites",
@@ -122,6 +124,15 @@ def snapshot(folder) -> dict:
     return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
 
 
+@contextmanager
+def new_work_folders(spark):
+    """Yield a list that, after the block, holds what the block left in the shared folder."""
+    shared, left = Path(spark.conf.get("spark.checkpoint.dir")), []
+    before = set(shared.iterdir())
+    yield left
+    left.extend(set(shared.iterdir()) - before)
+
+
 def forget_last_commit(output):
     """Leave the checkpoint as a stop after the batch's output, but before its commit, would."""
     commits = output / "checkpoint/commits"

@@ -208,6 +208,34 @@ def line_archive(target):
     return headless + rows[::-1]
 
 
+def mixed_archive():
+    """Files in shuffled layouts, with a few fields and lines corrupted, and files to be refused."""
+    random = np.random.default_rng(8)
+    layouts = {
+        1: ["url", *MEASURES, "shares"],
+        2: ["url", *MEASURES, "nl_shares", "desk", "num_comments"],
+        3: [*MEASURES, "shares", "nl_shares"],
+        4: [*MEASURES[:-1], "title.words", "nl_shares"],
+        5: ["url", *MEASURES, "nl_shares", "topic_0"],
+        6: ["url", *MEASURES, "SHARES"],
+    }
+    rows = []
+    for file_id, layout in layouts.items():
+        names, separator = random.permutation(layout).tolist(), (",", ", ")[file_id % 2]
+        lines = [separator.join(names)]
+        for number in range(60):
+            values = measures(random)
+            amount = shares(values, random)
+            values |= {"url": f'"https://mixed.example/Ë,{number}"', "desk": '"news, local"'}
+            values |= {"shares": amount, "nl_shares": math.log(amount)}
+            faults = [("url", ""), ("shares", 0), ("nl_shares", "-Infinity"), ("num_links", "n/a")]
+            values |= faults[number : number + 1]
+            lines.append(separator.join(str(values.get(name, 1)) for name in names))
+        lines += [lines[0], lines[9], lines[9][:50], ""]
+        rows += [dict(file_id=file_id, line_no=at, line=line) for at, line in enumerate(lines, 1)]
+    return rows[::-1]
+
+
 def run_configs():
     usual = ["url", *(f" {name}" for name in UNUSED_MEASURES)]
     settings = [
@@ -232,6 +260,7 @@ def write_tables(folder):
         "share_readings": readings(),
         "labelled_csv_lines": line_archive("nl_shares"),
         "raw_csv_lines": line_archive("shares"),
+        "mixed_csv_lines": mixed_archive(),
         "sites": sites,
         "run_configs": run_configs(),
     }

@@ -14,12 +14,13 @@ from foldfit.functions.csv_text import split_fields, trailing_numbers
 from foldfit.jobs.exploration import explore_files
 from foldfit.jobs.export import export_log_labels, read_export
 from foldfit.operators.csv_lines import infer_schemas, parse_lines
+from foldfit.queries import csv_input
 from foldfit.sources.csv_files import read_csv, read_lines, unpack_lines, write_csv
 from foldfit.sources.tables import small_table
 from foldfit.streaming import ingest
 from foldfit.streaming.runner import StreamOptions
 from tests import brute_force, made_up
-from tests.compare import assert_same, forget_last_commit, records
+from tests.compare import assert_same, forget_last_commit, new_work_folders, records
 
 
 @pytest.fixture
@@ -143,6 +144,28 @@ def test_exploration_report_and_matrix_equal_pandas(spark, raw_files, raw_lines,
     assert_same(records(stored), [(*pair, value) for pair, value in covariances.stack().items()])
 
 
+@pytest.mark.parametrize("n_files", [1, 4])
+def test_first_rows_do_not_depend_on_how_the_archive_is_stored(
+    spark, tmp_path, many_partitions, n_files
+):
+    header = made_up.header("shares")
+    files = {at: [header, *made_up.good_lines("shares", 2, at)] for at in range(2, 15)}
+    rows = [(at, *pair) for at, lines in files.items() for pair in enumerate(lines, 1)]
+    archive = small_table(spark, rows[::-1], "file_id bigint, line_no bigint, line string")
+    archive.repartition(n_files).write.parquet(f"{tmp_path}/raw_csv_lines.parquet")
+    with new_work_folders(spark) as folders:
+        csv_input.exploration_job(spark, str(tmp_path))
+    report = json.loads((folders[0] / "report.json").read_text())
+    assert [row["url"][-3:] for row in report["first_rows"]] == ["2/0", "2/1", "3/0", "3/1", "4/0"]
+
+
+def test_inference_refuses_files_whose_headers_differ(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("x,y\n1,2\n")
+    (tmp_path / "b.csv").write_text("y,x\n2,1\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv(spark, str(tmp_path)).collect()
+
+
 def test_first_rows_show_what_is_no_number_as_missing(spark, tmp_path):
     (tmp_path / "a.csv").write_text("u,NaN,1e999,?" + ",1" * 57)
     (first,) = explore_files(spark, f"{tmp_path}/a.csv", f"{tmp_path}/out")["first_rows"]

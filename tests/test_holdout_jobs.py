@@ -3,6 +3,7 @@
 import csv
 import json
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -11,7 +12,7 @@ import pytest
 from foldfit.columns import FEATURES, MEASURES
 from foldfit.jobs import resume
 from foldfit.jobs.configured import run_configured
-from foldfit.jobs.holdout import run_holdout, run_table_holdout
+from foldfit.jobs.holdout import compare_saved, run_holdout, run_table_holdout
 from foldfit.queries import holdout_jobs
 from foldfit.sources import folders
 from foldfit.sources.csv_files import read_csv
@@ -54,7 +55,16 @@ def test_errors_of_each_variant(tables, query, components):
     result = tables.run(query)
     expected = [(seed, *pair) for seed, pair in enumerate(_per_seed(tables, components))]
     assert_same([(seed, train, test) for train, test, _, seed in result], expected)
-    assert all(time_ms >= 0 for _, _, time_ms, _ in result)
+    assert all(time_ms > 0 for _, _, time_ms, _ in result)
+
+
+def test_a_seed_takes_the_time_of_the_scan_and_of_its_own_fit(spark, inputs, tmp_path, monkeypatch):
+    clock = SimpleNamespace(monotonic=iter([10, 12, 20, 20.25, 30, 30.5]).__next__)
+    monkeypatch.setattr("foldfit.jobs.holdout.time", clock)
+    run_holdout(spark, inputs, f"{tmp_path}/out/plain", seeds=[0, 1])
+    times = read_results(spark, f"{tmp_path}/out/plain").select("seed", "time_ms")
+    assert records(times) == [(0, 2250), (1, 2500)]
+    assert compare_saved(spark, f"{tmp_path}/out", ["plain"]).first().mean_time_ms == 2375
 
 
 def test_errors_from_raw_files(tables):
@@ -187,9 +197,9 @@ def test_an_empty_fold_fails_the_job(spark, tmp_path, n_lines):
 def test_resume_computes_only_what_is_missing(spark, inputs, sample, tmp_path, monkeypatch):
     output, scanned, scan = f"{tmp_path}/out", [], resume.scan_input
 
-    def recording_scan(spark, folder, seeds):
+    def recording_scan(spark, folder, seeds, **options):
         scanned.append(list(seeds))
-        return scan(spark, folder, seeds)
+        return scan(spark, folder, seeds, **options)
 
     def stop(*_):
         raise KeyboardInterrupt

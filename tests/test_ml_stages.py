@@ -4,18 +4,20 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 
 from foldfit.columns import FEATURES, LABEL
-from foldfit.operators.ml_stages import build_pipeline, random_split_errors
+from foldfit.jobs.saved_models import save_variant_models
+from foldfit.operators.ml_stages import build_pipeline, random_split_errors, with_draws
 from foldfit.operators.prepare import log_examples
 from foldfit.operators.regression import gaussian_glm
 from foldfit.operators.summaries import fetch_folds
 from foldfit.plans.recipes import VARIANTS, Recipe
 from foldfit.plans.splits import holdouts, is_train
-from foldfit.queries import validation
+from foldfit.queries import holdout_jobs, validation
 from tests import brute_force
-from tests.compare import assert_same, records
+from tests.compare import assert_same, new_work_folders, records
 
 # Without these the features are independent, and every solver has the same single solution.
 _REDUNDANT = ("day_sun", "is_weekend", "topic_4")
@@ -69,3 +71,34 @@ def test_a_law_is_recovered_among_odd_rows(spark):
         errors = random_split_errors(examples, recipe, seeds=[5, 6])
         found = records(errors.select("seed", "train_rmse", "test_rmse"))
         assert_same(found, [(5, 0, 0), (6, 0, 0)], absolute=1e-5)
+
+
+@pytest.mark.parametrize("variant", VARIANTS)
+def test_a_fitted_pipeline_is_saved_and_gives_its_error_again(examples, tmp_path, variant):
+    reported = random_split_errors(examples, VARIANTS[variant], [4], f"{tmp_path}/out").first()
+    test_rows = with_draws(examples.rows, [4]).where("not trains[0]")
+    predictions = PipelineModel.load(f"{tmp_path}/out/seed-4").transform(test_rows)
+    rmse = RegressionEvaluator(labelCol=LABEL).evaluate(predictions)
+    assert rmse == pytest.approx(reported.test_rmse)
+
+
+def test_one_scan_gives_thirty_pipelines_that_spark_alone_can_apply(spark, odd):
+    with new_work_folders(spark) as folders:
+        result = odd.run(holdout_jobs.saved_variant_models)
+    expected = [
+        (variant, seed, len(train), len(test), *brute_force.errors(train, test, components))
+        for variant, components in (("def", None), ("std", None), ("pca", 3))
+        for seed, train, test, _ in odd.holdouts
+    ]
+    assert_same([(*row[:2], *row[4:]) for row in result], expected)
+
+    usable, model = log_examples(odd.frame("articles")), odd.holdouts[2][-1]
+    of_seed = {row[0]: row for row in result if row[1] == 2}
+    terms = [(model.intercept, model.coefficients), (model.level, model.effects)]
+    assert_same([of_seed["def"][2:4], of_seed["std"][2:4]], terms)
+    for variant, row in of_seed.items():
+        pipeline = PipelineModel.load(f"{folders[0]}/{variant}/seed-2")
+        predictions = pipeline.transform(usable.rows.where(~is_train(2)))
+        assert RegressionEvaluator(labelCol=LABEL).evaluate(predictions) == pytest.approx(row[-1])
+    with pytest.raises(FileExistsError):
+        save_variant_models(usable, str(folders[0]))

@@ -1,5 +1,7 @@
 """Components and fitted models, compared with brute force on the rows."""
 
+import json
+
 import numpy as np
 import pytest
 
@@ -8,8 +10,11 @@ from foldfit.operators.gamma import fit_gamma
 from foldfit.operators.prepare import log_examples
 from foldfit.operators.regression import fit_iteratively
 from foldfit.queries import features, models
+from foldfit.solvers.inference import unexplained_shares
+from foldfit.solvers.moments import Moments
 from tests import brute_force
 from tests.brute_force import Sample, Scaler, principal_components
+from tests.compare import new_work_folders
 
 
 def test_loadings(tables):
@@ -77,6 +82,49 @@ def test_collinearity(tables):
     tables.check(models.collinearity_report, expected)
 
 
+@pytest.mark.parametrize(
+    "decimals, stored_as, n_redundant",
+    # At five decimals the rounding itself is more than a redundant topic may leave unexplained.
+    [(5, "float64", 8), (6, "float64", 13), (8, "float64", 13), (15, "float32", 13)],
+)
+def test_rounded_topics_make_no_other_feature_redundant(typical, decimals, stored_as, n_redundant):
+    x, topics = typical.usable.x.copy(), [FEATURES.index(f"topic_{at}") for at in range(5)]
+    weights = np.random.default_rng(0).dirichlet(np.ones(5), len(x))
+    x[:, topics] = weights.round(decimals).astype(stored_as)
+    sample = Sample(typical.usable.rows, x, typical.usable.y)
+    expected = [_unexplained(sample, at, [*range(at), *range(at + 1, 55)]) for at in range(55)]
+    shares = unexplained_shares(Moments.of(x))
+    assert shares == pytest.approx(expected, abs=2e-3)
+    assert list(shares < 1e-9) == [share < 1e-9 for share in expected]
+    assert sum(shares < 1e-9) == n_redundant
+
+
+@pytest.mark.parametrize(
+    "query, topics",
+    [
+        (models.gamma_glm_coefficients, {"iterations", "converged"}),
+        (models.iterative_fit_history, {"hit_iteration_limit", "model"}),
+    ],
+)
+def test_iterative_fits_report_how_they_ended(spark, typical, query, topics):
+    with new_work_folders(spark) as folders:
+        typical.run(query)
+    report = json.loads((folders[0] / "report.json").read_text())
+    assert set(report) == topics
+    assert report.get("converged", True) and len(report.get("model", range(56))) == 56
+
+
+@pytest.mark.parametrize("query", [features.model_table_prepare, features.assemble_features])
+def test_prepared_tables_report_their_schema_and_skipped_rows(spark, odd, query):
+    with new_work_folders(spark) as folders:
+        table = query(spark, odd.folder)
+    assert json.loads((folders[0] / "report.json").read_text()) == {
+        "schema": dict(table.dtypes),
+        "rows_written": len(odd.usable),
+        "rows_skipped": len(odd.dicts("articles")) - len(odd.usable),
+    }
+
+
 def test_gaussian_model(tables):
     train, kept = tables.holdouts[0][1], []
     for at in range(55):

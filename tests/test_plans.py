@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from foldfit.columns import FEATURES, LABEL, UNUSED_MEASURES
 from foldfit.functions.dates import utc_month
+from foldfit.jobs import exploration as exploration_job
 from foldfit.jobs.forecast import train
+from foldfit.jobs.model_table import prepare_vector_table
 from foldfit.operators import errors, influence, regression, selection, validation
 from foldfit.operators.correlation import label_correlations
 from foldfit.operators.covariance import covariance_matrix
@@ -17,9 +19,10 @@ from foldfit.operators.prepare import log_examples
 from foldfit.operators.scoring import with_prediction
 from foldfit.operators.summaries import task_fold_moments
 from foldfit.plans.splits import holdouts
-from foldfit.queries import features, models
+from foldfit.queries import exploration, features, models
 from foldfit.streaming.runner import StreamOptions
 from foldfit.streaming.scores import start_scoring
+from tests import made_up
 from tests.compare import plan_of
 
 SCANS = {
@@ -36,19 +39,50 @@ SCANS = {
 }
 
 
-@pytest.mark.parametrize("operator", SCANS)
-def test_number_of_scans(spark, odd, monkeypatch, operator):
-    monkeypatch.setattr("foldfit.operators.ranks._WINDOW_ROWS", 0)
-    scans, run = SCANS[operator]
-    articles, rows_read = odd.frame("articles"), spark.sparkContext.accumulator(0)
+def _counted(table):
+    """The table, and an accumulator of the rows that are read from it."""
+    rows_read = table.sparkSession.sparkContext.accumulator(0)
 
-    def counted(batches):
+    def count(batches):
         for batch in batches:
             rows_read.add(batch.num_rows)
             yield batch
 
-    run(log_examples(articles.mapInArrow(counted, articles.schema))).collect()
-    assert rows_read.value == scans * articles.count()
+    return table.mapInArrow(count, table.schema), rows_read
+
+
+@pytest.mark.parametrize("operator", SCANS)
+def test_number_of_scans(odd, monkeypatch, operator):
+    monkeypatch.setattr("foldfit.operators.ranks._WINDOW_ROWS", 0)
+    scans, run = SCANS[operator]
+    articles, rows_read = _counted(odd.frame("articles"))
+    run(log_examples(articles)).collect()
+    assert rows_read.value == scans * odd.frame("articles").count()
+
+
+def test_vectors_are_assembled_and_counted_in_one_scan(odd, tmp_path):
+    articles, rows_read = _counted(odd.frame("articles"))
+    prepare_vector_table(articles, f"{tmp_path}/out").collect()
+    assert rows_read.value == odd.frame("articles").count()
+
+
+def test_exploration_reads_its_typed_copy_twice(spark, tmp_path, monkeypatch):
+    explore, reads = exploration_job._explore, []
+
+    def counting_explore(table, *others):
+        counted, rows_read = _counted(table)
+        reads.append(rows_read)
+        return explore(counted, *others)
+
+    monkeypatch.setattr(exploration_job, "_explore", counting_explore)
+    files = made_up.write_csv_files(tmp_path / "in", "shares")
+    report = exploration_job.explore_files(spark, files, f"{tmp_path}/out")
+    assert reads[0].value == 2 * report["rows"]
+
+
+def test_the_weakest_covariance_is_one_plain_aggregation(spark, odd_folder):
+    plan = plan_of(exploration.min_abs_covariance(spark, odd_folder))
+    assert "MapInArrow" not in plan and "Window" not in plan and plan.count(") Exchange") == 1
 
 
 def _scan_detail(frame, name):

@@ -6,11 +6,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from foldfit.queries import exploration, upkeep, validation
 from foldfit.sources import folders
 from foldfit.sources.replay import arrival_batches, replay
 from foldfit.sources.tables import spread
 from foldfit.sources.versions import VersionedTable
-from tests.compare import assert_same, records
+from tests.compare import assert_same, new_work_folders, records
 
 
 def _ids(frame):
@@ -28,6 +29,25 @@ def test_work_is_stored_in_the_shared_folder_and_scratch_is_removed(spark):
     assert all(shared in path for path in stored.inputFiles()) and _ids(stored) == [0, 1, 2]
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        exploration.describe_columns,
+        exploration.label_correlations,
+        exploration.site_share_profile,
+        validation.calibration_deciles,
+        upkeep.refit_on_latest_shares,
+    ],
+)
+def test_an_analysis_leaves_no_table_but_its_result(spark, odd, monkeypatch, query):
+    monkeypatch.setattr("foldfit.operators.ranks._WINDOW_ROWS", 0)
+    with new_work_folders(spark) as left:
+        result = odd.run(query)
+    assert len(left) <= 1
+    for table in left:
+        assert spark.read.parquet(str(table)).count() == len(result)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
@@ -62,17 +82,16 @@ def test_batches_hold_every_row_once_and_in_order(spark, arrival):
     assert sum(map(_ids, arrival_batches(feed, "at", 3)), []) == list(range(90))
 
 
-@pytest.mark.parametrize(
-    "n_files, partitions, in_place", [(1, [], False), (7, [], True), (7, ["day"], False)]
-)
-def test_a_replay_delivers_the_whole_table(spark, tmp_path, n_files, partitions, in_place):
+@pytest.mark.parametrize("n_files, partitions", [(1, []), (3, []), (7, []), (7, ["day"])])
+def test_a_replay_delivers_any_layout_in_order_of_arrival(spark, tmp_path, n_files, partitions):
     table = f"{tmp_path}/feed"
     rows = spark.range(90).withColumn("day", (F.col("id") % 2).cast("int"))
     rows.repartition(n_files).write.partitionBy(partitions).parquet(table)
     with replay(spark, table, "id", 3) as feed:
         reader = spark.read.option("recursiveFileLookup", True)
         arrived = [records(reader.parquet(feed.inbox)) for _ in feed.deliveries]
-    assert (feed.inbox == table, len(arrived)) == (in_place, 1 if in_place else 3)
+    assert list(map(len, arrived)) == pytest.approx([30, 60, 90], abs=3)
+    assert all(sorted(row[0] for row in rows) == list(range(len(rows))) for rows in arrived)
     assert_same(arrived[-1], records(rows))
     assert_same(records(spark.read.parquet(table)), records(rows))
 

@@ -6,6 +6,7 @@ from datetime import date, timedelta
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from foldfit.columns import DELIVERY_SCHEMA, READING_SCHEMA
 from foldfit.jobs.forecast import train
@@ -107,18 +108,32 @@ def test_daily_errors(tables):
     tables.check(streams.stream_error_monitor, _daily_errors(tables))
 
 
-def test_the_ledger_keeps_just_the_versions_that_hold_a_day(spark, odd, model_file, tmp_path):
+def test_one_changed_article_costs_the_same_however_large_its_day(spark, odd, model_file, tmp_path):
     versions, counts, output = f"{tmp_path}/versions", f"{tmp_path}/counts", tmp_path / "out"
-    odd.frame("incoming_articles").repartitionByRange(4, "article_id").write.parquet(versions)
-    odd.frame("share_readings").repartition(2).write.parquet(counts)
-    options = StreamOptions(files_per_batch=1, state_partitions=2)
-    job = monitor.start_monitor(spark, versions, counts, model_file, str(output), options)
-    job.awaitTermination()
-    assert_same(records(monitor.read_daily_errors(spark, str(output))), _daily_errors(odd))
-
-    needed = set(pd.read_parquet(max((output / "days").iterdir())).ledger_version)
-    kept = {int(path.name[:10]) for path in (output / "ledger").iterdir()}
-    assert kept == needed | {3} and 1 < len(kept) < 4
+    template = made_up.deliveries()[1]
+    many = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(4999)))
+    # One forecast is so wild that floating point could not take it out of a plain sum again.
+    wild = F.when(F.col("article_id") == 7, 1e15).otherwise(F.col("title_words"))
+    one = spark.createDataFrame([template], DELIVERY_SCHEMA)
+    one.withColumn("article_id", many).withColumn("title_words", wild).write.parquet(versions)
+    reading = spark.createDataFrame([(1, 0, made_up.START, made_up.START, 100)], READING_SCHEMA)
+    reading.withColumn("article_id", many).write.parquet(counts)
+
+    def run():
+        job = monitor.start_monitor(spark, versions, counts, model_file, str(output), OPTIONS)
+        job.awaitTermination()
+        return job.lastProgress.stateOperators[0].numRowsUpdated
+
+    assert run() > 10
+    corrected = dict(template, article_id=7, delivery_id=5000)
+    spark.createDataFrame([corrected], DELIVERY_SCHEMA).write.mode("append").parquet(versions)
+    before = set(output.rglob("*.parquet"))
+    assert run() == 1
+    assert sum(len(pd.read_parquet(path)) for path in set(output.rglob("*.parquet")) - before) == 1
+    (prediction,) = brute_force.forecasts(brute_force.fit(odd.usable), pd.DataFrame([template]))
+    error = prediction - math.log(100)
+    expected = [(template["published_at"].date(), 5000, error, abs(error))]
+    assert_same(records(monitor.read_daily_errors(spark, str(output))), expected)
 
 
 def test_newer_versions_and_readings_replace_an_earlier_error(spark, odd, model_file, tmp_path):

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from foldfit.columns import FEATURES
 from foldfit.jobs import forecast, labels, monthly_models
 from foldfit.operators.prepare import log_examples
 from foldfit.operators.regression import fit
@@ -115,3 +116,33 @@ def test_later_loads_need_no_earlier_rows_and_apply_once(spark, odd, tmp_path):
     assert snapshot(tmp_path) == before
     stored = monthly_models.read_models(spark, folder)
     assert_same(records(stored), _models_from_scratch(odd.usable))
+
+
+def test_a_skipped_month_and_an_unfinished_one_are_completed_later(spark, odd, tmp_path):
+    articles, folder = odd.frame("articles"), str(tmp_path)
+
+    def loaded(first, last):
+        first, last = (made_up.START.replace(month=month, day=day) for month, day in (first, last))
+        return (F.col("loaded_at") >= first) & (F.col("loaded_at") < last)
+
+    without_march = loaded((1, 1), (5, 10)) & ~loaded((3, 1), (4, 1))
+    counts = [monthly_models.apply_loads(articles.where(without_march), folder)]
+    with pytest.raises(ValueError, match="2021-05 overlap"):
+        monthly_models.apply_loads(articles.where(loaded((5, 5), (5, 20))), folder)
+    counts.append(monthly_models.apply_loads(articles.where(loaded((5, 20), (6, 1))), folder))
+    assert counts[1]["rows_applied"] > 0 == counts[1]["rows_applied_before"]
+    counts.append(monthly_models.apply_loads(articles, folder))
+    assert sum(counts[2].values()) == articles.count() and all(counts[2].values())
+    stored = monthly_models.read_models(spark, folder)
+    assert_same(records(stored), _models_from_scratch(odd.usable))
+
+
+def test_explanations_name_the_three_largest_contributions(tables):
+    model, expected = brute_force.fit(tables.usable), []
+    latest = brute_force.latest_versions(tables.pandas("incoming_articles"))
+    for article, values in zip(latest.article_id, latest[list(FEATURES)].to_numpy()):
+        if np.isfinite(values).all():
+            parts = model.scaler(values) * model.effects
+            for rank, at in enumerate(np.argsort(-np.abs(parts), kind="stable")[:3], 1):
+                expected.append((article, rank, FEATURES[at], values[at], parts[at]))
+    tables.check(upkeep.forecast_explanations, expected)
