@@ -124,7 +124,7 @@ def _verdicts(docs: DataFrame, host: Column | str, rules: QualityRules, store: S
         document_key().alias("key"), host.cast("string").alias("host"), utf8("text").alias("text")
     )
     schema = ", ".join([f"key {KEY_TYPE}", "host string", *(f"{name} long" for name in MEASURES)])
-    measured = store(spread(texts).mapInArrow(_measure_batches, schema.toNullable()))
+    measured = store(spread(texts).mapInArrow(_measure_batches, schema))
     judged = measured.withColumn("failed_rules", rules.failures())
 
     # Hosts are joined by a digest, which gives the entries a known size.
