@@ -2,8 +2,8 @@
 
 Equal fingerprints are reduced to one first. Two fingerprints within r bits agree in all but r
 blocks of their bits, so they share a shard for some choice of blocks. Each shard's fingerprints
-become BK-trees of bounded size, every tree goes to every block of queries from its shard, and the
-links that the searches find are joined into components.
+become BK-trees of bounded size, the trees go to the queries of their shard, and the links that the
+searches find are joined into components.
 """
 
 import math
@@ -30,6 +30,7 @@ _SHINGLES_AT_ONCE = 1 << 16
 _VISITS_AT_ONCE = 1 << 21
 _STRANGERS_PER_SHARD = 64
 _ENTRY_BYTES = 32
+_TREE = "shard long, cell long, tree long, nodes array<struct<doc_id: long, fingerprint: long>>"
 
 
 def near_duplicate_groups(
@@ -101,33 +102,65 @@ def near_links(
 ) -> DataFrame:
     """Enough links between the ``doc_id``s of distinct ``fingerprint``s to connect all near ones.
 
-    Trees are broadcast to the query blocks while they are measured to be small, and beyond that
-    each is shuffled to the blocks of its own shard.
+    Each tree's fingerprints are also a block of queries, for its own cell and the cells near it.
+    Trees are broadcast to the blocks while they are measured to be small, and shuffled beyond that.
     """
     masks = shard_masks(distinct.count(), max_distance)
     shards = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
     members = distinct.select("fingerprint", "doc_id", F.explode(F.array(*shards)).alias("shard"))
-    sizes = members.groupBy("shard").agg(F.ceil(F.count("*") / tree_size).alias("n_trees"))
-    crowded = sizes.where(F.col("n_trees") > 1)
-    tree = F.pmod(F.xxhash64("fingerprint"), F.coalesce("n_trees", F.lit(1)))
-    gathered = (
-        lookup(members, crowded, ["shard"], _ENTRY_BYTES, SMALL_BYTES, store)
-        .groupBy("shard", tree.alias("tree"), "n_trees")
-        .agg(F.collect_list(F.struct("doc_id", "fingerprint")).alias("nodes"))
-        .where((F.size("nodes") > 1) | (F.col("n_trees") > 1))
-        .select("shard", "tree", F.sort_array("nodes").alias("nodes"))
+    gathered = _gather_trees(members, tree_size, store)
+    trees = store(gathered.mapInArrow(_build, f"{_TREE}, slots array<long>"))
+
+    cell = F.col("cell")
+    earlier = F.sequence(F.lit(0), cell)
+    near = F.filter(earlier, lambda other: F.bit_count(other.bitwiseXOR(cell)) <= max_distance)
+    blocks = trees.select(
+        "shard",
+        F.struct("cell", "tree").alias("home"),
+        F.col("nodes").alias("queries"),
+        F.explode(near).alias("cell"),
     )
-    schema = gathered.schema.toNullable().toDDL() + ", slots array<long>"
-    trees = store(gathered.mapInArrow(_build, schema))
-
-    queries = trees.select("shard", F.col("tree").alias("block"), F.col("nodes").alias("queries"))
-    shipped = broadcast_if_small(trees, _ENTRY_BYTES * F.size("slots"), SMALL_BYTES)
-    meetings = queries.join(shipped, "shard").where(F.col("block") >= F.col("tree"))
+    shipped = broadcast_if_small(trees, _ENTRY_BYTES * (F.size("slots") + 3), SMALL_BYTES)
+    meetings = blocks.repartition("shard", "cell").join(shipped, ["shard", "cell"])
+    meetings = meetings.where(F.col("home") >= F.struct("cell", "tree"))
     # Which links stand for a group depends on the batch, so they are stored before any shuffle: a
     # task that ran twice cannot then contribute parts of both its answers.
     return store(meetings.mapInArrow(partial(_search, radius=max_distance), "a long, b long"))
 
 
+def _gather_trees(members: DataFrame, tree_size: int, store: Store) -> DataFrame:
+    """The ``_TREE``s of all shards that have more than one fingerprint.
+
+    A crowded shard is cut into cells by folding its fingerprints onto a few bits. Folding adds no
+    differing bit, so of n cells only about log(n)^r are near any one. A cell that is still crowded
+    is dealt into several trees.
+    """
+
+    def with_parts(rows: DataFrame, counted: DataFrame, keys: list[str], name: str) -> DataFrame:
+        parts = counted.groupBy(keys).agg(F.ceil(F.count("*") / tree_size).alias(name))
+        crowded = parts.where(F.col(name) > 1)
+        return lookup(rows, crowded, keys, _ENTRY_BYTES, SMALL_BYTES, store).fillna(1, name)
+
+    is_crowded = F.col("n_cells") > 1
+    folded = F.expr(
+        """aggregate(sequence(0, 63, bits), 0L, (fold, at) -> fold ^ (fingerprint >>> at))
+        & ((1L << bits) - 1)"""
+    )
+    in_cells = (
+        with_parts(members, members, ["shard"], "n_cells")
+        .withColumn("bits", F.ceil(F.log2("n_cells")).cast("int"))
+        .withColumn("cell", F.when(is_crowded, folded).otherwise(0))
+    )
+    return (
+        with_parts(in_cells, in_cells.where(is_crowded), ["shard", "cell"], "n_trees")
+        .withColumn("tree", F.pmod(F.xxhash64("fingerprint"), "n_trees"))
+        .groupBy("shard", "cell", "tree", "n_cells")
+        .agg(F.sort_array(F.collect_list(F.struct("doc_id", "fingerprint"))).alias("nodes"))
+        .where(is_crowded | (F.size("nodes") > 1))
+        .drop("n_cells")
+    )
+
+
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
