@@ -33,6 +33,7 @@ from foldfit.sources.folders import Store, materialize, scratch_tables
 from foldfit.sources.tables import spread
 
 _CROWD = 8
+_STRETCHES_PER_SALT = 1024
 _ENTRY_BYTES = 48
 _FINDINGS = f"""key {KEY_TYPE},
     cuts array<struct<start: int, end: int, source_id: long>>,
@@ -221,22 +222,18 @@ def _verify_stretches(
         F.struct(F.col(column).alias("doc_id"), F.lit(is_source).alias("is_source"))
         for column, is_source in (("doc_id", False), ("source.doc_id", True))
     ]
+    n_salts = F.ceil(F.count_if("is_source") / _STRETCHES_PER_SALT).alias("n_salts")
     involved = store(
         stretches.select(F.inline(F.array(*roles)))
+        .where(F.col("doc_id").isNotNull())
         .groupBy("doc_id")
-        .agg(F.max("is_source").alias("is_source"), F.max(~F.col("is_source")).alias("is_target"))
+        .agg(n_salts, F.max(~F.col("is_source")).alias("is_target"))
     )
     needed = texts.join(broadcast_if_small(involved, KEY_BYTES, SMALL_BYTES), "doc_id")
-    schema = f"doc_id long, key {KEY_TYPE}, is_source boolean, is_target boolean, words binary"
+    schema = f"doc_id long, key {KEY_TYPE}, n_salts long, is_target boolean, words binary"
     hashed = store(needed.mapInArrow(_hash_batches, schema))
 
-    sources = hashed.where("is_source").select("doc_id", "words").toDF("source_id", "words")
-    size = passages.WORD_HASH.itemsize
-    first, n_runs = F.col("source.start"), F.col("source.end") - F.col("source.start")
-    passage = F.substring("words", size * first + 1, size * (n_runs + rules.min_words - 1))
-    quoted = stretches.join(sources, F.col("source.doc_id") == F.col("source_id")).select(
-        "doc_id", "start", "end", "source_id", passage.alias("passage")
-    )
+    quoted = _quote_sources(stretches, hashed, rules, store)
     contested = stretches.where(F.col("source").isNull()).drop("source")
     per_document = (
         quoted.unionByName(contested, allowMissingColumns=True)
@@ -249,6 +246,26 @@ def _verify_stretches(
     return targets.select("key", "words", "stretches").mapInArrow(verify, findings)
 
 
+def _quote_sources(
+    stretches: DataFrame, hashed: DataFrame, rules: PassageRules, store: Store
+) -> DataFrame:
+    """Give each stretch the ``passage`` of its source. A much-quoted source is copied per salt."""
+    source_id, n_salts = F.col("doc_id").alias("source_id"), F.col("n_salts")
+    each_salt = F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("salt")
+    sources = hashed.where(n_salts > 0).select(source_id, "words", each_salt)
+    popular = hashed.where(n_salts > 1).select(source_id, n_salts).distinct()
+    asking = stretches.where(F.col("source").isNotNull())
+    asking = asking.withColumn("source_id", F.col("source.doc_id"))
+    salted = lookup(asking, popular, ["source_id"], _ENTRY_BYTES, SMALL_BYTES, store).withColumn(
+        "salt", F.pmod(F.xxhash64("doc_id"), F.coalesce(n_salts, F.lit(1)))
+    )
+    size = passages.WORD_HASH.itemsize
+    first, n_runs = F.col("source.start"), F.col("source.end") - F.col("source.start")
+    passage = F.substring("words", size * first + 1, size * (n_runs + rules.min_words - 1))
+    quoted = salted.join(sources, ["source_id", "salt"])
+    return quoted.select("doc_id", "start", "end", "source_id", passage.alias("passage"))
+
+
 def _hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         words = [passages.hash_words(text).tobytes() for text in batch["text"].to_pylist()]

@@ -66,6 +66,7 @@ def test_the_sample_corpus(spark, typical):
 def test_no_repeat_hides_behind_earlier_fragments_or_in_a_crowd(spark, monkeypatch):
     """Texts are strung from few short phrases, so most min-hashes first occur somewhere else."""
     monkeypatch.setattr(substring_dedup, "SMALL_BYTES", 100)
+    monkeypatch.setattr(substring_dedup, "_STRETCHES_PER_SALT", 3)
     draw, phrases = random.Random(0), [prose(4 + seed % 5, seed) for seed in range(12)]
     docs = [(at, " ".join(draw.choices(phrases, k=draw.randrange(12)))) for at in range(300)]
     rules = PassageRules(min_words=16, shingle_words=3)
