@@ -34,6 +34,7 @@ _MARKUP = re.compile(
     re.ASCII | re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _NAMING_ATTRIBUTE = re.compile(r"""(?i)\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
+_HIDING_ATTRIBUTE = re.compile(r"""(?i)(?:^|["'])\s+hidden(?![^\s=/])|display:\s*none""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -45,38 +46,50 @@ class Leaf(NamedTuple):
 
 
 class Block(NamedTuple):
-    """What stands between two block-level tags, with references decoded and spaces collapsed."""
+    """What stands between two block-level tags, with references decoded and spaces collapsed.
+
+    The way from the block before it leads ``up`` so many block elements, and then ``down`` so many.
+    """
 
     text: str
     leaves: list[Leaf]
+    up: int
+    down: int
 
 
 class _Element(NamedTuple):
     tag: str
     path: frozenset[str]
     block: str
+    depth: int
 
 
 def read_blocks(html: str) -> list[Block]:
     """The blocks of a page that have any text, in order. ``<br>`` counts as white space."""
     blocks: list[Block] = []
     leaves: list[Leaf] = []
-    stack, n_open = [_Element("", frozenset({"html"}), "")], Counter()
+    stack, n_open = [_Element("", frozenset({"html"}), "", 0)], Counter()
+    last_depth = shared_depth = 0
 
     def add_text(text: str) -> None:
         if _TEXTLESS.isdisjoint(path := stack[-1].path):
             leaves.append(Leaf(path, _decode(text)))
 
     def end_block() -> None:
+        nonlocal last_depth, shared_depth
         if text := " ".join("".join([leaf.text for leaf in leaves]).split()):
-            blocks.append(Block(text, [leaf for leaf in leaves if leaf.text.strip()]))
+            way = last_depth - shared_depth, stack[-1].depth - shared_depth
+            blocks.append(Block(text, [leaf for leaf in leaves if leaf.text.strip()], *way))
+            last_depth = shared_depth = stack[-1].depth
         leaves.clear()
 
     def close(tag: str) -> None:
+        nonlocal shared_depth
         closed = None
         while closed != tag:
             closed = stack.pop().tag
             n_open[closed] -= 1
+        shared_depth = min(shared_depth, stack[-1].depth)
 
     position = 0
     for markup in _MARKUP.finditer(html):
@@ -113,11 +126,13 @@ def _has_content(tag: str, attributes: str) -> bool:
 
 
 def _child(parent: _Element, tag: str, attributes: str) -> _Element:
-    own = {tag}
+    own = {"template" if _HIDING_ATTRIBUTE.search(attributes) else tag}
     for name in _NAMING_ATTRIBUTE.findall(attributes):
         own.update(f".{word.lower()}" for word in _NAME_WORD.findall(name))
     path = parent.path if own <= parent.path else parent.path | own
-    return _Element(tag, path, tag if tag in _BLOCKS else parent.block)
+    if tag in _BLOCKS:
+        return _Element(tag, path, tag, parent.depth + 1)
+    return _Element(tag, path, parent.block, parent.depth)
 
 
 def _decode(text: str) -> str:

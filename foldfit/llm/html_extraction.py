@@ -5,6 +5,7 @@ hashed words, so that its verdict on a leaf rests on the whole page before and a
 kept if its leaves, weighted by their words, say so.
 """
 
+import random
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
 from itertools import chain
@@ -22,8 +23,8 @@ from foldfit.llm.lstm import Bags, Reading, Sequences, Weights, fit, initial_wei
 from foldfit.llm.starter_pages import starter_pages
 from foldfit.sources.tables import spread
 
-_PATH_BUCKETS, _WORD_BUCKETS, _N_MEASURES = 1 << 15, 1 << 13, 4
-_PAGES_PER_STEP, _STEP_SIZE = 24, 0.03
+_PATH_BUCKETS, _WORD_BUCKETS, _N_MEASURES = 1 << 15, 1 << 13, 6
+_PAGES_PER_STEP, _STEP_SIZE = 32, 0.02
 _SLICE_BYTES = 1 << 20
 
 
@@ -66,7 +67,7 @@ def train_labeller(
 @cache
 def starter_labeller() -> Weights:
     """A labeller for common layouts, fitted to invented pages in seconds, once per process."""
-    return _fit_labeller(starter_pages(1500), epochs=3, seed=0)
+    return _fit_labeller(starter_pages(2400), epochs=3, seed=0)
 
 
 def main_texts(pages: Sequence[str], labeller: Weights) -> list[str]:
@@ -81,7 +82,8 @@ def main_texts(pages: Sequence[str], labeller: Weights) -> list[str]:
 
 
 def _fit_labeller(pages: Sequence[tuple[str, str]], epochs: int, seed: int) -> Weights:
-    batches = []
+    # A step lasts as long as its longest page, so pages of like size go together.
+    pages, batches = sorted(pages, key=lambda page: page[0].count("<")), []
     for at in range(0, len(pages), _PAGES_PER_STEP):
         sources, texts = zip(*pages[at : at + _PAGES_PER_STEP])
         parsed = [read_blocks(html) for html in sources]
@@ -89,6 +91,7 @@ def _fit_labeller(pages: Sequence[tuple[str, str]], epochs: int, seed: int) -> W
         labels = [block.text in lines for blocks, lines in zip(parsed, wanted) for block in blocks]
         if labels:
             batches.append((_encode(parsed), np.array(labels)[_block_of_leaf(parsed)]))
+    random.Random(seed).shuffle(batches)
     step_sizes = np.linspace(_STEP_SIZE, _STEP_SIZE / 10, epochs * len(batches)).tolist()
     steps = ((*batch, step_size) for batch, step_size in zip(batches * epochs, step_sizes))
     return fit(initial_weights(_PATH_BUCKETS, _WORD_BUCKETS, _N_MEASURES, seed), steps)
@@ -101,11 +104,14 @@ def _encode(pages: list[list[Block]]) -> Sequences:
     block = _block_of_leaf(pages)
     block_words = np.bincount(block, words.sizes)
     link_words = np.bincount(block, words.sizes * np.array(["a" in leaf.path for leaf in leaves]))
+    opens_block = np.diff(block, prepend=-1)
+    ways = np.array([(block.up, block.down) for blocks in pages for block in blocks])
     measures = [
         np.tanh(words.sizes / 20),
         np.tanh(block_words / 20)[block],
         (link_words / block_words)[block],
-        np.diff(block, prepend=-1),
+        opens_block,
+        *np.tanh(np.maximum(ways - 1, 0))[block].T * opens_block,
     ]
     lengths = np.array([sum(len(block.leaves) for block in blocks) for blocks in pages])
     return Sequences(lengths, paths, words, np.column_stack(measures))

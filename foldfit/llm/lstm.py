@@ -139,7 +139,9 @@ def fit(weights: Weights, steps: Iterable[tuple[Sequences, np.ndarray, float]])
         for name, gradient in Reading(weights, sequences).gradients(labels).items():
             means[name] += 0.1 * (gradient - means[name])
             squares[name] += 0.01 * (gradient**2 - squares[name])
-            weights[name] -= unbiased * means[name] / (np.sqrt(squares[name]) + 1e-5)
+            # A tag or name is in few steps, and should learn most from each.
+            boost = 4 if name == "paths" else 1
+            weights[name] -= boost * unbiased * means[name] / (np.sqrt(squares[name]) + 1e-5)
     return weights
 
 

@@ -22,7 +22,7 @@ _PARTS = {
         "nav menu", "nav menu navbar navigation breadcrumb breadcrumbs", "Home|About", is_links=True
     ),
     "header": _Part(
-        "header", "header masthead site-header topbar banner logo", "Welcome to|Sign in"
+        "header", "header masthead site-header top topbar banner logo", "Welcome to|Sign in"
     ),
     "notice": _Part(
         "dialog",
@@ -35,7 +35,7 @@ _PARTS = {
         "Advertisement|Sponsored|Buy now",
     ),
     "sidebar": _Part(
-        "aside", "sidebar side widget complementary rail bio", "Popular posts|Archives"
+        "aside", "sidebar side widget complementary left right bio", "Popular posts|Archives"
     ),
     "links": _Part(
         "aside nav",
@@ -46,12 +46,12 @@ _PARTS = {
     "form": _Part("form", "newsletter subscribe signup login search form", "Subscribe|Your email"),
     "comments": _Part(
         "",
-        "comments comment replies reply discussion responses respond",
+        "comments comment replies reply discussion responses respond feedback",
         "Reply|wrote:|says:|Comments",
     ),
     "footer": _Part(
         "footer",
-        "footer foot contentinfo copyright legal colophon",
+        "footer foot bottom contentinfo copyright legal colophon",
         "©|All rights reserved|Privacy",
     ),
 }
@@ -76,15 +76,23 @@ class _PageWriter(random.Random):
         letters = string.ascii_lowercase
         lengths = (self.randint(2, 9) for _ in range(400))
         self._vocabulary = ["".join(self.choices(letters, k=length)) for length in lengths]
-        self._separator = " "
+        self._separator, self._clutter = " ", 0.0
         self._lines: list[str] = []
 
     def page(self) -> tuple[str, str]:
         self._lines = []
         # Some pages write everything the way menus are written, so no separator condemns a block.
         self._separator = self.choice(_SEPARATORS) if self._chance(0.15) else " "
-        middle = self._parts(_BEFORE[3:], 0.15) + self._article() + self._parts(_AFTER[:5], 0.25)
-        middle = f"<main>{middle}</main>" if self._chance(0.3) else self._wrapped(middle)
+        self._clutter = self.choice([0.0, 0.02, 0.12])
+        left, right = self._parts(_BEFORE[3:], 0.2), self._parts(_AFTER[:5], 0.25)
+        if self._chance(0.1):
+            cells = [left or self._words(20), self._article("", 1), right or self._words(20)]
+            middle = f"<table><tr><td>{'</td><td>'.join(cells)}</td></tr></table>"
+        else:
+            named = f'div class="{self.choice(_ARTICLE_NAMES)}"'
+            tag = self.choices(["article", "main", named, "div"], [4, 1, 3, 2])[0]
+            middle = left + self._article(tag, 0.8) + right
+            middle = f"<main>{middle}</main>" if self._chance(0.3) else self._wrapped(middle)
         body = self._wrapped(self._parts(_BEFORE, 0.45) + middle + self._parts(_AFTER, 0.3))
         return f"<html><body>{body}</body></html>", "\n".join(self._lines)
 
@@ -120,15 +128,15 @@ class _PageWriter(random.Random):
         self._lines.append(text)
         return f"<{tag}>{html}</{tag}>"
 
-    def _article(self) -> str:
-        headline = self._line("h1", 14) if self._chance(0.85) else ""
-        if self._chance(0.15):
+    def _article(self, tag: str, headline_chance: float) -> str:
+        """An article that has neither a telling tag nor a headline is known by its length."""
+        headline = self._line("h1", 14) if self._chance(headline_chance) else ""
+        if tag == "article" and self._chance(0.25):
             headline = f"<header>{headline}</header>"
-        sections = [self._section() for _ in range(int(16 ** self.random()))]
-        html = headline + self._wrapped("".join(sections)) + self._parts(_AT_END, 0.12, plain=0)
-        named = f'<div class="{self.choice(_ARTICLE_NAMES)}">{html}</div>'
-        styles = [f"<article>{html}</article>", named, f"<div>{html}</div>"]
-        return self.choices(styles, [5, 4, 1])[0]
+        n_sections = int(16 ** self.random()) + (3 if tag == "div" and not headline else 0)
+        sections = self._wrapped("".join([self._section() for _ in range(n_sections)]))
+        html = headline + sections + self._parts(_AT_END, 0.12, plain=0)
+        return f"<{tag}>{html}</{tag.split()[0]}>" if tag else html
 
     def _section(self) -> str:
         if self._chance(0.75):
@@ -139,31 +147,33 @@ class _PageWriter(random.Random):
             outer, inner = self.choice([("ul", "li"), ("ol", "li"), ("table", "td"), ("dl", "dd")])
             items = "".join(self._line(inner, 20) for _ in range(self.randint(1, 4)))
             html = f"<{outer}>{items}</{outer}>"
-        return html + self._parts(_WITHIN, 0.02, plain=0)
+        return html + self._parts(_WITHIN, self._clutter, plain=0)
 
-    def _parts(self, kinds: tuple[str, ...], probability: float, plain: int = 1) -> str:
+    def _parts(self, kinds: tuple[str, ...], probability: float, plain: int = 3) -> str:
         chosen = [_PARTS[kind] for kind in kinds if self._chance(probability)]
         return "".join(self._part(part, plain) for part in chosen)
 
     def _part(self, part: _Part, plain: int) -> str:
-        """A part is given away by its tag, by its name, or else by its links or stock phrases."""
+        """A part is given away by its tag or name, or else by its place, links or stock phrases."""
         style = self.choices(["tag", "name", "plain"], [4 if part.tags else 0, 6, plain])[0]
 
         def line(tag: str, most: int) -> str:
             phrase = self.choice(part.phrases.split("|"))
-            if style == "plain":
-                return f"<{tag}>{phrase} {self._words(6)}</{tag}>"
-            return f"<{tag}>{phrase if self._chance(0.2) else ''} {self._prose(most)[0]}</{tag}>"
+            text = f"{phrase if self._chance(0.3) else ''} {self._prose(most)[0]} "
+            return f"<{tag}>{text}</{tag}>" if tag else text
 
-        html = line(self.choice(["h1", "h2", "h3", "h4"]), 4) if self._chance(0.25) else ""
+        is_masthead = part is _PARTS["header"] and style != "plain" and self._chance(0.6)
+        heading = "h1" if is_masthead else self.choice(["h2", "h3", "h4"])
+        html = line(heading, 4) if is_masthead or self._chance(0.2) else ""
         if part.is_links or self._chance(0.15):
             links = [f'<a href="/">{self._words(6)}</a>' for _ in range(self.randint(1, 6))]
             listed = "".join(f"<li>{link}</li>" for link in links)
             is_list = self._chance(0.7)
             html += f"<ul>{listed}</ul>" if is_list else self.choice(_SEPARATORS).join(links)
-        if not part.is_links or self._chance(0.2):
-            tag = self.choice(["p", "p", "div", "span", "li", "label" if part.tags else "article"])
-            html += "".join(line(tag, 60) for _ in range(self.randint(1, 3)))
+        if not (part.is_links or is_masthead) or self._chance(0.2):
+            tag = self.choice(["p", "p", "div", "span", "li", "label", "center", "", ""])
+            tag = "article" if style == "name" and self._chance(0.1) else tag
+            html += "".join(line(tag, 60) for _ in range(self.choice([1, 1, 2, 3])))
 
         html = self._wrapped(html)
         if style == "tag":

@@ -49,6 +49,7 @@ The count goes on in May."""
         ("<P title='x > y'>&lt;b&gt; &amp;amp; &#x1F642; 1 < 2", ["<b> &amp; 🙂 1 < 2"]),
         ('a<script>x = "</p>"</script><style>p {}</style><!-- <p>no</p> -->b', ["ab"]),
         ("<p>a<svg/>b<button>no</button><noscript>no</noscript></span></p>", ["ab"]),
+        ('<p hidden>no<p style="display: none">no<p class="a hidden b">kept', ["kept"]),
         ("kept<script>never closed <p>no", ["kept"]),
         ('kept<a href="never closed', ["kept"]),
         pytest.param("&#" + "9" * 5000 + ";", ["�"], id="endless reference"),
@@ -63,6 +64,7 @@ def test_omitted_end_tags_do_not_leak_into_later_paths():
     page = '<ul id="topNav"><li class="ad"><b>a<li>b</ul><p class=x><i>c<div>d'
     paths = [block.leaves[0].path - {"html"} for block in read_blocks(page)]
     assert paths[1:] == [{"ul", ".top", ".nav", "li"}, {"p", ".x", "i"}, {"div"}]
+    assert [block[2:] for block in read_blocks(page)] == [(0, 2), (1, 1), (2, 1), (1, 1)]
 
 
 def _random_network():
