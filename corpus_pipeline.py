@@ -5,6 +5,8 @@ All but the last return their input's columns. Nulls, empty and long texts, ties
 empty tables and extra columns are treated as each stage's operator describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,14 @@ from foldfit.llm.quality import filter_quality
 from foldfit.llm.queries import usual_mix
 from foldfit.llm.simhash import drop_near_duplicates
 from foldfit.llm.substring_dedup import remove_repeated_passages
-from foldfit.sources.folders import materialize, temporary_work, work_folder, write_table
+from foldfit.session import build_session
+from foldfit.sources.folders import (
+    materialize,
+    refuse_existing,
+    temporary_work,
+    work_folder,
+    write_table,
+)
 from foldfit.sources.tables import read_table
 
 
@@ -55,14 +64,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, each reading the Parquet table that the last one wrote.
 
-    The tables lie in ``spark.checkpoint.dir``; only the final one outlives the run.
+    The tables lie in ``spark.checkpoint.dir``. Only the final one outlives the run, and it goes to
+    the new folder ``output`` if that is given.
     """
-    docs, result = read_table(spark, sf_dir, "documents"), work_folder(spark, "corpus")
+    docs, output = read_table(spark, sf_dir, "documents"), output or work_folder(spark, "corpus")
+    refuse_existing(spark, output)
     *earlier, (_, last) = STAGES
     with temporary_work(spark):
         for _, stage in earlier:
             docs = materialize(stage(spark, docs, sf_dir))
-        return write_table(last(spark, docs, sf_dir), result)
+        return write_table(last(spark, docs, sf_dir), output)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="the folder that holds documents and benchmark")
+    parser.add_argument("output", help="a new folder for the mix, as Parquet")
+    arguments = parser.parse_args()
+    with build_session() as spark:
+        run(spark, arguments.tables, arguments.output)
+
+
+if __name__ == "__main__":
+    main()
