@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldfit.llm.decontamination import find_contamination
-from foldfit.llm.expressions import PLAIN_WORD
+from foldfit.llm.expressions import SEPARATORS
 from foldfit.llm.html_extraction import extract_main_text, starter_labeller
 from foldfit.llm.license_templates import BASE_PHRASES
 from foldfit.llm.licenses import scan_licenses
@@ -62,7 +62,7 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 _WORDS_SQL = f"""regexp_extract_all(
-    translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'), '{PLAIN_WORD}'
+    translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'), '[^{SEPARATORS}]+'
 )"""
 
 CONTAMINATION_SQL = f"""
