@@ -10,6 +10,7 @@ from foldfit.operators.csv_lines import has_all_fields, parse_lines, typed
 from foldfit.operators.overview import overview
 from foldfit.operators.prepare import numeric_columns, require_numeric, trim_names
 from foldfit.operators.profile import first_rows
+from foldfit.session import in_threads
 from foldfit.sources.csv_files import READING_ORDER, read_lines, text_settings, with_reading_order
 from foldfit.sources.folders import refuse_existing, scratch_folder, write_table
 from foldfit.sources.results import write_report
@@ -46,18 +47,21 @@ def explore_table(table: DataFrame, output_folder: str, target: str = SHARES) ->
 def _explore(table: DataFrame, first: DataFrame, target: str, output_folder: str) -> dict:
     columns = numeric_columns(table)
     n_rows, matrix, description = overview(table, columns)
-    matrix.coalesce(1).write.parquet(f"{output_folder}/{COVARIANCES}")
     with_target = covariances_with(matrix, target)
     statistics = description.join(
         with_target.withColumnRenamed("covariance", f"cov_{target}"), "column_name"
     )
-    statistics.coalesce(1).write.parquet(f"{output_folder}/{STATISTICS}")
-
-    weakest = weakest_covariance(with_target, columns).first()
+    steps = (
+        first.collect,
+        weakest_covariance(with_target, columns).first,
+        lambda: matrix.coalesce(1).write.parquet(f"{output_folder}/{COVARIANCES}"),
+        lambda: statistics.coalesce(1).write.parquet(f"{output_folder}/{STATISTICS}"),
+    )
+    rows, weakest, *_ = in_threads(table.sparkSession, steps)
     report = {
         "rows": n_rows,
         "columns": len(table.columns),
-        "first_rows": [dict(zip(first.columns, map(_shown, row))) for row in first.collect()],
+        "first_rows": [dict(zip(first.columns, map(_shown, row))) for row in rows],
         f"weakest_covariance_with_{target}": weakest and weakest.asDict(),
     }
     return write_report(table.sparkSession, output_folder, report)

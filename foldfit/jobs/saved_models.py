@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterable, Mapping
-from itertools import product
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -35,8 +35,7 @@ def save_variant_models(
     refuse_existing(spark, output_folder)
     folds = summarize_folds(examples, holdouts(seeds))
 
-    def save_and_reload(task: tuple[str, int]) -> tuple:
-        variant, seed = task
+    def save_and_reload(variant: str, seed: int) -> tuple:
         path, (train, test) = f"{output_folder}/{variant}/seed-{seed}", folds[seed]
         model = recipes[variant].fit(examples.features, train)
         to_pipeline_model(model, train).save(path)
@@ -47,4 +46,5 @@ def save_variant_models(
             raise OSError(f"the model in {path} has errors {after}, but was saved with {before}")
         return variant, seed, loaded.intercept, loaded.coefficients, train.n, test.n, *after
 
-    return small_table(spark, in_threads(spark, save_and_reload, product(recipes, folds)), _SCHEMA)
+    steps = [partial(save_and_reload, variant, seed) for variant in recipes for seed in folds]
+    return small_table(spark, in_threads(spark, steps), _SCHEMA)

@@ -6,6 +6,7 @@ solution its iterations reach. The other operators are the faster and the reprod
 
 import time
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
@@ -90,6 +91,7 @@ def random_split_errors(
 
     try:
         vectors.persist().count()
-        return small_table(spark, in_threads(spark, holdout, seeds, parallelism), RESULT_SCHEMA)
+        outcomes = in_threads(spark, (partial(holdout, seed) for seed in seeds), parallelism)
+        return small_table(spark, outcomes, RESULT_SCHEMA)
     finally:
         vectors.unpersist()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from foldfit.operators.blocks import map_blocks
 from foldfit.operators.covariance import PAIRS, merge_pairs, no_pairs, pair_arrays
 from foldfit.operators.describe import BINS, coarse_bins, describe, merge_bins
+from foldfit.session import in_threads
 from foldfit.solvers.moments import PairMoments
 from foldfit.sources.folders import scratch_tables
 from foldfit.sources.tables import fetched
@@ -43,8 +44,10 @@ def overview(table: DataFrame, columns: Sequence[str]) -> Overview:
     schema = f"{BINS}, task struct<id int, n_rows bigint, pairs array<struct<{PAIRS}>>>"
     with scratch_tables(table.sparkSession) as store:
         parts = store(merge_bins(map_blocks(table, columns, summarize, schema), "task"))
-        return Overview(
-            parts.agg(F.zeroifnull(F.sum("task.n_rows"))).first()[0],
-            fetched(merge_pairs(parts.select(F.inline("task.pairs")), columns)),
-            describe(table, columns, parts.where(F.col("position").isNotNull()).drop("task")),
+        coarse = parts.where(F.col("position").isNotNull()).drop("task")
+        steps = (
+            lambda: parts.agg(F.zeroifnull(F.sum("task.n_rows"))).first()[0],
+            lambda: fetched(merge_pairs(parts.select(F.inline("task.pairs")), columns)),
+            lambda: describe(table, columns, coarse),
         )
+        return Overview(*in_threads(table.sparkSession, steps))

@@ -44,11 +44,8 @@ def defaulting(spark: SparkSession, settings: Mapping[str, str]) -> AbstractCont
     return overriding(spark, unset)
 
 
-def in_threads(spark: SparkSession, run: Callable, tasks: Iterable, parallelism: int = 8) -> list:
-    """The results of tasks that each start small Spark jobs, several of them at a time."""
-
-    def run_as_caller(task):
-        return inheritable_thread_target(spark)(lambda: run(task))
-
+def in_threads(spark: SparkSession, steps: Iterable[Callable], parallelism: int = 8) -> list:
+    """The results of independent steps, several at a time, as small Spark jobs leave cores idle."""
     with ThreadPoolExecutor(parallelism) as threads:
-        return [done.result() for done in [threads.submit(run_as_caller(task)) for task in tasks]]
+        running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
