@@ -53,10 +53,10 @@ def holdout_job_pca(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def holdout_job_from_raw_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole chain: label the raw files, load them by header and inferred types, and test."""
-    export, output = work_folder(spark, "export"), work_folder(spark, "holdout-table")
-    with csv_folder(spark, sf_dir, "raw_csv_lines") as files:
-        export_log_labels(spark, files, export, any_header=True)
-    run_table_holdout(read_csv(spark, f"{export}/{LABELLED}"), output)
+    output = work_folder(spark, "holdout-table")
+    with csv_folder(spark, sf_dir, "raw_csv_lines") as files, scratch_folder(spark) as scratch:
+        export_log_labels(spark, files, f"{scratch}/export", any_header=True)
+        run_table_holdout(read_csv(spark, f"{scratch}/export/{LABELLED}"), output)
     return read_results(spark, output)
 
 
