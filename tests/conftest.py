@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 from tests.compare import Tables
 from tests.made_up import write_tables
 
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +19,10 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        # Thousands of tiny jobs spend most of their time on compiling code and committing files.
+        .config("spark.driver.extraJavaOptions", _QUICK_JVM)
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         # Results must not depend on these: a zone far from UTC, and several blocks per task.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "400")
