@@ -126,6 +126,7 @@ def _has_content(tag: str, attributes: str) -> bool:
 
 
 def _child(parent: _Element, tag: str, attributes: str) -> _Element:
+    # A hidden element shows as little as a template does.
     own = {"template" if _HIDING_ATTRIBUTE.search(attributes) else tag}
     for name in _NAMING_ATTRIBUTE.findall(attributes):
         own.update(f".{word.lower()}" for word in _NAME_WORD.findall(name))

@@ -99,7 +99,7 @@ def _fit_labeller(pages: Sequence[tuple[str, str]], epochs: int, seed: int) -> W
 
 def _encode(pages: list[list[Block]]) -> Sequences:
     leaves = [leaf for blocks in pages for block in blocks for leaf in block.leaves]
-    paths = _hash((" ".join(leaf.path) for leaf in leaves), _PATH_BUCKETS)
+    paths = _hash((" ".join(sorted(leaf.path)) for leaf in leaves), _PATH_BUCKETS)
     words = _hash((leaf.text for leaf in leaves), _WORD_BUCKETS)
     block = _block_of_leaf(pages)
     block_words = np.bincount(block, words.sizes)

@@ -1,4 +1,4 @@
-"""Telling documents apart, and bringing decisions and reference texts to them."""
+"""Telling documents apart, and bringing decisions and small tables to them."""
 
 import math
 

@@ -150,6 +150,7 @@ class _PageWriter(random.Random):
         return html + self._parts(_WITHIN, self._clutter, plain=0)
 
     def _parts(self, kinds: tuple[str, ...], probability: float, plain: int = 3) -> str:
+        """Some of these parts. ``plain`` weighs how often one has neither a tag nor a name."""
         chosen = [_PARTS[kind] for kind in kinds if self._chance(probability)]
         return "".join(self._part(part, plain) for part in chosen)
 
