@@ -48,6 +48,13 @@ def test_an_analysis_leaves_no_table_but_its_result(spark, odd, monkeypatch, que
         assert spark.read.parquet(str(table)).count() == len(result)
 
 
+def test_temporary_work_leaves_nothing_behind(spark):
+    with new_work_folders(spark) as left, folders.temporary_work(spark):
+        assert _ids(folders.materialize(spark.range(2))) == [0, 1]
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    assert not left and Path(folders.work_folder(spark, "later")).parent == shared
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
