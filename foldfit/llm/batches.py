@@ -1,17 +1,28 @@
 """Arrow batches of texts, cut to a size that a task can work on in little memory."""
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 
 from foldfit.llm.expressions import or_empty
+from foldfit.session import defaulting
+from foldfit.sources.folders import Store, scratch_tables
 
 SLICE_BYTES = 4 * 1024 * 1024
 
 
+@contextmanager
+def text_tables(spark: SparkSession) -> Iterator[Store]:
+    """``scratch_tables`` for steps that hand texts to Python, in batches of two slices at most."""
+    small_batches = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * SLICE_BYTES)}
+    with defaulting(spark, small_batches), scratch_tables(spark) as store:
+        yield store
+
+
 def utf8(text: Column | str) -> Column:
     """A text as bytes, whose ``lower`` and ``split`` know only ASCII; empty for null."""
     return or_empty(text).cast("binary")

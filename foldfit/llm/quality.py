@@ -14,10 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldfit.llm.batches import slices, utf8
+from foldfit.llm.batches import slices, text_tables, utf8
 from foldfit.llm.joins import KEY_TYPE, SMALL_BYTES, document_key, without
 from foldfit.operators.lookup import lookup
-from foldfit.sources.folders import Store, materialize, scratch_tables
+from foldfit.sources.folders import Store, materialize
 from foldfit.sources.tables import spread
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
@@ -75,7 +75,7 @@ def filter_quality(
     docs: DataFrame, host: Column | str = "source", rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """The rows that ``judge_quality`` keeps. Rows of one id and text go if any of them does."""
-    with scratch_tables(docs.sparkSession) as store:
+    with text_tables(docs.sparkSession) as store:
         return without(docs, _verdicts(docs, host, rules, store).where(~F.col("kept")))
 
 

@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from foldfit.llm.batches import slices, utf8
+from foldfit.llm.batches import slices, text_tables, utf8
 from foldfit.llm.bk_trees import Forest, build_trees
 from foldfit.llm.components import connected_components, spanning_stars
 from foldfit.llm.joins import KEY_TYPE, SMALL_BYTES, document_key, without
 from foldfit.operators.lookup import broadcast_if_small, lookup
-from foldfit.sources.folders import Store, materialize, scratch_tables
+from foldfit.sources.folders import Store, materialize
 from foldfit.sources.tables import spread
 
 _SEED = 42
@@ -48,7 +48,7 @@ def near_duplicate_groups(
     Repeated rows each get the same result; beyond that, ids are taken to be unique. A row without
     an id links nothing: it joins the rows with its very fingerprint, or else its component is null.
     """
-    with scratch_tables(docs.sparkSession) as store:
+    with text_tables(docs.sparkSession) as store:
         prints = store(_fingerprints(docs, shingle_words))
         groups = _with_components(prints, max_distance, tree_size, store)
         return materialize(groups.select("key.doc_id", "fingerprint", "component_id"))
@@ -61,7 +61,7 @@ def drop_near_duplicates(
 
     Rows of no group stay, and repeated rows stay once.
     """
-    with scratch_tables(docs.sparkSession) as store:
+    with text_tables(docs.sparkSession) as store:
         prints = store(_fingerprints(docs, shingle_words))
         groups = _with_components(prints, max_distance, tree_size, store)
         has_repeats = not prints.groupBy("key").count().where(F.col("count") > 1).isEmpty()

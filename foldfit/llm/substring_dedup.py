@@ -25,11 +25,11 @@ from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
 from foldfit.llm import passages
-from foldfit.llm.batches import slices, utf8
+from foldfit.llm.batches import slices, text_tables, utf8
 from foldfit.llm.expressions import merge_spans, once, span, total_length
 from foldfit.llm.joins import KEY_BYTES, KEY_TYPE, SMALL_BYTES, document_key, unused_name
 from foldfit.operators.lookup import broadcast_if_small, lookup
-from foldfit.sources.folders import Store, materialize, scratch_tables
+from foldfit.sources.folders import Store, materialize
 from foldfit.sources.tables import spread
 
 _CROWD = 8
@@ -97,7 +97,7 @@ def _with_cuts(docs: DataFrame, rules: PassageRules) -> tuple[DataFrame, Column]
     """The rows with one more column, which is null or says what to cut; and that column."""
     texts = docs.select(document_key().alias("key"), utf8("text").alias("text"))
     texts = texts.withColumn("doc_id", F.col("key.doc_id")).where(F.col("doc_id").isNotNull())
-    with scratch_tables(docs.sparkSession) as store:
+    with text_tables(docs.sparkSession) as store:
         matches = _match_windows(texts, rules, store)
         stretches = store(_join_intervals(matches, rules))
         findings = store(_verify_stretches(texts, stretches, rules, store))
