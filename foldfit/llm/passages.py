@@ -81,6 +81,11 @@ def _interleave(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return np.column_stack([first, second]).ravel()
 
 
+def is_among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """``np.isin`` for a sorted array, without sorting anything again."""
+    return ordered.searchsorted(values) < ordered.searchsorted(values, side="right")
+
+
 def similar_runs(
     target: np.ndarray, source: np.ndarray, width: int, min_similarity: float
 ) -> Iterator[tuple[int, int]]:
@@ -90,8 +95,9 @@ def similar_runs(
     has no ``width`` new ones in a row and its Jaccard similarity to its part of the source is high
     enough. A run that fails is split where it has the most new shingles.
     """
-    known, first_at = np.unique(source, return_index=True)
-    pending = [np.flatnonzero(np.isin(target, known))]
+    first_at = np.argsort(source, kind="stable")
+    known = source[first_at]
+    pending = [np.flatnonzero(is_among(target, known))]
     while pending:
         shared = pending.pop()
         if not len(shared) or shared[-1] + 1 - shared[0] < width:

@@ -292,14 +292,19 @@ def _verify(key: dict, words: bytes, stretches: list[dict], rules: PassageRules)
             contested[start:end] = True
             continue
         quoted = np.frombuffer(stretch["passage"], passages.WORD_HASH)
+        own = hashed[start : end + rules.min_words - 1]
+        if len(own) >= rules.min_words and np.array_equal(own, quoted):
+            cuts.append((start, start + len(own), source_id))
+            settled[start:end] = True
+            continue
         target = shingles[start : end + rules.min_shingles - 1]
         source = passages.hash_runs(quoted, rules.shingle_words)
         found = [*passages.similar_runs(target, source, rules.min_shingles, rules.min_similarity)]
         if found:
             overhang = rules.shingle_words - 1
             cuts += [(start + low, start + high + overhang, source_id) for low, high in found]
-            quoted_runs = passages.hash_runs(quoted, rules.min_words)
-            settled[start:end] |= np.isin(runs[start:end], quoted_runs)
+            quoted_runs = np.sort(passages.hash_runs(quoted, rules.min_words))
+            settled[start:end] |= passages.is_among(runs[start:end], quoted_runs)
 
     starts = np.flatnonzero(contested & ~settled).tolist()
     unsettled = [(at, xxh3_128_digest(hashed[at : at + rules.min_words])) for at in starts]
