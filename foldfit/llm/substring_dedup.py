@@ -10,6 +10,8 @@
 The earliest window may belong to an unrelated text that hides two true copies from each other. Runs
 that can have lost their votes that way are compared by digest as well. So no verbatim repeat
 survives; a near one is found with the probability that enough of its min-hashes agree.
+
+The documents are scanned three times and should be a stored table.
 """
 
 from collections.abc import Iterator
@@ -116,8 +118,11 @@ def _match_windows(texts: DataFrame, rules: PassageRules, store: Store) -> DataF
     batches' windows. The rest follow: they are dealt out by document and look the answer up.
     """
     schema = "doc_id long, start int, end int, min_hash long, crowded boolean, follows boolean"
-    make_windows = partial(_window_batches, rules=rules)
-    windows = spread(texts.select("doc_id", "text")).mapInArrow(make_windows, schema)
+    scanned = texts.select("doc_id", "text")
+    if (dealt := spread(scanned)) is not scanned:
+        # A task that runs again must see the same batches. A scan's are fixed, a shuffle's are not.
+        scanned = dealt.sortWithinPartitions("doc_id")
+    windows = scanned.mapInArrow(partial(_window_batches, rules=rules), schema)
     place = F.struct("doc_id", "start", "end")
     crowded, follows = F.col("crowded"), F.col("follows")
     alike = Window.partitionBy("min_hash", F.when(follows, F.col("doc_id")))

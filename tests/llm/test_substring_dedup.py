@@ -98,6 +98,18 @@ def test_near_repeats_and_odd_rows(spark):
     assert_same(result.collect(), expected)
 
 
+def test_recall_just_above_the_least_similarity(spark):
+    """Two changed words in a hundred leave a similarity of 0.81, and no verbatim run to go by."""
+    docs = []
+    for seed in range(0, 1000, 5):
+        passage, around = prose(100, seed), [prose(40, seed + at) for at in range(1, 5)]
+        docs += [(seed, f"{around[0]} {passage} {around[1]}")]
+        docs += [(seed + 1, f"{around[2]} {replaced(passage, 33, 66)} {around[3]}")]
+    cut = cut_repeated_passages(table(spark, docs)).where("n_removed_words > 0").collect()
+    assert all((row.spans, row.source_ids) == ([(40, 140)], [row.doc_id - 1]) for row in cut)
+    assert len(cut) >= 0.95 * 200
+
+
 def test_rows_that_are_cut_whole_go(spark):
     docs = table(spark, [(1, PASSAGE), (2, PASSAGE), (3, f"{PASSAGE} more"), (4, None), (5, "")])
     rest = remove_repeated_passages(docs)
