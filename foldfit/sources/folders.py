@@ -10,8 +10,14 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foldfit.session import defaulting
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once a table is stored its shuffle files are of no use, but Spark would keep them until the next
+# garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 Store = Callable[[DataFrame], DataFrame]
 
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
@@ -146,5 +152,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """Yield a function like ``materialize`` whose tables are removed after the block."""
+
+    def store(rows: DataFrame) -> DataFrame:
+        with defaulting(spark, _FREE_SHUFFLES):
+            return write_table(rows, f"{folder}/{uuid.uuid4().hex}")
+
     with scratch_folder(spark) as folder:
-        yield lambda rows: write_table(rows, f"{folder}/{uuid.uuid4().hex}")
+        yield store
