@@ -58,12 +58,12 @@ class ChatTemplate:
 
 
 def format_preferences(
-    chosen: DataFrame,
-    rejected: DataFrame,
-    template: ChatTemplate = ChatTemplate(),
-    segment_turns: int = 1024,
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), segment_turns: int = 1024
 ) -> DataFrame:
-    """Pair two tables of turns (``conv_id``, ``turn`` from 0, ``role``, ``text``) by conversation.
+    """Format pairs of conversations that are given as turns.
+
+    A turn has the pair's ``conv_id``, its ``side`` ("chosen" or "rejected"), its number ``turn``,
+    counted from 0, a ``role`` and a ``text``.
 
     The longest run of leading turns with equal roles and texts is rendered once, as ``prompt``, and
     counted in ``n_prompt_turns``. The rest of each side becomes ``chosen`` and ``rejected``, so
@@ -77,14 +77,10 @@ def format_preferences(
     A missing side is empty, and equal sides leave both completions empty. Texts are rendered whole,
     null as empty, and a null role as "unknown". Repeated rows count once. Turns without a number
     come first, and those of one number are ordered by role and text. Turns without a ``conv_id``
-    belong to no conversation and are left out.
+    or a known side belong to no conversation and are left out.
     """
-    turns = _turns(chosen, "chosen", segment_turns)
-    turns = turns.union(_turns(rejected, "rejected", segment_turns))
-    sides = [F.collect_set(F.when(F.col("side") == side, F.col("turn"))) for side in _SIDES]
-    segments = turns.groupBy("conv_id", "segment").agg(
-        *(F.sort_array(turns).alias(side) for turns, side in zip(sides, _SIDES))
-    )
+    turns = _numbered(turns, segment_turns)
+    segments = _gather_sides(turns)
     forks = broadcast_if_small(materialize(_early_forks(turns)), KEY_BYTES, SMALL_BYTES)
     n_shared = F.when(F.col("segment") > F.col("fork"), 0).otherwise(_common_prefix(*_SIDES))
     split = segments.join(forks, "conv_id", "left").withColumn("n_prompt_turns", n_shared)
@@ -104,17 +100,28 @@ def format_preferences(
     return rendered.withColumn("trainable", both_reply & ~F.col("has_marker")).drop("has_marker")
 
 
-def _turns(side: DataFrame, name: str, segment_turns: int) -> DataFrame:
+def _numbered(turns: DataFrame, segment_turns: int) -> DataFrame:
     number = F.col("turn").cast("long")
     role = F.coalesce("role", F.lit("unknown"))
     turn = F.struct(number.alias("number"), role.alias("role"), or_empty("text").alias("text"))
-    return side.where(F.col("conv_id").isNotNull()).select(
-        "conv_id",
-        F.floor(F.coalesce(number, F.lit(0)) / segment_turns).alias("segment"),
-        F.lit(name).alias("side"),
-        turn.alias("turn"),
+    segment = F.floor(F.coalesce(number, F.lit(0)) / segment_turns)
+    placed = turns.where(F.col("conv_id").isNotNull() & F.col("side").isin(*_SIDES))
+    return placed.select("conv_id", segment.alias("segment"), "side", turn.alias("turn"))
+
+
+def _gather_sides(turns: DataFrame) -> DataFrame:
+    """Each segment's sides as sorted arrays. A turn that a task sees on both is shuffled once."""
+    digests = [F.when(F.col("side") == side, F.xxhash64("turn")) for side in _SIDES]
+    gathered = turns.groupBy("conv_id", "segment").agg(
+        F.sort_array(F.collect_set("turn")).alias("turns"),
+        *(F.collect_set(digest).alias(side) for digest, side in zip(digests, _SIDES)),
     )
 
+    def turns_of(side: str) -> Column:
+        return F.filter("turns", lambda turn: F.array_contains(side, F.xxhash64(turn))).alias(side)
+
+    return gathered.select("conv_id", "segment", *map(turns_of, _SIDES))
+
 
 def _early_forks(turns: DataFrame) -> DataFrame:
     """The first segment that differs, for the pairs that have more segments after it."""

@@ -9,12 +9,14 @@ from foldfit.llm.preferences import ChatTemplate, format_preferences
 from tests.compare import assert_same
 from tests.llm.corpus import assert_no_python, table
 
-TURNS = "conv_id bigint, turn bigint, role string, text string"
+TURNS = "conv_id bigint, turn bigint, role string, text string, side string"
 BRIEF = ChatTemplate(opening="[", after_role=":", closing="]", separator=" ", trained_role="a")
 
 
 def _format(spark, chosen, rejected, *settings):
-    return format_preferences(table(spark, chosen, TURNS), table(spark, rejected, TURNS), *settings)
+    turns = [(*turn, "chosen") for turn in chosen] + [(*turn, "rejected") for turn in rejected]
+    strays = [(*turn[:3], "of neither side", None) for turn in chosen[:1]]
+    return format_preferences(table(spark, turns + strays, TURNS), *settings)
 
 
 def _numbered(conv_id, *turns):
