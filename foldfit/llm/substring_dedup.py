@@ -39,7 +39,8 @@ _STRETCHES_PER_SALT = 1024
 _ENTRY_BYTES = 48
 _FINDINGS = f"""key {KEY_TYPE},
     cuts array<struct<start: int, end: int, source_id: long>>,
-    unsettled array<struct<start: int, digest: binary>>"""
+    unsettled array<struct<start: int, digest: binary>>,
+    n_words long"""
 
 
 @dataclass(frozen=True)
@@ -246,7 +247,7 @@ def _verify_stretches(
         .agg(F.collect_list(F.struct("start", "end", "source_id", "passage")).alias("stretches"))
     )
     targets = hashed.where("is_target").join(per_document, "doc_id")
-    findings = StructType.fromDDL(f"{_FINDINGS}, n_words long")
+    findings = StructType.fromDDL(_FINDINGS)
     verify = partial(_verify_batches, rules=rules, schema=to_arrow_schema(findings))
     return targets.select("key", "words", "stretches").mapInArrow(verify, findings)
 
