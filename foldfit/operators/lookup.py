@@ -31,7 +31,8 @@ def lookup(
 
     The table is stored and counted. If it fits into ``broadcast_bytes`` it is broadcast and the
     rows stay where they are. Otherwise only the entries of the most frequent keys are, and the
-    remaining rows, whose keys are all rare, are shuffled.
+    remaining rows, whose keys are all rare, are shuffled. A null key finds no entry, but it can be
+    frequent like any other.
     """
     keys = list(keys)
     capacity = max(broadcast_bytes // entry_bytes, 1)
@@ -42,8 +43,10 @@ def lookup(
     repeated = store(count_values(rows, *keys).where(F.col("n") > 1))
     total = repeated.agg(F.sum("n")).first()[0] or 0
     # Fewer than ``capacity`` keys can each hold more than 1 / capacity of the total.
-    frequent = F.broadcast(repeated.where(F.col("n") > total // capacity).select(*keys))
-    frequent_entries = F.broadcast(table.join(frequent, keys, "left_semi"))
-    in_place = rows.join(frequent, keys, "left_semi").join(frequent_entries, keys, "left")
-    shuffled = rows.join(frequent, keys, "left_anti").join(table, keys, "left")
+    frequent = repeated.where(F.col("n") > total // capacity)
+    frequent = F.broadcast(frequent.select(F.struct(*keys).alias("frequent_key")))
+    is_frequent = [F.col(key).eqNullSafe(frequent["frequent_key"][key]) for key in keys]
+    frequent_entries = F.broadcast(table.join(frequent, is_frequent, "left_semi"))
+    in_place = rows.join(frequent, is_frequent, "left_semi").join(frequent_entries, keys, "left")
+    shuffled = rows.join(frequent, is_frequent, "left_anti").join(table, keys, "left")
     return in_place.unionByName(shuffled)

@@ -104,6 +104,14 @@ def test_lookup_is_a_left_join_whatever_fits_into_a_broadcast(spark, many_partit
     assert_same(records(lookup(rows, table, ["key"], 10, 10 * capacity)), expected)
 
 
+def test_rows_without_a_key_do_not_meet_in_one_task(spark, many_partitions):
+    rows = spark.range(6000, numPartitions=6).select(F.when(F.col("id") % 3 > 0, F.col("id")))
+    table = spark.range(100).withColumn("entry", -F.col("id"))
+    joined = lookup(rows.toDF("id"), table, ["id"], 10, 100)
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("id").isNull()))
+    assert sorted(n for _, n in per_task.collect() if n) == [333] * 4 + [334] * 2
+
+
 def _assert_within_sketch_error(profile, table):
     for name, n, n_distinct, *quantiles in profile:
         values = table[name].to_numpy(float)
