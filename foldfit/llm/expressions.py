@@ -13,6 +13,10 @@ SPANS = "array<struct<start: int, end: int>>"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
+def as_column(column: Column | str) -> Column:
+    return F.col(column) if isinstance(column, str) else column
+
+
 def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 

@@ -5,14 +5,16 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldfit.operators.lookup import BROADCAST_BYTES, broadcast_if_small
-from foldfit.sources.folders import materialize
+from foldfit.operators.lookup import BROADCAST_BYTES, broadcast_if_small, lookup
+from foldfit.sources.folders import Store, materialize
 
 # What grows with the corpus is broadcast up to this measured size, and shuffled beyond it.
 SMALL_BYTES = 8 * 1024 * 1024
 KEY_BYTES = 40
 KEY_TYPE = "struct<doc_id: long, digest: long>"
 
+_GROUP_ENTRY_BYTES = 96
+
 
 def document_key(*content: Column | str) -> Column:
     """A struct of ``doc_id`` and a ``digest`` of the text, or of the given columns.
@@ -42,6 +44,26 @@ def without(docs: DataFrame, unwanted: DataFrame, drop_repeats: bool = False) ->
     return keyed.join(broadcast_if_small(keys, KEY_BYTES, SMALL_BYTES), key, "left_anti").drop(key)
 
 
+def with_group_entry(
+    rows: DataFrame, group: Column, table: DataFrame, store: Store = materialize
+) -> tuple[DataFrame, Column]:
+    """The rows with one more column, their group's entry in the table or null; and that column.
+
+    The table's first column names a group, and the few numbers after it are its entry. Names are
+    joined by digest, which gives entries a known size. Rows of a large group are never shuffled.
+    """
+
+    def digest_of(name: Column) -> Column:
+        return F.unhex(F.md5(F.to_json(F.array(name))))
+
+    digest, entry = unused_name(rows, "digest"), unused_name(rows, "entry")
+    name, *values = map(F.col, table.columns)
+    entries = table.select(digest_of(name).alias(digest), F.struct(*values).alias(entry))
+    named = rows.withColumn(digest, digest_of(group))
+    joined = lookup(named, entries, [digest], _GROUP_ENTRY_BYTES, SMALL_BYTES, store)
+    return joined.drop(digest), F.col(entry)
+
+
 def broadcast_blocks(
     table: DataFrame, row_bytes: Column, block_bytes: int = BROADCAST_BYTES
 ) -> list[DataFrame]:

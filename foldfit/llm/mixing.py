@@ -6,7 +6,8 @@ all lack goes back up. A leaf then reads whole epochs of its documents, each in
 stops inside the last one when its budget is reached.
 
 That stop is found with a running sum in two levels, over about sqrt(n) slices of the order and then
-within a slice, so a large source never meets in one task.
+within the one slice that holds it, so a large source never meets in one task. A document's uses
+follow from its own draw and its leaf's stop, so only the stops are joined to the documents.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,8 +17,8 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldfit.llm.joins import KEY_BYTES, SMALL_BYTES, document_key, unused_name
-from foldfit.operators.lookup import broadcast_if_small
+from foldfit.llm.expressions import as_column
+from foldfit.llm.joins import document_key, unused_name, with_group_entry
 from foldfit.sources.folders import Store, materialize, scratch_tables
 
 
@@ -71,21 +72,29 @@ def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
     Repeated rows are one document, and a null id is an id. Equal draws are ordered by id, so the
     result depends on the seed but not on partitioning.
     """
-    uses = _select(docs, mix).withColumn("epoch", _each_epoch(F.col("n_epochs")))
-    draw = _draw(mix, F.col("epoch")).alias("draw")
+    sizes, key = materialize(_sizes(docs, mix)), F.col("key")
+    with scratch_tables(docs.sparkSession) as store:
+        joined, stop = with_group_entry(sizes, F.col("path"), _stops(sizes, mix, store))
+    uses = joined.withColumn("epoch", _each_epoch(mix, key, stop))
+    draw = _draw(mix, F.col("epoch"), key).alias("draw")
     return uses.select("key.doc_id", "path", "n_tokens", "epoch", draw)
 
 
 def mixed_documents(docs: DataFrame, mix: Mix, epoch_column: str = "epoch") -> DataFrame:
-    """The rows of ``mix_sources``, once per use, with the epoch in a new or replaced column."""
-    key, n_epochs = unused_name(docs, "key"), unused_name(docs, "n_epochs")
-    selected = _select(docs, mix)
-    keyed = docs.withColumn(key, _key(mix))
-    if not selected.where("is_repeated").isEmpty():
-        keyed = keyed.dropDuplicates([key])
-    counts = broadcast_if_small(selected.select("key", "n_epochs"), KEY_BYTES, SMALL_BYTES)
-    joined = keyed.join(counts.toDF(key, n_epochs), key)
-    return joined.withColumn(epoch_column, _each_epoch(F.col(n_epochs))).drop(key, n_epochs)
+    """The rows of ``mix_sources``, once per use, with the epoch in a new or replaced column.
+
+    The documents are scanned twice and should be a stored table. Their texts are shuffled only to
+    drop repeated rows, or if they lie in small leaves and the leaves are too many to broadcast.
+    """
+    has_words = F.col("text").cast("string").rlike(r"\S")
+    rows = docs.where(has_words if mix.tokens is None else _tokens(mix) > 0)
+    with scratch_tables(docs.sparkSession) as store:
+        sizes = store(_sizes(docs, mix))
+        if not sizes.where("is_repeated").isEmpty():
+            key = unused_name(docs, "key")
+            rows = rows.withColumn(key, _key(mix)).dropDuplicates([key]).drop(key)
+        joined, stop = with_group_entry(rows, _path(mix), _stops(sizes, mix, store))
+    return joined.withColumn(epoch_column, _each_epoch(mix, _key(mix), stop)).drop(stop)
 
 
 def leaf_budgets(leaves: DataFrame, mix: Mix, total_tokens: int) -> DataFrame:
@@ -129,65 +138,77 @@ def _share_among_siblings(nodes: DataFrame) -> DataFrame:
     return shared.select("path", budget.cast("long").alias("budget"))
 
 
-def _select(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The documents that are used, each with its ``n_epochs``."""
-    words = F.regexp_count(F.col("text").cast("string"), F.lit(r"\S+"))
-    tokens = words if mix.tokens is None else _column(mix.tokens)
-    rows = docs.select(
-        _key(mix).alias("key"), _path(mix).alias("path"), tokens.cast("long").alias("n_tokens")
+def _sizes(docs: DataFrame, mix: Mix) -> DataFrame:
+    """``key``, ``path``, ``n_tokens`` and ``is_repeated`` of each document that has tokens."""
+    return (
+        docs.select(_key(mix).alias("key"), _path(mix).alias("path"), _tokens(mix).alias("n"))
+        .groupBy("key", "path")
+        .agg(F.max("n").alias("n_tokens"), (F.count("*") > 1).alias("is_repeated"))
+        .where(F.col("n_tokens") > 0)
     )
-    with scratch_tables(docs.sparkSession) as store:
-        sizes = store(
-            rows.groupBy("key", "path")
-            .agg(F.max("n_tokens").alias("n_tokens"), (F.count("*") > 1).alias("is_repeated"))
-            .where(F.col("n_tokens") > 0)
-        )
-        n_slices = F.ceil(F.sqrt(F.count("*"))).alias("n_slices")
-        leaves = store(sizes.groupBy("path").agg(F.sum("n_tokens").alias("leaf_tokens"), n_slices))
-        total_tokens = mix.total_tokens
-        if total_tokens is None:
-            total_tokens = leaves.agg(F.sum("leaf_tokens")).first()[0] or 0
-        plan = store(leaves.join(leaf_budgets(leaves, mix, total_tokens), "path"))
-        plan_bytes = 2 * KEY_BYTES + F.octet_length(F.to_json("path"))
-        planned = sizes.join(broadcast_if_small(plan, plan_bytes, SMALL_BYTES), "path")
-        return materialize(_take_prefixes(planned, mix, store))
-
-
-def _take_prefixes(planned: DataFrame, mix: Mix, store: Store) -> DataFrame:
-    whole_epochs = F.expr("budget div leaf_tokens")
-    drawn = planned.withColumn("draw", _draw(mix, whole_epochs)).withColumn(
-        "slice", F.floor(F.col("draw") / 2.0**64 * F.col("n_slices"))
+
+
+def _last_epochs(sizes: DataFrame, mix: Mix, store: Store) -> DataFrame:
+    """For each leaf with a budget, its ``last_epoch`` and the tokens that are ``left`` for it."""
+    n_slices = F.ceil(F.sqrt(F.count("*"))).alias("n_slices")
+    leaves = store(sizes.groupBy("path").agg(F.sum("n_tokens").alias("leaf_tokens"), n_slices))
+    total_tokens = mix.total_tokens
+    if total_tokens is None:
+        total_tokens = leaves.agg(F.sum("leaf_tokens")).first()[0] or 0
+    funded = leaves.join(leaf_budgets(leaves, mix, total_tokens), "path").where(F.col("budget") > 0)
+    last_epoch = F.expr("(budget - 1) div leaf_tokens").cast("int")
+    left = F.col("budget") - last_epoch * F.col("leaf_tokens")
+    return funded.select("path", "n_slices", last_epoch.alias("last_epoch"), left.alias("left"))
+
+
+def _stops(sizes: DataFrame, mix: Mix, store: Store) -> DataFrame:
+    """Each leaf's ``last_epoch``, and the ``last_place`` that it reads in that epoch's order."""
+    joined, plan = with_group_entry(sizes, F.col("path"), _last_epochs(sizes, mix, store), store)
+    draw = _draw(mix, plan["last_epoch"], F.col("key"))
+    drawn = joined.where(plan.isNotNull()).select(
+        "path",
+        "n_tokens",
+        plan["last_epoch"].alias("last_epoch"),
+        plan["left"].alias("left"),
+        _place(draw, F.col("key")).alias("place"),
+        F.floor(draw / 2.0**64 * plan["n_slices"]).alias("slice"),
     )
+    slices = drawn.groupBy("path", "left", "slice").agg(F.sum("n_tokens").alias("n_tokens"))
+    last_slices = store(_using_up_budget(slices, "slice").select("path", "slice", "left"))
+    last = _using_up_budget(drawn.drop("left").join(last_slices, ["path", "slice"]), "place")
+    return last.select("path", "last_epoch", F.col("place").alias("last_place"))
 
-    def tokens_before(order: Window) -> Column:
-        earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0))
 
-    slices = drawn.groupBy("path", "slice").agg(F.sum("n_tokens").alias("n_tokens"))
-    offset = tokens_before(Window.partitionBy("path").orderBy("slice")).alias("offset")
-    placed = drawn.join(store(slices.select("path", "slice", offset)), ["path", "slice"])
-    in_slice = tokens_before(Window.partitionBy("path", "slice").orderBy("draw", "key"))
-    in_prefix = F.col("offset") + in_slice < F.col("budget") % F.col("leaf_tokens")
-    n_epochs = (whole_epochs + in_prefix.cast("int")).cast("int").alias("n_epochs")
-    counted = placed.select("key", "path", "n_tokens", "is_repeated", n_epochs)
-    return counted.where(F.col("n_epochs") > 0)
+def _using_up_budget(rows: DataFrame, order: str) -> DataFrame:
+    """Each leaf's one row at which the tokens ``left`` run out, with those left for that row."""
+    earlier = Window.partitionBy("path").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    left, spent = F.col("left"), F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0))
+    return rows.withColumn("left", left - spent).where(left.between(1, F.col("n_tokens")))
 
 
-def _column(column: Column | str) -> Column:
-    return F.col(column) if isinstance(column, str) else column
+def _tokens(mix: Mix) -> Column:
+    words = F.regexp_count(F.col("text").cast("string"), F.lit(r"\S+"))
+    return (words if mix.tokens is None else as_column(mix.tokens)).cast("long")
 
 
 def _path(mix: Mix) -> Column:
-    return F.array(*(_column(level.node).cast("string") for level in mix.levels))
+    return F.array(*(as_column(level.node).cast("string") for level in mix.levels))
 
 
 def _key(mix: Mix) -> Column:
     return document_key(F.col("text").cast("string"), F.to_json(_path(mix)))
 
 
-def _draw(mix: Mix, epoch: Column) -> Column:
-    return F.xxhash64(F.lit(mix.seed), epoch.cast("int"), "key")
+def _draw(mix: Mix, epoch: Column, key: Column) -> Column:
+    return F.xxhash64(F.lit(mix.seed), epoch, key)
+
+
+def _place(draw: Column, key: Column) -> Column:
+    return F.struct(draw.alias("draw"), key.alias("key"))
 
 
-def _each_epoch(n_epochs: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), n_epochs - 1))
+def _each_epoch(mix: Mix, key: Column, stop: Column) -> Column:
+    """A row for each epoch that uses the document: none if its leaf has no stop."""
+    is_reached = _place(_draw(mix, stop["last_epoch"], key), key) <= stop["last_place"]
+    n_epochs = stop["last_epoch"] + is_reached.cast("int")
+    return F.explode(F.slice(F.sequence(F.lit(0), stop["last_epoch"]), 1, n_epochs))

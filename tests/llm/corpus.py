@@ -12,7 +12,7 @@ from tests.compare import plan_of
 CLASHING_NAMES = """
     key _key KEY_ words word position shingle span spans start end n_words n_tokens n_bytes n_epochs
     fingerprint component_id host path cuts kept score rule verdict fit window offset length
-    template draw slice side segment fork chosen count
+    template draw slice side segment fork chosen count digest entry measures left place
 """.split()
 
 ODD_TEXTS = (
@@ -71,3 +71,7 @@ def assert_no_text_is_shuffled(result):
     """Dealing a small file out to the cores aside, no exchange carries texts or their words."""
     by_key = [step for step in plan_of(result).split("\n\n") if "hashpartitioning" in step]
     assert by_key and not [step for step in by_key if re.search(r"\b(text|words)#", step)]
+
+
+def assert_rows_stay_in_place(result):
+    assert "hashpartitioning" not in plan_of(result)

@@ -5,11 +5,18 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from foldfit.llm import queries
+from foldfit.llm import joins, queries
 from foldfit.llm.mixing import Level, Mix, leaf_budgets, mix_sources, mixed_documents
 from foldfit.sources.tables import small_table
 from tests.compare import assert_same, records
-from tests.llm.corpus import assert_no_python, assert_same_columns, prose, spaced_words, table
+from tests.llm.corpus import (
+    assert_no_python,
+    assert_rows_stay_in_place,
+    assert_same_columns,
+    prose,
+    spaced_words,
+    table,
+)
 
 DOCS = "doc_id bigint, text string, source string"
 
@@ -48,6 +55,27 @@ def test_each_leaf_takes_a_prefix_of_its_seeded_epochs(spark, many_partitions):
     assert {use.doc_id for use in other_seed} != {use.doc_id for use in expected}
 
 
+def test_documents_follow_their_leaf_stops_with_or_without_a_broadcast(
+    spark, many_partitions, monkeypatch
+):
+    sources = ["large"] * 5 + ["a", "b", "c", "null", None]
+    rows = [(at, prose(1 + at % 7, at), sources[at % 10]) for at in range(300)]
+    docs, mix = table(spark, rows, DOCS), Mix([Level("source")])
+    monkeypatch.setattr(joins, "SMALL_BYTES", 1000)
+    mixed = mixed_documents(docs, mix)
+    assert_rows_stay_in_place(mixed)
+    expected = records(mixed.select("doc_id", "epoch"))
+    assert {epoch for _, epoch in expected} == {0, 1}
+    monkeypatch.setattr(joins, "SMALL_BYTES", 300)
+    assert_same(records(mix_sources(docs, mix).select("doc_id", "epoch")), expected)
+
+
+@pytest.mark.parametrize("total, n_uses", [(0, 0), (20, 4), (21, 5)])
+def test_a_budget_that_ends_at_the_edge_of_an_epoch(spark, total, n_uses):
+    docs = table(spark, [(at, None, "x") for at in range(4)], DOCS)
+    assert mixed_documents(docs, Mix([Level("source")], total, tokens=F.lit(5))).count() == n_uses
+
+
 def test_the_sample_corpus_meets_its_weights(spark, typical):
     uses = queries.source_mix(spark, typical.folder)
     assert_no_python(uses)
