@@ -6,7 +6,6 @@ small host is not blocked for a few bad pages.
 """
 
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldfit.llm.batches import slices, text_tables, utf8
-from foldfit.llm.joins import KEY_TYPE, SMALL_BYTES, document_key, without
-from foldfit.operators.lookup import lookup
+from foldfit.llm.batches import text_tables, utf8
+from foldfit.llm.expressions import as_column
+from foldfit.llm.joins import with_group_entry
 from foldfit.sources.folders import Store, materialize
 from foldfit.sources.tables import spread
 
@@ -26,7 +25,6 @@ _SYMBOLS = b"#*$%&|<>"
 _SPACES_AND_CONTINUATION_BYTES = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 # The prior weighs as much as this many documents at least, and at most.
 _PRIOR_WEIGHTS = (2.0, 1000.0)
-_HOST_ENTRY_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -40,16 +38,18 @@ class QualityRules:
     mean_word_length: tuple[float, float] = (2.0, 15.0)
     max_host_failure_rate: float = 0.5
 
-    def failures(self) -> Column:
-        """The names of the rules that a row of ``MEASURES`` breaks."""
-        n_words = F.col("n_words")
+    def failures(self, measures: Column) -> Column:
+        """The names of the rules that a struct of ``MEASURES`` breaks."""
+        n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, n_lines = (
+            measures[name] for name in MEASURES
+        )
         shortest, longest = self.mean_word_length
         broken = {
             "too_short": n_words < self.min_words,
-            "repetitive": 100 * F.col("n_repeat_words") > self.max_repeat_percent * n_words,
-            "symbols": F.col("n_symbols") > self.max_symbols_per_word * n_words,
-            "duplicate_lines": F.col("n_dup_lines") > self.max_dup_line_share * F.col("n_lines"),
-            "word_length": ~F.col("word_chars").between(shortest * n_words, longest * n_words),
+            "repetitive": 100 * n_repeat_words > self.max_repeat_percent * n_words,
+            "symbols": n_symbols > self.max_symbols_per_word * n_words,
+            "duplicate_lines": n_dup_lines > self.max_dup_line_share * n_lines,
+            "word_length": ~word_chars.between(shortest * n_words, longest * n_words),
         }
         return F.array_compact(F.array(*(F.when(test, name) for name, test in broken.items())))
 
@@ -67,16 +67,35 @@ def judge_quality(
     host is judged by its text alone. Repeated rows and rows without an id count like any other. A
     value that equals a limit keeps it.
     """
-    verdicts = _verdicts(docs, host, rules, materialize)
-    return verdicts.select("key.doc_id", *verdicts.drop("key").columns)
+    with text_tables(docs.sparkSession) as store:
+        judged = materialize(_judge_texts(docs, host, rules))
+        hosts = judge_hosts(judged, rules.max_host_failure_rate, store)
+        verdicts = hosts.select("host", "host_failure_rate", "host_blocked")
+        joined, verdict = with_group_entry(judged, F.col("host"), verdicts)
+    blocked = F.coalesce(verdict["host_blocked"], F.lit(False))
+    return joined.select(
+        *judged.columns,
+        verdict["host_failure_rate"].alias("host_failure_rate"),
+        blocked.alias("host_blocked"),
+        ((F.size("failed_rules") == 0) & ~blocked).alias("kept"),
+    )
 
 
 def filter_quality(
     docs: DataFrame, host: Column | str = "source", rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """The rows that ``judge_quality`` keeps. Rows of one id and text go if any of them does."""
+    """The rows that ``judge_quality`` keeps, repeated or not.
+
+    The documents are measured twice, to judge the hosts and to filter, and should be a stored
+    table. That costs less than shuffling every text to a stored verdict: only the blocked hosts are
+    joined back.
+    """
     with text_tables(docs.sparkSession) as store:
-        return without(docs, _verdicts(docs, host, rules, store).where(~F.col("kept")))
+        hosts = judge_hosts(_judge_texts(docs, host, rules), rules.max_host_failure_rate, store)
+        blocked = hosts.where("host_blocked").select("host", "host_blocked")
+        joined, verdict = with_group_entry(docs, as_column(host).cast("string"), blocked)
+    allowed = joined.where(verdict.isNull()).drop(verdict)
+    return allowed.where(F.size(rules.failures(_measures("text"))) == 0)
 
 
 def judge_hosts(
@@ -118,32 +137,23 @@ def fit_beta_prior(hosts: DataFrame) -> tuple[float, float]:
     return mean * weight, (1 - mean) * weight
 
 
-def _verdicts(docs: DataFrame, host: Column | str, rules: QualityRules, store: Store) -> DataFrame:
-    host = F.col(host) if isinstance(host, str) else host
-    texts = docs.select(
-        document_key().alias("key"), host.cast("string").alias("host"), utf8("text").alias("text")
-    )
-    schema = ", ".join([f"key {KEY_TYPE}", "host string", *(f"{name} long" for name in MEASURES)])
-    measured = store(spread(texts).mapInArrow(_measure_batches, schema))
-    judged = measured.withColumn("failed_rules", rules.failures())
-
-    # Hosts are joined by a digest, which gives the entries a known size.
-    digest = F.unhex(F.md5("host")).alias("host_digest")
-    hosts = judge_hosts(judged, rules.max_host_failure_rate, store)
-    entries = hosts.select(digest, "host_failure_rate", "host_blocked")
-    joined = lookup(
-        judged.select("*", digest), entries, ["host_digest"], _HOST_ENTRY_BYTES, SMALL_BYTES, store
-    )
-    blocked = F.coalesce("host_blocked", F.lit(False))
-    kept = (F.size("failed_rules") == 0) & ~blocked
-    return joined.drop("host_digest").withColumns({"host_blocked": blocked, "kept": kept})
+def _judge_texts(docs: DataFrame, host: Column | str, rules: QualityRules) -> DataFrame:
+    host = as_column(host).cast("string").alias("host")
+    texts = spread(docs.select(F.col("doc_id").cast("long"), host, "text"))
+    measured = texts.withColumn("measures", _measures("text"))
+    failed_rules = rules.failures(F.col("measures")).alias("failed_rules")
+    return measured.select("doc_id", "host", "measures.*", failed_rules)
+
+
+def _measures(text: str) -> Column:
+    """A struct of the ``MEASURES`` of a text."""
+    schema = ", ".join(f"{name} long" for name in MEASURES)
+    return F.arrow_udf(_measure_texts, schema)(utf8(text))
 
 
-def _measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
-        measures = np.array([_measure(text) for text in batch["text"].to_pylist()], np.int64)
-        columns = [batch["key"], batch["host"], *measures.T]
-        yield pa.record_batch(columns, ["key", "host", *MEASURES])
+def _measure_texts(texts: pa.Array) -> pa.Array:
+    measures = np.array([_measure(text.as_py()) for text in texts], np.int64)
+    return pa.StructArray.from_arrays(measures.reshape(-1, len(MEASURES)).T, MEASURES)
 
 
 def _measure(text: bytes) -> tuple[int, ...]:

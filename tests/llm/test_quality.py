@@ -1,15 +1,23 @@
 """Quality measures against plain Python, and host verdicts. All junk is made up for the tests."""
 
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from foldfit.llm import queries
+from foldfit.llm import joins, queries
 from foldfit.llm.quality import MEASURES, filter_quality, fit_beta_prior, judge_quality
 from foldfit.sources.tables import small_table
-from tests.compare import assert_same, records
-from tests.llm.corpus import ODD_TEXTS, assert_same_columns, prose, spaced_words, table
+from tests.compare import assert_same, plan_of, records
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_rows_stay_in_place,
+    assert_same_columns,
+    prose,
+    spaced_words,
+    table,
+)
 
 DOCS = "doc_id bigint, text string, source string"
 
@@ -61,6 +69,26 @@ def test_a_junk_host_is_blocked_and_a_small_unlucky_one_is_not(spark):
     assert_same(records(kept.select("source").groupBy("source").count()), expected)
 
 
+def test_the_filter_moves_no_text_however_many_documents_fail(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(joins, "SMALL_BYTES", 1000)
+    rows = [(at, prose(60, at) if at % 3 else "junk", f"host{at % 2}") for at in range(300)]
+    kept = filter_quality(table(spark, rows, DOCS))
+    assert_rows_stay_in_place(kept)
+    assert len(set(re.findall(r"pythonUDF\d+#\d+", plan_of(kept)))) == 1
+    assert sorted(row.doc_id for row in kept.collect()) == [at for at in range(300) if at % 3]
+
+
+def test_more_blocked_hosts_than_can_be_broadcast(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(joins, "SMALL_BYTES", 400)
+    good = prose(60, 1)
+    stay = [(1, good, "fine")] * 60 + [(None, good, None)] * 60 + [(2, good, "null")]
+    farms = [(1, text, f"farm{at}") for at in range(6) for text in (good, *ODD_TEXTS)]
+    docs = table(spark, stay + farms, DOCS)
+    kept = filter_quality(docs)
+    assert kept.dtypes == docs.dtypes
+    assert_same(records(kept.select("doc_id", "text", "source")), stay)
+
+
 def test_the_prior_is_recovered_from_binomial_counts(spark):
     random = np.random.default_rng(0)
     sizes = random.integers(1, 200, 5000)
@@ -80,3 +108,4 @@ def test_the_sample_corpus_loses_its_junk_and_nothing_else(typical):
 
 def test_an_empty_table(spark):
     assert not judge_quality(table(spark, [], DOCS)).collect()
+    assert not filter_quality(table(spark, [], DOCS)).collect()
