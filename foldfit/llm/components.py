@@ -6,23 +6,23 @@ from pyspark.sql import functions as F
 
 from foldfit.sources.folders import Store, materialize
 
+_SALTS = 4096
+
 
 def connected_components(links: DataFrame, store: Store = materialize) -> DataFrame:
     """``node`` and ``root``, its component's smallest id, for all linked ids but the roots.
 
     ``links`` has two id columns, in any order and with any repeats. Each pass points every node at
     its smallest parent or grandparent and links the two if they differ, so chains halve until only
-    stars are left. Passes aggregate before they shuffle and join stored tables, whose skewed
-    partitions adaptive execution splits; no node's links have to meet in one task.
+    stars are left. Passes aggregate before they shuffle and salt their joins, so the links of a
+    node that holds most of them never meet in one task.
     """
     ends = links.columns
     pointed = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     edges = store(pointed.where(F.col("node") != F.col("parent")).distinct())
     while True:
         smallest = store(edges.groupBy("node").agg(F.min("parent").alias("parent")))
-        joined = edges.join(smallest.toDF("node", "own"), "node").join(
-            smallest.toDF("parent", "above"), "parent", "left"
-        )
+        joined = _with_smallest_parents(edges, smallest)
         options = F.col("own"), F.coalesce("above", "parent")
         root = F.least(*options)
         hooked = joined.select(
@@ -39,6 +39,19 @@ def connected_components(links: DataFrame, store: Store = materialize) -> DataFr
             return edges.select("node", F.col("parent").alias("root"))
 
 
+def _with_smallest_parents(edges: DataFrame, smallest: DataFrame) -> DataFrame:
+    """Each edge with the smallest parent of its node, ``own``, and of its parent, ``above``.
+
+    A node's entry is copied only for the salts that its edges have.
+    """
+    salt = F.pmod(F.xxhash64("node", "parent"), F.lit(_SALTS)).alias("salt")
+    joined = salted = edges.select("node", "parent", salt)
+    for end, name in (("node", "own"), ("parent", "above")):
+        entries = salted.select(end, "salt").distinct().join(smallest.toDF(end, name), end)
+        joined = joined.join(entries, [end, "salt"], "left")
+    return joined
+
+
 def spanning_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Reduce one task's links to at most one per id, without changing what is connected."""
     ids, ends = np.unique(np.concatenate([left, right]), return_inverse=True)

@@ -9,8 +9,9 @@ from xxhash import xxh64_intdigest
 from foldfit.llm import queries, simhash
 from foldfit.llm.bk_trees import Forest, build_trees
 from foldfit.llm.components import connected_components, spanning_stars
+from foldfit.sources.folders import materialize
 from foldfit.sources.tables import small_table
-from tests.compare import assert_same, records
+from tests.compare import assert_same, plan_of, records
 from tests.llm.corpus import ODD_TEXTS, assert_same_columns, prose, replaced, spaced_words, table
 
 
@@ -117,3 +118,17 @@ def test_long_chains_become_stars(spark):
     assert_same(zip(*spanning_stars(*np.array(links).T)), expected)
     components = connected_components(small_table(spark, links, "a long, b long"))
     assert_same(records(components), expected)
+
+
+def test_hubs_with_the_smallest_and_the_largest_id(spark, many_partitions):
+    links = [(0, at) for at in range(1, 5000)] + [(at, 10_000) for at in range(5000, 10_000)]
+    plans = []
+
+    def store(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    components = connected_components(small_table(spark, links, "a long, b long"), store)
+    assert_same(records(components.groupBy("root").count()), [(0, 4999), (5000, 5000)])
+    edge_joins = [step for step in "".join(plans).split("\n\n") if "type: LeftOuter" in step]
+    assert edge_joins and all("salt#" in step for step in edge_joins)
