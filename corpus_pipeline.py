@@ -24,7 +24,7 @@ from foldfit.sources.folders import (
     work_folder,
     write_table,
 )
-from foldfit.sources.tables import read_table
+from foldfit.sources.tables import read_table, spread
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,8 +70,9 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     The tables lie in ``spark.checkpoint.dir``. Only the final one outlives the run, and it goes to
     the new folder ``output`` if that is given.
     """
-    docs, output = read_table(spark, sf_dir, "documents"), output or work_folder(spark, "corpus")
+    output = output or work_folder(spark, "corpus")
     refuse_existing(spark, output)
+    docs = spread(read_table(spark, sf_dir, "documents"))
     *earlier, (_, last) = STAGES
     with temporary_work(spark):
         for _, stage in earlier:
