@@ -92,11 +92,12 @@ def similar_runs(
     """The runs of at least ``width`` shingles of the target that repeat part of the source.
 
     A run begins and ends with a shared shingle. It passes if all its shingles are shared, or if it
-    has no ``width`` new ones in a row and its Jaccard similarity to its part of the source is high
-    enough. A run that fails is split where it has the most new shingles.
+    has no ``width`` new ones in a row and its Jaccard similarity to the aligned part of the source
+    is high enough. A run that fails is parted from the pieces that the source has only elsewhere,
+    or else split where it has the most new shingles.
     """
-    first_at = np.argsort(source, kind="stable")
-    known = source[first_at]
+    order = np.argsort(source, kind="stable")
+    known = source[order]
     pending = [np.flatnonzero(is_among(target, known))]
     while pending:
         shared = pending.pop()
@@ -105,14 +106,56 @@ def similar_runs(
         start, end = int(shared[0]), int(shared[-1]) + 1
         gaps = np.diff(shared) - 1
         widest = gaps.max(initial=0)
-        passes = widest == 0
+        passes, elsewhere = widest == 0, np.zeros(len(shared), bool)
         if 0 < widest < width:
-            common = np.unique(target[shared])
-            places = first_at[np.searchsorted(known, common)]
-            union = np.union1d(target[start:end], source[places.min() : places.max() + 1])
-            passes = len(common) / len(union) >= min_similarity
+            slack = int((1 - min_similarity) * (end - start)) + 1
+            places, aligned = _align(target[shared], shared, known, order, slack)
+            passes = any(
+                _jaccard(target[start:end], source[part.min() : part.max() + 1]) >= min_similarity
+                for part in (places, places[aligned])
+            )
+            pieces = np.append(0, np.cumsum(gaps > 0))
+            elsewhere = ~is_among(pieces, pieces[aligned])
         if passes:
             yield start, end
+        elif elsewhere.any():
+            pending += [shared[elsewhere], shared[~elsewhere]]
         else:
             choices = np.flatnonzero(gaps == widest)
             pending += np.split(shared, [choices[len(choices) // 2] + 1])
+
+
+def _align(
+    shingles: np.ndarray, at: np.ndarray, known: np.ndarray, order: np.ndarray, slack: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each shingle's place in the source nearest the dominant offset, and if it lies by the run.
+
+    The run has the shingles ``at`` these positions; ``known`` is the source, sorted by ``order``.
+    A distinct shingle has one vote, which its occurrences share. Offsets up to ``slack`` apart
+    support each other, as inserted and dropped words shift them.
+    """
+    common, first, which = np.unique(shingles, return_index=True, return_inverse=True)
+    lows = known.searchsorted(common)
+    counts = known.searchsorted(common, side="right") - lows
+    begins = np.cumsum(counts) - counts
+    owners = np.repeat(np.arange(len(common)), counts)
+    occurrences = order[(lows - begins)[owners] + np.arange(len(owners))]
+
+    offsets, voted = np.unique(occurrences - at[first][owners], return_inverse=True)
+    votes = np.bincount(voted, 1 / counts[owners])
+    totals = np.append(0, np.cumsum(votes))
+    left, right = offsets.searchsorted(offsets - slack), offsets.searchsorted(offsets + slack + 1)
+    band = np.argmax(totals[right] - totals[left])
+    expected = at + offsets[left[band] + np.argmax(votes[left[band] : right[band]])]
+
+    after = (owners * len(order) + occurrences).searchsorted(which * len(order) + expected)
+    own = begins[which], (begins + counts - 1)[which]
+    below, above = (occurrences[np.clip(index, *own)] for index in (after - 1, after))
+    places = np.where(abs(below - expected) <= abs(above - expected), below, above)
+    return places, (places >= expected[0] - slack) & (places <= expected[-1] + slack)
+
+
+def _jaccard(first: np.ndarray, second: np.ndarray) -> float:
+    first, second = np.unique(first), np.unique(second)
+    n_common = np.count_nonzero(is_among(first, second))
+    return n_common / (len(first) + len(second) - n_common)

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from foldfit.llm import queries, substring_dedup
-from foldfit.llm.passages import compact_windows, permute
+from foldfit.llm.passages import compact_windows, hash_runs, hash_words, permute, similar_runs
 from foldfit.llm.substring_dedup import (
     PassageRules,
     cut_repeated_passages,
@@ -31,6 +31,10 @@ def _repeated_words(docs, length):
     return repeated
 
 
+def _shingles(text):
+    return hash_runs(hash_words(text.encode()), 5)
+
+
 def _assert_cuts_are_complete_and_founded(docs, rows, rules):
     verbatim = _repeated_words(docs, rules.min_words)
     shared, texts = _repeated_words(docs, rules.shingle_words), dict(docs)
@@ -110,6 +114,25 @@ def test_recall_just_above_the_least_similarity(spark):
     assert len(cut) >= 0.95 * 200
 
 
+def test_a_near_repeat_of_a_long_source_that_has_one_of_its_lines_much_earlier(spark):
+    docs, expected = [], []
+    for seed in range(0, 100, 5):
+        passage = prose(100, seed)
+        line = " ".join(passage.split()[40:60])
+        docs += [(seed, f"{prose(100, seed + 1)} {line} {prose(9880, seed + 2)} {passage}")]
+        docs += [(seed + 1, f"{prose(40, seed + 3)} {replaced(passage, 33, 66)}")]
+        expected += [(seed, [], []), (seed + 1, [(40, 140)], [seed])]
+    result = cut_repeated_passages(table(spark, docs)).select("doc_id", "spans", "source_ids")
+    assert_same(result.collect(), expected)
+
+
+def test_a_neighbouring_line_from_elsewhere_in_the_source_does_not_spoil_a_near_repeat():
+    passage, line = prose(100, 1), prose(12, 2)
+    source = _shingles(f"{line} {prose(1000, 3)} {passage}")
+    target = _shingles(f"{replaced(passage, 33, 66)} {line}")
+    assert [*similar_runs(target, source, 46, 0.8)] == [(0, 96)]
+
+
 def test_rows_that_are_cut_whole_go(spark):
     docs = table(spark, [(1, PASSAGE), (2, PASSAGE), (3, f"{PASSAGE} more"), (4, None), (5, "")])
     rest = remove_repeated_passages(docs)
