@@ -1,6 +1,8 @@
 """Hashed words, their compact windows, and the comparison of two passages."""
 
+from bisect import bisect_left
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 from xxhash import xxh32_intdigest
@@ -12,6 +14,31 @@ _MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 # Odd multipliers and their inverses: the base of run hashes, and a shuffle of 32-bit positions.
 _BASE, _SHUFFLE = 0x9E3779B97F4A7C15, 0x9E3779B1
 _UNBASE, _RESTORE = pow(_BASE, -1, 1 << 64), pow(_SHUFFLE, -1, 1 << 32)
+_ROUNDING = 1e-6
+
+
+@dataclass(frozen=True)
+class PassageRules:
+    """What counts as a repeated passage, and how many of the min-hashes must agree to check one.
+
+    Two of four agree with probability 0.97 for one run at similarity 0.8, and a longer passage has
+    many runs.
+    """
+
+    min_words: int = 50
+    shingle_words: int = 5
+    min_similarity: float = 0.8
+    n_hashes: int = 4
+    min_agreeing: int = 2
+
+    def __post_init__(self):
+        holds_a_shingle = 0 < self.shingle_words <= self.min_words
+        if not (holds_a_shingle and 0 < self.min_agreeing <= self.n_hashes):
+            raise ValueError("a passage must hold a shingle, and some of the hashes must agree")
+
+    @property
+    def min_shingles(self) -> int:
+        return self.min_words - self.shingle_words + 1
 
 
 def hash_words(text: bytes) -> np.ndarray:
@@ -83,46 +110,91 @@ def _interleave(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 def is_among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     """``np.isin`` for a sorted array, without sorting anything again."""
-    return ordered.searchsorted(values) < ordered.searchsorted(values, side="right")
+    if not len(ordered):
+        return np.zeros(len(values), bool)
+    return ordered.take(ordered.searchsorted(values), mode="clip") == values
 
 
 def similar_runs(
-    target: np.ndarray, source: np.ndarray, width: int, min_similarity: float
+    target: np.ndarray,
+    source: np.ndarray,
+    width: int,
+    min_similarity: float,
+    wanted: np.ndarray | None = None,
 ) -> Iterator[tuple[int, int]]:
     """The runs of at least ``width`` shingles of the target that repeat part of the source.
 
     A run begins and ends with a shared shingle. It passes if all its shingles are shared, or if it
     has no ``width`` new ones in a row and its Jaccard similarity to the aligned part of the source
     is high enough. A run that fails is parted from the pieces that the source has only elsewhere,
-    or else split where it has the most new shingles.
+    or else searched for parts that pass and split where it has the most new shingles. The runs that
+    are found may overlap. Those without a ``wanted`` shingle, if that mask is given, are left out.
     """
     order = np.argsort(source, kind="stable")
     known = source[order]
     pending = [np.flatnonzero(is_among(target, known))]
+    found = np.zeros(len(target), bool) if wanted is None else ~wanted
     while pending:
         shared = pending.pop()
         if not len(shared) or shared[-1] + 1 - shared[0] < width:
             continue
         start, end = int(shared[0]), int(shared[-1]) + 1
+        if found[start:end].all():
+            continue
         gaps = np.diff(shared) - 1
         widest = gaps.max(initial=0)
-        passes, elsewhere = widest == 0, np.zeros(len(shared), bool)
-        if 0 < widest < width:
+        if widest == 0:
+            yield start, end
+            continue
+        if widest < width:
             slack = int((1 - min_similarity) * (end - start)) + 1
             places, aligned = _align(target[shared], shared, known, order, slack)
-            passes = any(
-                _jaccard(target[start:end], source[part.min() : part.max() + 1]) >= min_similarity
-                for part in (places, places[aligned])
-            )
+            readings = [places] if aligned.all() else [places, places[aligned]]
+            run, quotes = target[start:end], [_spanned(source, each) for each in readings]
+            if any(_jaccard(run, quoted) >= min_similarity for quoted in quotes):
+                yield start, end
+                continue
             pieces = np.append(0, np.cumsum(gaps > 0))
-            elsewhere = ~is_among(pieces, pieces[aligned])
-        if passes:
-            yield start, end
-        elif elsewhere.any():
-            pending += [shared[elsewhere], shared[~elsewhere]]
-        else:
-            choices = np.flatnonzero(gaps == widest)
-            pending += np.split(shared, [choices[len(choices) // 2] + 1])
+            if (elsewhere := ~is_among(pieces, pieces[aligned])).any():
+                pending += [shared[elsewhere], shared[~elsewhere]]
+                continue
+            for part in _dense_parts(shared, places, width, min_similarity):
+                low, high = int(shared[part][0]), int(shared[part][-1]) + 1
+                is_new, quoted = not found[low:high].all(), _spanned(source, places[part])
+                if is_new and _jaccard(target[low:high], quoted) >= min_similarity:
+                    found[low:high] = True
+                    yield low, high
+            # Without repeated or reordered shingles, the dense parts are all that can pass.
+            in_order = (places[1:] > places[:-1]).all()
+            if in_order and all(len(_distinct(each)) == len(each) for each in (run, quotes[0])):
+                continue
+        choices = np.flatnonzero(gaps == widest)
+        middle = choices[len(choices) // 2] + 1
+        pending += [shared[:middle], shared[middle:]]
+
+
+def _spanned(source: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return source[places.min() : places.max() + 1]
+
+
+def _dense_parts(
+    at: np.ndarray, places: np.ndarray, width: int, min_similarity: float
+) -> Iterator[slice]:
+    """The fewest slices of shared shingles that cover all runs in which they are dense enough.
+
+    The shingles stand ``at`` these positions and at ``places`` in the source. Similarity is counted
+    by position here, which makes it a difference of two scores for every run at once.
+    """
+    walked = at + np.append(0, np.cumsum(abs(np.diff(places))))
+    scores = (1 + min_similarity) * np.arange(len(at)) - min_similarity * walked
+    best_later = np.maximum.accumulate(scores[::-1])
+    lasts = len(at) - 1 - best_later.searchsorted(scores - (1 - min_similarity) - _ROUNDING)
+    firsts = np.flatnonzero(at[lasts] + 1 - at >= width)
+    ends, longest = np.unique(np.maximum.accumulate(lasts[firsts] + 1), return_index=True)
+    firsts, index = firsts[longest], 0
+    while index < len(ends):
+        yield slice(firsts[index], ends[index])
+        index = max(index + 1, firsts.searchsorted(ends[index]) - 1)
 
 
 def _align(
@@ -134,6 +206,10 @@ def _align(
     A distinct shingle has one vote, which its occurrences share. Offsets up to ``slack`` apart
     support each other, as inserted and dropped words shift them.
     """
+    lows = known.searchsorted(shingles)
+    if (known.take(lows + 1, mode="wrap") != shingles).all() and np.ptp(order[lows] - at) <= slack:
+        return order[lows], np.ones(len(at), bool)
+
     common, first, which = np.unique(shingles, return_index=True, return_inverse=True)
     lows = known.searchsorted(common)
     counts = known.searchsorted(common, side="right") - lows
@@ -155,7 +231,51 @@ def _align(
     return places, (places >= expected[0] - slack) & (places <= expected[-1] + slack)
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(values)
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])]
+
+
 def _jaccard(first: np.ndarray, second: np.ndarray) -> float:
-    first, second = np.unique(first), np.unique(second)
-    n_common = np.count_nonzero(is_among(first, second))
-    return n_common / (len(first) + len(second) - n_common)
+    n_union = len(_distinct(np.concatenate([first, second])))
+    return (len(_distinct(first)) + len(_distinct(second)) - n_union) / n_union
+
+
+def necessary_shingles(
+    shingles: np.ndarray,
+    seen: np.ndarray,
+    counts: np.ndarray,
+    uncut: np.ndarray,
+    rules: PassageRules,
+    former: np.ndarray | None = None,
+) -> np.ndarray:
+    """Rare shingles, as indices into ``seen``, of which a source must hold one to cut more words.
+
+    Only the shingles at the positions ``seen`` can be shared, and they occur ``counts`` times. The
+    rarest are taken away until the rest are too few for a similar run over an ``uncut`` word. Such
+    a run has a shared shingle within ``min_words`` of that word, so no others need to be taken.
+    Given the ``former`` shingles, chosen while more was uncut, the choice stays among those.
+    """
+    _, which, repeats = np.unique(shingles, return_inverse=True, return_counts=True)
+    # A new shingle counts once in a union, however often the run has it.
+    penalties = -rules.min_similarity / repeats[which]
+    n_uncut = np.append(0, np.cumsum(uncut))
+
+    def is_enough(taken: np.ndarray) -> bool:
+        shared = np.sort(np.delete(seen, taken))
+        scores = penalties.copy()
+        scores[shared] = 1 - rules.min_similarity
+        sums = np.append(0, np.cumsum(scores))
+        best_later = np.maximum.accumulate(sums[shared[::-1] + 1])
+        ends = shared[::-1][best_later.searchsorted(sums[shared] - _ROUNDING)] + 1
+        reaches = n_uncut[ends + rules.shingle_words - 1] > n_uncut[shared]
+        return not (reaches & (ends - shared >= rules.min_shingles)).any()
+
+    if is_enough(nothing := np.empty(0, np.int64)):
+        return nothing
+    lows, highs = (np.clip(seen + side * rules.min_words, 0, len(uncut)) for side in (-1, 1))
+    near = n_uncut[highs] > n_uncut[lows]
+    eligible = near if former is None else is_among(shingles[seen], np.sort(former))
+    rarest = np.lexsort((seen, shingles[seen], counts, ~near))
+    rarest = rarest[eligible[rarest]]
+    return rarest[: bisect_left(range(len(rarest)), True, key=lambda n: is_enough(rarest[:n]))]

@@ -8,14 +8,14 @@
 4. These stretches are verified on their shingles.
 
 The earliest window may belong to an unrelated text that hides two true copies from each other. Runs
-that can have lost their votes that way are compared by digest as well. So no verbatim repeat
-survives; a near one is found with the probability that enough of its min-hashes agree.
+that can have lost their votes that way are compared by digest as well, and what is still uncut then
+meets the other earlier holders of its shingles (``near_repeats``). So no verbatim repeat survives; a
+near one is found with the probability that enough of its min-hashes agree, whatever precedes it.
 
 The documents are scanned three times and should be a stored table.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -30,6 +30,8 @@ from foldfit.llm import passages
 from foldfit.llm.batches import slices, text_tables, utf8
 from foldfit.llm.expressions import merge_spans, once, span, total_length
 from foldfit.llm.joins import KEY_BYTES, KEY_TYPE, SMALL_BYTES, document_key, unused_name
+from foldfit.llm.near_repeats import further_cuts
+from foldfit.llm.passages import PassageRules
 from foldfit.operators.lookup import broadcast_if_small, lookup
 from foldfit.sources.folders import Store, materialize
 from foldfit.sources.tables import spread
@@ -43,30 +45,6 @@ _FINDINGS = f"""key {KEY_TYPE},
     n_words long"""
 
 
-@dataclass(frozen=True)
-class PassageRules:
-    """What counts as a repeated passage, and how many of the min-hashes must agree to check one.
-
-    Two of four agree with probability 0.97 for one run at similarity 0.8, and a longer passage has
-    many runs.
-    """
-
-    min_words: int = 50
-    shingle_words: int = 5
-    min_similarity: float = 0.8
-    n_hashes: int = 4
-    min_agreeing: int = 2
-
-    def __post_init__(self):
-        holds_a_shingle = 0 < self.shingle_words <= self.min_words
-        if not (holds_a_shingle and 0 < self.min_agreeing <= self.n_hashes):
-            raise ValueError("a passage must hold a shingle, and some of the hashes must agree")
-
-    @property
-    def min_shingles(self) -> int:
-        return self.min_words - self.shingle_words + 1
-
-
 def cut_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """For every row, its text without the passages that a document of a smaller id has.
 
@@ -101,10 +79,15 @@ def _with_cuts(docs: DataFrame, rules: PassageRules) -> tuple[DataFrame, Column]
     texts = docs.select(document_key().alias("key"), utf8("text").alias("text"))
     texts = texts.withColumn("doc_id", F.col("key.doc_id")).where(F.col("doc_id").isNotNull())
     with text_tables(docs.sparkSession) as store:
-        matches = _match_windows(texts, rules, store)
+        matches = store(_match_windows(texts, rules, store))
         stretches = store(_join_intervals(matches, rules))
-        findings = store(_verify_stretches(texts, stretches, rules, store))
-        cuts = materialize(_gather_cuts(findings, rules, store))
+        shared = store(_shared_stretches(matches, rules))
+        hashed = store(_hash_involved(texts, stretches, shared, store))
+        findings = store(_verify_stretches(hashed, stretches, rules, store))
+        cuts = store(_gather_cuts(findings, rules, store))
+        excerpts = _excerpts(hashed, shared, rules)
+        further = further_cuts(excerpts, cuts.select("key", "cuts.spans"), rules, store)
+        cuts = materialize(_merge_cuts(cuts.unionByName(_per_document(further))))
 
     key, name = unused_name(docs, "key"), unused_name(docs, "cuts")
     cut_bytes = 2 * KEY_BYTES + 32 * F.size("cuts.spans") + 8 * F.size("cuts.source_ids")
@@ -135,7 +118,7 @@ def _match_windows(texts: DataFrame, rules: PassageRules, store: Store) -> DataF
     followers = met.where(follows).drop("source")
     followers = lookup(followers, leaders, ["min_hash"], _ENTRY_BYTES, SMALL_BYTES, store)
     matches = met.where(~follows).unionByName(followers).where(is_later)
-    return matches.drop("crowded", "follows").distinct().drop("min_hash")
+    return matches.drop("crowded", "follows").distinct()
 
 
 def _window_batches(
@@ -170,6 +153,15 @@ def _windows(texts: pa.RecordBatch, rules: PassageRules) -> Iterator[tuple[np.nd
         yield texts["doc_id"].to_numpy()[rows], starts, ends, minima.view(np.int64)
 
 
+def _events(windows: DataFrame) -> DataFrame:
+    """Each window twice: with ``step`` 1 at the ``position`` of its start, and -1 at its end."""
+    steps = [
+        F.struct(F.col(end).alias("position"), F.lit(step).alias("step"))
+        for end, step in (("start", 1), ("end", -1))
+    ]
+    return windows.repartition("doc_id").select("*", F.inline(F.array(*steps)))
+
+
 def _join_intervals(matches: DataFrame, rules: PassageRules) -> DataFrame:
     """The stretches of run starts to look at: ``doc_id``, ``start``, ``end`` and a ``source``.
 
@@ -178,11 +170,7 @@ def _join_intervals(matches: DataFrame, rules: PassageRules) -> DataFrame:
     A stretch without is *contested*: so many of its hashes belong to earlier windows, wherever
     those are, that too few are left for a later copy to point at it.
     """
-    steps = [
-        F.struct(F.col(end).alias("position"), F.lit(step).alias("step"))
-        for end, step in (("start", 1), ("end", -1))
-    ]
-    events = matches.repartition("doc_id").select("*", F.inline(F.array(*steps)))
+    events = _events(matches)
     position, depth = F.col("position"), F.col("depth")
 
     by_source = Window.partitionBy("doc_id", "source_id").orderBy("position", "step")
@@ -220,10 +208,42 @@ def _join_intervals(matches: DataFrame, rules: PassageRules) -> DataFrame:
     return agreed.unionByName(contested, allowMissingColumns=True)
 
 
-def _verify_stretches(
-    texts: DataFrame, stretches: DataFrame, rules: PassageRules, store: Store
+def _shared_stretches(matches: DataFrame, rules: PassageRules) -> DataFrame:
+    """The stretches of run starts that have enough min-hashes which occur anywhere else too."""
+    earliest = matches.select("min_hash", "source.*").distinct()
+    events = _events(matches.drop("source").unionByName(earliest))
+    position, depth = F.col("position"), F.col("depth")
+    by_document = Window.partitionBy("doc_id").orderBy("position", "step")
+    so_far = by_document.rowsBetween(Window.unboundedPreceding, 0)
+    after_gap = position - F.lag(position).over(by_document) > rules.min_words
+    return (
+        events.withColumn("depth", F.sum("step").over(so_far))
+        .withColumn("opens", (F.col("step") == 1) & (depth == 1) & after_gap)
+        .withColumn("stretch", F.count_if("opens").over(so_far))
+        .groupBy("doc_id", "stretch")
+        .agg(span(F.min(position), F.max(position)).alias("runs"), F.max(depth).alias("depth"))
+        .where(depth >= rules.min_agreeing)
+        .select("doc_id", "runs.*")
+    )
+
+
+def _excerpts(hashed: DataFrame, shared: DataFrame, rules: PassageRules) -> DataFrame:
+    words = _words_of_runs(F.col("start"), F.col("end"), rules)
+    n_words = (F.length("words") / passages.WORD_HASH.itemsize).cast("long")
+    return hashed.join(shared, "doc_id").select(
+        "key", n_words.alias("n_words"), F.col("start").alias("offset"), words.alias("words")
+    )
+
+
+def _words_of_runs(start: Column, end: Column, rules: PassageRules) -> Column:
+    size = passages.WORD_HASH.itemsize
+    return F.substring("words", size * start + 1, size * (end - start + rules.min_words - 1))
+
+
+def _hash_involved(
+    texts: DataFrame, stretches: DataFrame, shared: DataFrame, store: Store
 ) -> DataFrame:
-    """Bring each document's hashed words together with its stretches and their sources' words."""
+    """The hashed words of the documents that have a stretch or are the source of one."""
     roles = [
         F.struct(F.col(column).alias("doc_id"), F.lit(is_source).alias("is_source"))
         for column, is_source in (("doc_id", False), ("source.doc_id", True))
@@ -232,13 +252,19 @@ def _verify_stretches(
     involved = store(
         stretches.select(F.inline(F.array(*roles)))
         .where(F.col("doc_id").isNotNull())
+        .unionByName(shared.select("doc_id"), allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(n_salts, F.max(~F.col("is_source")).alias("is_target"))
     )
     needed = texts.join(broadcast_if_small(involved, KEY_BYTES, SMALL_BYTES), "doc_id")
     schema = f"doc_id long, key {KEY_TYPE}, n_salts long, is_target boolean, words binary"
-    hashed = store(needed.mapInArrow(_hash_batches, schema))
+    return needed.mapInArrow(_hash_batches, schema)
+
 
+def _verify_stretches(
+    hashed: DataFrame, stretches: DataFrame, rules: PassageRules, store: Store
+) -> DataFrame:
+    """Bring each document's hashed words together with its stretches and their sources' words."""
     quoted = _quote_sources(stretches, hashed, rules, store)
     contested = stretches.where(F.col("source").isNull()).drop("source")
     per_document = (
@@ -265,9 +291,7 @@ def _quote_sources(
     salted = lookup(asking, popular, ["source_id"], _ENTRY_BYTES, SMALL_BYTES, store).withColumn(
         "salt", F.pmod(F.xxhash64("doc_id"), F.coalesce(n_salts, F.lit(1)))
     )
-    size = passages.WORD_HASH.itemsize
-    first, n_runs = F.col("source.start"), F.col("source.end") - F.col("source.start")
-    passage = F.substring("words", size * first + 1, size * (n_runs + rules.min_words - 1))
+    passage = _words_of_runs(F.col("source.start"), F.col("source.end"), rules)
     quoted = salted.join(sources, ["source_id", "salt"])
     return quoted.select("doc_id", "start", "end", "source_id", passage.alias("passage"))
 
@@ -331,13 +355,27 @@ def _gather_cuts(findings: DataFrame, rules: PassageRules, store: Store) -> Data
         .where(F.col("source_id") < F.col("key.doc_id"))
         .withColumn("end", F.col("start") + rules.min_words)
     )
+    verified = findings.select("key", "n_words", F.inline("cuts"))
+    return _per_document(verified.unionByName(verbatim.drop("digest")))
+
+
+def _per_document(found: DataFrame) -> DataFrame:
     cuts = F.struct(
         merge_spans(F.collect_set(span(F.col("start"), F.col("end")))).alias("spans"),
         F.sort_array(F.collect_set("source_id")).alias("source_ids"),
         F.max("n_words").alias("n_words"),
     )
-    verified = findings.select("key", "n_words", F.inline("cuts"))
-    return verified.unionByName(verbatim.drop("digest")).groupBy("key").agg(cuts.alias("cuts"))
+    return found.groupBy("key").agg(cuts.alias("cuts"))
+
+
+def _merge_cuts(cuts: DataFrame) -> DataFrame:
+    spans, ids = (F.flatten(F.collect_list(f"cuts.{name}")) for name in ("spans", "source_ids"))
+    merged = F.struct(
+        merge_spans(spans).alias("spans"),
+        F.sort_array(F.array_distinct(ids)).alias("source_ids"),
+        F.max("cuts.n_words").alias("n_words"),
+    )
+    return cuts.groupBy("key").agg(merged.alias("cuts"))
 
 
 def _remaining_text(cuts: Column) -> Column:

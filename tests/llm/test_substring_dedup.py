@@ -1,13 +1,14 @@
 """Compact windows against sliding minima, and cuts against a search for every repeated run."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from foldfit.llm import queries, substring_dedup
+from foldfit.llm import near_repeats, queries, substring_dedup
 from foldfit.llm.passages import compact_windows, hash_runs, hash_words, permute, similar_runs
 from foldfit.llm.substring_dedup import (
     PassageRules,
@@ -133,6 +134,54 @@ def test_a_neighbouring_line_from_elsewhere_in_the_source_does_not_spoil_a_near_
     assert [*similar_runs(target, source, 46, 0.8)] == [(0, 96)]
 
 
+def test_a_near_repeat_does_not_hide_behind_an_earlier_variant(spark):
+    docs = []
+    for seed in range(0, 150, 3):
+        passage = prose(100, seed)
+        docs += enumerate([replaced(passage, 20, 50), passage, replaced(passage, 33, 66)], seed)
+    last = cut_repeated_passages(table(spark, docs)).where("doc_id % 3 = 2").collect()
+    assert [row.spans for row in last] == [[(0, 100)]] * 50
+    assert all(row.doc_id - 1 in row.source_ids for row in last)
+
+
+def _families(sizes):
+    """Passages in variants, each an edit of an earlier one, shuffled and set into other text."""
+    draw, families = random.Random(0), []
+    for number, size in enumerate(sizes):
+        variants = [prose(draw.randrange(80, 200), number)]
+        while len(variants) < size:
+            parent = draw.choice(variants)
+            edits = draw.sample(range(len(parent.split())), draw.randrange(1, 5))
+            variants.append(replaced(parent, *edits))
+        draw.shuffle(variants)
+        texts = [f"{prose(30, draw.random())} {v} {prose(30, draw.random())}" for v in variants]
+        families.append([*enumerate(texts, 1000 * number)])
+    return families
+
+
+def _cut_by_brute_force(families):
+    """Try every run of every pair. Variants keep their words' places, so no alignment is needed."""
+    cut = set()
+    for family in families:
+        for (_, source), (doc_id, target) in combinations(family, 2):
+            shared = np.flatnonzero(_shingles(source) == _shingles(target))
+            for first, start in enumerate(shared):
+                lengths, common = shared[first:] + 1 - start, np.arange(len(shared) - first) + 1
+                similar = lengths[(lengths >= 46) & (common / (2 * lengths - common) >= 0.8)]
+                if len(similar):
+                    cut.update((doc_id, at) for at in range(start, start + similar[-1] + 4))
+    return cut
+
+
+def test_families_of_variants_against_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_repeats, "_GROWTH", 4)
+    monkeypatch.setattr(near_repeats, "SMALL_BYTES", 100)
+    families = _families([3, 4, 5, 8] * 10 + [60])
+    rows = cut_repeated_passages(table(spark, sum(families, []))).collect()
+    cut = {(row.doc_id, at) for row in rows for each in row.spans for at in range(*each)}
+    assert cut == _cut_by_brute_force(families)
+
+
 def test_rows_that_are_cut_whole_go(spark):
     docs = table(spark, [(1, PASSAGE), (2, PASSAGE), (3, f"{PASSAGE} more"), (4, None), (5, "")])
     rest = remove_repeated_passages(docs)
