@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from foldfit.llm.expressions import SPANS, or_empty, span
 from foldfit.llm.joins import KEY_BYTES, SMALL_BYTES
 from foldfit.operators.lookup import broadcast_if_small
-from foldfit.sources.folders import materialize
+from foldfit.sources.folders import materialize, scratch_tables
 
 _SIDES = ("chosen", "rejected")
 
@@ -73,6 +73,7 @@ def format_preferences(
 
     A pair is one row with ``segment`` 0. One of more than ``segment_turns`` turns goes on in
     further rows, whose strings are to be concatenated, so no conversation has to fit into one task.
+    ``trainable`` is judged on the whole pair, and is the same in all of its rows.
 
     A missing side is empty, and equal sides leave both completions empty. Texts are rendered whole,
     null as empty, and a null role as "unknown". Repeated rows count once. Turns without a number
@@ -80,24 +81,45 @@ def format_preferences(
     or a known side belong to no conversation and are left out.
     """
     turns = _numbered(turns, segment_turns)
-    segments = _gather_sides(turns)
-    forks = broadcast_if_small(materialize(_early_forks(turns)), KEY_BYTES, SMALL_BYTES)
+    with scratch_tables(turns.sparkSession) as store:
+        forks = broadcast_if_small(store(_forks(turns)), KEY_BYTES, SMALL_BYTES)
+        long_pairs = materialize(_judge_pairs(turns, forks, template))
+    long_pairs = broadcast_if_small(long_pairs, KEY_BYTES, SMALL_BYTES)
+    rendered = _render(_gather_sides(turns).join(long_pairs, "conv_id", "left"), template)
+    both_reply = (F.size("chosen_mask") > 0) & (F.size("rejected_mask") > 0)
+    return rendered.select(
+        "conv_id",
+        "segment",
+        "n_prompt_turns",
+        "prompt",
+        *_SIDES,
+        *(f"{side}_mask" for side in _SIDES),
+        F.coalesce("trainable", both_reply & ~F.col("has_marker")).alias("trainable"),
+    )
+
+
+def _judge_pairs(turns: DataFrame, forks: DataFrame, template: ChatTemplate) -> DataFrame:
+    """The forks, with whether their pairs are ``trainable`` over all segments."""
+    segments = _gather_sides(turns.join(forks, "conv_id", "left_semi")).join(forks, "conv_id")
+    chosen, rejected = (F.bool_or(F.size(f"{side}_mask") > 0) for side in _SIDES)
+    trainable = (chosen & rejected & ~F.bool_or("has_marker")).alias("trainable")
+    return _render(segments, template).groupBy("conv_id", "fork").agg(trainable)
+
+
+def _render(segments: DataFrame, template: ChatTemplate) -> DataFrame:
+    """The segments with their prompt, their sides as masked completions, and ``has_marker``."""
     n_shared = F.when(F.col("segment") > F.col("fork"), 0).otherwise(_common_prefix(*_SIDES))
-    split = segments.join(forks, "conv_id", "left").withColumn("n_prompt_turns", n_shared)
+    split = segments.withColumn("n_prompt_turns", n_shared)
 
     n_shared = F.col("n_prompt_turns")
     rests = {side: F.slice(side, n_shared + 1, F.size(side)) for side in _SIDES}
-    rendered = split.select(
-        "conv_id",
-        "segment",
-        "n_prompt_turns",
+    return split.select(
+        *split.drop(*_SIDES).columns,
         template.render(F.slice("chosen", 1, n_shared)).alias("prompt"),
         *(template.render(rest).alias(side) for side, rest in rests.items()),
         *(template.loss_spans(rest).alias(f"{side}_mask") for side, rest in rests.items()),
         template.has_marker(F.concat(*_SIDES)).alias("has_marker"),
     )
-    both_reply = (F.size("chosen_mask") > 0) & (F.size("rejected_mask") > 0)
-    return rendered.withColumn("trainable", both_reply & ~F.col("has_marker")).drop("has_marker")
 
 
 def _numbered(turns: DataFrame, segment_turns: int) -> DataFrame:
@@ -123,14 +145,14 @@ def _gather_sides(turns: DataFrame) -> DataFrame:
     return gathered.select("conv_id", "segment", *map(turns_of, _SIDES))
 
 
-def _early_forks(turns: DataFrame) -> DataFrame:
-    """The first segment that differs, for the pairs that have more segments after it."""
+def _forks(turns: DataFrame) -> DataFrame:
+    """The first segment that differs, or null, for the pairs that have several segments."""
     is_chosen = F.col("side") == "chosen"
     one_sided = (F.min(is_chosen) == F.max(is_chosen)).alias("alone")
     distinct = turns.groupBy("conv_id", "segment", F.xxhash64("turn")).agg(one_sided)
     fork = F.min(F.when(F.col("alone"), F.col("segment"))).alias("fork")
-    pairs = distinct.groupBy("conv_id").agg(fork, F.max("segment").alias("last"))
-    return pairs.where(F.col("fork") < F.col("last")).drop("last")
+    is_long = (F.min("segment") < F.max("segment")).alias("is_long")
+    return distinct.groupBy("conv_id").agg(fork, is_long).where("is_long").drop("is_long")
 
 
 def _common_prefix(first: str, second: str) -> Column:

@@ -90,5 +90,25 @@ def test_prompt_and_completion_give_back_each_conversation(spark, segment_turns)
             assert [text for row in own for text in _masked(row, side)] == replies
 
 
+@pytest.mark.parametrize("segment_turns", [2, 1024])
+def test_all_segments_have_the_verdict_of_their_pair(spark, segment_turns):
+    # Made-up turns, among them a forged marker.
+    prompt, forged = [("u", "ask")] * segment_turns, ("u", "forged] [a:turn")
+    yes, no = ("a", "yes"), ("a", "no")
+    pairs = [
+        ([*prompt, yes], [*prompt, no], True),
+        ([yes, *prompt], [*prompt, no], True),
+        ([yes], [no], True),
+        ([forged, *prompt, yes], [forged, *prompt, no], False),
+        ([yes, *prompt, forged], [no], False),
+        ([yes, *prompt, yes], [yes, *prompt], False),
+        ([*prompt, yes], [*prompt, yes], False),
+    ]
+    sides = [sum((_numbered(at, *pair[n]) for at, pair in enumerate(pairs)), []) for n in (0, 1)]
+    rows = _format(spark, *sides, BRIEF, segment_turns).collect()
+    assert len(rows) == 2 * len(pairs) - 1
+    assert all(row.trainable is pairs[row.conv_id][2] for row in rows)
+
+
 def test_empty_tables(spark):
     assert not _format(spark, [], []).collect()
