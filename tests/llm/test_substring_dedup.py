@@ -182,6 +182,24 @@ def test_families_of_variants_against_brute_force(spark, monkeypatch):
     assert cut == _cut_by_brute_force(families)
 
 
+def test_a_variant_is_sent_to_blocks_of_its_family_and_not_to_each_member(spark, monkeypatch):
+    sent, candidates = [], near_repeats._candidates
+
+    def counted(*tables):
+        found = candidates(*tables)
+        sent.append(found.count())
+        return found
+
+    monkeypatch.setattr(near_repeats, "_candidates", counted)
+    monkeypatch.setattr(near_repeats, "_BLOCK_WORDS", 16 * 1024, raising=False)
+    draw, passage = random.Random(0), prose(200, 1)
+    family = [(at, replaced(passage, *draw.sample(range(200), 7))) for at in range(120)]
+    rows = cut_repeated_passages(table(spark, family)).collect()
+    cut = {(row.doc_id, at) for row in rows for each in row.spans for at in range(*each)}
+    assert cut == _cut_by_brute_force([family])
+    assert 0 < sum(sent) <= 8 * len(family)
+
+
 def test_rows_that_are_cut_whole_go(spark):
     docs = table(spark, [(1, PASSAGE), (2, PASSAGE), (3, f"{PASSAGE} more"), (4, None), (5, "")])
     rest = remove_repeated_passages(docs)
