@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,7 +16,7 @@ from foldfit.llm.substring_dedup import (
     cut_repeated_passages,
     remove_repeated_passages,
 )
-from tests.compare import assert_same, records
+from tests.compare import assert_same, plan_of, records
 from tests.llm.corpus import ODD_TEXTS, assert_same_columns, prose, replaced, spaced_words, table
 
 PASSAGE = prose(50, 1)
@@ -213,6 +214,42 @@ def test_only_cuts_and_excerpts_stay_on_disk_for_the_near_search(spark, tmp_path
     assert [row.doc_id for row in rest.collect()] == [1] and len(stored) == 2
 
 
+def test_excerpts_are_taken_in_place_once_windows_and_findings_are_gone(
+    spark, tmp_path, monkeypatch, many_partitions
+):
+    stored, plans, with_cuts = set(), [], substring_dedup.excerpts_with_cuts
+
+    def watched(excerpts, cuts):
+        stored.update(*(pq.read_schema(file).names for file in tmp_path.rglob("*.parquet")))
+        plans.append(plan_of(excerpts))
+        return with_cuts(excerpts, cuts)
+
+    monkeypatch.setattr(substring_dedup, "excerpts_with_cuts", watched)
+    monkeypatch.setattr("foldfit.sources.folders._shared_folder", lambda _: str(tmp_path))
+    rest = remove_repeated_passages(table(spark, [(1, PASSAGE), (2, PASSAGE)]))
+    assert [row.doc_id for row in rest.collect()] == [1]
+    assert "words" in stored and not stored & {"min_hash", "unsettled"}
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+
+
+def test_shingles_that_are_no_probes_stay_out_of_the_search_for_holders(spark, monkeypatch):
+    sent, shingle_batches = spark.sparkContext.accumulator(0), near_repeats._shingle_batches
+
+    def counted(*arguments, **options):
+        for batch in shingle_batches(*arguments, **options):
+            sent.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(near_repeats, "_shingle_batches", counted)
+    passage, long = prose(100, 0), prose(10_000, 1)
+    texts = [replaced(passage, 20, 50), passage, replaced(passage, 33, 66), long, long]
+    rows = cut_repeated_passages(table(spark, [*enumerate(texts)])).collect()
+    spans = {row.doc_id: row.spans for row in rows}
+    assert [spans[2], spans[3], spans[4]] == [[(0, 100)], [], [(0, 10_000)]]
+    # All shingles are sent to be counted, and few a second time.
+    assert 20_000 < sent.value < 22_000
+
+
 def test_rows_that_are_cut_whole_go(spark):
     docs = table(spark, [(1, PASSAGE), (2, PASSAGE), (3, f"{PASSAGE} more"), (4, None), (5, "")])
     rest = remove_repeated_passages(docs)
