@@ -53,6 +53,16 @@ def test_no_source_that_cuts_more_is_ruled_out(rules, monkeypatch):
     assert n_cutting > 100
 
 
+def test_the_quick_bound_rules_out_nothing_that_could_lose_words():
+    draw, rules, outcomes = np.random.default_rng(0), PassageRules(8, 3, 0.6), set()
+    for _ in range(2000):
+        shingles = draw.integers(draw.choice([4, 1000]), size=30, dtype=np.uint64)
+        shared, uncut = draw.random(30) < draw.random(), draw.random(32) < 0.1
+        could_lose = Target(shingles, uncut, rules).could_lose_words(shared)
+        outcomes.add((run_bounds.spans_uncut_word(shared, uncut, rules), could_lose))
+    assert outcomes == {(False, False), (True, False), (True, True)}
+
+
 def test_of_variants_with_replaced_words_only_true_sources_are_compared():
     draw, rules, passage = random.Random(0), PassageRules(), prose(200, 1)
     variants = (replaced(passage, *draw.sample(range(200), 7)) for _ in range(200))

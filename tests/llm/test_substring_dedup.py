@@ -9,13 +9,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from foldfit.llm import near_repeats, queries, substring_dedup
+from foldfit.llm import near_repeats, passages, queries, substring_dedup
 from foldfit.llm.passages import compact_windows, hash_runs, hash_words, permute, similar_runs
 from foldfit.llm.substring_dedup import (
     PassageRules,
     cut_repeated_passages,
     remove_repeated_passages,
 )
+from foldfit.sources.folders import materialize
 from tests.compare import assert_same, plan_of, records
 from tests.llm.corpus import ODD_TEXTS, assert_same_columns, prose, replaced, spaced_words, table
 
@@ -250,6 +251,60 @@ def test_shingles_that_are_no_probes_stay_out_of_the_search_for_holders(spark, m
     assert 20_000 < sent.value < 22_000
 
 
+def test_windows_and_shingles_are_not_handed_to_spark_one_by_one(spark, monkeypatch):
+    docs = table(spark, [(doc_id, prose(30_000, 1)) for doc_id in (1, 2)])
+    sent, map_in_arrow = spark.sparkContext.accumulator(0), type(docs).mapInArrow
+
+    def counting(rows, function, schema):
+        def counted(batches):
+            for batch in function(batches):
+                sent.add(len(batch))
+                yield batch
+
+        return map_in_arrow(rows, counted, schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", counting)
+    result = cut_repeated_passages(docs).select("doc_id", "spans")
+    assert_same(result.collect(), [(1, []), (2, [(0, 30_000)])])
+    # The texts have about 10,000 windows and 60,000 shingles.
+    assert 0 < sent.value < 500
+
+
+def test_families_in_many_buckets_against_brute_force(spark, monkeypatch):
+    monkeypatch.setattr("foldfit.llm.bundles._BUCKET_RECORDS", 100)
+    families = _families([3, 4, 5, 8] * 3)
+    rows = cut_repeated_passages(table(spark, sum(families, []))).collect()
+    cut = {(row.doc_id, at) for row in rows for each in row.spans for at in range(*each)}
+    assert cut == _cut_by_brute_force(families)
+
+
+def test_each_later_window_is_matched_once_with_the_earliest(spark, monkeypatch):
+    """A crowd of copies, a pair of them, and rows that come twice."""
+    monkeypatch.setattr("foldfit.llm.bundles._BUCKET_RECORDS", 100)
+    rules, first, expected = PassageRules(), {}, []
+    docs = [(doc_id, PASSAGE) for doc_id in range(-20, 20)]
+    docs += [(doc_id, prose(200, doc_id // 2)) for doc_id in range(20, 25)]
+    for doc_id, text in docs:
+        for number in range(rules.n_hashes):
+            hashes = permute(_shingles(text), number)
+            least, *bounds = compact_windows(hashes, np.array([0]), np.array([len(hashes)]), 46)
+            for min_hash, start, end in np.column_stack([least.view(np.int64), *bounds]).tolist():
+                if (source := first.setdefault(min_hash, (doc_id, start, end)))[0] != doc_id:
+                    expected.append((doc_id, start, end, min_hash, source))
+    texts = table(spark, docs + docs[::3]).selectExpr("doc_id", "cast(text as binary) as text")
+    assert_same(substring_dedup._match_windows(texts, rules, materialize).collect(), expected)
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.binary(max_size=20)).map(b" ".join)))
+def test_texts_are_hashed_together_as_they_are_alone(texts):
+    every_length = b" ".join(b"Abcdefghijklmnopqrstuvwxyz"[:length] for length in range(27))
+    texts = [*(text.encode() for text in ODD_TEXTS[1:]), bytes(range(256)), every_length, *texts]
+    hashes, bounds = passages.hash_texts(texts)
+    together = [hashes[low:high].tobytes() for low, high in zip(bounds, bounds[1:])]
+    assert together == [hash_words(text).tobytes() for text in texts]
+
+
 def test_rows_that_are_cut_whole_go(spark):
     docs = table(spark, [(1, PASSAGE), (2, PASSAGE), (3, f"{PASSAGE} more"), (4, None), (5, "")])
     rest = remove_repeated_passages(docs)
